@@ -5,7 +5,7 @@ from datetime import datetime, time, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokewise.functions import ColumnOrName
+from spokewise.functions import ColumnOrName, as_column
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 MICROSECOND = timedelta(microseconds=1)
@@ -62,6 +62,11 @@ def utc_wall_time(instant: ColumnOrName) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
 
 
+def hour_start(hour_number: ColumnOrName) -> Column:
+    """The wall time at which a `LocalTime.hour_number` begins."""
+    return utc_wall_time(F.timestamp_micros(as_column(hour_number) * micros(HOUR)))
+
+
 def _since_midnight(moment: time) -> timedelta:
     return datetime.combine(EPOCH.date(), moment, timezone.utc) - EPOCH
 
@@ -81,8 +86,9 @@ class LocalTime:
         return utc_wall_time(self._shifted)
 
     @property
-    def hour_start(self) -> Column:
-        return utc_wall_time(period_start(self._shifted, HOUR))
+    def hour_number(self) -> Column:
+        """Date and hour as one number, which is cheap to group by. See `hour_start`."""
+        return period_number(self._shifted, HOUR)
 
     @property
     def date(self) -> Column:

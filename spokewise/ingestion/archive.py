@@ -13,15 +13,7 @@ from spokewise.schemas import DOCUMENT_TYPES, FETCHED, ddl
 from spokewise.sources.folders import Location
 from spokewise.sources.scratch import scratch_folder
 from spokewise.sources.sinks import Layout
-from spokewise.sources.tables import (
-    INFORMATION_FEED,
-    MANIFESTS,
-    STATUS_FEED,
-    read_table,
-    time_span,
-)
-
-ARCHIVED_FEEDS = (STATUS_FEED, INFORMATION_FEED, MANIFESTS)
+from spokewise.sources.tables import FEEDS, read_table, time_span
 
 # JSON text cannot hold a payload that is not valid UTF-8; such a one is kept in base64 instead.
 _ARCHIVE_TYPES = {
@@ -53,7 +45,7 @@ def archive_documents(feeds: dict[str, DataFrame], archive: str) -> None:
     ).withColumn("fetch_date", utc_date(FETCHED))
     spark = documents.sparkSession
     if Location(spark, archive).names() and (span := time_span(documents, FETCHED)):
-        same_days = F.col("fetch_date").between(span[0].date(), span[1].date())
+        same_days = F.col("fetch_date").between(span.first.date(), span.last.date())
         archived = _read_lines(spark, archive).where(same_days)
         documents = documents.join(archived, ["feed", "doc_id"], "left_anti")
     is_text = F.is_valid_utf8("payload")
@@ -69,7 +61,7 @@ def archive_documents(feeds: dict[str, DataFrame], archive: str) -> None:
 def archive_raw_feeds(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Archive all three feeds, and list each document's size and digest as read back."""
     target = target or scratch_folder(spark)
-    archive_documents({feed: read_table(spark, data_dir, feed) for feed in ARCHIVED_FEEDS}, target)
+    archive_documents({feed: read_table(spark, data_dir, feed) for feed in FEEDS}, target)
     return read_archive(spark, target).select(
         "feed",
         "doc_id",

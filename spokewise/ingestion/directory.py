@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import utc_date
-from spokewise.ingestion.documents import INFORMATION, usable_entries
+from spokewise.ingestion.documents import INFORMATION, station_entries
 from spokewise.schemas import FETCHED, STATION
 from spokewise.sources.scratch import scratch_folder
 from spokewise.sources.sinks import Layout, find_published, publish
@@ -15,7 +15,7 @@ _BY_STATION = Layout(cluster_by=(STATION,))
 
 
 def _listings(information: DataFrame) -> DataFrame:
-    return usable_entries(information, INFORMATION).where(F.isnotnull(STATION))
+    return station_entries(information, INFORMATION).where(F.isnotnull(STATION))
 
 
 def upsert_directory(information: DataFrame, target: str) -> DataFrame:

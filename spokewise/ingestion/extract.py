@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.clock import SECOND, period_start, utc_wall_time
 from spokewise.functions.stock import is_operating
-from spokewise.ingestion.enrichment import enrich_documents, snapshot_rows
-from spokewise.ingestion.load import read_feeds, summarize, with_retries
+from spokewise.ingestion.enrichment import snapshot_rows
+from spokewise.ingestion.load import enrich_feeds, read_feeds, summarize, with_retries
 from spokewise.ingestion.validation import rejected_rows, valid_rows
 from spokewise.schemas import LOW_BIKES, LOW_DOCKS, POLL, STATION
+from spokewise.session import side_by_side
 from spokewise.sources.scratch import cached, checkpointed, scratch_folder
 from spokewise.sources.sinks import Layout, overwrite_partitions, publish
 
-_LAYOUT = Layout(("snapshot_name",), (POLL, STATION), gather=True)
+_LAYOUT = Layout(("snapshot_name",), (POLL, STATION), pieces=1)
 
 
 def _snapshot_name() -> Column:
@@ -31,14 +32,17 @@ def extract_snapshots(
     """
     if save and not output:
         raise ValueError("an extract needs an output folder, unless saving is switched off")
-    with cached(enrich_documents(status, information)) as enriched:
+    with cached(enrich_feeds(status, information)) as enriched:
         summarize(enriched, dry_run=not save)
         rows = snapshot_rows(enriched)
         valid = valid_rows(rows).withColumn("snapshot_name", _snapshot_name())
 
         def write() -> None:
-            overwrite_partitions(valid, f"{output}/snapshots", _LAYOUT)
-            publish(rejected_rows(rows).drop("faults"), f"{output}/rejected_rows")
+            side_by_side(
+                status.sparkSession,
+                lambda: overwrite_partitions(valid, f"{output}/snapshots", _LAYOUT),
+                lambda: publish(rejected_rows(rows).drop("faults"), f"{output}/rejected_rows"),
+            )
 
         if save:
             with_retries(write, output)

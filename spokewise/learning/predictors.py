@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,11 +94,12 @@ def _fit(
 ) -> Column | None:
     """A fitted linear model as an expression over the features; None with nothing to learn from."""
     features = [feature.cast("double") for feature in features]
-    names = [f"feature_{n}" for n in range(len(features))]
-    rows = training.select(*features, label.cast("double")).toDF(*names, "label").dropna()
+    rows = training.where(label.isNotNull()).select(
+        array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label")
+    )
     if rows.isEmpty():
         return None
-    model = estimator.fit(VectorAssembler(inputCols=names, outputCol="features").transform(rows))
+    model = estimator.fit(rows)
     terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients)]
     return sum(terms, F.lit(model.intercept))
 
@@ -131,7 +132,7 @@ def bikes_forecast_model(
 def stockout_risk_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The last day's readings that have bikes, with the chance that none are left within an hour."""
+    """The last day's readings with bikes, and the chance that none are left within an hour."""
     training, scored = _training_and_scoring_rows(spark, data_dir, settings)
     bikes = F.col(BIKES)
     features = [

@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.stock import nan_as_null
-from spokewise.ingestion.enrichment import enrich_documents, snapshot_rows
-from spokewise.ingestion.load import read_feeds
+from spokewise.ingestion.enrichment import snapshot_rows
+from spokewise.ingestion.load import enrich_feeds, read_feeds
 from spokewise.ingestion.validation import valid_rows
 from spokewise.schemas import DAY, POLL, SNAPSHOT_COLUMNS, SNAPSHOT_TYPES, STATION
 from spokewise.sources.journal import Journal, copy_history
 from spokewise.sources.scratch import checkpointed, scratch_folder
+from spokewise.sources.sinks import SNAPSHOT_LAYOUT
 from spokewise.sources.tables import SNAPSHOTS, days_of, read_if_present, table_path
 
 _KEY = [STATION, POLL]
+# Rewritten days record what the merge did to each row. Readers of the 21 columns do not see it.
+_ACTION = "merge_action"
 
 
 def _one_per_key(rows: DataFrame) -> DataFrame:
@@ -23,7 +26,7 @@ def _one_per_key(rows: DataFrame) -> DataFrame:
 
 
 def _read_history(spark: SparkSession, target: str) -> DataFrame:
-    types = {**SNAPSHOT_TYPES, DAY: "date"}
+    types = {**SNAPSHOT_TYPES, _ACTION: "string", DAY: "date"}
     return nan_as_null(read_if_present(spark, table_path(target, SNAPSHOTS), types))
 
 
@@ -38,25 +41,22 @@ def merge_snapshots(rows: DataFrame, target: str) -> DataFrame:
     journal.recover()
     source = checkpointed(_one_per_key(rows))
     is_touched = F.col(DAY).isin(days_of(source))
-    stored = _read_history(spark, target).where(is_touched)
+    stored = _read_history(spark, target).where(is_touched).select(*SNAPSHOT_COLUMNS)
 
-    known = stored.select(*_KEY, F.lit("updated").alias("merge_action")).distinct()
-    actions = checkpointed(source.select(*_KEY).join(known, _KEY, "left").fillna("inserted"))
-    kept = stored.join(source, _KEY, "left_anti").select(*SNAPSHOT_COLUMNS)
-    journal.replace_snapshot_days(kept.unionByName(source))
+    # Both sides grow with the data and neither has a trustworthy size estimate.
+    known = stored.select(*_KEY).distinct().withColumn(_ACTION, F.lit("updated"))
+    upserts = source.join(known.hint("merge"), _KEY, "left").fillna({_ACTION: "inserted"})
+    kept = stored.join(source.hint("merge"), _KEY, "left_anti").withColumn(_ACTION, F.lit("kept"))
+    days = upserts.unionByName(kept).select(*SNAPSHOT_COLUMNS, _ACTION)
+    journal.replace_days({SNAPSHOTS: (days, SNAPSHOT_LAYOUT)})
 
-    merged = _read_history(spark, target)
-    return (
-        merged.where(is_touched)
-        .join(actions, _KEY, "left")
-        .unionByName(merged.where(~is_touched), allowMissingColumns=True)
-        .select(*SNAPSHOT_COLUMNS, F.coalesce("merge_action", F.lit("kept")).alias("merge_action"))
-    )
+    action = F.when(is_touched, F.col(_ACTION)).otherwise("kept")
+    return _read_history(spark, target).select(*SNAPSHOT_COLUMNS, action.alias(_ACTION))
 
 
 def replay_documents(status: DataFrame, information: DataFrame, target: str) -> DataFrame:
     """Validate the rows of landed or archived documents and merge the good ones into `target`."""
-    return merge_snapshots(valid_rows(snapshot_rows(enrich_documents(status, information))), target)
+    return merge_snapshots(valid_rows(snapshot_rows(enrich_feeds(status, information))), target)
 
 
 def replay_merge_snapshots(

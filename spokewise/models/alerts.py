@@ -10,9 +10,9 @@ from spokewise.functions import constant
 from spokewise.functions.conditions import all_matches, first_match
 from spokewise.functions.flow import DRAIN_BANDS, STEP_REACH
 from spokewise.functions.rounding import round_half_up
-from spokewise.models.staging import stage, staged_history
-from spokewise.models.velocity import add_velocity, velocity_since
-from spokewise.models.zoning import add_zones
+from spokewise.models.staging import stage
+from spokewise.models.velocity import velocity_since
+from spokewise.models.zoning import add_zones, zoned_history
 from spokewise.schemas import (
     BIKES,
     DAY,
@@ -171,6 +171,6 @@ def alert_history(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
     """Backfill the alerts that were active at every stored poll."""
-    zoned = add_zones(add_velocity(staged_history(spark, data_dir, settings)), settings)
+    zoned = zoned_history(spark, data_dir, settings, last_used=LOW_DOCKS)
     rows = raise_alerts(zoned).select(*BRIEF_COLUMNS)
-    return publish(rows, target or scratch_folder(spark), replace(ALERT_LAYOUT, gather=True))
+    return publish(rows, target or scratch_folder(spark), replace(ALERT_LAYOUT, pieces=1))

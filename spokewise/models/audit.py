@@ -7,7 +7,7 @@ that must not look like a broken feed.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import LocalTime
+from spokewise.functions.clock import LocalTime, hour_start
 from spokewise.functions.conditions import first_match
 from spokewise.functions.rounding import rounded_ratio
 from spokewise.functions.stock import is_stale
@@ -30,7 +30,7 @@ AUDIT_STATUSES = ("in_progress", *UNHEALTHY_STATUSES, "system_closed", "healthy"
 
 def _hourly_counts(rows: DataFrame, settings: Settings) -> DataFrame:
     """Stations and polls per local hour, each deduplicated before its own narrow shuffle."""
-    hour = LocalTime(POLL, settings.time_zone).hour_start.alias("audit_hour_start")
+    hour = LocalTime(POLL, settings.time_zone).hour_number.alias("hour")
     stations = (
         rows.groupBy(hour, STATION)
         .agg(
@@ -38,7 +38,7 @@ def _hourly_counts(rows: DataFrame, settings: Settings) -> DataFrame:
             F.count_if(is_stale()).alias("stale_rows"),
             F.bool_or("is_renting").alias("is_renting"),
         )
-        .groupBy("audit_hour_start")
+        .groupBy("hour")
         .agg(
             F.count("*").alias("stations_observed"),
             F.count_if("is_renting").alias("stations_renting"),
@@ -54,7 +54,7 @@ def _hourly_counts(rows: DataFrame, settings: Settings) -> DataFrame:
             F.bool_and(is_closed(settings)).alias("is_system_closed"),
         )
     )
-    return stations.join(polls, "audit_hour_start")
+    return stations.join(polls, "hour").withColumn("audit_hour_start", hour_start("hour"))
 
 
 def audit_hours(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -66,7 +66,7 @@ def audit_hours(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
     run_at, expected_polls = F.lit(settings.as_of), F.lit(settings.polls_per_hour).cast("bigint")
     start = F.col("audit_hour_start")
-    in_progress = start == LocalTime(run_at, settings.time_zone).hour_start
+    in_progress = F.col("hour") == LocalTime(run_at, settings.time_zone).hour_number
     gap = (F.col("actual_polls") < MIN_POLLS_PER_HOUR) & ~in_progress
     observed, expected = F.col("stations_observed"), F.col("expected_stations")
     low_coverage = observed * 100 < expected * MIN_COVERAGE_PERCENT

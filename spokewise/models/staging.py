@@ -18,6 +18,11 @@ def is_closed(settings: Settings) -> Column:
     return LocalTime(POLL, settings.time_zone).is_within(settings.closes_at, settings.opens_at)
 
 
+def is_in_service(settings: Settings) -> Column:
+    """Whether riders could use the row's station at its poll."""
+    return is_operating() & ~is_closed(settings)
+
+
 def stage(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Rows of operating stations within the lookback and the service hours.
 
@@ -27,7 +32,7 @@ def stage(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     if settings.lookback_days is not None:
         settings = pin_clock(settings, snapshots)
     recent = polled_between(snapshots, settings.lookback_start, settings.as_of)
-    rows = nan_as_null(recent.where(is_operating() & ~is_closed(settings)))
+    rows = nan_as_null(recent.where(is_in_service(settings)))
     if settings.alert_threshold is not None:
         rows = rows.withColumns(
             {

@@ -15,6 +15,7 @@ from spokewise.schemas import (
     DOCKS,
     MINUTES_TO_EMPTY,
     POLL,
+    REPORTED,
     SNAPSHOT_COLUMNS,
     STATION,
     VELOCITY,
@@ -26,22 +27,31 @@ from spokewise.sources.tables import open_run
 
 VELOCITY_LAYOUT = Layout((DAY,), (STATION, "time_period"))
 
-# A station can have several rows in one poll, so their order goes down to the last stored column.
 _LEADING = (POLL, BIKES, DOCKS)
-_TIE_BREAKERS = tuple(name for name in SNAPSHOT_COLUMNS if name not in (STATION, *_LEADING))
 
 
-def add_velocity(staged: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def _tie_breakers(last: str) -> list[str]:
+    """A station can have several rows in one poll. The stored columns, in order, rank those."""
+    settled = (STATION, *_LEADING, "is_installed", "is_renting")
+    considered = SNAPSHOT_COLUMNS[: SNAPSHOT_COLUMNS.index(last) + 1]
+    return [name for name in considered if name not in settled]
+
+
+def add_velocity(
+    staged: DataFrame, earlier: DataFrame | None = None, last_used: str = REPORTED
+) -> DataFrame:
     """Compare every staged row with its station's prior row.
 
     `earlier` holds staged rows that precede all of `staged` and only serve as prior rows. They are
     reduced to one per station before any shuffle, which makes refreshing recent rows cheap.
+    `last_used` is the last stored column that the caller depends on; later ones are not shuffled.
     """
     rows = staged.withColumn("_is_wanted", F.lit(True))
     if earlier is not None:
         last_rows = earlier.groupBy(STATION).agg(F.max(F.struct(*_LEADING)).alias("last"))
         rows = rows.unionByName(last_rows.select(STATION, "last.*"), allowMissingColumns=True)
-    rows = with_previous(rows, STATION, _LEADING, _TIE_BREAKERS, hot_keys(staged, STATION))
+    hot = hot_keys(staged, STATION)
+    rows = with_previous(rows, STATION, _LEADING, _tie_breakers(last_used), hot)
 
     prior = F.col(PREVIOUS)
     minutes = "minutes_since_prior_snapshot"

@@ -79,7 +79,6 @@ def score_zones(zoned: DataFrame) -> DataFrame:
     """One row per zone and poll. Availability is weighted by capacity, for the system too."""
     times = (POLL, "ingested_at_local", "snapshot_date", "time_period", "hour_of_day")
     counts = {
-        "total_stations": F.count_distinct(STATION),
         "stations_low_bikes": F.count_if(LOW_BIKES),
         "stations_low_docks": F.count_if(LOW_DOCKS),
         **{f"{role}_stations": F.count_if(F.col("station_role") == role) for role in STATION_ROLES},
@@ -91,7 +90,9 @@ def score_zones(zoned: DataFrame) -> DataFrame:
         "total_docks_available": F.sum(DOCKS),
         TOTAL: F.sum(TOTAL),
     }
-    zones = zoned.groupBy(ZONE, *times).agg(
+    # Stations are counted apart, or every other figure would be shuffled once per station too.
+    stations = zoned.groupBy(ZONE, POLL).agg(F.count_distinct(STATION).alias("total_stations"))
+    sums = zoned.groupBy(ZONE, *times).agg(
         *[count.alias(name) for name, count in counts.items()],
         round_half_up(F.avg("availability_pct")).alias("avg_station_availability_pct"),
         round_half_up(F.min("availability_pct")).alias("min_station_availability_pct"),
@@ -107,9 +108,11 @@ def score_zones(zoned: DataFrame) -> DataFrame:
     system_availability = rounded_ratio(
         F.sum("total_bikes_available").over(all_zones), F.sum(TOTAL).over(all_zones)
     )
+    zones = sums.join(stations, [ZONE, POLL])
     return zones.withColumn("system_availability_pct", system_availability).select(
         ZONE,
         *times,
+        "total_stations",
         *counts,
         availability.alias("cluster_availability_pct"),
         "avg_station_availability_pct",
@@ -129,5 +132,6 @@ def zone_health(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
     """Rebuild the table of each zone's stock, flow, health score and trucks, poll by poll."""
-    zoned = add_zones(add_velocity(stage(*open_run(spark, data_dir, settings))), settings)
+    staged = stage(*open_run(spark, data_dir, settings))
+    zoned = add_zones(add_velocity(staged, last_used=LOW_DOCKS), settings)
     return publish(score_zones(zoned), target or scratch_folder(spark), ZONE_HEALTH_LAYOUT)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.functions.flow import station_role
 from spokewise.functions.geo import zone_of
-from spokewise.models.staging import stage
+from spokewise.models.staging import stage, staged_history
 from spokewise.models.velocity import add_velocity
 from spokewise.schemas import DAY, POLL, VELOCITY, ZONE
 from spokewise.settings import DEFAULTS, Settings
@@ -23,6 +23,14 @@ def add_zones(velocity: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def zoned_history(
+    spark: SparkSession, data_dir: str, settings: Settings, last_used: str
+) -> DataFrame:
+    """Zoned rows of all stored days, for a caller that reads stored columns up to `last_used`."""
+    staged = staged_history(spark, data_dir, settings)
+    return add_zones(add_velocity(staged, last_used=last_used), settings)
+
+
 def zoned_snapshots(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from spokewise.models.zoning import ZONED_LAYOUT, add_zones
 from spokewise.schemas import POLL
 from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.scratch import scratch_folder
-from spokewise.sources.sinks import UNPARTITIONED, Layout, publish
+from spokewise.sources.sinks import UNPARTITIONED, Layout, publish, read_published
 from spokewise.sources.tables import SNAPSHOTS, at_latest_poll, open_run, pin_clock
 
 
@@ -92,6 +92,15 @@ def build_models(
     return {name: run.result() for name, run in builds.items()}
 
 
+def open_models(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The tables of the last build by name. Each is also offered as a view, for use in SQL."""
+    stored = [name for name, model in MODELS.items() if model.layout is not None]
+    tables = {name: read_published(spark, f"{target}/{name}") for name in stored}
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    return tables
+
+
 def describe_models(models: dict[str, DataFrame]) -> DataFrame:
     """One row per model: how it is stored, and how many rows and days it holds."""
 

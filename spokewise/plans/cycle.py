@@ -9,6 +9,7 @@ from spokewise.models.alerts import BRIEF_COLUMNS
 from spokewise.plans.build import build_models
 from spokewise.quality.column_checks import run_column_checks
 from spokewise.quality.rule_checks import run_rule_checks
+from spokewise.session import side_by_side
 from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.journal import copy_history
 from spokewise.sources.scratch import scratch_folder
@@ -37,13 +38,13 @@ def run_cycle(
     report = load_documents(*read_feeds(spark, data_dir), target)
     snapshots, settings = open_run(spark, target, settings)
     models = build_models(snapshots, f"{target}/models", settings)
-    rules = run_rule_checks(models["rebalancing_alerts"], models["station_velocity"])
-    return Cycle(
-        report,
-        models,
-        publish(run_column_checks(models, settings), f"{target}/checks/columns"),
-        publish(rules, f"{target}/checks/rules"),
+    alerts, velocity = models["rebalancing_alerts"], models["station_velocity"]
+    column_checks, rule_checks = side_by_side(
+        spark,
+        lambda: publish(run_column_checks(models, settings), f"{target}/checks/columns"),
+        lambda: publish(run_rule_checks(alerts, velocity), f"{target}/checks/rules"),
     )
+    return Cycle(report, models, column_checks, rule_checks)
 
 
 def feeds_to_alerts(

@@ -32,7 +32,7 @@ def write_velocity_history(
 ) -> None:
     """Write the velocity of all staged rows, without a lookback limit, partitioned by UTC day."""
     rows = add_velocity(_stage_between(snapshots, None, None, settings))
-    overwrite_partitions(rows, target, replace(VELOCITY_LAYOUT, gather=True))
+    overwrite_partitions(rows, target, replace(VELOCITY_LAYOUT, pieces=8))
 
 
 def velocity_of_day(snapshots: DataFrame, day: date, settings: Settings = DEFAULTS) -> DataFrame:

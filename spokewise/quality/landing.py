@@ -18,6 +18,7 @@ from spokewise.schemas import (
     STATION,
     TOTAL,
 )
+from spokewise.session import side_by_side
 from spokewise.sources.scratch import scratch_folder
 from spokewise.sources.sinks import COPY_LAYOUT, SNAPSHOT_LAYOUT, publish
 from spokewise.sources.tables import read_snapshots
@@ -34,8 +35,11 @@ def stored_snapshot_validation(
     """
     target = target or scratch_folder(spark)
     snapshots = nan_as_null(read_snapshots(spark, data_dir).select(*SNAPSHOT_COLUMNS))
-    publish(valid_rows(snapshots), f"{target}/clean", COPY_LAYOUT)
-    quarantine = publish(rejected_rows(snapshots), f"{target}/quarantine", SNAPSHOT_LAYOUT)
+    _, quarantine = side_by_side(
+        spark,
+        lambda: publish(valid_rows(snapshots), f"{target}/clean", COPY_LAYOUT),
+        lambda: publish(rejected_rows(snapshots), f"{target}/quarantine", SNAPSHOT_LAYOUT),
+    )
     return (
         quarantine.select(utc_date(POLL).alias(DAY), STATION, F.inline("faults"))
         .groupBy(DAY, "column_name", "problem")

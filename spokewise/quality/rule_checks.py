@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.functions.clock import EPOCH
 from spokewise.functions.flow import is_step
 from spokewise.models.alerts import latest_zoned, raise_alerts
 from spokewise.models.staging import stage
@@ -14,7 +15,7 @@ from spokewise.quality import check_status
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION, VELOCITY
 from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.scratch import checkpointed
-from spokewise.sources.tables import open_run
+from spokewise.sources.tables import open_run, polled_between, time_span
 
 # A velocity this close to zero has no sign to speak of.
 SIGN_TOLERANCE = 0.001
@@ -36,7 +37,9 @@ def rules(alerts: DataFrame, velocity: DataFrame) -> dict[str, Rule]:
     is_exhausted = ((kind == "BIKE_SHORTAGE") & has_no_bikes) | (
         (kind == "DOCK_OVERFLOW") & (F.col(DOCKS) == 0)
     )
-    sources = velocity.select(STATION, POLL).distinct().withColumn("has_source", F.lit(True))
+    first, last = time_span(alerts) or (EPOCH, EPOCH)
+    sources = polled_between(velocity, first, last).select(STATION, POLL).distinct()
+    sources = sources.withColumn("has_source", F.lit(True)).hint("merge")
     change, speed = F.col(BIKES).cast("double") - F.col("prior_bikes_available"), F.col(VELOCITY)
     steps = velocity.where(
         F.isnotnull("prior_bikes_available")

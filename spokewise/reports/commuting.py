@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.clock import LocalTime
 from spokewise.functions.flow import station_role
 from spokewise.functions.stock import is_scarce
-from spokewise.models.staging import staged_history
-from spokewise.models.velocity import add_velocity
-from spokewise.models.zoning import add_zones
+from spokewise.models.zoning import zoned_history
 from spokewise.operators.timeline import own_rows
 from spokewise.reports.readings import readings, sliced_readings
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION, VELOCITY, ZONE
@@ -26,7 +24,7 @@ def rush_hour_zone_flow(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Bikes gained and lost by each zone per day and period; rank 1 drained the most."""
-    zoned = add_zones(add_velocity(staged_history(spark, data_dir, settings)), settings)
+    zoned = zoned_history(spark, data_dir, settings, last_used="lon")
     change = F.col(BIKES) - F.col("prior_bikes_available")
     most_drained = Window.partitionBy("snapshot_date", "time_period").orderBy("net_bikes")
     return (

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from spokewise.functions.clock import LocalTime
 from spokewise.functions.conditions import first_match
 from spokewise.functions.geo import zone_of
-from spokewise.functions.stock import is_operating
 from spokewise.models.alerts import ALERT_TYPES, latest_zoned, raise_alerts
-from spokewise.models.staging import is_closed, stage, staged_history
+from spokewise.models.staging import is_in_service, stage, staged_history
 from spokewise.models.zone_health import score_zones
 from spokewise.schemas import BIKES, LOW_BIKES, LOW_DOCKS, POLL, STATION, TOTAL, ZONE
 from spokewise.settings import DEFAULTS, Settings
@@ -55,7 +54,7 @@ def hourly_availability_curve(
     """Capacity-weighted availability by local hour of the day, without the closed night."""
     polls = (
         read_snapshots(spark, data_dir)
-        .where(is_operating() & ~is_closed(settings) & F.isnotnull(BIKES) & F.isnotnull(TOTAL))
+        .where(is_in_service(settings) & F.isnotnull(BIKES) & F.isnotnull(TOTAL))
         .groupBy(POLL)
         .agg(
             F.count("*").alias("rows"),

@@ -3,10 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import HOUR, SECOND, LocalTime, elapsed, period_start
-from spokewise.models.staging import staged_history
-from spokewise.models.velocity import add_velocity
-from spokewise.models.zoning import add_zones
+from spokewise.functions.clock import HOUR, SECOND, LocalTime, elapsed, hour_start, period_start
+from spokewise.models.zoning import zoned_history
 from spokewise.schemas import POLL, REPORTED, STATION, VELOCITY, ZONE
 from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.tables import read_snapshots
@@ -36,10 +34,10 @@ def approx_station_coverage(
     }
     hours = (
         read_snapshots(spark, data_dir)
-        .groupBy(LocalTime(POLL, settings.time_zone).hour_start.alias("hour"))
+        .groupBy(LocalTime(POLL, settings.time_zone).hour_number.alias("hour"))
         .agg(*[F.hll_sketch_agg(ids, SKETCH_BITS).alias(name) for name, ids in counted.items()])
     )
-    hour = F.substring_index(F.col("hour").cast("string"), ":", 1)
+    hour = F.substring_index(hour_start("hour").cast("string"), ":", 1)
     periods = F.array(hour, F.substring_index(hour, " ", 1), F.lit("all"))
     levels = F.map_from_arrays(F.lit(["hour", "day", "all"]), periods)
     return (
@@ -69,7 +67,7 @@ def approx_velocity_quantiles(
 ) -> DataFrame:
     """The spread of depletion velocity per zone and period, to calibrate the drain thresholds."""
     return (
-        add_zones(add_velocity(staged_history(spark, data_dir, settings)), settings)
+        zoned_history(spark, data_dir, settings, last_used="lon")
         .where(F.isnotnull(VELOCITY))
         .groupBy(ZONE, "time_period")
         .agg(F.count("*").alias("velocities"), *_percentiles(F.col(VELOCITY), (1, 10, 50, 90)))

@@ -1,5 +1,10 @@
 """A Spark session with the settings that these jobs are tuned for."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -9,8 +14,15 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, these timestamps have statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Snapshots and feed payloads compress very well, so a small split is already worth a task.
+    # Snapshots and payloads compress some twentyfold. A small split is therefore worth a task, and
+    # a small file must not be taken for a table that is small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "20",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A cycle runs several hundred generated classes, and a scheduled one runs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets Spark drop checkpoints that are no longer in use, which matters for streaming jobs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -22,3 +34,10 @@ def open_session(app_name: str = "spokewise", overrides: dict | None = None) ->
     """Start or join a session. These settings affect speed only, never a result."""
     settings = {**SESSION_SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions at the same time. All have ended before a failure is raised."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as threads:
+        runs = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [run.result() for run in runs]

@@ -71,3 +71,7 @@ class Location:
     def move_to(self, target: "Location") -> None:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def remove(self) -> None:
+        """Remove a folder that the running job has itself created, with all that is in it."""
+        self._file_system.delete(self._hadoop_path, True)

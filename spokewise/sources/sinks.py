@@ -1,6 +1,7 @@
 """Writing Parquet tables: their layout, partition overwrites and all-or-nothing replacement."""
 
 import json
+from collections import deque
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -15,8 +16,8 @@ from spokewise.sources.folders import Location
 _SCHEMA_FILE = "_schema.json"
 _PUBLISHED_MARK = "_PUBLISHED"
 
-# A gathered partition starts out in this many pieces; Spark splits those that are still large.
-_PIECES_PER_PARTITION = 4
+# A long-running job keeps this many of its own versions, so that slow readers can finish.
+KEPT_VERSIONS = 10
 
 
 @dataclass(frozen=True)
@@ -26,30 +27,29 @@ class Layout:
     Attributes:
         partition_by: Columns that become folders. The UTC day is derived where rows lack it.
         cluster_by: Sort order within each file, which lets readers skip row groups and pages.
-        gather: Shuffle first, so that rows scattered over many partitions make few files.
+        pieces: Gather each partition into this many pieces first, so that scattered rows make few
+            files. Spark joins small pieces and splits large ones. 0 writes without a shuffle.
     """
 
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
-    gather: bool = False
+    pieces: int = 0
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         if DAY in self.partition_by and DAY not in rows.columns:
             rows = rows.withColumn(DAY, utc_date(POLL))
-        order = (*self.partition_by, *self.cluster_by)
-        if self.gather:
-            piece = F.pmod(F.hash(self.cluster_by[0]), F.lit(_PIECES_PER_PARTITION))
-            rows = rows.withColumn("_piece", piece)
+        if self.pieces:
+            rows = rows.withColumn("_piece", F.pmod(F.hash(self.cluster_by[0]), F.lit(self.pieces)))
             rows = rows.hint("rebalance", *self.partition_by, "_piece").drop("_piece")
-        if order:
-            rows = rows.sortWithinPartitions(*order)
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         return rows.write.partitionBy(*self.partition_by)
 
 
 UNPARTITIONED = Layout()
-SNAPSHOT_LAYOUT = Layout((DAY,), (STATION, POLL), gather=True)
+SNAPSHOT_LAYOUT = Layout((DAY,), (STATION, POLL), pieces=8)
 # Stored snapshots already lie in rough time order, so a copy of them needs no shuffle.
-COPY_LAYOUT = Layout((DAY,), (STATION, POLL))
+COPY_LAYOUT = Layout((DAY,))
 
 
 def overwrite_partitions(rows: DataFrame, path: str, layout: Layout) -> None:
@@ -63,27 +63,29 @@ def _versions(table: Location) -> list[tuple[int, Location]]:
     return [(int(name.split("-")[1]), table / name) for name in reversed(names)]
 
 
+def _write_version(rows: DataFrame, path: str, layout: Layout, version: int | None) -> Location:
+    table = Location(rows.sparkSession, path)
+    if version is None:
+        version = max((number for number, _ in _versions(table)), default=0) + 1
+    folder = table / f"version-{version:010d}-{uuid4().hex[:8]}"
+    layout.writer(rows).parquet(folder.path)
+    (folder / _SCHEMA_FILE).write_text(rows.schema.json())
+    (folder / _PUBLISHED_MARK).write_text()
+    return folder
+
+
 def _read_version(folder: Location, schema: StructType) -> DataFrame:
     return folder.spark.read.schema(schema).parquet(folder.path).select(*schema.names)
 
 
-def publish(
-    rows: DataFrame, path: str, layout: Layout = UNPARTITIONED, version: int | None = None
-) -> DataFrame:
+def publish(rows: DataFrame, path: str, layout: Layout = UNPARTITIONED) -> DataFrame:
     """Replace a table in full and return what its readers now find.
 
     The rows go to a new version folder, which counts only once it is marked complete. Readers
     therefore never see half a table, a failed write leaves the previous one in force, and `rows`
-    may be computed from the table that they replace. `version` defaults to the next number.
+    may be computed from the table that they replace. Earlier versions stay where they are.
     """
-    table = Location(rows.sparkSession, path)
-    if version is None:
-        version = max((number for number, _ in _versions(table)), default=0) + 1
-    folder = table / f"version-{version:010d}-{uuid4().hex[:8]}"
-    layout.writer(rows).parquet(folder.path)
-    (folder / _SCHEMA_FILE).write_text(rows.schema.json())
-    (folder / _PUBLISHED_MARK).write_text()
-    return _read_version(folder, rows.schema)
+    return _read_version(_write_version(rows, path, layout, None), rows.schema)
 
 
 def find_published(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
@@ -101,3 +103,22 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     if table is None:
         raise FileNotFoundError(f"no table has been published at {path}")
     return table
+
+
+class LiveTable:
+    """A table that one running job publishes over and over, without filling up the storage.
+
+    It removes its own older versions as it goes. Versions from earlier runs are left alone.
+    """
+
+    def __init__(self, path: str, layout: Layout = UNPARTITIONED):
+        self.path = path
+        self._layout = layout
+        self._written: deque[Location] = deque()
+
+    def publish(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Like `publish`. `version` defaults to the next number."""
+        self._written.append(_write_version(rows, self.path, self._layout, version))
+        if len(self._written) > KEPT_VERSIONS:
+            self._written.popleft().remove()
+        return _read_version(self._written[-1], rows.schema)

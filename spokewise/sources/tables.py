@@ -3,8 +3,9 @@
 import operator
 from dataclasses import replace
 from datetime import date, datetime, timezone
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import EPOCH, MICROSECOND, utc_date
@@ -16,17 +17,21 @@ SNAPSHOTS = "station_snapshots"
 STATUS_FEED = "status_feed"
 INFORMATION_FEED = "information_feed"
 MANIFESTS = "feed_manifests"
+FEEDS = (STATUS_FEED, INFORMATION_FEED, MANIFESTS)
 SERVICE_AREAS = "service_areas"
 
 TABLE_TYPES = {
     SNAPSHOTS: SNAPSHOT_TYPES,
-    STATUS_FEED: DOCUMENT_TYPES,
-    INFORMATION_FEED: DOCUMENT_TYPES,
-    MANIFESTS: DOCUMENT_TYPES,
+    **dict.fromkeys(FEEDS, DOCUMENT_TYPES),
     SERVICE_AREAS: SERVICE_AREA_TYPES,
 }
 
 
+class Span(NamedTuple):
+    first: datetime
+    last: datetime
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them that may be partitioned."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
@@ -76,12 +81,16 @@ def stream_table(
     return reader.option("recursiveFileLookup", True).parquet(path)
 
 
-def time_span(rows: DataFrame, column: str = POLL) -> tuple[datetime, datetime] | None:
+def instants(rows: DataFrame, *aggregates: Column) -> list[datetime | None]:
+    """Timestamp aggregates over all rows, in UTC whatever this machine's time zone is."""
+    values = rows.agg(*[F.unix_micros(aggregate) for aggregate in aggregates]).first()
+    return [None if value is None else EPOCH + value * MICROSECOND for value in values]
+
+
+def time_span(rows: DataFrame, column: str = POLL) -> Span | None:
     """The least and greatest value of a timestamp column, or None without rows."""
-    first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    if first is None:
-        return None
-    return EPOCH + first * MICROSECOND, EPOCH + last * MICROSECOND
+    first, last = instants(rows, F.min(column), F.max(column))
+    return None if first is None else Span(first, last)
 
 
 def days_of(rows: DataFrame) -> list[date]:
@@ -91,8 +100,8 @@ def days_of(rows: DataFrame) -> list[date]:
 
 def latest_poll(rows: DataFrame) -> datetime:
     """The greatest poll time. Without rows any time selects nothing, so it is the epoch."""
-    span = time_span(rows)
-    return span[1] if span else EPOCH
+    (latest,) = instants(rows, F.max(POLL))
+    return latest or EPOCH
 
 
 def newest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ stays small, such as one row per station, lives in Spark's state store. State th
 rows lives in day-partitioned tables, of which a batch reads only the days that it touches. Every
 sink can repeat a batch without harm, so a job resumes after a stop without loss or doubling.
 
-`start_...` starts a job on a streaming DataFrame, `read_...` reads its table, and `stream_...`
-works off everything that a data folder holds and returns the table.
+`start_...` starts a job on a streaming DataFrame, and `read_...` reads its table. `stream_...`
+works off everything that a data folder holds and returns the table; given an interval as `every`,
+it goes on watching the folder instead.
 """

@@ -1,31 +1,29 @@
 """Live alerts, and the incidents into which a station's repeated alerts fold."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.functions import ColumnOrName
-from spokewise.functions.clock import MINUTE, ONE_DAY, shifted
+from spokewise.functions.clock import EPOCH, MINUTE, ONE_DAY, shifted
 from spokewise.functions.conditions import all_matches, holds
 from spokewise.functions.flow import STEP_REACH
 from spokewise.functions.stock import is_operating
 from spokewise.models.alerts import ALERT_LAYOUT, BRIEF_COLUMNS, latest_zoned, raise_alerts
-from spokewise.models.staging import stage
+from spokewise.models.staging import is_in_service, stage
 from spokewise.schemas import DAY, LOW_BIKES, LOW_DOCKS, POLL, SNAPSHOT_COLUMNS, STATION
 from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.scratch import scratch_folder
 from spokewise.sources.sinks import (
     Layout,
+    LiveTable,
     find_published,
     overwrite_partitions,
-    publish,
     read_published,
 )
 from spokewise.sources.tables import (
     SNAPSHOTS,
-    latest_poll,
+    instants,
     polled_between,
     read_if_present,
     stream_table,
@@ -48,33 +46,36 @@ _INCIDENT_TYPES = {
     "goes_on": "boolean",
     DAY: "date",
 }
-_INCIDENT_LAYOUT = Layout((DAY,), (STATION, _STARTED), gather=True)
+_INCIDENT_LAYOUT = Layout((DAY,), (STATION, _STARTED), pieces=4)
 
 
 def _still_relevant(rows: DataFrame, settings: Settings) -> DataFrame:
     """The snapshots that can still affect active alerts.
 
-    Those are the latest staged poll and the half hour before it. If later polls exist, one row of
-    the newest stays as well, because it sets the clock by which the alerts age out.
+    Those are the latest poll in service and the half hour before it. A row without a station keeps
+    the time of the newest poll of all, because that is the clock by which the alerts age out.
     """
-    latest = latest_poll(stage(rows, replace(settings, lookback_days=None)))
-    clock = rows.where(F.col(POLL) > F.lit(latest)).orderBy(F.desc(POLL)).limit(1)
-    return polled_between(rows, latest - STEP_REACH, latest).union(clock)
+    rows = polled_between(rows, None, settings.as_of)
+    latest, now = instants(rows, F.max(F.when(is_in_service(settings), F.col(POLL))), F.max(POLL))
+    latest = latest or EPOCH
+    clock = rows.sparkSession.range(1).select(F.lit(now or EPOCH).alias(POLL))
+    recent = polled_between(rows.where(is_in_service(settings)), latest - STEP_REACH, latest)
+    return recent.unionByName(clock, allowMissingColumns=True)
 
 
 def start_active_alerts(
     snapshots: DataFrame, target: str, settings: Settings = DEFAULTS, every: str | None = None
 ) -> StreamingQuery:
     """After each batch, publish the alerts of the latest poll, as the alert mart has them."""
-    recent_path = f"{target}/recent_snapshots"
+    relevant = LiveTable(f"{target}/recent_snapshots")
+    alerts = LiveTable(f"{target}/active_alerts", ALERT_LAYOUT)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*SNAPSHOT_COLUMNS)
-        kept = find_published(batch.sparkSession, recent_path, before=batch_id)
+        kept = find_published(batch.sparkSession, relevant.path, before=batch_id)
         rows = rows if kept is None else rows.union(kept)
-        recent = publish(_still_relevant(rows, settings), recent_path, version=batch_id)
-        alerts = raise_alerts(latest_zoned(stage(recent, settings), settings))
-        publish(alerts, f"{target}/active_alerts", ALERT_LAYOUT)
+        recent = relevant.publish(_still_relevant(rows, settings), version=batch_id)
+        alerts.publish(raise_alerts(latest_zoned(stage(recent, settings), settings)))
 
     return start_job(snapshots, apply_batch, target, every)
 
@@ -126,20 +127,19 @@ def start_incidents(snapshots: DataFrame, target: str, every: str | None = None)
     """Keep the incident table current. A batch rewrites the days from its earliest signal on."""
     signals_path, incidents_path = f"{target}/signals", f"{target}/incidents"
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        spark, fresh = batch.sparkSession, _signals(batch)
-        span = time_span(fresh)
+    def apply_batch(fresh: DataFrame, batch_id: int) -> None:
+        spark, span = fresh.sparkSession, time_span(fresh)
         if span is None:
             return
         append_batch(fresh.distinct(), signals_path, batch_id)
-        first_day = (span[0] - INCIDENT_GAP).date()
+        first_day = (span.first - INCIDENT_GAP).date()
         is_affected = F.col(DAY) >= first_day
         signals = read_if_present(spark, signals_path, _SIGNAL_TYPES).where(is_affected)
         stored = read_if_present(spark, incidents_path, _INCIDENT_TYPES)
         incidents = _incidents_by_day(signals, stored.where(F.col(DAY) == first_day - ONE_DAY))
         overwrite_partitions(incidents.where(is_affected), incidents_path, _INCIDENT_LAYOUT)
 
-    return start_job(snapshots, apply_batch, target, every)
+    return start_job(_signals(snapshots), apply_batch, target, every)
 
 
 def read_incidents(spark: SparkSession, target: str) -> DataFrame:
@@ -149,19 +149,23 @@ def read_incidents(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_active_alerts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    target: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the table of active rebalancing alerts current as polls arrive."""
     target = target or scratch_folder(spark)
     snapshots = stream_table(spark, data_dir, SNAPSHOTS)
-    start_active_alerts(snapshots, target, settings).awaitTermination()
+    start_active_alerts(snapshots, target, settings, every).awaitTermination()
     return read_active_alerts(spark, target).select(*BRIEF_COLUMNS)
 
 
 def stream_shortage_incidents(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Fold repeated shortage and overflow alerts into incidents, so that crews are told once."""
     target = target or scratch_folder(spark)
-    start_incidents(stream_table(spark, data_dir, SNAPSHOTS), target).awaitTermination()
+    start_incidents(stream_table(spark, data_dir, SNAPSHOTS), target, every).awaitTermination()
     return read_incidents(spark, target)

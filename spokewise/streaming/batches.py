@@ -8,35 +8,44 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.operators.running import first_places
 from spokewise.schemas import DAY, POLL, STATION
-from spokewise.sources.sinks import Layout, find_published, overwrite_partitions, publish
+from spokewise.sources.sinks import Layout, LiveTable, find_published, overwrite_partitions
 
 BATCH = "batch_id"
 # The partition columns of a table that `append_batch` writes, to add to its declared types.
 BATCH_PARTITIONS = {DAY: "date", BATCH: "bigint"}
+_BATCH_LAYOUT = Layout(tuple(BATCH_PARTITIONS), (STATION, POLL), pieces=4)
+
+BatchWriter = Callable[[DataFrame, int], object]
+
+
+def trigger(every: str | None) -> dict:
+    """Run at an interval such as "1 minute", or without one until all present input is read."""
+    return {"processingTime": every} if every else {"availableNow": True}
 
 
 def start_job(
     rows: DataFrame,
-    apply_batch: Callable[[DataFrame, int], object],
+    apply_batch: BatchWriter,
     target: str,
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Run `apply_batch` at an interval such as "1 minute", or without one until all is read."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    """Hand each batch of `rows` to `apply_batch`, keeping the stream's progress in `target`.
+
+    Spark cannot prune a batch's scan afterwards, so filters and projections belong in `rows`.
+    """
     return (
         rows.writeStream.outputMode(output_mode)
         .foreachBatch(apply_batch)
         .option("checkpointLocation", f"{target}/checkpoint")
-        .trigger(**trigger)
+        .trigger(**trigger(every))
         .start()
     )
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add a batch's rows to a table by day. A repeated batch replaces its own folders."""
-    layout = Layout(tuple(BATCH_PARTITIONS), (STATION, POLL), gather=True)
-    overwrite_partitions(rows.withColumn(BATCH, F.lit(batch_id)), path, layout)
+    overwrite_partitions(rows.withColumn(BATCH, F.lit(batch_id)), path, _BATCH_LAYOUT)
 
 
 def with_stored(changes: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
@@ -51,6 +60,7 @@ def with_stored(changes: DataFrame, path: str, keys: Sequence[str]) -> DataFrame
     return first_places(both, keys, ["_age"], 1).select(*changes.columns)
 
 
-def upsert(changes: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Replace or add rows by key in a published table that is small enough to rewrite."""
-    publish(with_stored(changes, path, keys), path, Layout(cluster_by=tuple(keys)))
+def upsert_into(path: str, *keys: str) -> BatchWriter:
+    """Replace or add each batch's rows by key, in a table that is small enough to rewrite."""
+    table = LiveTable(path, Layout(cluster_by=keys))
+    return lambda changes, _: table.publish(with_stored(changes, path, keys))

@@ -1,12 +1,15 @@
 """Continuous ingestion, and a stream of snapshots without repeated deliveries."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spokewise.functions.clock import utc_date
 from spokewise.ingestion.load import load_documents, read_loaded
+from spokewise.operators.running import first_places
 from spokewise.schemas import DAY, POLL, SNAPSHOT_COLUMNS, STATION
 from spokewise.sources.scratch import scratch_folder
 from spokewise.sources.sinks import SNAPSHOT_LAYOUT
@@ -48,20 +51,23 @@ def start_deduplication(
 
     The table itself is the memory of what has passed, so a repeat is known however late it comes.
     """
-    key, path = [POLL, STATION], table_path(target, SNAPSHOTS)
+    # The key is in the table's sort order, so one shuffle and one sort serve all three steps.
+    key, path = [DAY, STATION, POLL], table_path(target, SNAPSHOTS)
+    layout = replace(SNAPSHOT_LAYOUT, pieces=0)
 
     def append_new(batch: DataFrame, _: int) -> None:
-        new = batch.select(*SNAPSHOT_COLUMNS).dropDuplicates(key)
+        new = first_places(batch, key, ["feed_last_updated_utc"], 1)
         passed = read_if_present(batch.sparkSession, path, {POLL: "timestamp", STATION: "string"})
         if DAY in passed.columns:
-            new = new.join(passed.where(F.col(DAY).isin(days_of(batch))), key, "left_anti")
-        SNAPSHOT_LAYOUT.writer(new.select(*SNAPSHOT_COLUMNS)).parquet(path, mode="append")
+            same_days = passed.where(F.col(DAY).isin(days_of(batch)))
+            new = new.join(same_days.hint("merge"), key, "left_anti")
+        layout.writer(new.select(*SNAPSHOT_COLUMNS, DAY)).parquet(path, mode="append")
 
-    return start_job(snapshots, append_new, target, every)
+    return start_job(snapshots.withColumn(DAY, utc_date(POLL)), append_new, target, every)
 
 
 def stream_load_snapshots(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Enrich, validate and append the landed status documents as a stream."""
     target = target or scratch_folder(spark)
@@ -69,14 +75,15 @@ def stream_load_snapshots(
         stream_table(spark, data_dir, STATUS_FEED),
         lambda session: read_documents(session, data_dir, INFORMATION_FEED),
         target,
+        every,
     ).awaitTermination()
     return read_loaded(spark, target)
 
 
 def stream_deduplicate_snapshots(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Pass on exactly one snapshot per station and poll."""
     target = target or scratch_folder(spark)
-    start_deduplication(stream_table(spark, data_dir, SNAPSHOTS), target).awaitTermination()
+    start_deduplication(stream_table(spark, data_dir, SNAPSHOTS), target, every).awaitTermination()
     return read_loaded(spark, target)

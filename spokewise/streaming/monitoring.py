@@ -11,7 +11,7 @@ from spokewise.operators.running import with_preceding
 from spokewise.quality.freshness import silence_level
 from spokewise.schemas import DAY, POLL, STATION
 from spokewise.sources.scratch import cached, scratch_folder
-from spokewise.sources.sinks import publish, read_published
+from spokewise.sources.sinks import LiveTable, read_published
 from spokewise.sources.tables import SNAPSHOTS, days_of, read_if_present, stream_table
 from spokewise.streaming.batches import (
     BATCH,
@@ -32,13 +32,13 @@ _TALLY_TYPES = {
 }
 
 
-def _tallies(snapshots: DataFrame) -> DataFrame:
+def _tallies(batch: DataFrame) -> DataFrame:
     """A batch reduced to a row per poll, without a station, and a row per station and hour.
 
     Tallies of different batches can be put together and still give exact distinct counts.
     """
     return (
-        snapshots.withColumns({_HOUR: period_start(POLL, HOUR), "is_stale": is_stale()})
+        batch.withColumn(_HOUR, period_start(POLL, HOUR))
         .groupingSets([[POLL], [_HOUR, STATION]], POLL, _HOUR, STATION)
         .agg(
             F.count("*").alias("rows"),
@@ -74,7 +74,7 @@ def start_hourly_audit(
     snapshots: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the hourly audit current. A batch recounts only the hours that it has rows in."""
-    tallies_path, audit_path = f"{target}/tallies", f"{target}/hourly_audit"
+    tallies_path, table = f"{target}/tallies", LiveTable(f"{target}/hourly_audit")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         append_batch(_tallies(batch), tallies_path, batch_id)
@@ -83,13 +83,14 @@ def start_hourly_audit(
         new_polls = tallies.where((F.col(BATCH) == batch_id) & F.isnull(STATION))
         same_days = tallies.where(F.col(DAY).isin(days_of(new_polls)))
         recounted = _hourly_counts(same_days.join(new_polls.select(_HOUR), _HOUR, "left_semi"))
-        with cached(with_stored(recounted, audit_path, [_HOUR])) as hours:
+        with cached(with_stored(recounted, table.path, [_HOUR])) as hours:
             in_progress = F.col(_HOUR) == hours.agg(F.max(_HOUR)).scalar()
             gap = (F.col("actual_polls") < MIN_POLLS_PER_HOUR) & ~F.col("is_in_progress")
             audit = hours.withColumn("is_in_progress", in_progress).withColumn("gap_detected", gap)
-            publish(audit, audit_path)
+            table.publish(audit)
 
-    return start_job(snapshots, apply_batch, target, every)
+    observed = snapshots.select(STATION, POLL, "is_renting", is_stale().alias("is_stale"))
+    return start_job(observed, apply_batch, target, every)
 
 
 def read_hourly_audit(spark: SparkSession, target: str) -> DataFrame:
@@ -100,12 +101,12 @@ def start_freshness_alarms(
     snapshots: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the alarm table current. The state is one row per poll, so late polls undo alarms."""
-    polls = snapshots.groupBy(POLL).count().withColumn("source", F.lit(SNAPSHOTS))
+    polls, table = snapshots.groupBy(POLL).count(), LiveTable(f"{target}/freshness_alarms")
 
     def publish_silences(all_polls: DataFrame, _: int) -> None:
         with cached(all_polls):
             gaps = with_preceding(
-                all_polls, "last_poll_utc", F.max, POLL, ["source"], [POLL], utc_date(POLL)
+                all_polls, "last_poll_utc", F.max, POLL, [], [POLL], bucket=utc_date(POLL)
             )
             silences = gaps.where(F.isnotnull("last_poll_utc")).select(
                 "last_poll_utc",
@@ -113,7 +114,7 @@ def start_freshness_alarms(
                 elapsed("last_poll_utc", POLL, SECOND).alias("silent_seconds"),
                 silence_level("last_poll_utc", POLL).alias("level"),
             )
-            publish(silences.where("level != 'pass'"), f"{target}/freshness_alarms")
+            table.publish(silences.where("level != 'pass'"))
 
     return start_job(polls, publish_silences, target, every, output_mode="complete")
 
@@ -122,17 +123,20 @@ def read_freshness_alarms(spark: SparkSession, target: str) -> DataFrame:
     return read_published(spark, f"{target}/freshness_alarms")
 
 
-def stream_hourly_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_hourly_audit(
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """Count polls, stations and stale rows for every UTC hour while snapshots arrive."""
     target = target or scratch_folder(spark)
-    start_hourly_audit(stream_table(spark, data_dir, SNAPSHOTS), target).awaitTermination()
+    start_hourly_audit(stream_table(spark, data_dir, SNAPSHOTS), target, every).awaitTermination()
     return read_hourly_audit(spark, target)
 
 
 def stream_freshness_alarms(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Raise a warning for every silence over half an hour, and an error over an hour."""
     target = target or scratch_folder(spark)
-    start_freshness_alarms(stream_table(spark, data_dir, SNAPSHOTS), target).awaitTermination()
+    snapshots = stream_table(spark, data_dir, SNAPSHOTS)
+    start_freshness_alarms(snapshots, target, every).awaitTermination()
     return read_freshness_alarms(spark, target)

@@ -11,7 +11,7 @@ from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.scratch import scratch_folder
 from spokewise.sources.sinks import read_published
 from spokewise.sources.tables import SNAPSHOTS, stream_table
-from spokewise.streaming.batches import start_job, upsert
+from spokewise.streaming.batches import start_job, upsert_into
 
 TREND_LENGTH, TREND_STEP = "60 minutes", "15 minutes"
 
@@ -39,11 +39,8 @@ def start_station_state(
         F.count("*").alias("rows_seen"),
     )
     states = states.select(STATION, *[f"state.{c}" for c in shown], "first_seen_utc", "rows_seen")
-
-    def apply_batch(changed: DataFrame, _: int) -> None:
-        upsert(changed, f"{target}/station_state", [STATION])
-
-    return start_job(states, apply_batch, target, every, output_mode="update")
+    upsert = upsert_into(f"{target}/station_state", STATION)
+    return start_job(states, upsert, target, every, output_mode="update")
 
 
 def read_station_state(spark: SparkSession, target: str) -> DataFrame:
@@ -53,7 +50,7 @@ def read_station_state(spark: SparkSession, target: str) -> DataFrame:
 def start_zone_trend(
     snapshots: DataFrame, target: str, settings: Settings = DEFAULTS, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert each zone's availability over sliding hours; the state is a row per zone and period."""
+    """Upsert each zone's availability over sliding hours, from a state row per zone and period."""
     periods = (
         snapshots.where(is_operating() & F.isnotnull(BIKES) & F.isnotnull(TOTAL))
         .withColumn(ZONE, zone_of(settings.zones))
@@ -64,11 +61,8 @@ def start_zone_trend(
             F.try_divide(F.sum(BIKES), F.sum(TOTAL)).alias("availability"),
         )
     )
-
-    def apply_batch(changed: DataFrame, _: int) -> None:
-        upsert(changed, f"{target}/zone_trend", [ZONE, "period_start_utc"])
-
-    return start_job(periods, apply_batch, target, every, output_mode="update")
+    upsert = upsert_into(f"{target}/zone_trend", ZONE, "period_start_utc")
+    return start_job(periods, upsert, target, every, output_mode="update")
 
 
 def read_zone_trend(spark: SparkSession, target: str) -> DataFrame:
@@ -76,18 +70,23 @@ def read_zone_trend(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_station_state(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the last known state of every station, also of those offline or no longer polled."""
     target = target or scratch_folder(spark)
-    start_station_state(stream_table(spark, data_dir, SNAPSHOTS), target).awaitTermination()
+    start_station_state(stream_table(spark, data_dir, SNAPSHOTS), target, every).awaitTermination()
     return read_station_state(spark, target)
 
 
 def stream_sliding_zone_availability(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    target: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each zone's capacity-weighted availability over the last hour, every quarter hour."""
     target = target or scratch_folder(spark)
-    start_zone_trend(stream_table(spark, data_dir, SNAPSHOTS), target, settings).awaitTermination()
+    snapshots = stream_table(spark, data_dir, SNAPSHOTS)
+    start_zone_trend(snapshots, target, settings, every).awaitTermination()
     return read_zone_trend(spark, target)

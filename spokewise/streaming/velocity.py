@@ -15,9 +15,9 @@ from spokewise.functions.flow import minutes_to_empty, rate_per_minute
 from spokewise.operators.previous_row import PREVIOUS, hot_keys, with_previous
 from spokewise.operators.running import first_places
 from spokewise.reports.readings import readings
-from spokewise.schemas import BIKES, MINUTES_TO_EMPTY, POLL, STATION, VELOCITY
+from spokewise.schemas import BIKES, DOCKS, MINUTES_TO_EMPTY, POLL, STATION, VELOCITY
 from spokewise.sources.scratch import cached, scratch_folder
-from spokewise.sources.sinks import find_published, publish
+from spokewise.sources.sinks import LiveTable, find_published
 from spokewise.sources.tables import (
     SNAPSHOTS,
     polled_between,
@@ -70,7 +70,7 @@ def _changes(
 
 def start_velocity(snapshots: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Link every arriving reading to its station's preceding one, whichever batch that came in."""
-    last_path = f"{target}/last_readings"
+    latest = LiveTable(f"{target}/last_readings")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(readings(batch).select(*_READING)) as fresh:
@@ -78,18 +78,19 @@ def start_velocity(snapshots: DataFrame, target: str, every: str | None = None)
             if span is None:
                 return
             hot = hot_keys(fresh, STATION)
-            last_readings = find_published(batch.sparkSession, last_path, before=batch_id)
+            last_readings = find_published(batch.sparkSession, latest.path, before=batch_id)
             if last_readings is None:
                 changes, candidates = _link(fresh, hot), fresh
             else:
                 log = _read_log(batch.sparkSession, target).where(F.col(BATCH) < batch_id)
-                changes = _changes(fresh, span[0], log, last_readings, hot)
+                changes = _changes(fresh, span.first, log, last_readings, hot)
                 candidates = fresh.union(last_readings)
             append_batch(changes, f"{target}/changes", batch_id)
             last = first_places(candidates, [STATION], [F.desc(POLL), BIKES], 1)
-            publish(last.select(*_READING), last_path, version=batch_id)
+            latest.publish(last.select(*_READING), version=batch_id)
 
-    return start_job(snapshots, apply_batch, target, every)
+    stock = snapshots.select(STATION, POLL, BIKES, DOCKS, "is_installed", "is_renting")
+    return start_job(stock, apply_batch, target, every)
 
 
 def read_velocity(spark: SparkSession, target: str) -> DataFrame:
@@ -103,9 +104,9 @@ def read_velocity(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_station_velocity(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each station's depletion velocity and time to empty up to date from the stream."""
     target = target or scratch_folder(spark)
-    start_velocity(stream_table(spark, data_dir, SNAPSHOTS), target).awaitTermination()
+    start_velocity(stream_table(spark, data_dir, SNAPSHOTS), target, every).awaitTermination()
     return read_velocity(spark, target)
