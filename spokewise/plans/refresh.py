@@ -14,7 +14,14 @@ from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.folders import Location
 from spokewise.sources.scratch import scratch_folder
 from spokewise.sources.sinks import overwrite_partitions
-from spokewise.sources.tables import open_run, polled_between, read_if_present
+from spokewise.sources.tables import (
+    days_of,
+    latest_poll,
+    newest_day,
+    open_run,
+    polled_between,
+    read_if_present,
+)
 
 # Up to this many stations are looked up in old days by id, which skips most of their files.
 _MOST_LOOKED_UP = 1000
@@ -35,23 +42,29 @@ def write_velocity_history(
     overwrite_partitions(rows, target, replace(VELOCITY_LAYOUT, pieces=8))
 
 
-def velocity_of_day(snapshots: DataFrame, day: date, settings: Settings = DEFAULTS) -> DataFrame:
-    """The velocity rows of one UTC day, exactly as a build over the whole history gives them.
+def velocity_from(snapshots: DataFrame, day: date, settings: Settings = DEFAULTS) -> DataFrame:
+    """The velocity rows from a UTC day on, exactly as a build over the whole history gives them.
 
     Nearly every station finds its prior row on the day before. Older days are searched only for
     the stations that do not.
     """
     start = datetime.combine(day, time(0), timezone.utc)
-    today = _stage_between(snapshots, start, start + ONE_DAY - MICROSECOND, settings)
-    yesterday = _stage_between(snapshots, start - ONE_DAY, start - MICROSECOND, settings)
+    wanted = _stage_between(snapshots, start, None, settings)
+    eve = _stage_between(snapshots, start - ONE_DAY, start - MICROSECOND, settings)
     older = _stage_between(snapshots, None, start - ONE_DAY - MICROSECOND, settings)
 
-    stations_yesterday = yesterday.select(STATION).distinct()
-    newcomers = today.select(STATION).distinct().join(stations_yesterday, STATION, "left_anti")
+    newcomers = wanted.select(STATION).distinct().subtract(eve.select(STATION).distinct())
     ids = [row[STATION] for row in newcomers.take(_MOST_LOOKED_UP + 1)]
     if len(ids) <= _MOST_LOOKED_UP:
         older = older.where(F.col(STATION).isin(ids))
-    return add_velocity(today, earlier=yesterday.unionByName(older))
+    return add_velocity(wanted, earlier=eve.unionByName(older))
+
+
+def _days_behind(snapshots: DataFrame, target: str, settings: Settings) -> list[date]:
+    """The days with staged polls that are later than the velocity table's last."""
+    stored = read_if_present(snapshots.sparkSession, target, {POLL: "timestamp"})
+    stored_until = latest_poll(newest_day(stored, target))
+    return days_of(_stage_between(snapshots, stored_until + MICROSECOND, None, settings))
 
 
 def refresh_newest_day(
@@ -59,18 +72,21 @@ def refresh_newest_day(
 ) -> DataFrame:
     """Take in the latest poll by rewriting only its day, and return the whole velocity table.
 
-    A target that holds no table yet is first filled from the polls before the latest. To catch up
-    on an earlier day, run it with `as_of` set to the end of that day.
+    A target that holds no table yet is first filled from the polls before the latest. After missed
+    runs, the days that the table has fallen behind on are rewritten too.
     """
     target = target or scratch_folder(spark)
     snapshots, settings = open_run(spark, data_dir, settings)
-    if not (Location(spark, target) / _FILLED_MARK).exists():
+    first_day = settings.as_of.astimezone(timezone.utc).date()
+    filled = Location(spark, target) / _FILLED_MARK
+    if filled.exists():
+        first_day = min(_days_behind(snapshots, target, settings), default=first_day)
+    else:
         before_latest = polled_between(snapshots, None, settings.as_of - MICROSECOND)
         write_velocity_history(before_latest, target, settings)
-        (Location(spark, target) / _FILLED_MARK).write_text()
+        filled.write_text()
 
-    day = settings.as_of.astimezone(timezone.utc).date()
-    rows = velocity_of_day(snapshots, day, settings)
+    rows = velocity_from(snapshots, first_day, settings)
     overwrite_partitions(rows, target, VELOCITY_LAYOUT)
     return read_if_present(spark, target, {**dict(rows.dtypes), DAY: "date"}).select(
         STATION,
@@ -83,5 +99,5 @@ def refresh_newest_day(
         MINUTES_TO_EMPTY,
         "velocity_status",
         DAY,
-        (F.col(DAY) == day).alias("refreshed"),
+        (F.col(DAY) >= first_day).alias("refreshed"),
     )

@@ -104,16 +104,19 @@ def latest_poll(rows: DataFrame) -> datetime:
     return latest or EPOCH
 
 
-def newest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshots that include the latest poll: of a table stored by day, only its last day."""
-    snapshots = read_snapshots(spark, data_dir)
-    if DAY in snapshots.columns:
-        for name in reversed(Location(spark, table_path(data_dir, SNAPSHOTS)).names()):
+def newest_day(table: DataFrame, path: str) -> DataFrame:
+    """Rows that include the latest poll: of a table stored by day at `path`, only its last day."""
+    if DAY in table.columns:
+        for name in reversed(Location(table.sparkSession, path).names()):
             if name.startswith(f"{DAY}="):
-                day = snapshots.where(F.col(DAY) == name.removeprefix(f"{DAY}="))
+                day = table.where(F.col(DAY) == name.removeprefix(f"{DAY}="))
                 if not day.isEmpty():
                     return day
-    return snapshots
+    return table
+
+
+def newest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return newest_day(read_snapshots(spark, data_dir), table_path(data_dir, SNAPSHOTS))
 
 
 def pin_clock(settings: Settings, snapshots: DataFrame) -> Settings:

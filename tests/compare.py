@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's."""
+"""Reading Spark results, and comparing them with DuckDB's."""
 
 from pathlib import Path
 
@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from spokewise.plain_sql import plain_sql
 from spokewise.sources.tables import TABLE_TYPES, table_path
@@ -30,6 +31,22 @@ def stated_result(name: str, data_dir: str) -> pa.Table:
     return connect(data_dir).sql(plain_sql(name)).to_arrow_table()
 
 
+def records(rows: DataFrame) -> list[dict]:
+    """The rows as dicts, with timestamps in UTC."""
+    return rows.toArrow().to_pylist()
+
+
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns as tuples, sorted with nulls first."""
+    return [tuple(row.values()) for row in records(rows.select(*columns).orderBy(*columns))]
+
+
+def data_files(folder: Path | str) -> dict[str, int]:
+    """Every data file below a folder, by relative path, with its time of change."""
+    files = [path for path in Path(folder).rglob("part-*") if path.is_file()]
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
+
+
 def _in_fixed_order(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that noise in doubles cannot reorder rows."""
     doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]
