@@ -18,7 +18,7 @@ MAX_PAIR_DISTANCE_M = 2000
 
 
 def current_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The operating stations of the latest poll that have sound counts and a position, once each."""
+    """The operating stations of the latest poll with sound counts and a position, once each."""
     return (
         at_latest_poll(newest_snapshots(spark, data_dir))
         .where(is_operating() & has_valid_counts() & is_on_globe())

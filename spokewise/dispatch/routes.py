@@ -36,6 +36,7 @@ def _stops(alerts: DataFrame) -> DataFrame:
     half = F.floor((bikes + docks) / 2)
     expected_loss = F.least(F.ceil(-F.least(VELOCITY, F.lit(0.0)) * LEAD_MINUTES), bikes)
     is_pickup = F.col("alert_type") == "DOCK_OVERFLOW"
+    surplus = F.greatest(bikes - half, F.lit(0))
     shortfall = F.least(F.greatest(half - bikes, F.lit(0)) + expected_loss, docks)
     return (
         alerts.groupBy(STATION)
@@ -44,7 +45,7 @@ def _stops(alerts: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "is_pickup": is_pickup,
-                "wanted": F.when(is_pickup, F.greatest(bikes - half, F.lit(0))).otherwise(shortfall),
+                "wanted": F.when(is_pickup, surplus).otherwise(shortfall),
                 "point": F.when(has_real_position(), globe_point()),
             }
         )
@@ -52,7 +53,7 @@ def _stops(alerts: DataFrame) -> DataFrame:
 
 
 def _deal_to_tours(stops: DataFrame, health: DataFrame) -> DataFrame:
-    """Add the zone's `trucks` and each stop's `tour`. A zone with alerts gets at least one truck."""
+    """Add the zone's `trucks` and each stop's `tour`. Any alert gets its zone at least a truck."""
     trucks = F.greatest("recommended_truck_dispatches", F.lit(1))
     longer_line = F.greatest("pickups", "drop_offs")
     tours = F.greatest(F.least(trucks, longer_line), F.ceil(longer_line / STOPS_PER_KIND))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.json_values import json_string, with_parsed_payload
 from spokewise.schemas import FETCHED
-from spokewise.sources.tables import MANIFESTS, read_table
+from spokewise.sources.scratch import checkpointed
+from spokewise.sources.tables import MANIFESTS, read_documents
 
 _FEED_ENTRY = "struct<name: variant, url: variant>"
 
@@ -24,7 +25,7 @@ def feed_addresses(manifests: DataFrame, language: str = "en") -> DataFrame:
         ),
     )
     is_complete = F.forall("feeds", lambda feed: feed.feed_name.isNotNull() & feed.url.isNotNull())
-    usable = (
+    usable = checkpointed(
         with_parsed_payload(manifests, schema)
         .select("doc_id", "group_id", FETCHED, feeds.alias("feeds"))
         .where((F.array_size("feeds") > 0) & is_complete)
@@ -43,4 +44,4 @@ def feed_addresses(manifests: DataFrame, language: str = "en") -> DataFrame:
 
 def feed_manifest_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address of every English feed in every usable manifest, marking the current ones."""
-    return feed_addresses(read_table(spark, data_dir, MANIFESTS))
+    return feed_addresses(read_documents(spark, data_dir, MANIFESTS))

@@ -53,7 +53,7 @@ def fitted_zone_centres(
 
 
 def usage_profiles(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """As `vector`, each station's mean fill for every hour of the service day, if it has them all."""
+    """As `vector`, each station's mean fill in each hour of the service day, if it has all."""
     fill = F.try_divide(BIKES, F.col(BIKES) + F.col(DOCKS))
     return (
         readings(snapshots)

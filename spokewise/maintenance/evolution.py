@@ -11,7 +11,7 @@ def find_evolved(spark: SparkSession, path: str) -> DataFrame | None:
 
     Older rows are null in the columns that came later.
     """
-    if not any("=" in name for name in Location(spark, path).names()):
+    if not Location(spark, path).names("*=*"):
         return None
     return spark.read.option("mergeSchema", True).parquet(path)
 

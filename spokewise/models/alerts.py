@@ -1,6 +1,5 @@
 """Alerts: which stations need a truck, how badly, and in what order."""
 
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +26,7 @@ from spokewise.schemas import (
 )
 from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.scratch import scratch_folder
-from spokewise.sources.sinks import Layout, publish
+from spokewise.sources.sinks import SNAPSHOT_LAYOUT, Layout, publish
 from spokewise.sources.tables import latest_poll, open_run, polled_between
 
 ALERT_LAYOUT = Layout((DAY,), (ZONE, "alert_severity"))
@@ -173,4 +172,4 @@ def alert_history(
     """Backfill the alerts that were active at every stored poll."""
     zoned = zoned_history(spark, data_dir, settings, last_used=LOW_DOCKS)
     rows = raise_alerts(zoned).select(*BRIEF_COLUMNS)
-    return publish(rows, target or scratch_folder(spark), replace(ALERT_LAYOUT, pieces=1))
+    return publish(rows, target or scratch_folder(spark), SNAPSHOT_LAYOUT)

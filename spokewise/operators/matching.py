@@ -107,15 +107,17 @@ def match_nearest(points: DataFrame, max_distance_m: int) -> DataFrame:
 
     Takes `id`, `point` and `is_left`; returns `distance_m`, `left_id` and `right_id`. Where points
     are dense the search starts with a small radius, and only the points that stay unmatched take
-    part when it is doubled.
+    part when it is doubled. Crowds that share a position are first matched among themselves.
     """
     points = checkpointed(with_offset(points, "number", F.lit(1), ["is_left"], ["point", "id"]))
     radii = [max_distance_m >> halvings for halvings in range(max_distance_m.bit_length() + 1)]
     grids = census(points.select("point").distinct(), [radius + 1.0 for radius in radii])
-    crowded = sum(grid.fullest > CELL_POSITIONS for grid in grids)
+    radii = radii[: 1 + sum(grid.fullest > CELL_POSITIONS for grid in grids)]
+    if not points.groupBy("point").count().where(F.col("count") > CELL_POSITIONS).isEmpty():
+        radii.append(0)
 
     matches = []
-    for radius in reversed(radii[: crowded + 1]):
+    for radius in sorted(set(radii)):
         if matches:
             matched = matches[-1].select(F.explode(F.array("left_id", "right_id")).alias("id"))
             points = checkpointed(points.join(matched, "id", "left_anti"))

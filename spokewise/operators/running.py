@@ -58,10 +58,15 @@ def with_preceding(
 
 
 def with_offset(
-    rows: DataFrame, name: str, size: Column, keys: Sequence[str], order: Sequence[ColumnOrName]
+    rows: DataFrame,
+    name: str,
+    size: Column,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add the summed `size` of the key's earlier rows. A size of 1 numbers the rows from 0."""
-    summed = with_preceding(rows, name, F.sum, size, keys, order)
+    summed = with_preceding(rows, name, F.sum, size, keys, order, bucket)
     return summed.withColumn(name, F.coalesce(name, F.lit(0)))
 
 

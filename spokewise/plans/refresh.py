@@ -17,10 +17,10 @@ from spokewise.sources.sinks import overwrite_partitions
 from spokewise.sources.tables import (
     days_of,
     latest_poll,
-    newest_day,
     open_run,
     polled_between,
     read_if_present,
+    read_newest_day,
 )
 
 # Up to this many stations are looked up in old days by id, which skips most of their files.
@@ -39,7 +39,7 @@ def write_velocity_history(
 ) -> None:
     """Write the velocity of all staged rows, without a lookback limit, partitioned by UTC day."""
     rows = add_velocity(_stage_between(snapshots, None, None, settings))
-    overwrite_partitions(rows, target, replace(VELOCITY_LAYOUT, pieces=8))
+    overwrite_partitions(rows, target, replace(VELOCITY_LAYOUT, pieces=32))
 
 
 def velocity_from(snapshots: DataFrame, day: date, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,8 +62,7 @@ def velocity_from(snapshots: DataFrame, day: date, settings: Settings = DEFAULTS
 
 def _days_behind(snapshots: DataFrame, target: str, settings: Settings) -> list[date]:
     """The days with staged polls that are later than the velocity table's last."""
-    stored = read_if_present(snapshots.sparkSession, target, {POLL: "timestamp"})
-    stored_until = latest_poll(newest_day(stored, target))
+    stored_until = latest_poll(read_newest_day(snapshots.sparkSession, target, {POLL: "timestamp"}))
     return days_of(_stage_between(snapshots, stored_until + MICROSECOND, None, settings))
 
 
@@ -76,11 +75,11 @@ def refresh_newest_day(
     runs, the days that the table has fallen behind on are rewritten too.
     """
     target = target or scratch_folder(spark)
-    snapshots, settings = open_run(spark, data_dir, settings)
-    first_day = settings.as_of.astimezone(timezone.utc).date()
+    snapshots, settings = open_run(spark, data_dir, replace(settings, lookback_days=None))
+    today = first_day = settings.as_of.astimezone(timezone.utc).date()
     filled = Location(spark, target) / _FILLED_MARK
     if filled.exists():
-        first_day = min(_days_behind(snapshots, target, settings), default=first_day)
+        first_day = min(_days_behind(snapshots, target, settings), default=today)
     else:
         before_latest = polled_between(snapshots, None, settings.as_of - MICROSECOND)
         write_velocity_history(before_latest, target, settings)
@@ -99,5 +98,5 @@ def refresh_newest_day(
         MINUTES_TO_EMPTY,
         "velocity_status",
         DAY,
-        (F.col(DAY) >= first_day).alias("refreshed"),
+        (F.col(DAY) == today).alias("refreshed"),
     )

@@ -1,7 +1,7 @@
 WITH cells AS (
     -- Every checked value of every model, as text.
     SELECT 'staged_snapshots' AS model, * FROM (
-        SELECT COLUMNS(['station_id', 'ingested_at_utc', 'num_bikes_available', 'time_period'])::TEXT
+        SELECT station_id, time_period, COLUMNS(['ingested_at_utc', 'num_bikes_available'])::TEXT
         FROM {staged_snapshots}
     ) UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(*)))
     UNION ALL SELECT 'station_velocity', * FROM (

@@ -10,10 +10,12 @@ from spokewise.functions.clock import EPOCH, HOUR, LocalTime, micros, period_num
 from spokewise.functions.conditions import first_match, holds
 from spokewise.functions.stock import is_stale
 from spokewise.models.audit import MIN_COVERAGE_PERCENT, MIN_POLLS_PER_HOUR
+from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.running import with_offset
 from spokewise.schemas import BIKES, DAY, DOCKS, POLL, REPORTED, STATION
 from spokewise.settings import DEFAULTS, Settings
-from spokewise.sources.tables import latest_poll, newest_snapshots, read_snapshots, time_span
+from spokewise.sources.scratch import checkpointed
+from spokewise.sources.tables import latest_poll, read_snapshots, time_span
 
 
 def _finished_hours(snapshots: DataFrame) -> DataFrame:
@@ -52,19 +54,18 @@ def daily_ingestion_uptime(
     )
 
 
-def _station_days(snapshots: DataFrame) -> DataFrame:
+def _station_days(snapshots: DataFrame, polls: DataFrame) -> DataFrame:
     """Each station's polls of one UTC day, reduced to what is needed to join up its runs.
 
     `poll_no` counts the system's polls, and `seen_no` those of the station on that day.
     """
-    polls = with_offset(snapshots.select(POLL).distinct(), "poll_no", F.lit(1), [], [POLL])
     in_day = Window.partitionBy(STATION, DAY).orderBy(POLL)
     seen_no = F.col("seen_no")
     fresh_no = F.when(~F.col("is_stale"), seen_no)
     return (
         snapshots.groupBy(STATION, POLL)
         .agg(holds(is_stale(F.max(REPORTED))).alias("is_stale"), utc_date(POLL).alias(DAY))
-        .join(polls, POLL)
+        .join(broadcast_if_small(polls), POLL)
         .withColumn("seen_no", F.row_number().over(in_day))
         .withColumn("absence", F.col("poll_no") - F.lag("poll_no").over(in_day) - 1)
         .withColumn("stale_run", seen_no - F.coalesce(F.max(fresh_no).over(in_day), F.lit(0)))
@@ -86,6 +87,9 @@ def _station_days(snapshots: DataFrame) -> DataFrame:
 
 def station_feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: the polls that it missed or was stale in, and the longest run of each."""
+    snapshots = read_snapshots(spark, data_dir)
+    polls = snapshots.select(POLL).distinct()
+    polls = checkpointed(with_offset(polls, "poll_no", F.lit(1), [], [POLL], bucket=utc_date(POLL)))
     by_day = Window.partitionBy(STATION).orderBy(DAY)
     earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -96,9 +100,9 @@ def station_feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     stale_before = seen_before - before_day(F.max(seen_before + F.col("last_fresh_no")))
     absence_before = F.col("first_poll_no") - F.lag("last_poll_no").over(by_day) - 1
     polls_spanned = F.max("last_poll_no") - F.min("first_poll_no") + 1
-    latest = F.lit(latest_poll(newest_snapshots(spark, data_dir)))
+    latest = F.lit(latest_poll(polls))
     return (
-        _station_days(read_snapshots(spark, data_dir))
+        _station_days(snapshots, polls)
         .withColumn("seen_before", before_day(F.sum("polls")))
         .withColumns(
             {

@@ -75,4 +75,3 @@ class Settings:
 
 
 DEFAULTS = Settings()
-WHOLE_HISTORY = Settings(lookback_days=None)

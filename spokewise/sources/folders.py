@@ -35,11 +35,12 @@ class Location:
     def is_folder(self) -> bool:
         return self.exists() and self._file_system.getFileStatus(self._hadoop_path).isDirectory()
 
-    def names(self) -> list[str]:
-        """The sorted names of what lies directly in this folder; none if it is no folder."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that match a glob pattern; none if it is no folder."""
         if not self.is_folder():
             return []
-        listing = self._file_system.listStatus(self._hadoop_path)
+        matches = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        listing = self._file_system.listStatus(self._hadoop_path, matches)
         return sorted(status.getPath().getName() for status in listing)
 
     def make_folder(self) -> None:

@@ -47,7 +47,7 @@ class Layout:
 
 
 UNPARTITIONED = Layout()
-SNAPSHOT_LAYOUT = Layout((DAY,), (STATION, POLL), pieces=8)
+SNAPSHOT_LAYOUT = Layout((DAY,), (STATION, POLL), pieces=32)
 # Stored snapshots already lie in rough time order, so a copy of them needs no shuffle.
 COPY_LAYOUT = Layout((DAY,))
 
@@ -59,8 +59,7 @@ def overwrite_partitions(rows: DataFrame, path: str, layout: Layout) -> None:
 
 def _versions(table: Location) -> list[tuple[int, Location]]:
     """The table's version folders, complete or not, newest first."""
-    names = [name for name in table.names() if name.startswith("version-")]
-    return [(int(name.split("-")[1]), table / name) for name in reversed(names)]
+    return [(int(name.split("-")[1]), table / name) for name in reversed(table.names("version-*"))]
 
 
 def _write_version(rows: DataFrame, path: str, layout: Layout, version: int | None) -> Location:

@@ -1,6 +1,7 @@
 """Readers for the input tables of a data folder, each with its declared schema."""
 
 import operator
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date, datetime, timezone
 from typing import NamedTuple
@@ -26,6 +27,9 @@ TABLE_TYPES = {
     SERVICE_AREAS: SERVICE_AREA_TYPES,
 }
 
+# A stream works off a backlog in batches of this much input, so a stop costs little progress.
+BATCH_BYTES = 100 * 2**30
+
 
 class Span(NamedTuple):
     first: datetime
@@ -59,26 +63,62 @@ def read_documents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spread_out(read_table(spark, data_dir, table).select(*DOCUMENT_TYPES))
 
 
+def _no_rows(spark: SparkSession, types: dict[str, str]) -> DataFrame:
+    nulls = [f"cast(null AS {data_type}) AS {name}" for name, data_type in types.items()]
+    return spark.range(0).where(F.lit(False)).selectExpr(*nulls)
+
+
 def read_if_present(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
     """A table that a job keeps; it has no rows until the job first writes it."""
     if Location(spark, path).exists():
         return spark.read.schema(ddl(types)).parquet(path)
-    nulls = [f"cast(null AS {data_type}) AS {name}" for name, data_type in types.items()]
-    return spark.range(0).where(F.lit(False)).selectExpr(*nulls)
+    return _no_rows(spark, types)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
+def stored_days(spark: SparkSession, path: str) -> list[date]:
+    """The day partitions of a table, oldest first; none if it is not stored by day."""
+    folders = Location(spark, path).names(f"{DAY}=*")
+    return [date.fromisoformat(name.removeprefix(f"{DAY}=")) for name in folders]
+
+
+def read_days(
+    spark: SparkSession, path: str, types: dict[str, str], days: Iterable[date]
 ) -> DataFrame:
+    """What a table holds of the given days. Unlike a filter, this does not even list the others."""
+    types = {**types, DAY: "date"}
+    folders = [f"{path}/{DAY}={day}" for day in sorted(set(days) & set(stored_days(spark, path)))]
+    if not folders:
+        return _no_rows(spark, types)
+    return spark.read.schema(ddl(types)).option("basePath", path).parquet(*folders)
+
+
+def read_days_from(spark: SparkSession, path: str, types: dict[str, str], first: date) -> DataFrame:
+    return read_days(spark, path, types, [day for day in stored_days(spark, path) if day >= first])
+
+
+def read_newest_day(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+    """Rows that include a table's latest poll: if it is stored by day, only its last day."""
+    for day in reversed(stored_days(spark, path)):
+        rows = read_days(spark, path, types, [day])
+        if not rows.isEmpty():
+            return rows
+    return spark.read.schema(ddl(types)).parquet(path)
+
+
+def newest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_newest_day(spark, table_path(data_dir, SNAPSHOTS), SNAPSHOT_TYPES)
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table as a stream of its present and future files."""
     path = table_path(data_dir, table)
-    reader = spark.readStream.schema(ddl(TABLE_TYPES[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"there is no table at {path}")
     if not Location(spark, path).is_folder():
         # The file source takes folders and patterns only, so a lone file goes in as a pattern.
         path = table_path(data_dir, f"{{{table}}}")
-    return reader.option("recursiveFileLookup", True).parquet(path)
+    reader = spark.readStream.schema(ddl(TABLE_TYPES[table]))
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES).parquet(path)
 
 
 def instants(rows: DataFrame, *aggregates: Column) -> list[datetime | None]:
@@ -93,9 +133,9 @@ def time_span(rows: DataFrame, column: str = POLL) -> Span | None:
     return None if first is None else Span(first, last)
 
 
-def days_of(rows: DataFrame) -> list[date]:
-    """The UTC days that the rows were polled on, which are the partitions that they belong to."""
-    return sorted(day for (day,) in rows.select(utc_date(POLL)).distinct().collect())
+def days_of(rows: DataFrame, column: str = POLL) -> list[date]:
+    """The UTC days of a timestamp column, which are the partitions that the rows belong to."""
+    return sorted(day for (day,) in rows.select(utc_date(column)).distinct().collect())
 
 
 def latest_poll(rows: DataFrame) -> datetime:
@@ -104,29 +144,22 @@ def latest_poll(rows: DataFrame) -> datetime:
     return latest or EPOCH
 
 
-def newest_day(table: DataFrame, path: str) -> DataFrame:
-    """Rows that include the latest poll: of a table stored by day at `path`, only its last day."""
-    if DAY in table.columns:
-        for name in reversed(Location(table.sparkSession, path).names()):
-            if name.startswith(f"{DAY}="):
-                day = table.where(F.col(DAY) == name.removeprefix(f"{DAY}="))
-                if not day.isEmpty():
-                    return day
-    return table
-
-
-def newest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return newest_day(read_snapshots(spark, data_dir), table_path(data_dir, SNAPSHOTS))
-
-
 def pin_clock(settings: Settings, snapshots: DataFrame) -> Settings:
     """The settings with a definite "now": the latest poll, unless they already name a time."""
     return settings if settings.as_of else replace(settings, as_of=latest_poll(snapshots))
 
 
 def open_run(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, Settings]:
-    """The landing table and settings with a definite "now", found without reading old days."""
-    return read_snapshots(spark, data_dir), pin_clock(settings, newest_snapshots(spark, data_dir))
+    """The landing table and settings with a definite "now".
+
+    Of a table stored by day, only the days of the lookback are opened. A scheduled run therefore
+    costs the same however long the history has grown.
+    """
+    settings = pin_clock(settings, newest_snapshots(spark, data_dir))
+    path, start = table_path(data_dir, SNAPSHOTS), settings.lookback_start
+    if start is not None and stored_days(spark, path):
+        return read_days_from(spark, path, SNAPSHOT_TYPES, start.date()), settings
+    return read_snapshots(spark, data_dir), settings
 
 
 def polled_between(rows: DataFrame, first: datetime | None, last: datetime | None) -> DataFrame:

@@ -25,6 +25,8 @@ from spokewise.sources.tables import (
     SNAPSHOTS,
     instants,
     polled_between,
+    read_days,
+    read_days_from,
     read_if_present,
     stream_table,
     time_span,
@@ -133,11 +135,10 @@ def start_incidents(snapshots: DataFrame, target: str, every: str | None = None)
             return
         append_batch(fresh.distinct(), signals_path, batch_id)
         first_day = (span.first - INCIDENT_GAP).date()
-        is_affected = F.col(DAY) >= first_day
-        signals = read_if_present(spark, signals_path, _SIGNAL_TYPES).where(is_affected)
-        stored = read_if_present(spark, incidents_path, _INCIDENT_TYPES)
-        incidents = _incidents_by_day(signals, stored.where(F.col(DAY) == first_day - ONE_DAY))
-        overwrite_partitions(incidents.where(is_affected), incidents_path, _INCIDENT_LAYOUT)
+        signals = read_days_from(spark, signals_path, _SIGNAL_TYPES, first_day)
+        day_before = read_days(spark, incidents_path, _INCIDENT_TYPES, [first_day - ONE_DAY])
+        incidents = _incidents_by_day(signals, day_before).where(F.col(DAY) >= first_day)
+        overwrite_partitions(incidents, incidents_path, _INCIDENT_LAYOUT)
 
     return start_job(_signals(snapshots), apply_batch, target, every)
 

@@ -13,7 +13,7 @@ from spokewise.sources.sinks import Layout, LiveTable, find_published, overwrite
 BATCH = "batch_id"
 # The partition columns of a table that `append_batch` writes, to add to its declared types.
 BATCH_PARTITIONS = {DAY: "date", BATCH: "bigint"}
-_BATCH_LAYOUT = Layout(tuple(BATCH_PARTITIONS), (STATION, POLL), pieces=4)
+_BATCH_LAYOUT = Layout(tuple(BATCH_PARTITIONS), (STATION, POLL), pieces=32)
 
 BatchWriter = Callable[[DataFrame, int], object]
 

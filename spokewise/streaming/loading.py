@@ -4,25 +4,27 @@ from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.functions.clock import utc_date
+from spokewise.functions.clock import EPOCH, utc_date
 from spokewise.ingestion.load import load_documents, read_loaded
 from spokewise.operators.running import first_places
-from spokewise.schemas import DAY, POLL, SNAPSHOT_COLUMNS, STATION
-from spokewise.sources.scratch import scratch_folder
+from spokewise.schemas import DAY, POLL, SNAPSHOT_COLUMNS, SNAPSHOT_TYPES, STATION
+from spokewise.sources.scratch import cached, scratch_folder
 from spokewise.sources.sinks import SNAPSHOT_LAYOUT
 from spokewise.sources.tables import (
     INFORMATION_FEED,
     SNAPSHOTS,
     STATUS_FEED,
     days_of,
+    polled_between,
+    read_days,
     read_documents,
-    read_if_present,
     spread_out,
+    stored_days,
     stream_table,
     table_path,
+    time_span,
 )
 from spokewise.streaming.batches import start_job
 
@@ -44,6 +46,13 @@ def start_loading(
     return start_job(status, load, target, every)
 
 
+def _stored_alongside(batch: DataFrame, path: str) -> DataFrame:
+    """The stored snapshots of the days and the span of time that a batch covers."""
+    with cached(batch.select(POLL).distinct()) as polls:
+        days, span = days_of(polls), time_span(polls) or (EPOCH, EPOCH)
+    return polled_between(read_days(batch.sparkSession, path, SNAPSHOT_TYPES, days), *span)
+
+
 def start_deduplication(
     snapshots: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
@@ -57,10 +66,8 @@ def start_deduplication(
 
     def append_new(batch: DataFrame, _: int) -> None:
         new = first_places(batch, key, ["feed_last_updated_utc"], 1)
-        passed = read_if_present(batch.sparkSession, path, {POLL: "timestamp", STATION: "string"})
-        if DAY in passed.columns:
-            same_days = passed.where(F.col(DAY).isin(days_of(batch)))
-            new = new.join(same_days.hint("merge"), key, "left_anti")
+        if stored_days(batch.sparkSession, path):
+            new = new.join(_stored_alongside(batch, path).hint("merge"), key, "left_anti")
         layout.writer(new.select(*SNAPSHOT_COLUMNS, DAY)).parquet(path, mode="append")
 
     return start_job(snapshots.withColumn(DAY, utc_date(POLL)), append_new, target, every)

@@ -7,19 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from spokewise.functions.clock import HOUR, SECOND, elapsed, period_start, utc_date
 from spokewise.functions.stock import is_stale
 from spokewise.models.audit import MIN_POLLS_PER_HOUR
+from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.running import with_preceding
 from spokewise.quality.freshness import silence_level
-from spokewise.schemas import DAY, POLL, STATION
-from spokewise.sources.scratch import cached, scratch_folder
+from spokewise.schemas import POLL, STATION
+from spokewise.sources.scratch import cached, checkpointed, scratch_folder
 from spokewise.sources.sinks import LiveTable, read_published
-from spokewise.sources.tables import SNAPSHOTS, days_of, read_if_present, stream_table
-from spokewise.streaming.batches import (
-    BATCH,
-    BATCH_PARTITIONS,
-    append_batch,
-    start_job,
-    with_stored,
-)
+from spokewise.sources.tables import SNAPSHOTS, days_of, read_days, stream_table
+from spokewise.streaming.batches import BATCH_PARTITIONS, append_batch, start_job, with_stored
 
 _HOUR = "hour_start_utc"
 _TALLY_TYPES = {
@@ -78,16 +73,16 @@ def start_hourly_audit(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         append_batch(_tallies(batch), tallies_path, batch_id)
-        tallies = read_if_present(batch.sparkSession, tallies_path, _TALLY_TYPES)
-        tallies = tallies.withColumn(_HOUR, period_start(POLL, HOUR))
-        new_polls = tallies.where((F.col(BATCH) == batch_id) & F.isnull(STATION))
-        same_days = tallies.where(F.col(DAY).isin(days_of(new_polls)))
-        recounted = _hourly_counts(same_days.join(new_polls.select(_HOUR), _HOUR, "left_semi"))
-        with cached(with_stored(recounted, table.path, [_HOUR])) as hours:
-            in_progress = F.col(_HOUR) == hours.agg(F.max(_HOUR)).scalar()
-            gap = (F.col("actual_polls") < MIN_POLLS_PER_HOUR) & ~F.col("is_in_progress")
-            audit = hours.withColumn("is_in_progress", in_progress).withColumn("gap_detected", gap)
-            table.publish(audit)
+        touched = checkpointed(batch.select(period_start(POLL, HOUR).alias(_HOUR)).distinct())
+        tallies = (
+            read_days(batch.sparkSession, tallies_path, _TALLY_TYPES, days_of(touched, _HOUR))
+            .withColumn(_HOUR, period_start(POLL, HOUR))
+            .join(broadcast_if_small(touched), _HOUR, "left_semi")
+        )
+        hours = checkpointed(with_stored(_hourly_counts(tallies), table.path, [_HOUR]))
+        in_progress = F.col(_HOUR) == hours.agg(F.max(_HOUR)).scalar()
+        gap = (F.col("actual_polls") < MIN_POLLS_PER_HOUR) & ~in_progress
+        table.publish(hours.withColumns({"is_in_progress": in_progress, "gap_detected": gap}))
 
     observed = snapshots.select(STATION, POLL, "is_renting", is_stale().alias("is_stale"))
     return start_job(observed, apply_batch, target, every)

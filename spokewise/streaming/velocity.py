@@ -4,8 +4,6 @@ A late reading changes the velocity of the reading after it. The batch then logs
 that row, and readers take each row's latest version.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +19,7 @@ from spokewise.sources.sinks import LiveTable, find_published
 from spokewise.sources.tables import (
     SNAPSHOTS,
     polled_between,
+    read_days_from,
     read_if_present,
     stream_table,
     time_span,
@@ -33,10 +32,6 @@ _LOG_TYPES = {STATION: "string", POLL: "timestamp", **_VALUE_TYPES, **BATCH_PART
 _READING = (STATION, POLL, BIKES)
 
 
-def _read_log(spark: SparkSession, target: str) -> DataFrame:
-    return read_if_present(spark, f"{target}/changes", _LOG_TYPES)
-
-
 def _latest_versions(log: DataFrame) -> DataFrame:
     latest = [F.max_by(name, BATCH).alias(name) for name in _VALUE_TYPES]
     return log.groupBy(STATION, POLL).agg(*latest)
@@ -45,32 +40,32 @@ def _latest_versions(log: DataFrame) -> DataFrame:
 def _link(rows: DataFrame, hot: list) -> DataFrame:
     prior = F.col(PREVIOUS)
     return with_previous(rows, STATION, (POLL, BIKES), (), hot).select(
-        *_READING, prior[POLL].alias(_PRIOR_POLL), prior[BIKES].alias(_PRIOR_BIKES)
+        *rows.columns, prior[POLL].alias(_PRIOR_POLL), prior[BIKES].alias(_PRIOR_BIKES)
     )
 
 
-def _changes(
-    fresh: DataFrame, start: datetime, log: DataFrame, last_readings: DataFrame, hot: list
-) -> DataFrame:
-    """The rows that are new or different once readings from `start` on are merged into the log.
+def _changes(fresh: DataFrame, log: DataFrame, last_readings: DataFrame, hot: list) -> DataFrame:
+    """The rows that are new or different once fresh readings are merged into the log.
 
-    A station's reading just before `start` is either named as the prior of a logged row after it,
-    or is the station's last. So no logged row before `start` is read, however far back it lies.
+    Only a station's rows from its earliest fresh reading on can change. The reading before those
+    is either named as the prior of one of them or is the station's last, so it is never looked up.
     """
-    logged = _latest_versions(polled_between(log, start, None))
+    starts = fresh.groupBy(STATION).agg(F.min(POLL).alias("start"))
+    logged = _latest_versions(log.join(starts, STATION).where(F.col(POLL) >= F.col("start")))
+    open_rows = fresh.union(logged.select(*_READING))
+    priors = last_readings.union(logged.select(STATION, _PRIOR_POLL, _PRIOR_BIKES).dropna())
     known = (
-        fresh.union(logged.select(*_READING))
-        .union(logged.select(STATION, _PRIOR_POLL, _PRIOR_BIKES).dropna())
-        .union(last_readings)
+        open_rows.withColumn("is_open", F.lit(True))
+        .unionByName(priors, allowMissingColumns=True)
         .groupBy(STATION, POLL)
-        .agg(F.min(BIKES).alias(BIKES))
+        .agg(F.min(BIKES).alias(BIKES), F.some("is_open").alias("is_open"))
     )
-    return polled_between(_link(known, hot), start, None).subtract(logged)
+    return _link(known, hot).where("is_open").drop("is_open").subtract(logged)
 
 
 def start_velocity(snapshots: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Link every arriving reading to its station's preceding one, whichever batch that came in."""
-    latest = LiveTable(f"{target}/last_readings")
+    log_path, latest = f"{target}/changes", LiveTable(f"{target}/last_readings")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(readings(batch).select(*_READING)) as fresh:
@@ -82,10 +77,11 @@ def start_velocity(snapshots: DataFrame, target: str, every: str | None = None)
             if last_readings is None:
                 changes, candidates = _link(fresh, hot), fresh
             else:
-                log = _read_log(batch.sparkSession, target).where(F.col(BATCH) < batch_id)
-                changes = _changes(fresh, span.first, log, last_readings, hot)
+                log = read_days_from(batch.sparkSession, log_path, _LOG_TYPES, span.first.date())
+                log = polled_between(log, span.first, None).where(F.col(BATCH) < batch_id)
+                changes = _changes(fresh, log, last_readings, hot)
                 candidates = fresh.union(last_readings)
-            append_batch(changes, f"{target}/changes", batch_id)
+            append_batch(changes, log_path, batch_id)
             last = first_places(candidates, [STATION], [F.desc(POLL), BIKES], 1)
             latest.publish(last.select(*_READING), version=batch_id)
 
@@ -97,7 +93,7 @@ def read_velocity(spark: SparkSession, target: str) -> DataFrame:
     """One row per reading so far, with its velocity and minutes to empty."""
     velocity = rate_per_minute(BIKES, _PRIOR_BIKES, elapsed(_PRIOR_POLL, POLL, MINUTE))
     return (
-        _latest_versions(_read_log(spark, target))
+        _latest_versions(read_if_present(spark, f"{target}/changes", _LOG_TYPES))
         .select(*_READING, _PRIOR_POLL, velocity.alias(VELOCITY))
         .withColumn(MINUTES_TO_EMPTY, minutes_to_empty(BIKES, VELOCITY))
     )

@@ -16,6 +16,7 @@ from spokewise.sources.tables import SNAPSHOTS, TABLE_TYPES, table_path
 
 # A Tuesday, 08:00 in Mexico City.
 MORNING = datetime(2023, 1, 31, 14, 0, tzinfo=timezone.utc)
+DAY_MINUTES = 24 * 60
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -112,7 +113,7 @@ def write_tables(data_dir: Path, **tables: list[dict]) -> str:
     return str(data_dir)
 
 
-_IDS = ["0", "1", "01", "1 ", "", "ñ", "￿", "🚲", "all", *map(str, range(2, 30))]
+_IDS = ["0", "1", "01", "1 ", "", "ñ", "\uffff", "🚲", "all", *map(str, range(2, 30))]
 # Zone edges, an overlap, a shared spot, no position, a pole, both sides of the date line, nonsense.
 _POSITIONS = [
     (19.4, -99.19),
@@ -226,7 +227,8 @@ def _odd_feeds(polls: list[datetime], chance: random.Random) -> dict[str, list[d
             entries = [status_entry(*counts) for counts in stock]
             land("status_feed", group, poll, _odd_payload(entries, poll, chance))
         for poll in [polls[0], *polls[40::30], waiting[2], waiting[2]][group % 2 :]:
-            entries = [information_entry(s, capacity=chance.choice([20, 32])) for s in stations[:-1]]
+            listed = stations[:-1]
+            entries = [information_entry(s, capacity=chance.choice([20, 32])) for s in listed]
             land("information_feed", group, poll, _odd_payload(entries, poll, chance))
             land("feed_manifests", group, poll, _odd_manifest(chance))
     return feeds

@@ -27,7 +27,7 @@ def crowded_dir(tmp_path_factory) -> str:
     """A third of the stations on one spot; the others on a lattice, in a block and far away."""
     chance = random.Random(5)
     positions = [(19.41, -99.17)] * 500
-    positions += [(19.41 + row / 250, -99.17 + col / 250) for row in range(8) for col in range(8)] * 4
+    positions += [(19.41 + y / 250, -99.17 + x / 250) for y in range(8) for x in range(8)] * 4
     positions += [(19.42 + chance.random() / 99, -99.2 + chance.random() / 99) for _ in range(500)]
     positions += [(chance.uniform(-90, 90), chance.uniform(-180, 180)) for _ in range(200)]
     positions += [(89.999, chance.uniform(-180, 180)) for _ in range(20)]

@@ -1,6 +1,5 @@
 """From landed documents to the landing table: parsing, enrichment, validation and safe appends."""
 
-from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.errors import FeedError, WriteError
-from spokewise.ingestion import enrichment, load
+from spokewise.ingestion import load
 from spokewise.ingestion.archive import archive_documents, read_archive
 from spokewise.ingestion.directory import upsert_directory
 from spokewise.ingestion.documents import STATUS, check_documents
@@ -25,6 +24,7 @@ from spokewise.ingestion.load import (
 )
 from spokewise.ingestion.responses import start_landing
 from spokewise.ingestion.validation import rejected_rows
+from spokewise.operators import joins
 from spokewise.schemas import BIKES, LOW_BIKES, LOW_DOCKS, POLL, SNAPSHOT_COLUMNS, STATION, TOTAL
 from spokewise.sources.folders import Location
 from spokewise.sources.tables import STATUS_FEED, read_table
@@ -55,14 +55,14 @@ def no_pauses(monkeypatch):
 
 def test_shares_and_flags_follow_from_the_counts(landed):
     stock = {"15": (20, 2), "16": (0, 26), "19": (12, 1), "shut": (0, 0), "tie": (1, 31)}
-    stock |= {"tenth": (2, 18), "rounds up": (9996, 90004), "vague": ("n/a", 4)}
+    stock |= {"tenth": (2, 18), "near tenth": (9996, 90004), "vague": ("n/a", 4)}
     status = landed(document(1, MORNING, [status_entry(s, *counts) for s, counts in stock.items()]))
     rows = snapshot_rows(enrich_feeds(status, landed()))
     assert values(rows, STATION, TOTAL, "availability_pct", "dock_pct", LOW_BIKES, LOW_DOCKS) == [
         ("15", 22, 0.9091, 0.0909, False, True),
         ("16", 26, 0.0, 1.0, True, False),
         ("19", 13, 0.9231, 0.0769, False, True),
-        ("rounds up", 100_000, 0.1, 0.9, False, False),
+        ("near tenth", 100_000, 0.1, 0.9, False, False),
         ("shut", 0, None, None, False, False),
         ("tenth", 20, 0.1, 0.9, False, False),
         ("tie", 32, 0.0312, 0.9688, True, False),
@@ -137,7 +137,7 @@ def test_a_poll_gets_the_information_that_was_current_for_its_group(landed):
 
 
 def test_information_too_large_to_broadcast_is_shuffled(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(enrichment, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     rejects = load_rejects(spark, odd_dir)
     assert_same_rows(rejects, stated_result("load_rejects", odd_dir))
     assert "SortMergeJoin [information_id" in rejects._jdf.queryExecution().toString()
@@ -158,7 +158,7 @@ def test_validation_names_every_column_at_fault(spark):
 
 
 def test_a_load_appends_good_rows_and_sets_the_rest_aside(spark, feeds, target):
-    assert load_documents(*feeds, target) == LoadReport(2, 1, 3, 1, 2, 1, 0, dry_run=False)
+    assert load_documents(*feeds, target) == LoadReport(2, 1, [], 3, 1, 2, 1, 0, dry_run=False)
 
     (stored,) = Path(target).glob("station_snapshots.parquet/ingest_date=2023-01-31/part-*")
     assert pq.read_schema(stored).names == list(SNAPSHOT_COLUMNS)
@@ -169,7 +169,7 @@ def test_a_load_appends_good_rows_and_sets_the_rest_aside(spark, feeds, target):
 
 
 def test_a_dry_run_reports_the_same_figures_and_writes_nothing(feeds, target):
-    expected = LoadReport(2, 1, 3, 1, 2, 1, 0, dry_run=True)
+    expected = LoadReport(2, 1, [], 3, 1, 2, 1, 0, dry_run=True)
     assert load_documents(*feeds, None, dry_run=True) == expected
     assert load_documents(*feeds, target, dry_run=True) == expected
     assert not Path(target).exists()
@@ -177,6 +177,14 @@ def test_a_dry_run_reports_the_same_figures_and_writes_nothing(feeds, target):
         load_documents(*feeds, None)
 
 
+def test_the_report_names_the_fields_that_documents_lack(landed):
+    entry = status_entry("a")
+    del entry["last_reported"], entry["is_renting"]
+    report = load_documents(landed(document(1, MORNING, [entry])), landed(), None, dry_run=True)
+    assert report.unusable_documents == 1
+    assert report.missing_fields == ["is_renting", "last_reported"]
+
+
 def test_no_landing_table_is_written_when_no_row_is_valid(feeds, landed, target):
     assert load_documents(feeds[0], landed(), target).rows_written == 0
     assert not Path(target, "station_snapshots.parquet").exists()
@@ -186,10 +194,9 @@ def test_loading_in_parts_and_again_gives_the_rows_of_one_load(spark, odd_dir, t
     status, information = read_feeds(spark, odd_dir)
     early = F.col("fetched_at_utc") < "2022-10-31"
     for offered in (status.where(early & (F.col("group_id") < 2)), status.where(~early), status):
-        report = load_documents(offered, information, target)
+        load_documents(offered, information, target)
     files = data_files(target)
-    nothing = replace(report, **{name: 0 for name in vars(report)})
-    assert load_documents(status, information, target) == nothing
+    assert load_documents(status, information, target) == LoadReport(0, 0, [], 0, 0, 0, 0, 0, False)
     assert data_files(target) == files
     assert_same_rows(read_loaded(spark, target), stated_result("load_validated_snapshots", odd_dir))
 

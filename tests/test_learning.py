@@ -9,7 +9,7 @@ from spokewise.learning.clusters import fitted_zone_centres, station_usage_clust
 from spokewise.learning.predictors import bikes_forecast_model, stockout_risk_model
 from spokewise.plain_sql import plain_sql
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION
-from tests.compare import assert_same_rows, connect, records, stated_result, values
+from tests.compare import assert_same_rows, connect, records, stated_result
 from tests.made_up import MORNING, at, odd_tables, snapshot, write_tables
 
 
@@ -47,9 +47,10 @@ def test_a_prediction_does_not_depend_on_later_readings(spark, odd_dir, tmp_path
     rows = odd_tables()["station_snapshots"]
     moment = max(row[POLL] for row in rows) - timedelta(hours=23)
     emptied = [{**row, BIKES: 0} if row[POLL] > moment else row for row in rows]
-    both = [predictor(spark, d) for d in (odd_dir, write_tables(tmp_path, station_snapshots=emptied))]
-    early = [p.where(p[POLL] <= moment).select(STATION, POLL, p.columns[-1]).toArrow() for p in both]
-    assert early[0].num_rows
+    other_future = write_tables(tmp_path, station_snapshots=emptied)
+    both = [predictor(spark, folder) for folder in (odd_dir, other_future)]
+    early = [run.where(run[POLL] <= moment).select(STATION, POLL, run.columns[-1]) for run in both]
+    assert not early[0].isEmpty()
     assert_same_rows(*early)
 
 
@@ -127,6 +128,6 @@ def test_equal_profiles_share_a_cluster_and_different_ones_fill_all(spark, tmp_p
         for number, bikes in enumerate(fills)
         for hour in range(24)
     ]
-    clusters = records(station_usage_clusters(spark, write_tables(tmp_path, station_snapshots=rows)))
-    pairs = {(row[STATION][0], row["cluster_no"]) for row in clusters}
+    clusters = station_usage_clusters(spark, write_tables(tmp_path, station_snapshots=rows))
+    pairs = {(row[STATION][0], row["cluster_no"]) for row in records(clusters)}
     assert len(pairs) == len({number for _, number in pairs}) == len(set(fills))

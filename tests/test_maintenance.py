@@ -15,9 +15,7 @@ from spokewise.sources.folders import Location
 from spokewise.sources.sinks import COPY_LAYOUT
 from spokewise.sources.tables import SNAPSHOTS, read_snapshots, table_path
 from tests.compare import assert_same_rows, data_files, values
-from tests.made_up import MORNING, at, frame, snapshot
-
-DAY_MINUTES = 24 * 60
+from tests.made_up import DAY_MINUTES, MORNING, at, frame, snapshot
 
 
 @pytest.fixture

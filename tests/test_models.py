@@ -19,10 +19,9 @@ from spokewise.schemas import BIKES, LOW_BIKES, MINUTES_TO_EMPTY, POLL, STATION,
 from spokewise.sources.journal import copy_history
 from spokewise.sources.tables import SNAPSHOTS, table_path
 from tests.compare import assert_same_rows, records, stated_result, values
-from tests.made_up import MORNING, at, frame, snapshot
+from tests.made_up import DAY_MINUTES, MORNING, at, frame, snapshot
 
 TICK = timedelta(microseconds=1)
-DAY_MINUTES = 24 * 60
 
 
 def step(station: str, before: int, after: int, minutes: float, size: int = 40, **changes) -> list:
@@ -120,7 +119,8 @@ def test_velocity_bands_roles_and_gaps(zoned_now):
         step("j", 5, 0, 5),
         step("k", 40, 39, 30),
     )
-    assert values(zoned, STATION, VELOCITY, MINUTES_TO_EMPTY, "velocity_status", "station_role") == [
+    shown = (VELOCITY, MINUTES_TO_EMPTY, "velocity_status", "station_role")
+    assert values(zoned, STATION, *shown) == [
         ("a", -0.5, 20.0, "critical_drain", "source"),
         ("b", -0.2, 50.0, "moderate_drain", "source"),
         ("c", -0.1, 100.0, "slow_drain", "source"),

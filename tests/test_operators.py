@@ -63,7 +63,8 @@ def test_ranks_equal_those_of_a_plain_window(skewed):
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [f"c{number:03}" for number in random.Random(3).sample(range(300), 300)]
-    edges = [*zip(chain, chain[1:]), *[("s99", f"s{number:02}") for number in range(99)], ("q", "p")]
+    star = [("s99", f"s{number:02}") for number in range(99)]
+    edges = [*zip(chain, chain[1:]), *star, ("q", "p")]
     labels = connected_components(spark.createDataFrame(edges, "a string, b string").repartition(8))
     sizes = values(labels.groupBy("component").count(), "component", "count")
     assert sizes == [("c000", 300), ("p", 2), ("s00", 100)]

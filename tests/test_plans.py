@@ -12,9 +12,10 @@ from spokewise.plans.cycle import run_cycle
 from spokewise.plans.refresh import refresh_newest_day
 from spokewise.schemas import POLL, STATION
 from spokewise.sources.sinks import read_published
-from spokewise.sources.tables import SNAPSHOTS, read_snapshots
+from spokewise.sources.tables import SNAPSHOTS, latest_poll, read_snapshots
 from tests.compare import assert_same_rows, data_files, stated_result, values
 from tests.made_up import (
+    DAY_MINUTES,
     MORNING,
     at,
     deliver,
@@ -26,8 +27,6 @@ from tests.made_up import (
     write_tables,
 )
 
-DAY_MINUTES = 24 * 60
-
 
 def test_built_tables_equal_the_single_models_and_are_laid_out(spark, odd_dir, target):
     build_models(read_snapshots(spark, odd_dir), target)
@@ -52,7 +51,8 @@ def test_built_tables_equal_the_single_models_and_are_laid_out(spark, odd_dir, t
 def test_a_failed_model_keeps_its_table_and_stops_only_its_dependants(spark, target, monkeypatch):
     def latest_polls() -> dict:
         tables = open_models(spark, target)
-        return {name: values(rows, POLL)[-1][0] for name, rows in tables.items() if POLL in rows.columns}
+        tables["ingestion_audit"] = tables["ingestion_audit"].withColumnRenamed("run_at", POLL)
+        return {name: latest_poll(rows) for name, rows in tables.items()}
 
     build_models(frame(spark, [snapshot("a", MORNING, 0)]), target)
     newer = frame(spark, [snapshot("a", at(15), 0)])
@@ -64,7 +64,7 @@ def test_a_failed_model_keeps_its_table_and_stops_only_its_dependants(spark, tar
     assert list(raised.value.failed) == ["zoned_snapshots"]
     assert raised.value.skipped == ["rebalancing_alerts", "zone_health", "latest_station_state"]
     rebuilt = [name for name, poll in latest_polls().items() if poll == at(15)]
-    assert rebuilt == ["station_velocity", "system_kpis"]
+    assert rebuilt == ["station_velocity", "ingestion_audit", "system_kpis"]
 
     build_models(newer, target)
     assert set(latest_polls().values()) == {at(15)}

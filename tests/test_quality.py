@@ -21,7 +21,7 @@ from tests.made_up import MORNING, at, snapshot, write_tables
 
 
 def test_column_checks_count_their_failures(spark):
-    rows = [("a", 0.0), ("a", 1.0), ("x", 1.01), ("x", -0.01), ("y", None), (None, 0.5), (None, None)]
+    rows = [("a", 0.0), ("a", 1.0), ("x", 1.01), ("x", -0.01), ("y", None), *[(None, 0.5)] * 2]
     checks = [
         not_null("kind"),
         unique("kind"),
@@ -61,8 +61,8 @@ def test_each_rule_finds_its_planted_row(spark):
         f"{key}, prior_bikes_available long, minutes_since_prior_snapshot long,"
         " depletion_velocity_per_min double",
     )
-    results = values(run_rule_checks(alerts, velocity), "rule", "rows_checked", "failures", "status")
-    assert results == [
+    results = run_rule_checks(alerts, velocity)
+    assert values(results, *results.columns) == [
         ("alerts_have_velocity_source", 4, 1, "fail"),
         ("empty_stations_get_max_priority", 2, 1, "fail"),
         ("no_duplicate_empty_station_alerts", 1, 1, "fail"),

@@ -12,9 +12,7 @@ from spokewise.reports.estimates import (
 )
 from spokewise.schemas import STATION, ZONE
 from tests.compare import connect, records, values
-from tests.made_up import MORNING, at, snapshot, write_tables
-
-DAY_MINUTES = 24 * 60
+from tests.made_up import DAY_MINUTES, MORNING, at, snapshot, write_tables
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
