@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.conditions import first_match
 from spokewise.functions.flow import MAX_STEP_MINUTES, STATION_ROLES
+from spokewise.functions.geo import zone_of
 from spokewise.functions.rounding import round_half_up, rounded_ratio
 from spokewise.models.staging import stage
 from spokewise.models.velocity import add_velocity
@@ -25,7 +26,7 @@ from spokewise.schemas import (
     ZONE,
 )
 from spokewise.settings import DEFAULTS, Settings
-from spokewise.sources.scratch import scratch_folder
+from spokewise.sources.scratch import checkpointed, scratch_folder
 from spokewise.sources.sinks import Layout, publish
 from spokewise.sources.tables import open_run
 
@@ -75,8 +76,21 @@ def _health_score(availability: Column, mean_velocity: Column) -> Column:
     return round_half_up(stock * STOCK_WEIGHT + coverage * COVERAGE_WEIGHT + trend * TREND_WEIGHT)
 
 
-def score_zones(zoned: DataFrame) -> DataFrame:
-    """One row per zone and poll. Availability is weighted by capacity, for the system too."""
+def count_stations(rows: DataFrame) -> DataFrame:
+    """Distinct stations per zone and poll.
+
+    They are counted apart, or every other figure of a zone would be shuffled once per station too.
+    """
+    counts = rows.groupBy(ZONE, POLL).agg(F.count_distinct(STATION).alias("total_stations"))
+    return checkpointed(counts)
+
+
+def score_zones(zoned: DataFrame, stations: DataFrame | None = None) -> DataFrame:
+    """One row per zone and poll. Availability is weighted by capacity, for the system too.
+
+    `stations` is the result of `count_stations`, for a caller that has a cheaper way to it.
+    """
+    stations = count_stations(zoned) if stations is None else stations
     times = (POLL, "ingested_at_local", "snapshot_date", "time_period", "hour_of_day")
     counts = {
         "stations_low_bikes": F.count_if(LOW_BIKES),
@@ -90,8 +104,6 @@ def score_zones(zoned: DataFrame) -> DataFrame:
         "total_docks_available": F.sum(DOCKS),
         TOTAL: F.sum(TOTAL),
     }
-    # Stations are counted apart, or every other figure would be shuffled once per station too.
-    stations = zoned.groupBy(ZONE, POLL).agg(F.count_distinct(STATION).alias("total_stations"))
     sums = zoned.groupBy(ZONE, *times).agg(
         *[count.alias(name) for name, count in counts.items()],
         round_half_up(F.avg("availability_pct")).alias("avg_station_availability_pct"),
@@ -123,7 +135,7 @@ def score_zones(zoned: DataFrame) -> DataFrame:
         _flow_direction(F.col("flow")).alias("cluster_flow_direction"),
         _health_score(availability, mean_velocity).alias("cluster_health_score"),
         F.ceil(stations_in_need / STATIONS_PER_TRUCK).alias("recommended_truck_dispatches"),
-        (F.col(POLL) == zoned.agg(F.max(POLL)).scalar()).alias("is_latest_snapshot"),
+        (F.col(POLL) == stations.agg(F.max(POLL)).scalar()).alias("is_latest_snapshot"),
         "system_availability_pct",
     )
 
@@ -134,4 +146,5 @@ def zone_health(
     """Rebuild the table of each zone's stock, flow, health score and trucks, poll by poll."""
     staged = stage(*open_run(spark, data_dir, settings))
     zoned = add_zones(add_velocity(staged, last_used=LOW_DOCKS), settings)
-    return publish(score_zones(zoned), target or scratch_folder(spark), ZONE_HEALTH_LAYOUT)
+    rows = score_zones(zoned, count_stations(staged.withColumn(ZONE, zone_of(settings.zones))))
+    return publish(rows, target or scratch_folder(spark), ZONE_HEALTH_LAYOUT)

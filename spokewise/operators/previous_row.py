@@ -49,23 +49,32 @@ def _in_pieces(
     each hour to the whole key. Settled rows ride along, spread as they were.
     """
     values = F.struct(*leading)
-    piece = Window.partitionBy(key, *leading, "_salt").orderBy(*tie_breakers, "_salt")
+    piece = (key, *leading, "_salt")
+    in_piece = Window.partitionBy(*piece).orderBy(*tie_breakers, "_salt")
     rows = (
-        rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-        .withColumn(PREVIOUS, F.lag(values).over(piece))
+        _spread(rows.withColumn("_salt", F.spark_partition_id() % _SALTS), *piece)
+        .withColumn(PREVIOUS, F.lag(values).over(in_piece))
         .withColumn("_is_end", F.isnull(PREVIOUS))
     )
     is_end, own_piece = F.col("_is_end"), F.xxhash64(*leading, "_salt")
-    group = Window.partitionBy(key, is_end, "_group").orderBy(
-        *leading, *tie_breakers, PREVIOUS, "_salt"
-    )
-    before, after = F.lag(values).over(group), F.lead(is_end).over(group)
+    group = (key, "_is_end", "_group")
+    in_group = Window.partitionBy(*group).orderBy(*leading, *tie_breakers, PREVIOUS, "_salt")
+    before, after = F.lag(values).over(in_group), F.lead(is_end).over(in_group)
     for wider_group in (period_number(leading[0], HOUR), F.lit(0)):
         rows = rows.withColumn("_group", F.when(is_end, wider_group).otherwise(own_piece))
-        rows = rows.withColumns(
+        rows = _spread(rows, *group).withColumns(
             {
                 PREVIOUS: F.coalesce(PREVIOUS, before),
                 "_is_end": is_end & (before.isNull() | after.isNull()),
             }
         )
     return rows.drop("_salt", "_is_end", "_group")
+
+
+def _spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle into a fixed number of partitions.
+
+    Repeated rows compress to almost nothing, so adaptive execution would merge the pieces again.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *columns)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions import ColumnOrName, as_column
+from spokewise.operators.joins import broadcast_if_small
 from spokewise.sources.scratch import checkpointed
 
 RANGE = "_range"
@@ -58,15 +59,10 @@ def with_preceding(
 
 
 def with_offset(
-    rows: DataFrame,
-    name: str,
-    size: Column,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    bucket: Column | None = None,
+    rows: DataFrame, name: str, size: Column, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """Add the summed `size` of the key's earlier rows. A size of 1 numbers the rows from 0."""
-    summed = with_preceding(rows, name, F.sum, size, keys, order, bucket)
+    summed = with_preceding(rows, name, F.sum, size, keys, order)
     return summed.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
@@ -74,9 +70,10 @@ def with_rank(rows: DataFrame, name: str, key: str, value: str) -> DataFrame:
     """Add SQL's rank by ascending `value`, nulls last, among the rows of a non-null key.
 
     Only a key's distinct values are sorted, so this suits values that repeat, such as shares.
+    While their ranks are few, the rows themselves are not shuffled at all.
     """
     ascending = Window.partitionBy(key).orderBy(F.asc_nulls_last(value))
-    ranks = (
+    ranks = checkpointed(
         rows.groupBy(key, value)
         .count()
         .select(
@@ -86,7 +83,7 @@ def with_rank(rows: DataFrame, name: str, key: str, value: str) -> DataFrame:
         )
     )
     same_value = (F.col(key) == F.col("_key")) & F.col(value).eqNullSafe(F.col("_value"))
-    return rows.join(ranks, same_value, "left").drop("_key", "_value")
+    return rows.join(broadcast_if_small(ranks), same_value, "left").drop("_key", "_value")
 
 
 def first_places(

@@ -89,7 +89,7 @@ def station_feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: the polls that it missed or was stale in, and the longest run of each."""
     snapshots = read_snapshots(spark, data_dir)
     polls = snapshots.select(POLL).distinct()
-    polls = checkpointed(with_offset(polls, "poll_no", F.lit(1), [], [POLL], bucket=utc_date(POLL)))
+    polls = checkpointed(with_offset(polls, "poll_no", F.lit(1), [], [POLL]))
     by_day = Window.partitionBy(STATION).orderBy(DAY)
     earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
 

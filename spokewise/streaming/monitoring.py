@@ -96,12 +96,13 @@ def start_freshness_alarms(
     snapshots: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the alarm table current. The state is one row per poll, so late polls undo alarms."""
-    polls, table = snapshots.groupBy(POLL).count(), LiveTable(f"{target}/freshness_alarms")
+    polls = snapshots.groupBy(POLL).count().withColumn("source", F.lit(SNAPSHOTS))
+    table = LiveTable(f"{target}/freshness_alarms")
 
     def publish_silences(all_polls: DataFrame, _: int) -> None:
         with cached(all_polls):
             gaps = with_preceding(
-                all_polls, "last_poll_utc", F.max, POLL, [], [POLL], bucket=utc_date(POLL)
+                all_polls, "last_poll_utc", F.max, POLL, ["source"], [POLL], bucket=utc_date(POLL)
             )
             silences = gaps.where(F.isnotnull("last_poll_utc")).select(
                 "last_poll_utc",

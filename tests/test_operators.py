@@ -36,7 +36,8 @@ def test_a_split_key_gets_the_previous_rows_of_a_plain_window(skewed):
     assert_same_rows(with_previous(rows, "key", ["time", "value"], ["detail"], [0, 5]), plain)
 
 
-def test_no_task_gets_much_of_a_split_key(skewed):
+def test_no_task_gets_much_of_a_split_key_even_if_it_compresses_well(spark, skewed):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
     rows = with_previous(skewed, "key", ["time", "value"], ["detail"], [0])
     placed = rows.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     shares = placed[placed.key == 0].task.value_counts(normalize=True)
