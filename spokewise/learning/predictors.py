@@ -19,7 +19,7 @@ from spokewise.operators.timeline import NOW, own_rows, time_frame
 from spokewise.reports.readings import sliced_readings
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION
 from spokewise.settings import DEFAULTS, Settings
-from spokewise.sources.scratch import scratch_folder
+from spokewise.sources.scratch import checkpointed, scratch_folder
 from spokewise.sources.sinks import Layout, publish
 from spokewise.sources.tables import latest_poll, newest_snapshots, read_snapshots
 
@@ -31,6 +31,8 @@ EARLIEST_TARGET = 45 * MINUTE
 TREND_SPAN = 65 * MINUTE
 # A little ridge keeps the fit defined when features are collinear or classes separable.
 _RIDGE = 1e-4
+# Habits are kept to a quarter of a bike. All features then repeat, which keeps the fit small.
+_HABIT_STEP = 0.25
 
 
 def training_cutoff(spark: SparkSession, data_dir: str) -> datetime:
@@ -75,31 +77,34 @@ def examples(snapshots: DataFrame, cutoff: datetime, settings: Settings = DEFAUL
         return F.coalesce(aggregate.over(all_days), F.lit(0)) - F.coalesce(own_day, F.lit(0))
 
     habit = on_other_days(F.sum("known_change")) / (on_other_days(F.count("known_change")) + 2)
-    features = ("last_change", "trend", "was_empty", "is_rush", habit.alias("habit"))
-    return rows.dropna(subset=["part"]).select(
-        STATION, POLL, BIKES, DOCKS, *features, "actual_bikes", "emptied", "part"
-    )
+    habit = F.rint(habit / _HABIT_STEP) * _HABIT_STEP
+    return rows.dropna(subset=["part"]).withColumn("habit", habit)
 
 
 def _training_and_scoring_rows(
-    spark: SparkSession, data_dir: str, settings: Settings
+    spark: SparkSession, data_dir: str, settings: Settings, *own_columns: str
 ) -> tuple[DataFrame, DataFrame]:
     rows = examples(read_snapshots(spark, data_dir), training_cutoff(spark, data_dir), settings)
-    rows = publish(rows, scratch_folder(spark), Layout(("part",)))
+    shared = (STATION, POLL, BIKES, DOCKS, "last_change", "trend", "habit", "part")
+    rows = publish(rows.select(*shared, *own_columns), scratch_folder(spark), Layout(("part",)))
     return rows.where("part = 'train'"), rows.where("part = 'score'")
 
 
 def _fit(
     estimator: Estimator, training: DataFrame, features: list[Column], label: Column
 ) -> Column | None:
-    """A fitted linear model as an expression over the features; None with nothing to learn from."""
+    """A fitted linear model as an expression over the features; None with nothing to learn from.
+
+    Equal examples become one with a weight, so the fit's passes do not grow with the history.
+    """
     features = [feature.cast("double") for feature in features]
-    rows = training.where(label.isNotNull()).select(
-        array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label")
-    )
-    if rows.isEmpty():
+    names = [f"feature_{number}" for number in range(len(features))]
+    cases = training.select(*features, label.cast("double")).toDF(*names, "label").dropna()
+    cases = checkpointed(cases.groupBy(*cases.columns).count())
+    if cases.isEmpty():
         return None
-    model = estimator.fit(rows)
+    vectors = cases.withColumn("features", array_to_vector(F.array(*names)))
+    model = estimator.setWeightCol("count").fit(vectors)
     terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients)]
     return sum(terms, F.lit(model.intercept))
 
@@ -113,7 +118,7 @@ def bikes_forecast_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The last day's readings with their bikes about an hour later, as forecast and as observed."""
-    training, scored = _training_and_scoring_rows(spark, data_dir, settings)
+    training, scored = _training_and_scoring_rows(spark, data_dir, settings, "actual_bikes")
     bikes, last_change, trend = F.col(BIKES), F.col("last_change"), F.col("trend")
     features = [
         F.col(DOCKS) - bikes,
@@ -133,7 +138,8 @@ def stockout_risk_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The last day's readings with bikes, and the chance that none are left within an hour."""
-    training, scored = _training_and_scoring_rows(spark, data_dir, settings)
+    own_columns = ("was_empty", "is_rush", "emptied")
+    training, scored = _training_and_scoring_rows(spark, data_dir, settings, *own_columns)
     bikes = F.col(BIKES)
     features = [
         F.log(bikes),

@@ -1,6 +1,7 @@
 """Greedy one-to-one matching of points, with the result of a sequential scan but in parallel."""
 
 from functools import reduce
+from itertools import cycle
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -53,12 +54,13 @@ def _certain_matches(candidates: DataFrame) -> DataFrame:
 def greedy_matches(candidates: DataFrame) -> DataFrame:
     """The candidates that share no end with an earlier matched one.
 
-    Candidates are ordered by `distance_m`, `left_id` and `right_id`; no id is on both sides. Those
-    of one `area` are kept together, so that most are decided in the first pass. Every pass decides
-    at least the candidates that come first for both of their ends.
+    Candidates are ordered by `distance_m`, `left_id` and `right_id`; no id is on both sides. Every
+    pass decides at least those that come first for both of their ends. Passes take turns at two
+    ways of cutting ranges: by `area`, which decides most candidates at once, and by order alone,
+    which gets through areas that are too large for one range.
     """
-    matches = [candidates.select(*_ORDER).limit(0)]
-    while not (candidates := in_ranges(candidates, "area", *_ORDER)).isEmpty():
+    matches, cuts = [candidates.select(*_ORDER).limit(0)], cycle([("area", *_ORDER), _ORDER])
+    while not (candidates := in_ranges(candidates, *next(cuts))).isEmpty():
         matches.append(checkpointed(_certain_matches(candidates)))
         for end in ("left_id", "right_id"):
             candidates = candidates.join(matches[-1].select(end), end, "left_anti")

@@ -75,6 +75,12 @@ def derived_column_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def _fingerprint() -> list[Column]:
+    """128 bits to shuffle in place of a whole row. The hash skips nulls, so those are marked."""
+    parts = [*SNAPSHOT_COLUMNS, *map(F.isnull, SNAPSHOT_COLUMNS)]
+    return [F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")]
+
+
 def repeated_snapshot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations that have several rows in one poll, and whether those rows agree.
 
@@ -87,7 +93,8 @@ def repeated_snapshot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         return holds(F.min(name) < F.max(name)) | is_partly_null
 
     kinds = [("repeat", F.count("*") == 1), ("conflict", varies(BIKES) | varies(DOCKS))]
-    versions = read_snapshots(spark, data_dir).groupBy(*SNAPSHOT_COLUMNS).count()
+    snapshots = read_snapshots(spark, data_dir)
+    versions = snapshots.groupBy(STATION, POLL, BIKES, DOCKS, *_fingerprint()).count()
     return (
         versions.groupBy(STATION, POLL)
         .agg(

@@ -7,33 +7,41 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SESSION_SETTINGS = {
+# Settings that are fixed once the session runs.
+STARTUP_SETTINGS = {
+    # A cycle runs several hundred generated classes, and a stream runs its own again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets Spark drop checkpoints that are no longer in use, which matters for streaming jobs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+SQL_DEFAULTS = {
     # Adaptive execution splits skewed joins and sizes the partitions before each write.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, these timestamps have statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Snapshots and payloads compress some twentyfold. A small split is therefore worth a task, and
-    # a small file must not be taken for a table that is small enough to broadcast.
+    # Snapshots and payloads compress some twentyfold. Few bytes are therefore worth a task, and a
+    # small file must not be taken for a table that is small enough to broadcast.
     "spark.sql.sources.fileCompressionFactor": "20",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # A cycle runs several hundred generated classes, and a scheduled one runs them again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Lets Spark drop checkpoints that are no longer in use, which matters for streaming jobs.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def open_session(app_name: str = "spokewise", overrides: dict | None = None) -> SparkSession:
     """Start or join a session. These settings affect speed only, never a result."""
-    settings = {**SESSION_SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    settings = {**STARTUP_SETTINGS, **(overrides or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    for name in SQL_DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, SQL_DEFAULTS[name])
+    return spark
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
