@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import HOUR, period_number
@@ -11,15 +11,27 @@ PREVIOUS = "previous"
 
 # Up to this many rows of one key are simply sorted in one task.
 HOT_KEY_ROWS = 100_000
-# A key that is not among this many most frequent ones holds under 1/4096 of the rows.
-_MOST_HOT_KEYS = 4096
+_BUCKETS = 16_384
 _SALTS = 4096
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key` that have too many rows for one task. Reads that column only."""
-    counts = rows.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+    """The values of `key` that have too many rows for one task. Reads that column only.
+
+    Rows are counted by hash bucket, which hardly shuffles anything, and only in overfull buckets by
+    key. The limit rises with the table, so there are never more hot keys than half the buckets.
+    """
+
+    def counts_above(counted: DataFrame, value: Column, limit: float) -> dict:
+        return dict(counted.groupBy(value).count().where(F.col("count") > limit).collect())
+
+    bucket = F.pmod(F.hash(key), F.lit(_BUCKETS))
+    large = counts_above(rows, bucket, HOT_KEY_ROWS)
+    limit = max(HOT_KEY_ROWS, 2 * sum(large.values()) / _BUCKETS)
+    overfull = [number for number, count in large.items() if count > limit]
+    if not overfull:
+        return []
+    return list(counts_above(rows.where(bucket.isin(overfull)), F.col(key), limit))
 
 
 def with_previous(

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from spokewise.functions.clock import MICROSECOND, ONE_DAY
 from spokewise.models.staging import stage
 from spokewise.models.velocity import VELOCITY_LAYOUT, add_velocity
+from spokewise.operators.joins import broadcast_if_small
 from spokewise.schemas import BIKES, DAY, DOCKS, MINUTES_TO_EMPTY, POLL, STATION, VELOCITY
 from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.folders import Location
-from spokewise.sources.scratch import scratch_folder
+from spokewise.sources.scratch import checkpointed, scratch_folder
 from spokewise.sources.sinks import overwrite_partitions
 from spokewise.sources.tables import (
     days_of,
@@ -24,7 +25,7 @@ from spokewise.sources.tables import (
 )
 
 # Up to this many stations are looked up in old days by id, which skips most of their files.
-_MOST_LOOKED_UP = 1000
+MOST_LOOKED_UP = 1000
 _FILLED_MARK = "_HISTORY_WRITTEN"
 
 
@@ -53,10 +54,13 @@ def velocity_from(snapshots: DataFrame, day: date, settings: Settings = DEFAULTS
     eve = _stage_between(snapshots, start - ONE_DAY, start - MICROSECOND, settings)
     older = _stage_between(snapshots, None, start - ONE_DAY - MICROSECOND, settings)
 
-    newcomers = wanted.select(STATION).distinct().subtract(eve.select(STATION).distinct())
-    ids = [row[STATION] for row in newcomers.take(_MOST_LOOKED_UP + 1)]
-    if len(ids) <= _MOST_LOOKED_UP:
+    stations, stations_of_eve = (rows.select(STATION).distinct() for rows in (wanted, eve))
+    newcomers = checkpointed(stations.join(stations_of_eve.hint("merge"), STATION, "left_anti"))
+    ids = [row[STATION] for row in newcomers.take(MOST_LOOKED_UP + 1)]
+    if len(ids) <= MOST_LOOKED_UP:
         older = older.where(F.col(STATION).isin(ids))
+    else:
+        older = older.join(broadcast_if_small(newcomers), STATION, "left_semi")
     return add_velocity(wanted, earlier=eve.unionByName(older))
 
 

@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="spokewise-")
-    if not context.getCheckpointDir():
+    if not (context.getCheckpointDir() or "").startswith(Location(spark, folder).uri()):
         context.setCheckpointDir(folder)
     return folder
 

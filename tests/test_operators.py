@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.rounding import half_even_share, rounded_ratio
 from spokewise.operators.components import connected_components
-from spokewise.operators.previous_row import PREVIOUS, with_previous
+from spokewise.operators.previous_row import PREVIOUS, hot_keys, with_previous
 from spokewise.operators.running import with_offset, with_rank
 from tests.compare import assert_same_rows, values
 
@@ -29,6 +29,12 @@ def skewed(spark):
     )
 
 
+@pytest.mark.parametrize("rows_per_task, expected", [(1000, [0]), (10_000, [])])
+def test_only_keys_above_the_limit_are_hot(skewed, monkeypatch, rows_per_task, expected):
+    monkeypatch.setattr("spokewise.operators.previous_row.HOT_KEY_ROWS", rows_per_task)
+    assert hot_keys(skewed, "key") == expected
+
+
 def test_a_split_key_gets_the_previous_rows_of_a_plain_window(skewed):
     rows = skewed.drop("id")
     in_order = Window.partitionBy("key").orderBy("time", "value", "detail")

@@ -70,7 +70,9 @@ def test_a_failed_model_keeps_its_table_and_stops_only_its_dependants(spark, tar
     assert set(latest_polls().values()) == {at(15)}
 
 
-def test_a_refresh_rewrites_only_the_newest_day(spark, tmp_path, target):
+@pytest.mark.parametrize("looked_up", [0, 10])
+def test_a_refresh_rewrites_only_the_newest_day(spark, tmp_path, target, monkeypatch, looked_up):
+    monkeypatch.setattr("spokewise.plans.refresh.MOST_LOOKED_UP", looked_up)
     rows = [snapshot("long gone", at(-9 * DAY_MINUTES), 3), snapshot("a", at(-DAY_MINUTES), 5)]
     data_dir = write_tables(tmp_path / "data", station_snapshots=[*rows, snapshot("a", MORNING)])
     refresh_newest_day(spark, data_dir, target=target)
