@@ -9,8 +9,9 @@ from spokewise.operators.components import connected_components
 from spokewise.operators.matching import match_nearest
 from spokewise.operators.spatial import clique_side, linked_cliques, nearest
 from spokewise.schemas import BIKES, DOCKS, STATION
+from spokewise.sources.polls import at_latest_poll
 from spokewise.sources.scratch import checkpointed
-from spokewise.sources.tables import at_latest_poll, newest_snapshots
+from spokewise.sources.tables import newest_snapshots
 
 DONORS_PER_STATION = 3
 HOTSPOT_LINK_M = 500

@@ -11,7 +11,8 @@ from spokewise.models.velocity import velocity_since
 from spokewise.models.zoning import add_zones
 from spokewise.schemas import POLL, STATION
 from spokewise.settings import DEFAULTS, Settings
-from spokewise.sources.tables import latest_poll, open_run, polled_between
+from spokewise.sources.polls import latest_poll, polled_between
+from spokewise.sources.tables import open_run
 
 
 def alert_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,8 +11,9 @@ from spokewise.models.staging import stage
 from spokewise.operators.running import with_rank
 from spokewise.schemas import MINUTES_TO_EMPTY, POLL, STATION, ZONE
 from spokewise.settings import DEFAULTS, Settings
+from spokewise.sources.polls import polled_between
 from spokewise.sources.scratch import checkpointed
-from spokewise.sources.tables import open_run, polled_between
+from spokewise.sources.tables import open_run
 
 QUEUED_SEVERITIES = ("critical", "high")
 MAX_ALERT_AGE = 30 * MINUTE

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from spokewise.functions.clock import utc_date
 from spokewise.schemas import DOCUMENT_TYPES, FETCHED, ddl
 from spokewise.sources.folders import Location
+from spokewise.sources.polls import time_span
 from spokewise.sources.scratch import scratch_folder
 from spokewise.sources.sinks import Layout
-from spokewise.sources.tables import FEEDS, read_table, time_span
+from spokewise.sources.tables import FEEDS, read_table
 
 # JSON text cannot hold a payload that is not valid UTF-8; such a one is kept in base64 instead.
 _ARCHIVE_TYPES = {

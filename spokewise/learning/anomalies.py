@@ -8,7 +8,8 @@ from spokewise.functions.flow import STEP_REACH
 from spokewise.learning.predictors import training_cutoff
 from spokewise.reports.readings import steps
 from spokewise.schemas import POLL, STATION
-from spokewise.sources.tables import polled_between, read_snapshots
+from spokewise.sources.polls import polled_between
+from spokewise.sources.tables import read_snapshots
 
 ANOMALY_SCORE = 3
 # A very quiet station is still allowed to vary by this many bikes.

@@ -19,9 +19,10 @@ from spokewise.operators.timeline import NOW, own_rows, time_frame
 from spokewise.reports.readings import sliced_readings
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION
 from spokewise.settings import DEFAULTS, Settings
+from spokewise.sources.polls import latest_poll
 from spokewise.sources.scratch import checkpointed, scratch_folder
 from spokewise.sources.sinks import Layout, publish
-from spokewise.sources.tables import latest_poll, newest_snapshots, read_snapshots
+from spokewise.sources.tables import newest_snapshots, read_snapshots
 
 SCORED_SPAN = ONE_DAY
 HORIZON = HOUR

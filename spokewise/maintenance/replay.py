@@ -9,9 +9,10 @@ from spokewise.ingestion.load import enrich_feeds, read_feeds
 from spokewise.ingestion.validation import valid_rows
 from spokewise.schemas import DAY, POLL, SNAPSHOT_COLUMNS, SNAPSHOT_TYPES, STATION
 from spokewise.sources.journal import Journal, copy_history
+from spokewise.sources.polls import days_of
 from spokewise.sources.scratch import checkpointed, scratch_folder
 from spokewise.sources.sinks import SNAPSHOT_LAYOUT
-from spokewise.sources.tables import SNAPSHOTS, days_of, read_if_present, table_path
+from spokewise.sources.tables import SNAPSHOTS, read_if_present, table_path
 
 _KEY = [STATION, POLL]
 # Rewritten days record what the merge did to each row. Readers of the 21 columns do not see it.

@@ -25,9 +25,10 @@ from spokewise.schemas import (
     ZONE,
 )
 from spokewise.settings import DEFAULTS, Settings
+from spokewise.sources.polls import latest_poll, polled_between
 from spokewise.sources.scratch import scratch_folder
 from spokewise.sources.sinks import SNAPSHOT_LAYOUT, Layout, publish
-from spokewise.sources.tables import latest_poll, open_run, polled_between
+from spokewise.sources.tables import open_run
 
 ALERT_LAYOUT = Layout((DAY,), (ZONE, "alert_severity"))
 

@@ -14,9 +14,10 @@ from spokewise.functions.stock import is_stale
 from spokewise.models.staging import is_closed
 from spokewise.schemas import POLL, STATION
 from spokewise.settings import DEFAULTS, Settings
+from spokewise.sources.polls import pin_clock, polled_between
 from spokewise.sources.scratch import checkpointed, scratch_folder
 from spokewise.sources.sinks import Layout, publish
-from spokewise.sources.tables import open_run, pin_clock, polled_between
+from spokewise.sources.tables import open_run
 
 AUDIT_LAYOUT = Layout(("audit_date",), ("audit_hour",))
 

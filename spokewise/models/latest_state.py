@@ -9,9 +9,10 @@ from spokewise.models.staging import stage
 from spokewise.models.velocity import velocity_since
 from spokewise.models.zoning import add_zones
 from spokewise.settings import DEFAULTS, Settings
+from spokewise.sources.polls import latest_poll
 from spokewise.sources.scratch import scratch_folder
 from spokewise.sources.sinks import publish
-from spokewise.sources.tables import latest_poll, open_run
+from spokewise.sources.tables import open_run
 
 # The map's legend in Spanish and English, from alert rank 1 (worst) to 4.
 SPANISH_STATUSES = ("🔴 Vacía", "🟠 Crítica", "🟡 Sin espacio", "🟢 Normal")

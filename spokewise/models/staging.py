@@ -8,7 +8,8 @@ from spokewise.functions.clock import LocalTime
 from spokewise.functions.stock import is_low, is_operating, is_stale, nan_as_null
 from spokewise.schemas import LOW_BIKES, LOW_DOCKS, POLL, SNAPSHOT_COLUMNS
 from spokewise.settings import DEFAULTS, Settings
-from spokewise.sources.tables import open_run, pin_clock, polled_between, read_snapshots
+from spokewise.sources.polls import pin_clock, polled_between
+from spokewise.sources.tables import open_run, read_snapshots
 
 STAGING_VIEW = "staged_snapshots"
 

@@ -44,7 +44,8 @@ def add_velocity(
 
     `earlier` holds staged rows that precede all of `staged` and only serve as prior rows. They are
     reduced to one per station before any shuffle, which makes refreshing recent rows cheap.
-    `last_used` is the last stored column that the caller depends on; later ones are not shuffled.
+    `last_used` is the last stored column that the caller reads besides the poll, bikes and docks.
+    Later columns cannot change what it sees, so they are left out of the order and the shuffle.
     """
     rows = staged.withColumn("_is_wanted", F.lit(True))
     if earlier is not None:

@@ -3,7 +3,7 @@
 Time is cut into slices, and a row near a border is also lent to the neighbouring slice. Every row
 then finds all that it may look at in its own slice, so no task holds a key's whole history:
 
-    rows = in_slices(rows, before=HOUR)
+    rows = in_slices(rows, [key], before=HOUR)
     rows = rows.withColumn("last_hour", F.count("*").over(time_frame(key, -HOUR, NOW)))
     rows = own_rows(rows)
 """
@@ -28,17 +28,18 @@ _SLICE_TO_REACH = 8
 DAY_EARLIER_SECONDS = (87_300, 85_500)
 
 
-def in_slices(rows: DataFrame, before: timedelta = NOW, after: timedelta = NOW) -> DataFrame:
-    """Put each row into its own slice and into any slice with rows that may look at it."""
+def in_slices(
+    rows: DataFrame, keys: Sequence[str], before: timedelta = NOW, after: timedelta = NOW
+) -> DataFrame:
+    """Send each row to its own slice and to any slice with rows that may look at it."""
     length = max(ONE_DAY, _SLICE_TO_REACH * (before + after))
     slices = F.sequence(
         period_number(shifted(POLL, -after), length), period_number(shifted(POLL, before), length)
     )
-    return rows.select(
-        "*",
-        F.unix_micros(POLL).alias(_AT),
-        period_number(POLL, length).alias("_own_slice"),
-        F.explode(slices).alias(SLICE),
+    return (
+        rows.withColumn(SLICE, F.explode(slices))
+        .repartition(*keys, SLICE)
+        .withColumns({_AT: F.unix_micros(POLL), "_own_slice": period_number(POLL, length)})
     )
 
 
@@ -68,7 +69,7 @@ def with_day_earlier(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
         .orderBy(period_number(POLL, SECOND))
         .rangeBetween(-farthest, -nearest)
     )
-    matched = in_slices(rows, before=(farthest + 1) * SECOND).withColumn(
+    matched = in_slices(rows, keys, before=(farthest + 1) * SECOND).withColumn(
         "day_earlier", F.max(F.struct(POLL, *columns)).over(half_hour)
     )
     return own_rows(matched).drop(SLICE)

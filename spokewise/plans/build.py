@@ -21,9 +21,10 @@ from spokewise.models.zone_health import ZONE_HEALTH_LAYOUT, score_zones
 from spokewise.models.zoning import ZONED_LAYOUT, add_zones
 from spokewise.schemas import POLL
 from spokewise.settings import DEFAULTS, Settings
+from spokewise.sources.polls import at_latest_poll, pin_clock
 from spokewise.sources.scratch import scratch_folder
 from spokewise.sources.sinks import UNPARTITIONED, Layout, publish, read_published
-from spokewise.sources.tables import SNAPSHOTS, at_latest_poll, open_run, pin_clock
+from spokewise.sources.tables import SNAPSHOTS, open_run
 
 
 class Model(NamedTuple):

@@ -13,16 +13,10 @@ from spokewise.operators.joins import broadcast_if_small
 from spokewise.schemas import BIKES, DAY, DOCKS, MINUTES_TO_EMPTY, POLL, STATION, VELOCITY
 from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.folders import Location
+from spokewise.sources.polls import days_of, latest_poll, polled_between
 from spokewise.sources.scratch import checkpointed, scratch_folder
 from spokewise.sources.sinks import overwrite_partitions
-from spokewise.sources.tables import (
-    days_of,
-    latest_poll,
-    open_run,
-    polled_between,
-    read_if_present,
-    read_newest_day,
-)
+from spokewise.sources.tables import open_run, read_if_present, read_newest_day
 
 # Up to this many stations are looked up in old days by id, which skips most of their files.
 MOST_LOOKED_UP = 1000

@@ -14,8 +14,9 @@ from spokewise.models.velocity import add_velocity
 from spokewise.quality import check_status
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION, VELOCITY
 from spokewise.settings import DEFAULTS, Settings
+from spokewise.sources.polls import polled_between, time_span
 from spokewise.sources.scratch import checkpointed
-from spokewise.sources.tables import open_run, polled_between, time_span
+from spokewise.sources.tables import open_run
 
 # A velocity this close to zero has no sign to speak of.
 SIGN_TOLERANCE = 0.001
@@ -79,4 +80,4 @@ def model_rule_checks(
     """Compute the alerts and velocities of the landing table and run the rules on them."""
     staged = stage(*open_run(spark, data_dir, settings))
     alerts = checkpointed(raise_alerts(latest_zoned(staged, settings)))
-    return run_rule_checks(alerts, add_velocity(staged))
+    return run_rule_checks(alerts, add_velocity(staged, last_used=STATION))

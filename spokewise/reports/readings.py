@@ -41,7 +41,7 @@ def sliced_readings(
     prior = F.lag(F.struct(POLL, BIKES, DOCKS)).over(timeline(STATION))
     minutes = elapsed(f"prior.{POLL}", POLL, MINUTE)
     return (
-        in_slices(readings(snapshots), before + STEP_REACH, after)
+        in_slices(readings(snapshots), [STATION], before + STEP_REACH, after)
         .withColumn("prior", prior)
         .withColumns(
             {

@@ -14,8 +14,9 @@ from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.running import with_offset
 from spokewise.schemas import BIKES, DAY, DOCKS, POLL, REPORTED, STATION
 from spokewise.settings import DEFAULTS, Settings
+from spokewise.sources.polls import latest_poll, time_span
 from spokewise.sources.scratch import checkpointed
-from spokewise.sources.tables import latest_poll, read_snapshots, time_span
+from spokewise.sources.tables import read_snapshots
 
 
 def _finished_hours(snapshots: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ from spokewise.operators.timeline import (
 )
 from spokewise.reports.readings import readings, sliced_readings
 from spokewise.schemas import BIKES, DOCKS, MINUTES_TO_EMPTY, POLL, STATION
-from spokewise.sources.tables import latest_poll, newest_snapshots, read_snapshots
+from spokewise.sources.polls import latest_poll
+from spokewise.sources.tables import newest_snapshots, read_snapshots
 
 SLOT = 15 * MINUTE
 # A reading stands in for later slots for this long; after that the series has a hole.
@@ -52,7 +53,8 @@ def quarter_hour_series(spark: SparkSession, data_dir: str) -> DataFrame:
     now = F.lit(latest_poll(newest_snapshots(spark, data_dir)))
     replaced_at = F.lead(POLL).over(timeline(STATION))
     holds_until = F.least(shifted(POLL, HOLD), shifted(replaced_at, -MICROSECOND), now)
-    spans = in_slices(readings(read_snapshots(spark, data_dir)), after=HOLD).withColumns(
+    rows = readings(read_snapshots(spark, data_dir))
+    spans = in_slices(rows, [STATION], after=HOLD).withColumns(
         {
             "first_slot": period_number(shifted(POLL, -MICROSECOND), SLOT) + 1,
             "last_slot": period_number(holds_until, SLOT),

@@ -13,6 +13,7 @@ from spokewise.models.alerts import ALERT_LAYOUT, BRIEF_COLUMNS, latest_zoned, r
 from spokewise.models.staging import is_in_service, stage
 from spokewise.schemas import DAY, LOW_BIKES, LOW_DOCKS, POLL, SNAPSHOT_COLUMNS, STATION
 from spokewise.settings import DEFAULTS, Settings
+from spokewise.sources.polls import instants, polled_between, time_span
 from spokewise.sources.scratch import scratch_folder
 from spokewise.sources.sinks import (
     Layout,
@@ -23,13 +24,10 @@ from spokewise.sources.sinks import (
 )
 from spokewise.sources.tables import (
     SNAPSHOTS,
-    instants,
-    polled_between,
     read_days,
     read_days_from,
     read_if_present,
     stream_table,
-    time_span,
 )
 from spokewise.streaming.batches import BATCH_PARTITIONS, append_batch, start_job
 

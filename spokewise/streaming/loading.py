@@ -10,21 +10,19 @@ from spokewise.functions.clock import EPOCH, utc_date
 from spokewise.ingestion.load import load_documents, read_loaded
 from spokewise.operators.running import first_places
 from spokewise.schemas import DAY, POLL, SNAPSHOT_COLUMNS, SNAPSHOT_TYPES, STATION
+from spokewise.sources.polls import days_of, polled_between, time_span
 from spokewise.sources.scratch import cached, scratch_folder
 from spokewise.sources.sinks import SNAPSHOT_LAYOUT
 from spokewise.sources.tables import (
     INFORMATION_FEED,
     SNAPSHOTS,
     STATUS_FEED,
-    days_of,
-    polled_between,
     read_days,
     read_documents,
     spread_out,
     stored_days,
     stream_table,
     table_path,
-    time_span,
 )
 from spokewise.streaming.batches import start_job
 

@@ -11,9 +11,10 @@ from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.running import with_preceding
 from spokewise.quality.freshness import silence_level
 from spokewise.schemas import POLL, STATION
+from spokewise.sources.polls import days_of
 from spokewise.sources.scratch import cached, checkpointed, scratch_folder
 from spokewise.sources.sinks import LiveTable, read_published
-from spokewise.sources.tables import SNAPSHOTS, days_of, read_days, stream_table
+from spokewise.sources.tables import SNAPSHOTS, read_days, stream_table
 from spokewise.streaming.batches import BATCH_PARTITIONS, append_batch, start_job, with_stored
 
 _HOUR = "hour_start_utc"

@@ -14,16 +14,10 @@ from spokewise.operators.previous_row import PREVIOUS, hot_keys, with_previous
 from spokewise.operators.running import first_places
 from spokewise.reports.readings import readings
 from spokewise.schemas import BIKES, DOCKS, MINUTES_TO_EMPTY, POLL, STATION, VELOCITY
+from spokewise.sources.polls import polled_between, time_span
 from spokewise.sources.scratch import cached, scratch_folder
 from spokewise.sources.sinks import LiveTable, find_published
-from spokewise.sources.tables import (
-    SNAPSHOTS,
-    polled_between,
-    read_days_from,
-    read_if_present,
-    stream_table,
-    time_span,
-)
+from spokewise.sources.tables import SNAPSHOTS, read_days_from, read_if_present, stream_table
 from spokewise.streaming.batches import BATCH, BATCH_PARTITIONS, append_batch, start_job
 
 _PRIOR_POLL, _PRIOR_BIKES = "prior_ingested_at_utc", "prior_bikes_available"

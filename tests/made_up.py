@@ -180,6 +180,7 @@ def _odd_snapshots(polls: list[datetime], chance: random.Random) -> list[dict]:
 
 
 def _odd_payload(entries: list[dict], fetched: datetime, chance: random.Random) -> str | None:
+    """The entries as a payload, with made-up damage to single values or to the whole."""
     for entry in entries:
         field = chance.choice(list(entry))
         if chance.random() < 0.15:

@@ -10,6 +10,7 @@ from spokewise.errors import FeedError, WriteError
 from spokewise.ingestion import load
 from spokewise.ingestion.archive import archive_documents, read_archive
 from spokewise.ingestion.directory import upsert_directory
+from spokewise.ingestion.document_log import unusable_documents
 from spokewise.ingestion.documents import STATUS, check_documents
 from spokewise.ingestion.enrichment import snapshot_rows
 from spokewise.ingestion.extract import extract_snapshots
@@ -20,7 +21,6 @@ from spokewise.ingestion.load import (
     load_rejects,
     read_feeds,
     read_loaded,
-    unusable_documents,
 )
 from spokewise.ingestion.responses import start_landing
 from spokewise.ingestion.validation import rejected_rows
@@ -39,7 +39,7 @@ def landed(spark):
 
 @pytest.fixture
 def feeds(landed):
-    """One good document with a sound, an empty and an unlisted station, and one error page."""
+    """One good document with a sound, an empty and an unlisted station, and a made-up error."""
     entries = [status_entry("b"), status_entry("a", 0, 20), status_entry("unlisted")]
     listed = [information_entry("a"), information_entry("b")]
     return (
@@ -97,6 +97,7 @@ def test_wrongly_typed_values_are_null_and_never_converted(landed):
 
 def test_only_strict_and_complete_json_is_usable(landed):
     good = document(0, MORNING, [status_entry("a")])["payload"]
+    # The damage to these payloads is made up for the test.
     cases = [
         (f" \n{good}\n", "ok"),
         (good.replace('"is_renting": 1', '"is_renting": null'), "ok"),
@@ -251,6 +252,7 @@ def test_an_extract_saves_each_poll_under_its_name(feeds, target):
 
 
 def test_the_archive_restores_every_byte_and_holds_each_document_once(spark, landed, target):
+    # Made-up payloads. The last is then replaced by bytes that are no valid text.
     payloads = [None, "", " ", '{"a":\r\n "\\u00f1 ñ 🚲"}\n', "\x00 ", "not UTF-8"]
     documents = landed(*[document(n, at(n / 7), text) for n, text in enumerate(payloads)])
     raw_bytes = F.expr("if(doc_id = 5, cast(X'7BFFFE' AS string), payload)")

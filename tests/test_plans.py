@@ -11,8 +11,9 @@ from spokewise.plans.build import MODELS, build_models, open_models
 from spokewise.plans.cycle import run_cycle
 from spokewise.plans.refresh import refresh_newest_day
 from spokewise.schemas import POLL, STATION
+from spokewise.sources.polls import latest_poll
 from spokewise.sources.sinks import read_published
-from spokewise.sources.tables import SNAPSHOTS, latest_poll, read_snapshots
+from spokewise.sources.tables import SNAPSHOTS, read_snapshots
 from tests.compare import assert_same_rows, data_files, stated_result, values
 from tests.made_up import (
     DAY_MINUTES,
