@@ -4,8 +4,8 @@ import argparse
 import inspect
 import json
 import logging
-from dataclasses import asdict, fields
-from datetime import datetime, time, timezone
+from dataclasses import asdict, fields, replace
+from datetime import datetime, time
 from enum import IntEnum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,7 +97,7 @@ def check(spark: SparkSession, args: argparse.Namespace) -> Exit:
     return _report_checks(
         run_column_checks(models, settings),
         run_rule_checks(models["rebalancing_alerts"], models["station_velocity"]),
-        source_freshness(spark, args.data, settings.as_of or datetime.now(timezone.utc)),
+        source_freshness(spark, args.data, settings),
     )
 
 
@@ -122,12 +122,14 @@ def expire(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any job by name, and show its first rows or save all of them."""
-    job, options = JOBS[args.job], {"target": args.target, "every": args.every}
-    options["settings"] = _settings(args) if _given_settings(args) else None
-    options = {name: value for name, value in options.items() if value is not None}
-    if unexpected := options.keys() - inspect.signature(job).parameters.keys():
+    accepted = inspect.signature(JOBS[args.job]).parameters
+    options = {"target": args.target, "every": args.every, "settings": _given_settings(args)}
+    options = {name: value for name, value in options.items() if value}
+    if unexpected := options.keys() - accepted.keys():
         raise ValueError(f"{args.job} takes no {' or '.join(sorted(unexpected))}")
-    result = job(spark, args.data, **options)
+    if "settings" in options:
+        options["settings"] = replace(accepted["settings"].default, **options["settings"])
+    result = JOBS[args.job](spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -9,19 +9,24 @@ from spokewise.operators.components import connected_components
 from spokewise.operators.matching import match_nearest
 from spokewise.operators.spatial import clique_side, linked_cliques, nearest
 from spokewise.schemas import BIKES, DOCKS, STATION
+from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.polls import at_latest_poll
 from spokewise.sources.scratch import checkpointed
-from spokewise.sources.tables import newest_snapshots
+from spokewise.sources.tables import newest_snapshots, read_period
 
 DONORS_PER_STATION = 3
 HOTSPOT_LINK_M = 500
 MAX_PAIR_DISTANCE_M = 2000
 
 
-def current_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_stations(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The operating stations of the latest poll with sound counts and a position, once each."""
+    if settings.as_of is None:
+        recent = newest_snapshots(spark, data_dir)
+    else:
+        recent = read_period(spark, data_dir, settings)
     return (
-        at_latest_poll(newest_snapshots(spark, data_dir))
+        at_latest_poll(recent)
         .where(is_operating() & has_valid_counts() & is_on_globe())
         .groupBy(F.col(STATION).alias("id"))
         .agg(F.min(F.struct(BIKES, DOCKS, "lat", "lon")).alias("least"))
@@ -31,10 +36,13 @@ def current_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_donor_stations(
-    spark: SparkSession, data_dir: str, count: int = DONORS_PER_STATION
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    count: int = DONORS_PER_STATION,
 ) -> DataFrame:
     """For every station short of bikes, the nearest that could give some and stay half full."""
-    stations = checkpointed(current_stations(spark, data_dir))
+    stations = checkpointed(current_stations(spark, data_dir, settings))
     donors = stations.withColumn("spare_bikes", F.expr(f"({BIKES} - {DOCKS}) DIV 2"))
     donors = donors.where("spare_bikes > 0").select("id", "point", "spare_bikes")
     return nearest(stations.where(is_scarce(BIKES)), donors, count).selectExpr(
@@ -43,11 +51,14 @@ def nearest_donor_stations(
 
 
 def pickup_dropoff_matching(
-    spark: SparkSession, data_dir: str, max_distance_m: int = MAX_PAIR_DISTANCE_M
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    max_distance_m: int = MAX_PAIR_DISTANCE_M,
 ) -> DataFrame:
     """Every short station with the overflowing one reserved for it, if any; nearest pairs first."""
     stations = checkpointed(
-        current_stations(spark, data_dir)
+        current_stations(spark, data_dir, settings)
         .where(is_scarce(BIKES) | is_scarce(DOCKS))
         .select("id", "point", is_scarce(BIKES).alias("is_left"))
     )
@@ -59,7 +70,7 @@ def pickup_dropoff_matching(
 
 
 def shortage_hotspots(
-    spark: SparkSession, data_dir: str, link_m: int = HOTSPOT_LINK_M
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, link_m: int = HOTSPOT_LINK_M
 ) -> DataFrame:
     """Every short station with its hotspot: the short stations that chains of short walks reach.
 
@@ -67,7 +78,7 @@ def shortage_hotspots(
     grows with the area covered and not with the number of close pairs.
     """
     short = checkpointed(
-        current_stations(spark, data_dir)
+        current_stations(spark, data_dir, settings)
         .where(is_scarce(BIKES))
         .withColumn("cell", grid_cell("point", clique_side(link_m)))
     )

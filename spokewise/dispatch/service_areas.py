@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.stock import nan_as_null
 from spokewise.schemas import STATION
-from spokewise.sources.tables import SERVICE_AREAS, read_snapshots, read_table
+from spokewise.settings import WHOLE_HISTORY, Settings
+from spokewise.sources.tables import SERVICE_AREAS, read_period, read_table
 
 # Coordinates are clamped to this many degrees for indexing only; the exact test uses their values.
 _GRID_LIMIT = 1024.0
@@ -56,10 +57,12 @@ def assign_areas(positions: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
-def service_area_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_area_lookup(
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
+) -> DataFrame:
     """Every position that a station has had, with its row count and service area."""
     positions = (
-        nan_as_null(read_snapshots(spark, data_dir).select(STATION, "lat", "lon"))
+        nan_as_null(read_period(spark, data_dir, settings).select(STATION, "lat", "lon"))
         .groupBy(STATION, "lat", "lon")
         .agg(F.count("*").alias("snapshot_rows"))
     )

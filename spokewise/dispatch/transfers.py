@@ -56,4 +56,4 @@ def zone_transfer_plan(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The bikes to move now from overflowing to short stations within each zone."""
-    return plan_transfers(current_stations(spark, data_dir), settings)
+    return plan_transfers(current_stations(spark, data_dir, settings), settings)

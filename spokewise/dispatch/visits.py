@@ -9,13 +9,16 @@ from spokewise.functions.stock import is_scarce
 from spokewise.operators.timeline import NOW, own_rows, time_frame, timeline
 from spokewise.reports.readings import sliced_readings
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION
-from spokewise.sources.tables import read_snapshots
+from spokewise.settings import WHOLE_HISTORY, Settings
+from spokewise.sources.tables import read_period
 
 # A visit has held if the station does not turn critical again within this time.
 FOLLOW_UP = 2 * HOUR
 
 
-def rebalancing_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebalancing_visits(
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
+) -> DataFrame:
     """One row per jump in stock that only a truck explains.
 
     `was_needed` says whether the station lacked what the truck then gave it: bikes for a drop-off,
@@ -24,7 +27,7 @@ def rebalancing_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     few_bikes, few_docks = is_scarce(BIKES), is_scarce(DOCKS)
     critical_at = F.when(few_bikes | few_docks, F.col(POLL))
-    rows = sliced_readings(read_snapshots(spark, data_dir), after=FOLLOW_UP).withColumns(
+    rows = sliced_readings(read_period(spark, data_dir, settings), after=FOLLOW_UP).withColumns(
         {
             "lacked_bikes": F.lag(few_bikes).over(timeline(STATION)),
             "lacked_docks": F.lag(few_docks).over(timeline(STATION)),

@@ -8,20 +8,24 @@ from spokewise.functions.flow import STEP_REACH
 from spokewise.learning.predictors import training_cutoff
 from spokewise.reports.readings import steps
 from spokewise.schemas import POLL, STATION
+from spokewise.settings import WHOLE_HISTORY, Settings
 from spokewise.sources.polls import polled_between
-from spokewise.sources.tables import read_snapshots
+from spokewise.sources.tables import read_period
 
 ANOMALY_SCORE = 3
 # A very quiet station is still allowed to vary by this many bikes.
 MIN_SPREAD = 1.0
 
 
-def station_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_anomaly_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
+) -> DataFrame:
     """Score the last day's steps against each station's earlier ones, to find trucks and faults.
 
     The score is in standard deviations, and null for a station with fewer than two earlier steps.
     """
-    snapshots, cutoff = read_snapshots(spark, data_dir), training_cutoff(spark, data_dir)
+    snapshots = read_period(spark, data_dir, settings)
+    cutoff = training_cutoff(spark, data_dir, settings)
     baselines = (
         steps(polled_between(snapshots, None, cutoff))
         .groupBy(STATION)

@@ -10,9 +10,9 @@ from spokewise.operators.kmeans import cluster_means, nearest_centre, squared_di
 from spokewise.operators.running import with_offset
 from spokewise.reports.readings import readings
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION
-from spokewise.settings import DEFAULTS, Settings
+from spokewise.settings import DEFAULTS, WHOLE_HISTORY, Settings
 from spokewise.sources.scratch import checkpointed
-from spokewise.sources.tables import read_snapshots
+from spokewise.sources.tables import read_period
 
 ZONE_FIT_ITERATIONS = 10
 # Squared distances in degrees that differ by no more than this are a tie.
@@ -25,12 +25,12 @@ SETTLED_SHARE = 0.02
 
 
 def fitted_zone_centres(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """Every station with the nearest of the zones' centres, refitted to where the stations are."""
     newest = F.min(F.struct(-F.unix_micros(POLL), "lat", "lon")).alias("newest")
     points = checkpointed(
-        read_snapshots(spark, data_dir)
+        read_period(spark, data_dir, settings)
         .where(has_real_position())
         .groupBy(STATION, "lat", "lon")
         .agg(F.max(POLL).alias(POLL))
@@ -96,10 +96,10 @@ def fit_clusters(profiles: DataFrame, clusters: int = USAGE_CLUSTERS) -> Column:
 
 
 def station_usage_clusters(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """Each station's daily fill profile and which of four kinds of station it resembles."""
-    profiles = checkpointed(usage_profiles(read_snapshots(spark, data_dir), settings))
+    profiles = checkpointed(usage_profiles(read_period(spark, data_dir, settings), settings))
     return profiles.select(
         STATION, F.col("vector").alias("profile"), fit_clusters(profiles).alias("cluster_no")
     )

@@ -18,11 +18,10 @@ from spokewise.functions.clock import HOUR, MICROSECOND, MINUTE, OFF_PEAK, ONE_D
 from spokewise.operators.timeline import NOW, own_rows, time_frame
 from spokewise.reports.readings import sliced_readings
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION
-from spokewise.settings import DEFAULTS, Settings
-from spokewise.sources.polls import latest_poll
+from spokewise.settings import DEFAULTS, WHOLE_HISTORY, Settings
 from spokewise.sources.scratch import checkpointed, scratch_folder
 from spokewise.sources.sinks import Layout, publish
-from spokewise.sources.tables import newest_snapshots, read_snapshots
+from spokewise.sources.tables import read_period, run_time
 
 SCORED_SPAN = ONE_DAY
 HORIZON = HOUR
@@ -36,8 +35,8 @@ _RIDGE = 1e-4
 _HABIT_STEP = 0.25
 
 
-def training_cutoff(spark: SparkSession, data_dir: str) -> datetime:
-    return latest_poll(newest_snapshots(spark, data_dir)) - SCORED_SPAN
+def training_cutoff(spark: SparkSession, data_dir: str, settings: Settings) -> datetime:
+    return run_time(spark, data_dir, settings) - SCORED_SPAN
 
 
 def examples(snapshots: DataFrame, cutoff: datetime, settings: Settings = DEFAULTS) -> DataFrame:
@@ -85,7 +84,8 @@ def examples(snapshots: DataFrame, cutoff: datetime, settings: Settings = DEFAUL
 def _training_and_scoring_rows(
     spark: SparkSession, data_dir: str, settings: Settings, *own_columns: str
 ) -> tuple[DataFrame, DataFrame]:
-    rows = examples(read_snapshots(spark, data_dir), training_cutoff(spark, data_dir), settings)
+    cutoff = training_cutoff(spark, data_dir, settings)
+    rows = examples(read_period(spark, data_dir, settings), cutoff, settings)
     shared = (STATION, POLL, BIKES, DOCKS, "last_change", "trend", "habit", "part")
     rows = publish(rows.select(*shared, *own_columns), scratch_folder(spark), Layout(("part",)))
     return rows.where("part = 'train'"), rows.where("part = 'score'")
@@ -116,7 +116,7 @@ def _feasible(change: Column) -> Column:
 
 
 def bikes_forecast_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """The last day's readings with their bikes about an hour later, as forecast and as observed."""
     training, scored = _training_and_scoring_rows(spark, data_dir, settings, "actual_bikes")
@@ -136,7 +136,7 @@ def bikes_forecast_model(
 
 
 def stockout_risk_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """The last day's readings with bikes, and the chance that none are left within an hour."""
     own_columns = ("was_empty", "is_rush", "emptied")

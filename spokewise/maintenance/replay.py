@@ -7,6 +7,7 @@ from spokewise.functions.stock import nan_as_null
 from spokewise.ingestion.enrichment import snapshot_rows
 from spokewise.ingestion.load import enrich_feeds, read_feeds
 from spokewise.ingestion.validation import valid_rows
+from spokewise.operators.joins import broadcast_if_small
 from spokewise.schemas import DAY, POLL, SNAPSHOT_COLUMNS, SNAPSHOT_TYPES, STATION
 from spokewise.sources.journal import Journal, copy_history
 from spokewise.sources.polls import days_of
@@ -44,10 +45,10 @@ def merge_snapshots(rows: DataFrame, target: str) -> DataFrame:
     is_touched = F.col(DAY).isin(days_of(source))
     stored = _read_history(spark, target).where(is_touched).select(*SNAPSHOT_COLUMNS)
 
-    # Both sides grow with the data and neither has a trustworthy size estimate.
-    known = stored.select(*_KEY).distinct().withColumn(_ACTION, F.lit("updated"))
+    keys = broadcast_if_small(source.select(*_KEY))
+    kept = stored.join(keys, _KEY, "left_anti").withColumn(_ACTION, F.lit("kept"))
+    known = stored.join(keys, _KEY, "left_semi").groupBy(*_KEY).agg(F.lit("updated").alias(_ACTION))
     upserts = source.join(known.hint("merge"), _KEY, "left").fillna({_ACTION: "inserted"})
-    kept = stored.join(source.hint("merge"), _KEY, "left_anti").withColumn(_ACTION, F.lit("kept"))
     days = upserts.unionByName(kept).select(*SNAPSHOT_COLUMNS, _ACTION)
     journal.replace_days({SNAPSHOTS: (days, SNAPSHOT_LAYOUT)})
 

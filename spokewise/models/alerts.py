@@ -24,7 +24,7 @@ from spokewise.schemas import (
     VELOCITY,
     ZONE,
 )
-from spokewise.settings import DEFAULTS, Settings
+from spokewise.settings import DEFAULTS, WHOLE_HISTORY, Settings
 from spokewise.sources.polls import latest_poll, polled_between
 from spokewise.sources.scratch import scratch_folder
 from spokewise.sources.sinks import SNAPSHOT_LAYOUT, Layout, publish
@@ -168,7 +168,10 @@ def rebalancing_alerts(
 
 
 def alert_history(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = WHOLE_HISTORY,
+    target: str | None = None,
 ) -> DataFrame:
     """Backfill the alerts that were active at every stored poll."""
     zoned = zoned_history(spark, data_dir, settings, last_used=LOW_DOCKS)

@@ -9,7 +9,7 @@ from spokewise.functions.stock import is_low, is_operating, is_stale, nan_as_nul
 from spokewise.schemas import LOW_BIKES, LOW_DOCKS, POLL, SNAPSHOT_COLUMNS
 from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.polls import pin_clock, polled_between
-from spokewise.sources.tables import open_run, read_snapshots
+from spokewise.sources.tables import open_run, read_period
 
 STAGING_VIEW = "staged_snapshots"
 
@@ -53,9 +53,9 @@ def stage(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def staged_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Staging over all stored days, for backfills and reports that have no lookback."""
-    return stage(read_snapshots(spark, data_dir), replace(settings, lookback_days=None))
+def staged_history(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """Staging for backfills and reports, which need no "now" unless they have a lookback."""
+    return stage(read_period(spark, data_dir, settings), replace(settings, lookback_days=None))
 
 
 def staged_snapshots(

@@ -26,7 +26,7 @@ def add_zones(velocity: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def zoned_history(
     spark: SparkSession, data_dir: str, settings: Settings, last_used: str
 ) -> DataFrame:
-    """Zoned rows of all stored days, for a caller that reads stored columns up to `last_used`."""
+    """Zoned rows of a long period, for a caller that reads stored columns up to `last_used`."""
     staged = staged_history(spark, data_dir, settings)
     return add_zones(add_velocity(staged, last_used=last_used), settings)
 

@@ -9,13 +9,14 @@ from spokewise.functions import ColumnOrName
 from spokewise.functions.clock import MICROSECOND, MINUTE, SECOND, elapsed, micros
 from spokewise.functions.conditions import first_match
 from spokewise.schemas import POLL
+from spokewise.settings import Settings
 from spokewise.sources.tables import newest_snapshots
 
 WARN_AFTER = 30 * MINUTE
 ERROR_AFTER = 60 * MINUTE
 
-# The check time of the repeatable report. Live monitoring passes the current time instead.
-REPORT_TIME = datetime(2023, 1, 31, 15, 30, tzinfo=timezone.utc)
+# A fixed check time makes the report repeatable. Live monitoring leaves `as_of` open instead.
+FIXED_CHECK_TIME = Settings(as_of=datetime(2023, 1, 31, 15, 30, tzinfo=timezone.utc))
 
 
 def silence_level(last_poll: ColumnOrName, until: ColumnOrName) -> Column:
@@ -26,9 +27,10 @@ def silence_level(last_poll: ColumnOrName, until: ColumnOrName) -> Column:
 
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, checked_at: datetime = REPORT_TIME
+    spark: SparkSession, data_dir: str, settings: Settings = FIXED_CHECK_TIME
 ) -> DataFrame:
-    """One row with the latest poll, its age at the check time and a verdict."""
+    """One row with the latest poll, its age and a verdict, at `as_of` or else by the clock."""
+    checked_at = settings.as_of or datetime.now(timezone.utc)
     latest = newest_snapshots(spark, data_dir).agg(
         F.lit(checked_at).alias("checked_at"), F.max(POLL).alias("last_loaded_at")
     )

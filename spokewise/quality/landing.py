@@ -19,22 +19,26 @@ from spokewise.schemas import (
     TOTAL,
 )
 from spokewise.session import side_by_side
+from spokewise.settings import WHOLE_HISTORY, Settings
 from spokewise.sources.scratch import scratch_folder
 from spokewise.sources.sinks import COPY_LAYOUT, SNAPSHOT_LAYOUT, publish
-from spokewise.sources.tables import read_snapshots
+from spokewise.sources.tables import read_period
 
 SHARE_TOLERANCE = 1e-6
 
 
 def stored_snapshot_validation(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = WHOLE_HISTORY,
+    target: str | None = None,
 ) -> DataFrame:
     """Split the history into `target/clean` and `target/quarantine`, and count the faults.
 
     Returns one row per day, column and problem that occurs.
     """
     target = target or scratch_folder(spark)
-    snapshots = nan_as_null(read_snapshots(spark, data_dir).select(*SNAPSHOT_COLUMNS))
+    snapshots = nan_as_null(read_period(spark, data_dir, settings).select(*SNAPSHOT_COLUMNS))
     _, quarantine = side_by_side(
         spark,
         lambda: publish(valid_rows(snapshots), f"{target}/clean", COPY_LAYOUT),
@@ -47,7 +51,9 @@ def stored_snapshot_validation(
     )
 
 
-def derived_column_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def derived_column_reconciliation(
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
+) -> DataFrame:
     """Per day, the rows whose stored total, shares or low flags do not follow from their counts."""
     expected = F.struct(*[value.alias(name) for name, value in derived_columns().items()])
 
@@ -62,7 +68,7 @@ def derived_column_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     wrong_share = share_differs("availability_pct") | share_differs("dock_pct")
     wrong_flag = differs(LOW_BIKES) | differs(LOW_DOCKS)
     return (
-        nan_as_null(read_snapshots(spark, data_dir))
+        nan_as_null(read_period(spark, data_dir, settings))
         .withColumn("expected", expected)
         .groupBy(utc_date(POLL).alias(DAY))
         .agg(
@@ -81,7 +87,9 @@ def _fingerprint() -> list[Column]:
     return [F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")]
 
 
-def repeated_snapshot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_snapshot_keys(
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
+) -> DataFrame:
     """Stations that have several rows in one poll, and whether those rows agree.
 
     A 'repeat' is the same row again, a 'conflict' disagrees on bikes or docks, and a 'variant'
@@ -93,7 +101,7 @@ def repeated_snapshot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         return holds(F.min(name) < F.max(name)) | is_partly_null
 
     kinds = [("repeat", F.count("*") == 1), ("conflict", varies(BIKES) | varies(DOCKS))]
-    snapshots = read_snapshots(spark, data_dir)
+    snapshots = read_period(spark, data_dir, settings)
     versions = snapshots.groupBy(STATION, POLL, BIKES, DOCKS, *_fingerprint()).count()
     return (
         versions.groupBy(STATION, POLL)

@@ -12,8 +12,8 @@ from spokewise.models.alerts import MINUTES_LEFT_LIMITS
 from spokewise.operators.timeline import own_rows, time_frame
 from spokewise.reports.readings import readings, sliced_readings
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION
-from spokewise.settings import DEFAULTS, Settings
-from spokewise.sources.tables import read_snapshots
+from spokewise.settings import WHOLE_HISTORY, Settings
+from spokewise.sources.tables import read_period
 
 CANDIDATE_PERCENTS = (5, 10, 15, 20, 25)
 FOLLOW_UP = 30 * MINUTE
@@ -22,7 +22,7 @@ FOLLOW_UP = 30 * MINUTE
 def alert_threshold_sweep(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = DEFAULTS,
+    settings: Settings = WHOLE_HISTORY,
     percents: Sequence[int] = CANDIDATE_PERCENTS,
 ) -> DataFrame:
     """The shortage and overflow alerts that each candidate threshold would have raised per day."""
@@ -41,7 +41,7 @@ def alert_threshold_sweep(
 
     # One pass counts all candidates both per poll and per station; only those counts are unfolded.
     return (
-        readings(read_snapshots(spark, data_dir))
+        readings(read_period(spark, data_dir, settings))
         .withColumn("local_date", LocalTime(POLL, settings.time_zone).date)
         .groupingSets([["local_date", POLL], ["local_date", STATION]], "local_date", POLL, STATION)
         .agg(F.count("*").alias("readings"), F.array(*map(alerts_at, percents)).alias("sweep"))
@@ -55,10 +55,12 @@ def alert_threshold_sweep(
     )
 
 
-def imminent_empty_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def imminent_empty_backtest(
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
+) -> DataFrame:
     """How often each level of warning, or none, was followed by an empty station."""
     fewest_later = F.min(BIKES).over(time_frame(STATION, MICROSECOND, FOLLOW_UP))
-    rows = sliced_readings(read_snapshots(spark, data_dir), after=FOLLOW_UP)
+    rows = sliced_readings(read_period(spark, data_dir, settings), after=FOLLOW_UP)
     cases = own_rows(rows.withColumn("fewest_later", fewest_later)).where(
         F.isnotnull("step_minutes") & (F.col(BIKES) > 0) & F.isnotnull("fewest_later")
     )

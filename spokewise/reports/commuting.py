@@ -12,8 +12,8 @@ from spokewise.models.zoning import zoned_history
 from spokewise.operators.timeline import own_rows
 from spokewise.reports.readings import readings, sliced_readings
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION, VELOCITY, ZONE
-from spokewise.settings import DEFAULTS, Settings
-from spokewise.sources.tables import read_snapshots
+from spokewise.settings import WHOLE_HISTORY, Settings
+from spokewise.sources.tables import read_period
 
 # Local times in which a reading counts as a station's closing or opening stock.
 CLOSING_TIME = (time(0, 0), time(0, 30))
@@ -21,7 +21,7 @@ OPENING_TIME = (time(5, 0), time(6, 0))
 
 
 def rush_hour_zone_flow(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """Bikes gained and lost by each zone per day and period; rank 1 drained the most."""
     zoned = zoned_history(spark, data_dir, settings, last_used="lon")
@@ -41,7 +41,7 @@ def rush_hour_zone_flow(
 
 
 def commuter_station_roles(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """Each station's velocity and role in the weekday rush hours, and whether the role reverses."""
     local = LocalTime(POLL, settings.time_zone)
@@ -54,7 +54,7 @@ def commuter_station_roles(
     morning, evening = velocity_in("morning_rush"), velocity_in("evening_rush")
     roles = F.array_sort(F.array("morning_role", "evening_role"))
     return (
-        own_rows(sliced_readings(read_snapshots(spark, data_dir)))
+        own_rows(sliced_readings(read_period(spark, data_dir, settings)))
         .withColumn("weekday_period", F.when(~local.is_weekend, local.time_period))
         .groupBy(STATION)
         .agg(
@@ -68,7 +68,7 @@ def commuter_station_roles(
 
 
 def overnight_stock_changes(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """Each station's last stock before the night's closure and its first after it."""
     local = LocalTime(POLL, settings.time_zone)
@@ -76,7 +76,7 @@ def overnight_stock_changes(
     reading = F.struct(POLL, BIKES, is_scarce(BIKES).alias("is_low"))
     closing, opening = F.col("closing"), F.col("opening")
     return (
-        readings(read_snapshots(spark, data_dir).where(is_closing | is_opening))
+        readings(read_period(spark, data_dir, settings).where(is_closing | is_opening))
         .groupBy(STATION, local.date.alias("local_date"))
         .agg(
             F.max(F.when(is_closing, reading)).alias("closing"),
@@ -97,7 +97,7 @@ def overnight_stock_changes(
 
 
 def station_hourly_profile(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """Each station's typical stock by local hour, on weekdays and at weekends."""
     local = LocalTime(POLL, settings.time_zone)
@@ -106,7 +106,7 @@ def station_hourly_profile(
     place = F.row_number().over(Window.partitionBy(*cell).orderBy(BIKES))
     is_middle = (place * 2 - F.count("*").over(Window.partitionBy(*cell))).between(0, 2)
     return (
-        readings(read_snapshots(spark, data_dir))
+        readings(read_period(spark, data_dir, settings))
         .withColumns({"is_weekend": local.is_weekend, "hour_of_day": local.hour})
         .withColumn("middle_bikes", F.when(is_middle, F.col(BIKES)))
         .groupBy(*cell)

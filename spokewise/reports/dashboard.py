@@ -10,9 +10,9 @@ from spokewise.models.alerts import ALERT_TYPES, latest_zoned, raise_alerts
 from spokewise.models.staging import is_in_service, stage, staged_history
 from spokewise.models.zone_health import score_zones
 from spokewise.schemas import BIKES, LOW_BIKES, LOW_DOCKS, POLL, STATION, TOTAL, ZONE
-from spokewise.settings import DEFAULTS, Settings
+from spokewise.settings import DEFAULTS, WHOLE_HISTORY, Settings
 from spokewise.sources.scratch import checkpointed
-from spokewise.sources.tables import open_run, read_snapshots
+from spokewise.sources.tables import open_run, read_period
 
 # A zone shows the first light whose bound its health score is below, else green.
 LIGHT_BOUNDS = {"red": 0.3, "amber": 0.6}
@@ -49,11 +49,11 @@ def zone_dashboard_tiles(
 
 
 def hourly_availability_curve(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """Capacity-weighted availability by local hour of the day, without the closed night."""
     polls = (
-        read_snapshots(spark, data_dir)
+        read_period(spark, data_dir, settings)
         .where(is_in_service(settings) & F.isnotnull(BIKES) & F.isnotnull(TOTAL))
         .groupBy(POLL)
         .agg(
@@ -74,7 +74,7 @@ def hourly_availability_curve(
 
 
 def availability_rollup(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """Availability by zone and day with subtotals, weighted by capacity and as a plain average.
 

@@ -11,8 +11,8 @@ from spokewise.functions.clock import LocalTime
 from spokewise.functions.flow import is_truck_visit
 from spokewise.reports.readings import steps
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION
-from spokewise.settings import DEFAULTS, Settings
-from spokewise.sources.tables import read_snapshots
+from spokewise.settings import WHOLE_HISTORY, Settings
+from spokewise.sources.tables import read_period
 
 
 def _rider_steps(snapshots: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def _rider_steps(snapshots: DataFrame) -> DataFrame:
 
 
 def lost_trips_estimate(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """Per station, the rentals missed while it was empty and the returns refused while it was full.
 
@@ -47,7 +47,7 @@ def lost_trips_estimate(
         return F.expr(f"sum(if({trips}.pace IS NULL, {trips}.blocked, 0))")
 
     return (
-        _rider_steps(read_snapshots(spark, data_dir))
+        _rider_steps(read_period(spark, data_dir, settings))
         .groupBy(STATION, local.is_weekend, local.hour)
         .agg(
             hourly(opening[BIKES], -change).alias("rentals"),
@@ -63,7 +63,7 @@ def lost_trips_estimate(
 
 
 def opening_stock_targets(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """The bikes that the night shift should leave at each station, for weekdays and for weekends.
 
@@ -76,7 +76,7 @@ def opening_stock_targets(
     drawdown, rise, docks = F.col("usual_drawdown"), F.col("usual_rise"), F.col("usable_docks")
     centred = F.expr("(days * (usable_docks + 1) + drawdowns - rises) DIV (2 * days)")
     return (
-        _rider_steps(read_snapshots(spark, data_dir))
+        _rider_steps(read_period(spark, data_dir, settings))
         .withColumns({"local_date": local.date, "is_weekend": local.is_weekend})
         .withColumn("balance", F.sum("bikes_change").over(day_so_far))
         .groupBy(STATION, "local_date", "is_weekend")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from spokewise.functions.clock import HOUR, SECOND, LocalTime, elapsed, hour_start, period_start
 from spokewise.models.zoning import zoned_history
 from spokewise.schemas import POLL, REPORTED, STATION, VELOCITY, ZONE
-from spokewise.settings import DEFAULTS, Settings
-from spokewise.sources.tables import read_snapshots
+from spokewise.settings import WHOLE_HISTORY, Settings
+from spokewise.sources.tables import read_period
 
 # 2**14 registers give a standard error of 0.8% on a distinct count.
 SKETCH_BITS = 14
@@ -21,7 +21,7 @@ def _percentiles(values: Column, percents: tuple[int, ...], suffix: str = "") ->
 
 
 def approx_station_coverage(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """Distinct stations observed and renting per hour, per day and overall.
 
@@ -33,7 +33,7 @@ def approx_station_coverage(
         "stations_renting": F.when(F.col("is_renting"), station),
     }
     hours = (
-        read_snapshots(spark, data_dir)
+        read_period(spark, data_dir, settings)
         .groupBy(LocalTime(POLL, settings.time_zone).hour_number.alias("hour"))
         .agg(*[F.hll_sketch_agg(ids, SKETCH_BITS).alias(name) for name, ids in counted.items()])
     )
@@ -47,11 +47,13 @@ def approx_station_coverage(
     )
 
 
-def approx_report_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_report_lag_quantiles(
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
+) -> DataFrame:
     """Per hour, how old the stations' reports were when polled."""
     lag = elapsed(REPORTED, POLL, SECOND)
     return (
-        read_snapshots(spark, data_dir)
+        read_period(spark, data_dir, settings)
         .where(F.isnotnull(REPORTED))
         .groupBy(period_start(POLL, HOUR).alias("hour_start_utc"))
         .agg(
@@ -63,7 +65,7 @@ def approx_report_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_velocity_quantiles(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """The spread of depletion velocity per zone and period, to calibrate the drain thresholds."""
     return (

@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from spokewise.functions.stock import is_operating, nan_as_null
 from spokewise.operators.running import first_places, with_rank
 from spokewise.schemas import BIKES, DOCKS, LOW_BIKES, LOW_DOCKS, POLL, STATION, TOTAL
-from spokewise.sources.tables import read_snapshots
+from spokewise.settings import WHOLE_HISTORY, Settings
+from spokewise.sources.tables import read_period
 
 _SHARE = "availability_pct"
 
 
 def emptiest_and_fullest_stations(
-    spark: SparkSession, data_dir: str, places: int = 5
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY, places: int = 5
 ) -> DataFrame:
     """The emptiest and the fullest operating stations of every poll. Equal rows count once."""
     shown = (STATION, "short_name", "name", BIKES, TOTAL, _SHARE)
-    rows = read_snapshots(spark, data_dir).where(is_operating()).select(POLL, *shown)
+    rows = read_period(spark, data_dir, settings).where(is_operating()).select(POLL, *shown)
     rows = rows.dropna(subset=[_SHARE]).withColumn("_split", F.spark_partition_id())
 
     def side(name: str, by_share: Column) -> DataFrame:
@@ -30,9 +31,11 @@ def emptiest_and_fullest_stations(
     return side("emptiest", F.asc(_SHARE)).unionByName(side("fullest", F.desc(_SHARE)))
 
 
-def availability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def availability_ranking(
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
+) -> DataFrame:
     """Every stored row with its rank in its poll, from emptiest to fullest."""
     shown = (STATION, "short_name", BIKES, DOCKS, _SHARE, "dock_pct", LOW_BIKES, LOW_DOCKS)
-    rows = nan_as_null(read_snapshots(spark, data_dir).select(POLL, *shown))
+    rows = nan_as_null(read_period(spark, data_dir, settings).select(POLL, *shown))
     ranked = with_rank(rows, "availability_rank", POLL, _SHARE)
     return ranked.select(POLL, "availability_rank", *shown)

@@ -13,10 +13,10 @@ from spokewise.models.audit import MIN_COVERAGE_PERCENT, MIN_POLLS_PER_HOUR
 from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.running import with_offset
 from spokewise.schemas import BIKES, DAY, DOCKS, POLL, REPORTED, STATION
-from spokewise.settings import DEFAULTS, Settings
+from spokewise.settings import WHOLE_HISTORY, Settings
 from spokewise.sources.polls import latest_poll, time_span
 from spokewise.sources.scratch import checkpointed
-from spokewise.sources.tables import read_snapshots
+from spokewise.sources.tables import read_period
 
 
 def _finished_hours(snapshots: DataFrame) -> DataFrame:
@@ -26,11 +26,11 @@ def _finished_hours(snapshots: DataFrame) -> DataFrame:
 
 
 def daily_ingestion_uptime(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """Uptime per local day. Unlike the hourly audit, it counts the hours without any poll."""
-    snapshots, hour = read_snapshots(spark, data_dir), period_number(POLL, HOUR).alias("hour")
-    hours = _finished_hours(snapshots)
+    snapshots = read_period(spark, data_dir, settings)
+    hours, hour = _finished_hours(snapshots), period_number(POLL, HOUR).alias("hour")
     for name, column in (("polls", POLL), ("stations", STATION)):
         counts = snapshots.groupBy(hour).agg(F.count_distinct(column).alias(name))
         hours = hours.join(counts, "hour", "left")
@@ -86,9 +86,11 @@ def _station_days(snapshots: DataFrame, polls: DataFrame) -> DataFrame:
     )
 
 
-def station_feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_feed_reliability(
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
+) -> DataFrame:
     """Per station: the polls that it missed or was stale in, and the longest run of each."""
-    snapshots = read_snapshots(spark, data_dir)
+    snapshots = read_period(spark, data_dir, settings)
     polls = snapshots.select(POLL).distinct()
     polls = checkpointed(with_offset(polls, "poll_no", F.lit(1), [], [POLL]))
     by_day = Window.partitionBy(STATION).orderBy(DAY)
@@ -126,12 +128,12 @@ def station_feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def disabled_equipment(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """Per station and day: broken bikes and docks, full closures, and counts that don't add up."""
     counts = [F.col(name) for name in (BIKES, "num_bikes_disabled", DOCKS, "num_docks_disabled")]
     return (
-        read_snapshots(spark, data_dir)
+        read_period(spark, data_dir, settings)
         .where(reduce(operator.and_, [count >= 0 for count in counts], F.col("is_installed")))
         .groupBy(STATION, POLL)
         .agg(

@@ -24,8 +24,8 @@ from spokewise.operators.timeline import (
 )
 from spokewise.reports.readings import readings, sliced_readings
 from spokewise.schemas import BIKES, DOCKS, MINUTES_TO_EMPTY, POLL, STATION
-from spokewise.sources.polls import latest_poll
-from spokewise.sources.tables import newest_snapshots, read_snapshots
+from spokewise.settings import WHOLE_HISTORY, Settings
+from spokewise.sources.tables import read_period, run_time
 
 SLOT = 15 * MINUTE
 # A reading stands in for later slots for this long; after that the series has a hole.
@@ -33,10 +33,12 @@ HOLD = 30 * MINUTE
 SMOOTHING = HOUR
 
 
-def station_day_ago_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_day_ago_comparison(
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
+) -> DataFrame:
     """Every reading beside its station's stock at the same time a day earlier, if there is one."""
     earlier = F.col("day_earlier")
-    rows = readings(read_snapshots(spark, data_dir))
+    rows = readings(read_period(spark, data_dir, settings))
     return with_day_earlier(rows, [STATION], [BIKES, DOCKS]).select(
         STATION,
         POLL,
@@ -48,12 +50,14 @@ def station_day_ago_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarter_hour_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarter_hour_series(
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
+) -> DataFrame:
     """Each station's last known stock at every quarter hour. Outages are not bridged."""
-    now = F.lit(latest_poll(newest_snapshots(spark, data_dir)))
+    now = F.lit(run_time(spark, data_dir, settings))
     replaced_at = F.lead(POLL).over(timeline(STATION))
     holds_until = F.least(shifted(POLL, HOLD), shifted(replaced_at, -MICROSECOND), now)
-    rows = readings(read_snapshots(spark, data_dir))
+    rows = readings(read_period(spark, data_dir, settings))
     spans = in_slices(rows, [STATION], after=HOLD).withColumns(
         {
             "first_slot": period_number(shifted(POLL, -MICROSECOND), SLOT) + 1,
@@ -70,10 +74,12 @@ def quarter_hour_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def smoothed_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_velocity(
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
+) -> DataFrame:
     """Velocity and minutes to empty over the trailing hour's steps, steadier than over one step."""
     trailing = time_frame(STATION, MICROSECOND - SMOOTHING, NOW)
-    sums = sliced_readings(read_snapshots(spark, data_dir), before=SMOOTHING).withColumns(
+    sums = sliced_readings(read_period(spark, data_dir, settings), before=SMOOTHING).withColumns(
         {
             "steps_used": F.count("step_minutes").over(trailing),
             "change": F.sum("bikes_change").over(trailing),

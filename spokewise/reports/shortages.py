@@ -12,8 +12,8 @@ from spokewise.operators.running import first_places
 from spokewise.operators.timeline import SLICE, own_rows, timeline
 from spokewise.reports.readings import sliced_readings, steps
 from spokewise.schemas import BIKES, DOCKS, LOW_BIKES, POLL, STATION, ZONE
-from spokewise.settings import DEFAULTS, Settings
-from spokewise.sources.tables import read_snapshots
+from spokewise.settings import WHOLE_HISTORY, Settings
+from spokewise.sources.tables import read_period
 
 
 def _state(stock: Column) -> Column:
@@ -22,10 +22,12 @@ def _state(stock: Column) -> Column:
     return first_match(states)
 
 
-def empty_and_full_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def empty_and_full_episodes(
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
+) -> DataFrame:
     """Every unbroken run of readings without bikes or without docks, and how it ended."""
     following = F.lead(F.struct(POLL, BIKES, DOCKS)).over(timeline(STATION))
-    rows = sliced_readings(read_snapshots(spark, data_dir), after=STEP_REACH)
+    rows = sliced_readings(read_period(spark, data_dir, settings), after=STEP_REACH)
     rows = rows.withColumns({"next": following, "state": _state(F.struct(BIKES, DOCKS))})
 
     state, next_poll = F.col("state"), F.col("next")[POLL]
@@ -63,7 +65,7 @@ def empty_and_full_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_service_levels(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """Minutes empty, full and in service per station and day. A step keeps its opening stock."""
     opening = F.col("prior")
@@ -73,7 +75,7 @@ def station_service_levels(
         return F.sum(F.when(condition, F.col("step_minutes")).otherwise(0))
 
     return (
-        steps(read_snapshots(spark, data_dir))
+        steps(read_period(spark, data_dir, settings))
         .groupBy(STATION, LocalTime(opening[POLL], settings.time_zone).date.alias("local_date"))
         .agg(
             F.sum("step_minutes").alias("observed_minutes"),
@@ -85,11 +87,11 @@ def station_service_levels(
 
 
 def chronic_shortage_stations(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, places: int = 10
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY, places: int = 10
 ) -> DataFrame:
     """The stations of each zone that were critically low on bikes in the most polls."""
     stations = (
-        read_snapshots(spark, data_dir)
+        read_period(spark, data_dir, settings)
         .where(is_operating())
         .groupBy(zone_of(settings.zones).alias(ZONE), STATION, POLL)
         .agg(F.bool_or(LOW_BIKES).alias("is_low"))
@@ -111,12 +113,12 @@ def _status_rank(stock: Column) -> Column:
 
 
 def status_transitions(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """How stations move between the four statuses from poll to poll, by period of the day."""
     same_start = Window.partitionBy("time_period", "from_rank")
     return (
-        steps(read_snapshots(spark, data_dir))
+        steps(read_period(spark, data_dir, settings))
         .groupBy(
             LocalTime(POLL, settings.time_zone).time_period.alias("time_period"),
             _status_rank(F.col("prior")).alias("from_rank"),

@@ -37,7 +37,7 @@ class Settings:
 
     Attributes:
         as_of: The run's "now"; later rows are ignored. None means the table's latest poll.
-        lookback_days: How far before now the models read. None means the whole history.
+        lookback_days: How far before now a job reads. None means the whole history.
         time_zone: Where the stations stand, as an IANA zone id.
         closes_at: Local time at which service ends for the night.
         opens_at: Local time at which service resumes.
@@ -75,3 +75,5 @@ class Settings:
 
 
 DEFAULTS = Settings()
+# What reports and backfills default to.
+WHOLE_HISTORY = Settings(lookback_days=None)

@@ -1,7 +1,8 @@
 """Readers for the input tables of a data folder, each with its declared schema."""
 
 from collections.abc import Iterable
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from spokewise.schemas import DAY, DOCUMENT_TYPES, SERVICE_AREA_TYPES, SNAPSHOT_TYPES, ddl
 from spokewise.settings import Settings
 from spokewise.sources.folders import Location
-from spokewise.sources.polls import pin_clock
+from spokewise.sources.polls import latest_poll, polled_between
 
 SNAPSHOTS = "station_snapshots"
 STATUS_FEED = "status_feed"
@@ -113,14 +114,27 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES).parquet(path)
 
 
+def run_time(spark: SparkSession, data_dir: str, settings: Settings) -> datetime:
+    """A run's "now": the time that its settings name, or else the latest poll."""
+    return settings.as_of or latest_poll(newest_snapshots(spark, data_dir))
+
+
 def open_run(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, Settings]:
     """The landing table and settings with a definite "now".
 
     Of a table stored by day, only the days of the lookback are opened. A scheduled run therefore
     costs the same however long the history has grown.
     """
-    settings = pin_clock(settings, newest_snapshots(spark, data_dir))
+    settings = replace(settings, as_of=run_time(spark, data_dir, settings))
     path, start = table_path(data_dir, SNAPSHOTS), settings.lookback_start
     if start is not None and stored_days(spark, path):
         return read_days_from(spark, path, SNAPSHOT_TYPES, start.date()), settings
     return read_snapshots(spark, data_dir), settings
+
+
+def read_period(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The snapshots of the settings' lookback, up to their "now"."""
+    if settings.lookback_days is None:
+        return polled_between(read_snapshots(spark, data_dir), None, settings.as_of)
+    snapshots, settings = open_run(spark, data_dir, settings)
+    return polled_between(snapshots, settings.lookback_start, settings.as_of)

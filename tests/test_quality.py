@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from spokewise import Settings
 from spokewise.quality.column_checks import (
     accepted_range,
     accepted_values,
@@ -84,12 +85,13 @@ def test_each_rule_finds_its_planted_row(spark):
 )
 def test_freshness_goes_by_the_exact_age(spark, tmp_path, seconds, age, status):
     data_dir = write_tables(tmp_path, station_snapshots=[snapshot("a", MORNING, is_renting=False)])
-    freshness = source_freshness(spark, data_dir, MORNING + timedelta(seconds=seconds))
+    checked_at = MORNING + timedelta(seconds=seconds)
+    freshness = source_freshness(spark, data_dir, Settings(as_of=checked_at))
     assert values(freshness, "age_seconds", "status") == [(age, status)]
 
 
 def test_validating_the_history_splits_it_without_losing_a_row(spark, odd_dir, target):
-    stored_snapshot_validation(spark, odd_dir, target)
+    stored_snapshot_validation(spark, odd_dir, target=target)
     clean, quarantine = (read_published(spark, f"{target}/{n}") for n in ("clean", "quarantine"))
     assert quarantine.count() == quarantine.where("size(failed_columns) > 0").count() > 0
     both = clean.unionByName(quarantine.select(*SNAPSHOT_COLUMNS))
