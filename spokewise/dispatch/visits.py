@@ -1,12 +1,12 @@
 """Rebalancing as it shows in the feed: which visits were needed, and how long they held."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import HOUR, MINUTE, elapsed
+from spokewise.functions.clock import HOUR, MINUTE, elapsed, shifted
 from spokewise.functions.flow import is_truck_visit
 from spokewise.functions.stock import is_scarce
-from spokewise.operators.timeline import NOW, own_rows, time_frame, timeline
+from spokewise.operators.timeline import SLICE, own_rows, timeline
 from spokewise.reports.readings import sliced_readings
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION
 from spokewise.settings import WHOLE_HISTORY, Settings
@@ -27,15 +27,17 @@ def rebalancing_visits(
     """
     few_bikes, few_docks = is_scarce(BIKES), is_scarce(DOCKS)
     critical_at = F.when(few_bikes | few_docks, F.col(POLL))
+    backward = Window.partitionBy(STATION, SLICE).orderBy(F.desc(POLL))
     rows = sliced_readings(read_period(spark, data_dir, settings), after=FOLLOW_UP).withColumns(
         {
             "lacked_bikes": F.lag(few_bikes).over(timeline(STATION)),
             "lacked_docks": F.lag(few_docks).over(timeline(STATION)),
-            "critical_at": F.min(critical_at).over(time_frame(STATION, NOW, FOLLOW_UP)),
+            "critical_at": F.min(critical_at).over(backward),
         }
     )
     is_drop_off = F.col("bikes_change") > 0
     was_needed = F.when(is_drop_off, F.col("lacked_bikes")).otherwise(F.col("lacked_docks"))
+    relapse = F.when(F.col("critical_at") <= shifted(POLL, FOLLOW_UP), F.col("critical_at"))
     return (
         own_rows(rows)
         .where(is_truck_visit("bikes_change"))
@@ -46,6 +48,6 @@ def rebalancing_visits(
             F.abs("bikes_change").alias("bikes_moved"),
             BIKES,
             was_needed.alias("was_needed"),
-            elapsed(POLL, "critical_at", MINUTE).alias("minutes_until_critical"),
+            elapsed(POLL, relapse, MINUTE).alias("minutes_until_critical"),
         )
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import HOUR, MICROSECOND, MINUTE, OFF_PEAK, ONE_DAY, LocalTime
-from spokewise.operators.timeline import NOW, own_rows, time_frame
+from spokewise.operators.timeline import NOW, any_between, own_rows, sum_between, up_to
 from spokewise.reports.readings import sliced_readings
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION
 from spokewise.settings import DEFAULTS, WHOLE_HISTORY, Settings
@@ -27,8 +27,8 @@ SCORED_SPAN = ONE_DAY
 HORIZON = HOUR
 # The forecast aims at the latest reading between this and the horizon.
 EARLIEST_TARGET = 45 * MINUTE
-# How far back a reading's trend is taken: four polls, with room for jitter.
-TREND_SPAN = 65 * MINUTE
+# A reading's trend covers the steps that end within this span: four, whatever the jitter.
+TREND_SPAN = 55 * MINUTE
 # A little ridge keeps the fit defined when features are collinear or classes separable.
 _RIDGE = 1e-4
 # Habits are kept to a quarter of a bike. All features then repeat, which keeps the fit small.
@@ -46,14 +46,15 @@ def examples(snapshots: DataFrame, cutoff: datetime, settings: Settings = DEFAUL
     usual hourly change at that hour and kind of day, shrunk toward zero where it is little known.
     A training row's habit leaves out its own day, or it would give the outcome away.
     """
-    recent = time_frame(STATION, -TREND_SPAN, NOW)
+    past, future, is_empty = (STATION, -TREND_SPAN, NOW), (STATION, NOW, HORIZON), F.col(BIKES) == 0
+    has_target = any_between(F.lit(True), STATION, EARLIEST_TARGET - MICROSECOND, HORIZON)
     around = sliced_readings(snapshots, TREND_SPAN, HORIZON).withColumns(
         {
             "last_change": F.coalesce("bikes_change", F.lit(0)),
-            "trend": F.col(BIKES) - F.first(BIKES).over(recent),
-            "was_empty": F.min(BIKES).over(recent) == 0,
-            "actual_bikes": F.last(BIKES).over(time_frame(STATION, EARLIEST_TARGET, HORIZON)),
-            "emptied": F.min(BIKES).over(time_frame(STATION, MICROSECOND, HORIZON)) == 0,
+            "trend": sum_between("bikes_change", *past),
+            "was_empty": any_between(is_empty, *past),
+            "actual_bikes": F.when(has_target, F.last(BIKES).over(up_to(STATION, HORIZON))),
+            "emptied": F.when(any_between(F.lit(True), *future), any_between(is_empty, *future)),
         }
     )
 

@@ -4,16 +4,20 @@ Time is cut into slices, and a row near a border is also lent to the neighbourin
 then finds all that it may look at in its own slice, so no task holds a key's whole history:
 
     rows = in_slices(rows, [key], before=HOUR)
-    rows = rows.withColumn("last_hour", F.count("*").over(time_frame(key, -HOUR, NOW)))
+    rows = rows.withColumn("last_hour", sum_between("change", key, -HOUR, NOW))
     rows = own_rows(rows)
+
+Spark adds up a sliding frame anew for every row, which is quadratic for a key with dense rows. The
+frames here only ever grow, so each row is added once.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from spokewise.functions import ColumnOrName
 from spokewise.functions.clock import ONE_DAY, SECOND, micros, period_number, shifted
 from spokewise.schemas import POLL
 
@@ -33,9 +37,7 @@ def in_slices(
 ) -> DataFrame:
     """Send each row to its own slice and to any slice with rows that may look at it."""
     length = max(ONE_DAY, _SLICE_TO_REACH * (before + after))
-    slices = F.sequence(
-        period_number(shifted(POLL, -after), length), period_number(shifted(POLL, before), length)
-    )
+    slices = F.sequence(*[period_number(shifted(POLL, by), length) for by in (-after, before)])
     return (
         rows.withColumn(SLICE, F.explode(slices))
         .repartition(*keys, SLICE)
@@ -43,19 +45,31 @@ def in_slices(
     )
 
 
+def own_rows(rows: DataFrame) -> DataFrame:
+    """Drop the lent copies. The slice column stays, so grouping by it needs no new shuffle."""
+    return rows.where(F.col(SLICE) == F.col("_own_slice")).drop("_own_slice", _AT)
+
+
 def timeline(*keys: str) -> WindowSpec:
     """A key's rows within a slice, in time order."""
     return Window.partitionBy(*keys, SLICE).orderBy(_AT)
 
 
-def time_frame(key: str, start: timedelta, end: timedelta) -> WindowSpec:
-    """The key's rows from `start` to `end` after the current row, both ends included."""
-    return timeline(key).rangeBetween(micros(start), micros(end))
+def up_to(key: str, offset: timedelta) -> WindowSpec:
+    """The key's rows in the slice that are at most `offset` later than the current row."""
+    return timeline(key).rangeBetween(Window.unboundedPreceding, micros(offset))
 
 
-def own_rows(rows: DataFrame) -> DataFrame:
-    """Drop the lent copies. The slice column stays, so grouping by it needs no new shuffle."""
-    return rows.where(F.col(SLICE) == F.col("_own_slice")).drop("_own_slice", _AT)
+def sum_between(value: ColumnOrName, key: str, start: timedelta, end: timedelta) -> Column:
+    """An integer's sum over the key's rows in (start, end] from the current row; 0 without any."""
+    before, through = (F.sum(value).over(up_to(key, offset)) for offset in (start, end))
+    return F.coalesce(through, F.lit(0)) - F.coalesce(before, F.lit(0))
+
+
+def any_between(condition: Column, key: str, start: timedelta, end: timedelta) -> Column:
+    """Whether any of the key's rows in (start, end] from the current row meets the condition."""
+    last_time = F.max(F.when(condition, F.col(_AT))).over(up_to(key, end))
+    return (last_time > F.col(_AT) + micros(start)).eqNullSafe(True)
 
 
 def with_day_earlier(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -64,12 +78,13 @@ def with_day_earlier(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
     It is null where no row falls in that half hour. Expects one row per key and poll.
     """
     farthest, nearest = DAY_EARLIER_SECONDS
-    half_hour = (
-        Window.partitionBy(*keys, SLICE)
-        .orderBy(period_number(POLL, SECOND))
-        .rangeBetween(-farthest, -nearest)
-    )
-    matched = in_slices(rows, keys, before=(farthest + 1) * SECOND).withColumn(
-        "day_earlier", F.max(F.struct(POLL, *columns)).over(half_hour)
+    second = period_number(POLL, SECOND)
+    by_second = Window.partitionBy(*keys, SLICE).orderBy(second)
+    long_enough_ago = by_second.rangeBetween(Window.unboundedPreceding, -nearest)
+    is_recent_enough = second - period_number(f"day_earlier.{POLL}", SECOND) <= farthest
+    matched = (
+        in_slices(rows, keys, before=(farthest + 1) * SECOND)
+        .withColumn("day_earlier", F.max(F.struct(POLL, *columns)).over(long_enough_ago))
+        .withColumn("day_earlier", F.when(is_recent_enough, F.col("day_earlier")))
     )
     return own_rows(matched).drop(SLICE)

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import MICROSECOND, MINUTE, LocalTime
+from spokewise.functions.clock import MINUTE, LocalTime
 from spokewise.functions.conditions import first_match
 from spokewise.functions.stock import is_scarce
 from spokewise.models.alerts import MINUTES_LEFT_LIMITS
-from spokewise.operators.timeline import own_rows, time_frame
+from spokewise.operators.timeline import NOW, any_between, own_rows
 from spokewise.reports.readings import readings, sliced_readings
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION
 from spokewise.settings import WHOLE_HISTORY, Settings
@@ -59,15 +59,18 @@ def imminent_empty_backtest(
     spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """How often each level of warning, or none, was followed by an empty station."""
-    fewest_later = F.min(BIKES).over(time_frame(STATION, MICROSECOND, FOLLOW_UP))
+    outcomes = {
+        "is_seen_again": any_between(F.lit(True), STATION, NOW, FOLLOW_UP),
+        "runs_empty": any_between(F.col(BIKES) == 0, STATION, NOW, FOLLOW_UP),
+    }
     rows = sliced_readings(read_period(spark, data_dir, settings), after=FOLLOW_UP)
-    cases = own_rows(rows.withColumn("fewest_later", fewest_later)).where(
-        F.isnotnull("step_minutes") & (F.col(BIKES) > 0) & F.isnotnull("fewest_later")
+    cases = own_rows(rows.withColumns(outcomes)).where(
+        F.isnotnull("step_minutes") & (F.col(BIKES) > 0) & F.col("is_seen_again")
     )
     bike_minutes, lost = F.col(BIKES) * F.col("step_minutes"), -F.col("bikes_change")
     warnings = [(name, bike_minutes <= lost * limit) for name, limit in MINUTES_LEFT_LIMITS.items()]
     return (
         cases.groupBy(first_match(warnings, otherwise="none").alias("warning"))
-        .agg(F.count("*").alias("cases"), F.count_if(F.col("fewest_later") == 0).alias("emptied"))
+        .agg(F.count("*").alias("cases"), F.count_if("runs_empty").alias("emptied"))
         .withColumn("empty_rate", F.col("emptied") / F.col("cases"))
     )

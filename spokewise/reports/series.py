@@ -18,7 +18,7 @@ from spokewise.operators.timeline import (
     NOW,
     in_slices,
     own_rows,
-    time_frame,
+    sum_between,
     timeline,
     with_day_earlier,
 )
@@ -78,12 +78,12 @@ def smoothed_velocity(
     spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:
     """Velocity and minutes to empty over the trailing hour's steps, steadier than over one step."""
-    trailing = time_frame(STATION, MICROSECOND - SMOOTHING, NOW)
+    trailing = (STATION, -SMOOTHING, NOW)
     sums = sliced_readings(read_period(spark, data_dir, settings), before=SMOOTHING).withColumns(
         {
-            "steps_used": F.count("step_minutes").over(trailing),
-            "change": F.sum("bikes_change").over(trailing),
-            "minutes": F.sum("step_minutes").over(trailing),
+            "steps_used": sum_between(F.isnotnull("step_minutes").cast("int"), *trailing),
+            "change": sum_between("bikes_change", *trailing),
+            "minutes": sum_between("step_minutes", *trailing),
         }
     )
     change, minutes = F.col("change"), F.col("minutes")
@@ -93,6 +93,6 @@ def smoothed_velocity(
         POLL,
         BIKES,
         "steps_used",
-        (change / minutes).alias("velocity_per_min"),
+        F.try_divide(change, minutes).alias("velocity_per_min"),
         F.when(change < 0, remaining).alias(MINUTES_TO_EMPTY),
     )

@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spokewise.functions.clock import HOUR
 from spokewise.functions.rounding import half_even_share, rounded_ratio
 from spokewise.operators.components import connected_components
 from spokewise.operators.previous_row import PREVIOUS, hot_keys, with_previous
 from spokewise.operators.running import with_offset, with_rank
+from spokewise.operators.timeline import NOW, SLICE, any_between, in_slices, own_rows, sum_between
+from spokewise.schemas import POLL
 from tests.compare import assert_same_rows, values
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -50,6 +53,25 @@ def test_no_task_gets_much_of_a_split_key_even_if_it_compresses_well(spark, skew
     assert shares.max() < 0.3
 
 
+def test_sliced_windows_equal_sliding_frames_over_the_whole_history(spark):
+    rows = spark.range(4000).selectExpr(
+        "id % 3 AS key",
+        f"timestamp_seconds(id * 100 - 200000) AS {POLL}",
+        "nullif(pmod(hash(id), 40), 1) AS value",
+    )
+    in_time = Window.partitionBy("key").orderBy(F.unix_seconds(POLL))
+    plain = {
+        "past": F.coalesce(F.sum("value").over(in_time.rangeBetween(-3599, 0)), F.lit(0)),
+        "ahead": F.count_if(F.col("value") == 0).over(in_time.rangeBetween(1, 3600)) > 0,
+    }
+    sliced = {
+        "past": sum_between("value", "key", -HOUR, NOW),
+        "ahead": any_between(F.col("value") == 0, "key", NOW, HOUR),
+    }
+    result = own_rows(in_slices(rows, ["key"], HOUR, HOUR).withColumns(sliced))
+    assert_same_rows(result.drop(SLICE), rows.withColumns(plain))
+
+
 def test_offsets_equal_a_running_sum(skewed):
     size = F.col("detail").cast("bigint")
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
