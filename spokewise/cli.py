@@ -127,6 +127,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {name: value for name, value in options.items() if value}
     if unexpected := options.keys() - accepted.keys():
         raise ValueError(f"{args.job} takes no {' or '.join(sorted(unexpected))}")
+    if args.every and not args.target:
+        raise ValueError("a job that keeps running needs a target folder")
     if "settings" in options:
         options["settings"] = replace(accepted["settings"].default, **options["settings"])
     result = JOBS[args.job](spark, args.data, **options)

@@ -6,6 +6,7 @@ The poller stores each response, exactly as sent, under the time of its poll in
 
 The folders name the feed's table and the station group. A system without groups leaves the number
 out. Files must appear whole, so the poller writes under another name first and then renames.
+Spark's file source passes over files of zero bytes, so an empty response leaves no document.
 """
 
 from pyspark.sql import DataFrame, SparkSession
