@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokewise.functions import ColumnOrName
-from spokewise.functions.clock import ONE_DAY, SECOND, micros, period_number, shifted
+from spokewise.functions.clock import HOUR, ONE_DAY, SECOND, micros, period_number, shifted
 from spokewise.schemas import POLL
 
 SLICE = "_slice"
@@ -30,6 +30,7 @@ _SLICE_TO_REACH = 8
 
 # "The same time a day earlier" is from 24 h 15 min to 23 h 45 min back, in whole seconds.
 DAY_EARLIER_SECONDS = (87_300, 85_500)
+_BAND = 3 * HOUR
 
 
 def in_slices(
@@ -72,19 +73,32 @@ def any_between(condition: Column, key: str, start: timedelta, end: timedelta) -
     return (last_time > F.col(_AT) + micros(start)).eqNullSafe(True)
 
 
+def _in_bands_of_the_day(rows: DataFrame, margin: timedelta) -> DataFrame:
+    """Add each row's `_band` of the day, and a lent copy for any other band within the margin."""
+    near = F.sequence(*[period_number(shifted(POLL, by), _BAND) for by in (-margin, margin)])
+    return rows.withColumn("_band", F.explode(near)).withColumns(
+        {
+            "_is_own_band": F.col("_band") == period_number(POLL, _BAND),
+            "_band": F.pmod("_band", F.lit(ONE_DAY // _BAND)),
+        }
+    )
+
+
 def with_day_earlier(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add `day_earlier`: the time and `columns` of the key's latest row about a day before.
 
-    It is null where no row falls in that half hour. Expects one row per key and poll.
+    It is null where no row falls in that half hour. Expects one row per key and poll. Slices
+    must be long to reach a day back, so they are also divided by the time of day.
     """
     farthest, nearest = DAY_EARLIER_SECONDS
-    second = period_number(POLL, SECOND)
+    reach = (farthest + 1) * SECOND
+    keys, second = [*keys, "_band"], period_number(POLL, SECOND)
     by_second = Window.partitionBy(*keys, SLICE).orderBy(second)
     long_enough_ago = by_second.rangeBetween(Window.unboundedPreceding, -nearest)
     is_recent_enough = second - period_number(f"day_earlier.{POLL}", SECOND) <= farthest
     matched = (
-        in_slices(rows, keys, before=(farthest + 1) * SECOND)
+        in_slices(_in_bands_of_the_day(rows, reach - ONE_DAY), keys, before=reach)
         .withColumn("day_earlier", F.max(F.struct(POLL, *columns)).over(long_enough_ago))
         .withColumn("day_earlier", F.when(is_recent_enough, F.col("day_earlier")))
     )
-    return own_rows(matched).drop(SLICE)
+    return own_rows(matched).where("_is_own_band").drop(SLICE, "_band", "_is_own_band")

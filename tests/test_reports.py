@@ -1,4 +1,4 @@
-"""Estimates against exact answers, and the demand reports on days worked out by hand."""
+"""Estimates against exact answers, the day-ago lookup, and demand on days worked out by hand."""
 
 import numpy as np
 import pytest
@@ -10,8 +10,9 @@ from spokewise.reports.estimates import (
     approx_station_coverage,
     approx_velocity_quantiles,
 )
+from spokewise.reports.series import station_day_ago_comparison
 from spokewise.schemas import STATION, ZONE
-from tests.compare import connect, records, values
+from tests.compare import assert_same_rows, connect, records, stated_result, values
 from tests.made_up import DAY_MINUTES, MORNING, at, snapshot, write_tables
 
 
@@ -97,6 +98,15 @@ def test_velocity_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
     assert not velocities
 
 
+def test_the_day_ago_match_holds_at_any_time_of_day_over_many_days(spark, tmp_path):
+    seconds = np.random.default_rng(4).choice([-0.5, 0, 0.5, 1, 450], 2000)
+    polls = [at(15 * slot + late / 60) for slot, late in enumerate(seconds) if slot % 7 < 3]
+    rows = [snapshot("a", poll, number) for number, poll in enumerate(polls)]
+    data_dir = write_tables(tmp_path, station_snapshots=rows)
+    expected = stated_result("station_day_ago_comparison", data_dir)
+    assert_same_rows(station_day_ago_comparison(spark, data_dir), expected)
+
+
 def day_of(station: str, day: int, counts: list[int], size: int = 20) -> list[dict]:
     polls = [at(day * DAY_MINUTES + 15 * number) for number in range(len(counts))]
     return [snapshot(station, poll, bikes, size - bikes) for poll, bikes in zip(polls, counts)]
