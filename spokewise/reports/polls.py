@@ -1,34 +1,47 @@
 """Reports on single polls: their stations from emptiest to fullest."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.stock import is_operating, nan_as_null
+from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.running import first_places, with_rank
 from spokewise.schemas import BIKES, DOCKS, LOW_BIKES, LOW_DOCKS, POLL, STATION, TOTAL
 from spokewise.settings import WHOLE_HISTORY, Settings
+from spokewise.sources.scratch import checkpointed
 from spokewise.sources.tables import read_period
 
 _SHARE = "availability_pct"
 
 
+def _contenders(rows: DataFrame, places: int) -> DataFrame:
+    """The rows that can be among their poll's emptiest or fullest, found without sorting.
+
+    Stations are dealt into as many lots as there are places. A row that is fuller than the emptiest
+    of every lot, and emptier than the fullest of every lot, cannot take a place on either side.
+    """
+    bounds = checkpointed(
+        rows.groupBy(F.col(POLL).alias("poll"), F.pmod(F.hash(STATION), F.lit(places)))
+        .agg(F.min(_SHARE).alias("least"), F.max(_SHARE).alias("most"))
+        .groupBy("poll")
+        .agg(F.max("least").alias("low"), F.min("most").alias("high"), F.count("*").alias("lots"))
+        .where(F.col("lots") == places)
+    )
+    is_beaten = F.expr(f"{POLL} = poll AND {_SHARE} > low AND {_SHARE} < high")
+    return rows.join(broadcast_if_small(bounds), is_beaten, "left_anti")
+
+
 def emptiest_and_fullest_stations(
     spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY, places: int = 5
 ) -> DataFrame:
     """The emptiest and the fullest operating stations of every poll. Equal rows count once."""
     shown = (STATION, "short_name", "name", BIKES, TOTAL, _SHARE)
     rows = read_period(spark, data_dir, settings).where(is_operating()).select(POLL, *shown)
-    rows = rows.dropna(subset=[_SHARE]).withColumn("_split", F.spark_partition_id())
-
-    def side(name: str, by_share: Column) -> DataFrame:
-        order = (by_share, STATION, BIKES, TOTAL, "short_name", "name")
-        # Each input split sends on only its own leaders, so just those have to be deduplicated.
-        rank = F.dense_rank().over(Window.partitionBy(POLL, "_split").orderBy(*order))
-        leaders = rows.withColumn("_rank", rank).where(F.col("_rank") <= places)
-        ranked = first_places(leaders.select(POLL, *shown).distinct(), [POLL], order, places)
-        return ranked.select(POLL, F.lit(name).alias("side"), "place", *shown)
-
-    return side("emptiest", F.asc(_SHARE)).unionByName(side("fullest", F.desc(_SHARE)))
+    contenders = _contenders(rows.dropna(subset=[_SHARE]), places).distinct()
+    sides = F.create_map(F.lit("emptiest"), F.col(_SHARE), F.lit("fullest"), -F.col(_SHARE))
+    sided = contenders.select("*", F.explode(sides).alias("side", "sort_key"))
+    order = ("sort_key", STATION, BIKES, TOTAL, "short_name", "name")
+    return first_places(sided, [POLL, "side"], order, places).select(POLL, "side", "place", *shown)
 
 
 def availability_ranking(
