@@ -35,6 +35,9 @@ class Location:
     def is_folder(self) -> bool:
         return self.exists() and self._file_system.getFileStatus(self._hadoop_path).isDirectory()
 
+    def file_size(self) -> int:
+        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob pattern; none if it is no folder."""
         if not self.is_folder():
