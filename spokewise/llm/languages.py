@@ -10,13 +10,13 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from itertools import combinations
 from math import exp
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.llm.texts import text_or_empty
@@ -42,8 +42,12 @@ FAMILIES = {
     "austronesian": ("id", "jv", "ms", "su", "tl"),
 }
 
-_FEATURE_BITS = 14
-_FEATURES = 2**_FEATURE_BITS
+_GRAM_BITS = 14
+_GRAMS = 2**_GRAM_BITS
+# All letters lie below this code point. Each page of 256 is a feature, which stands for its script.
+_CODE_POINTS = 0x40000
+_PAGES = _CODE_POINTS // 256
+_FEATURES = _GRAMS + _PAGES
 _LONGEST_GRAM = 4
 _STRETCH_CHARS = 2**18
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -61,14 +65,14 @@ def _folding() -> np.ndarray:
     return np.array(
         [
             ord(character.lower()[0]) if unicodedata.category(character)[0] in "LM" else _GAP
-            for character in map(chr, range(0x40000))
+            for character in map(chr, range(_CODE_POINTS))
         ],
         np.uint32,
     )
 
 
 def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """A sparse unit vector: the square root of each n-gram's share. Empty if there is no letter."""
+    """A sparse unit vector, the square roots of the features' shares. Empty without a letter."""
     if not any(map(str.isalpha, text)):
         return np.empty(0, np.int64), np.empty(0, np.float32)
     counts = 0
@@ -80,7 +84,9 @@ def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
         grams = [codes * _ODD_MULTIPLIER]
         for offset in range(1, _LONGEST_GRAM):
             grams.append((grams[-1][:-1] ^ codes[offset:]) * _ODD_MULTIPLIER)
-        counts += np.bincount(np.concatenate(grams) >> (32 - _FEATURE_BITS), minlength=_FEATURES)
+        found = [hashes >> (32 - _GRAM_BITS) for hashes in grams]
+        found.append(_GRAMS + (codes[codes != _GAP] >> 8))
+        counts += np.bincount(np.concatenate(found), minlength=_FEATURES)
     present = np.flatnonzero(counts > 0)
     frequencies = counts[present].astype(np.float32)
     return present, np.sqrt(frequencies / frequencies.sum())
@@ -145,13 +151,27 @@ class LanguageModel:
     families: _Tournament
     within: dict[str, _Tournament]
 
+    @cached_property
+    def _is_known_page(self) -> np.ndarray:
+        tournaments = (self.families, *self.within.values())
+        return np.vstack([tournament.weights[:, _GRAMS:] for tournament in tournaments]).any(axis=0)
+
+    def _familiar_share(self, grams: np.ndarray, values: np.ndarray) -> float:
+        """The share of a text's letters that are in scripts which the machines have seen."""
+        pages = slice(np.searchsorted(grams, _GRAMS), None)
+        letters = values[pages] ** 2
+        return float(letters[self._is_known_page[grams[pages] - _GRAMS]].sum() / letters.sum())
+
     def predict(self, text: str) -> tuple[str, float]:
         grams, values = _features(text)
         if not len(grams) or not self.within:
             return UNDETERMINED, 0.0
         family, family_margin = self.families.winner(grams, values)
-        language, margin = self.within[family].winner(grams, values)
-        return language, 1 / (1 + exp(-_SCORE_SLOPE * min(family_margin, margin)))
+        language, language_margin = self.within[family].winner(grams, values)
+        margin = min(family_margin, language_margin)
+        if margin < np.inf:
+            margin *= self._familiar_share(grams, values)
+        return language, 1 / (1 + exp(-_SCORE_SLOPE * margin))
 
 
 def _machine_weights(
@@ -196,7 +216,7 @@ def fit_languages(
 
     The sample is chosen by a hash of the text, so it does not depend on row order, and repeated
     texts count once. Rows whose label is null or whose text has no letter teach nothing. The model
-    is broadcast, and is refused if it would need over `MAX_MACHINES` machines of 64 kB.
+    is broadcast, and is refused if it would need over `MAX_MACHINES` machines of 70 kB.
     """
     text = text_or_empty(text_column)
     rows = labelled.select(
@@ -226,7 +246,7 @@ def fit_languages(
     )
 
 
-def _prediction(documents: DataFrame, model: LanguageModel, text_column: str):
+def _prediction(documents: DataFrame, model: LanguageModel, text_column: str) -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(model)
     result_type = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
@@ -242,9 +262,10 @@ def with_language(
 ) -> DataFrame:
     """Add `lang_pred`, from the whole text and nothing else, and a `score` from 0 to 1.
 
-    The score follows the winner's narrowest margin: 0.5 is a toss-up. An exact tie goes to the
-    first in the alphabet. A text that is null or has no letter gets 'und' and 0, as do all texts
-    if the model has learned no language. Repeated rows stay, and no rows give no rows.
+    The score follows the winner's narrowest margin: 0.5 is a toss-up, as for a text in a script
+    that no example has. An exact tie goes to the first in the alphabet. A text that is null or has
+    no letter gets 'und' and 0, as do all texts if the model has learned no language. Repeated rows
+    stay, and no rows give no rows.
     """
     prediction = _prediction(documents, model, text_column)
     return documents.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
