@@ -9,7 +9,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from spokewise.llm.texts import text_or_empty
-from spokewise.llm.vocabularies import broadcast_tokenizer
+from spokewise.llm.vocabularies import broadcast_tokenizer, remember
 from spokewise.llm.workers import arrow_function, segments
 
 SEGMENT_CHARS = 32_768
 BATCH_BYTES = 4 * 2**20
-_REMEMBERED_WORDS = 2**19
-_REMEMBERED_LENGTH = 64
 
 # The split pattern of vocabularies that mark word ends. None of its matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -80,15 +78,12 @@ class _JsonCounter:
         return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
     def _word_lengths(self, words: list[str]) -> np.ndarray:
-        known = self._known_words
-        lengths = np.array([known.get(word, -1) for word in words], np.int64)
-        new = np.flatnonzero(lengths < 0).tolist()
-        lengths[new] = self._encoded_lengths([words[at] for at in new])
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        known.update(
-            (words[at], int(lengths[at])) for at in new if len(words[at]) <= _REMEMBERED_LENGTH
-        )
+        lengths = np.fromiter(map(self._known_words.get, words, repeat(-1)), np.int64)
+        unknown = np.flatnonzero(lengths < 0)
+        new_words = [words[at] for at in unknown.tolist()]
+        lengths[unknown] = new_lengths = self._encoded_lengths(new_words)
+        for word, length in zip(new_words, new_lengths):
+            remember(self._known_words, word, length)
         return lengths
 
     def lengths(self, batch: pa.Array) -> np.ndarray:

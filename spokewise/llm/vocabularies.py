@@ -1,4 +1,4 @@
-"""Finding tokenizer files and getting them to the executors."""
+"""Finding tokenizer files, getting them to the executors, and remembering encoded words there."""
 
 import os
 from pathlib import Path
@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 64 * 2**20
 
+# A worker remembers this many words, of at most this length: about 150 MB of ordinary ones.
+REMEMBERED_WORDS = 2**20
+REMEMBERED_LENGTH = 32
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in `folder`, which defaults to the one that TOKENIZER_DIR names."""
@@ -23,3 +27,12 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     if Path(path).stat().st_size > MAX_FILE_BYTES:
         raise ValueError(f"{path} is over {MAX_FILE_BYTES} bytes, too large for a tokenizer")
     return spark.sparkContext.broadcast(Path(path).read_bytes())
+
+
+def remember(known: dict, word: str, result: object, capacity: int = REMEMBERED_WORDS) -> None:
+    """Note a word's result. When full, forget the newest words: frequent ones are met early."""
+    if len(known) >= capacity:
+        for _ in range(capacity // 4):
+            known.popitem()
+    if len(word) <= REMEMBERED_LENGTH:
+        known[word] = result
