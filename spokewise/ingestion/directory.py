@@ -7,7 +7,7 @@ from spokewise.functions.clock import utc_date
 from spokewise.ingestion.documents import INFORMATION, station_entries
 from spokewise.schemas import FETCHED, STATION
 from spokewise.sources.scratch import scratch_folder
-from spokewise.sources.sinks import Layout, find_published, publish
+from spokewise.sources.sinks import Layout, find_published, publish, publish_in
 from spokewise.sources.tables import read_documents
 
 DESCRIPTION = ("name", "short_name", "lat", "lon", "capacity")
@@ -19,7 +19,7 @@ def _listings(information: DataFrame) -> DataFrame:
 
 
 def upsert_directory(information: DataFrame, target: str) -> DataFrame:
-    """Merge information documents into the directory at `target`, and return it.
+    """Merge information documents into the directory in `target`, and return it.
 
     A stored row remembers the fetch, document and entry that it came from, and competes with new
     entries on equal terms. Documents can therefore be applied in any order, and more than once.
@@ -30,14 +30,15 @@ def upsert_directory(information: DataFrame, target: str) -> DataFrame:
         .withColumns({"first_seen_utc": F.col(FETCHED), "last_seen_utc": F.col(FETCHED)})
         .select(STATION, "first_seen_utc", *recency, *DESCRIPTION)
     )
-    stored = find_published(information.sparkSession, target)
+    path = f"{target}/station_directory"
+    stored = find_published(information.sparkSession, path)
     if stored is not None:
         candidates = candidates.unionByName(stored)
     merged = candidates.groupBy(STATION).agg(
         F.min("first_seen_utc").alias("first_seen_utc"),
         F.max(F.struct(*recency, *DESCRIPTION)).alias("newest"),
     )
-    directory = publish(merged.select(STATION, "first_seen_utc", "newest.*"), target, _BY_STATION)
+    directory = publish(merged.select(STATION, "first_seen_utc", "newest.*"), path, _BY_STATION)
     return directory.select(STATION, *DESCRIPTION, "doc_id", "first_seen_utc", "last_seen_utc")
 
 
@@ -77,4 +78,4 @@ def station_information_history(
 ) -> DataFrame:
     """Rebuild the table of each station's renames, moves and size changes, with their validity."""
     versions = description_versions(read_documents(spark, data_dir, INFORMATION.name))
-    return publish(versions, target or scratch_folder(spark), _BY_STATION)
+    return publish_in(target, "station_information_history", versions, _BY_STATION)

@@ -26,8 +26,7 @@ from spokewise.schemas import (
 )
 from spokewise.settings import DEFAULTS, WHOLE_HISTORY, Settings
 from spokewise.sources.polls import latest_poll, polled_between
-from spokewise.sources.scratch import scratch_folder
-from spokewise.sources.sinks import SNAPSHOT_LAYOUT, Layout, publish
+from spokewise.sources.sinks import SNAPSHOT_LAYOUT, Layout, publish_in
 from spokewise.sources.tables import open_run
 
 ALERT_LAYOUT = Layout((DAY,), (ZONE, "alert_severity"))
@@ -152,6 +151,11 @@ def raise_alerts(zoned: DataFrame) -> DataFrame:
     )
 
 
+def severity_level() -> Column:
+    """An alert's severity as a number, from 0 for the worst."""
+    return F.array_position(F.lit(list(SEVERITIES)), F.col("alert_severity")).cast("int") - 1
+
+
 def latest_zoned(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The zoned rows of the latest staged poll, reading only as far back as a velocity reaches."""
     latest = latest_poll(staged)
@@ -164,7 +168,7 @@ def rebalancing_alerts(
 ) -> DataFrame:
     """Rebuild the table of alerts that are active now, with severity and dispatch priority."""
     rows = raise_alerts(latest_zoned(stage(*open_run(spark, data_dir, settings)), settings))
-    return publish(rows, target or scratch_folder(spark), ALERT_LAYOUT)
+    return publish_in(target, "rebalancing_alerts", rows, ALERT_LAYOUT)
 
 
 def alert_history(
@@ -176,4 +180,4 @@ def alert_history(
     """Backfill the alerts that were active at every stored poll."""
     zoned = zoned_history(spark, data_dir, settings, last_used=LOW_DOCKS)
     rows = raise_alerts(zoned).select(*BRIEF_COLUMNS)
-    return publish(rows, target or scratch_folder(spark), SNAPSHOT_LAYOUT)
+    return publish_in(target, "alert_history", rows, SNAPSHOT_LAYOUT)

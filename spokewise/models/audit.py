@@ -15,8 +15,8 @@ from spokewise.models.staging import is_closed
 from spokewise.schemas import POLL, STATION
 from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.polls import pin_clock, polled_between
-from spokewise.sources.scratch import checkpointed, scratch_folder
-from spokewise.sources.sinks import Layout, publish
+from spokewise.sources.scratch import checkpointed
+from spokewise.sources.sinks import Layout, publish_in, read_published
 from spokewise.sources.tables import open_run
 
 AUDIT_LAYOUT = Layout(("audit_date",), ("audit_hour",))
@@ -101,7 +101,7 @@ def ingestion_audit(
 ) -> DataFrame:
     """Rebuild the table that judges polling and station coverage hour by hour."""
     rows = audit_hours(*open_run(spark, data_dir, settings))
-    return publish(rows, target or scratch_folder(spark), AUDIT_LAYOUT)
+    return publish_in(target, "ingestion_audit", rows, AUDIT_LAYOUT)
 
 
 def unhealthy_hours(audit: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -119,7 +119,12 @@ def unhealthy_hours(audit: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 
 def unhealthy_hours_today(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, models: str | None = None
 ) -> DataFrame:
-    """For monitoring: today's hours in which polls were missed or the feed lacked stations."""
+    """For monitoring: today's hours in which polls were missed or the feed lacked stations.
+
+    Given a folder of `models`, the stored audit is read instead of the landing table.
+    """
+    if models:
+        return unhealthy_hours(read_published(spark, f"{models}/ingestion_audit"), settings)
     return unhealthy_hours(audit_hours(*open_run(spark, data_dir, settings)), settings)

@@ -13,8 +13,7 @@ from spokewise.models.staging import stage
 from spokewise.operators.timeline import with_day_earlier
 from spokewise.schemas import BIKES, DOCKS, LOW_BIKES, LOW_DOCKS, POLL, STATION, TOTAL
 from spokewise.settings import DEFAULTS, Settings
-from spokewise.sources.scratch import scratch_folder
-from spokewise.sources.sinks import publish
+from spokewise.sources.sinks import publish_in
 from spokewise.sources.tables import open_run
 
 _AVAILABILITY = "system_availability_pct"
@@ -66,7 +65,7 @@ def system_kpis(
     """Rebuild the table of system-wide availability, problem stations and ingestion uptime."""
     snapshots, settings = open_run(spark, data_dir, settings)
     rows = poll_kpis(stage(snapshots, settings), audit_hours(snapshots, settings), settings)
-    return publish(rows, target or scratch_folder(spark))
+    return publish_in(target, "system_kpis", rows)
 
 
 def system_kpis_with_settings(

@@ -10,8 +10,7 @@ from spokewise.models.velocity import velocity_since
 from spokewise.models.zoning import add_zones
 from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.polls import latest_poll
-from spokewise.sources.scratch import scratch_folder
-from spokewise.sources.sinks import publish
+from spokewise.sources.sinks import publish_in
 from spokewise.sources.tables import open_run
 
 # The map's legend in Spanish and English, from alert rank 1 (worst) to 4.
@@ -49,4 +48,4 @@ def latest_station_state(
     """Rebuild the map's table: the state of every operating station at the latest poll."""
     staged = stage(*open_run(spark, data_dir, settings))
     rows = add_status(add_zones(velocity_since(staged, latest_poll(staged)), settings), settings)
-    return publish(rows, target or scratch_folder(spark))
+    return publish_in(target, "latest_station_state", rows)

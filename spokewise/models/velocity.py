@@ -21,8 +21,7 @@ from spokewise.schemas import (
     VELOCITY,
 )
 from spokewise.settings import DEFAULTS, Settings
-from spokewise.sources.scratch import scratch_folder
-from spokewise.sources.sinks import Layout, publish
+from spokewise.sources.sinks import Layout, publish_in
 from spokewise.sources.tables import open_run
 
 VELOCITY_LAYOUT = Layout((DAY,), (STATION, "time_period"))
@@ -102,4 +101,4 @@ def station_velocity(
 ) -> DataFrame:
     """Rebuild the table of bikes and docks per minute, and of minutes until a station is empty."""
     rows = add_velocity(stage(*open_run(spark, data_dir, settings)))
-    return publish(rows, target or scratch_folder(spark), VELOCITY_LAYOUT)
+    return publish_in(target, "station_velocity", rows, VELOCITY_LAYOUT)

@@ -26,8 +26,8 @@ from spokewise.schemas import (
     ZONE,
 )
 from spokewise.settings import DEFAULTS, Settings
-from spokewise.sources.scratch import checkpointed, scratch_folder
-from spokewise.sources.sinks import Layout, publish
+from spokewise.sources.scratch import checkpointed
+from spokewise.sources.sinks import Layout, publish_in
 from spokewise.sources.tables import open_run
 
 ZONE_HEALTH_LAYOUT = Layout((DAY,), (ZONE, POLL))
@@ -147,4 +147,4 @@ def zone_health(
     staged = stage(*open_run(spark, data_dir, settings))
     zoned = add_zones(add_velocity(staged, last_used=LOW_DOCKS), settings)
     rows = score_zones(zoned, count_stations(staged.withColumn(ZONE, zone_of(settings.zones))))
-    return publish(rows, target or scratch_folder(spark), ZONE_HEALTH_LAYOUT)
+    return publish_in(target, "zone_health", rows, ZONE_HEALTH_LAYOUT)

@@ -8,8 +8,7 @@ from spokewise.models.staging import stage, staged_history
 from spokewise.models.velocity import add_velocity
 from spokewise.schemas import DAY, POLL, VELOCITY, ZONE
 from spokewise.settings import DEFAULTS, Settings
-from spokewise.sources.scratch import scratch_folder
-from spokewise.sources.sinks import Layout, publish
+from spokewise.sources.sinks import Layout, publish_in
 from spokewise.sources.tables import open_run
 
 # Sorted by poll, so that the marts of the latest poll skip nearly all of the table.
@@ -36,4 +35,4 @@ def zoned_snapshots(
 ) -> DataFrame:
     """Rebuild the table of velocity rows with their zone and source or sink role."""
     rows = add_zones(add_velocity(stage(*open_run(spark, data_dir, settings))), settings)
-    return publish(rows, target or scratch_folder(spark), ZONED_LAYOUT)
+    return publish_in(target, "zoned_snapshots", rows, ZONED_LAYOUT)

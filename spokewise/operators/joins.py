@@ -1,4 +1,4 @@
-"""Choosing a join strategy by measuring, where Spark's estimate from file sizes is far off."""
+"""Choosing joins and shuffles where Spark's estimate from compressed sizes is far off."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,3 +18,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     fixed_bytes = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)
     (size,) = rows.agg(F.sum(F.octet_length(F.concat_ws("", *texts)) + fixed_bytes)).first()
     return rows.hint("broadcast" if (size or 0) <= BROADCAST_BYTES else "merge")
+
+
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle into a fixed number of partitions.
+
+    Similar rows compress to almost nothing, so adaptive execution would merge the partitions again.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *columns)

@@ -51,6 +51,18 @@ DOCUMENT_TYPES = {
     "payload": "string",
 }
 
+# Partition column of the document tables that landing writes: the UTC date on which it ran.
+ARRIVAL = "arrival_date"
+
+# The rental log, one row per trip.
+TRIP_TYPES = {
+    "trip_id": "bigint",
+    "start_station_id": "string",
+    "started_at_utc": "timestamp",
+    "end_station_id": "string",
+    "ended_at_utc": "timestamp",
+}
+
 SERVICE_AREA_TYPES = {
     "area_id": "bigint",
     "area_name": "string",

@@ -57,9 +57,9 @@ class Location:
         self._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 
-    def write_text(self, text: str = "") -> None:
-        """Create this file. It must not exist yet."""
-        stream = self._file_system.create(self._hadoop_path, False)
+    def write_text(self, text: str = "", overwrite: bool = False) -> None:
+        """Write this file. Unless it is to be overwritten, it must not exist yet."""
+        stream = self._file_system.create(self._hadoop_path, overwrite)
         try:
             stream.write(text.encode())
         finally:

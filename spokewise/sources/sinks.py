@@ -1,7 +1,7 @@
 """Writing Parquet tables: their layout, partition overwrites and all-or-nothing replacement."""
 
 import json
-from collections import deque
+import time
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokewise.errors import JOB_FAILURES
 from spokewise.functions.clock import utc_date
 from spokewise.schemas import DAY, POLL, STATION
 from spokewise.sources.folders import Location
+from spokewise.sources.scratch import scratch_folder
 
 _SCHEMA_FILE = "_schema.json"
 _PUBLISHED_MARK = "_PUBLISHED"
 
-# A long-running job keeps this many of its own versions, so that slow readers can finish.
-KEPT_VERSIONS = 10
+# The marks of the copies that this process has written. No other copy is ever removed.
+_own_marks: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -57,43 +59,79 @@ def overwrite_partitions(rows: DataFrame, path: str, layout: Layout) -> None:
     layout.writer(rows).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
-def _versions(table: Location) -> list[tuple[int, Location]]:
-    """The table's version folders, complete or not, newest first."""
-    return [(int(name.split("-")[1]), table / name) for name in reversed(table.names("version-*"))]
-
-
-def _write_version(rows: DataFrame, path: str, layout: Layout, version: int | None) -> Location:
-    table = Location(rows.sparkSession, path)
-    if version is None:
-        version = max((number for number, _ in _versions(table)), default=0) + 1
-    folder = table / f"version-{version:010d}-{uuid4().hex[:8]}"
+def write_sealed(rows: DataFrame, folder: Location, layout: Layout) -> str:
+    """Write rows and their schema to a new folder, and then a unique mark that it is complete."""
+    mark = uuid4().hex
     layout.writer(rows).parquet(folder.path)
     (folder / _SCHEMA_FILE).write_text(rows.schema.json())
-    (folder / _PUBLISHED_MARK).write_text()
-    return folder
+    (folder / _PUBLISHED_MARK).write_text(mark)
+    return mark
+
 
+def is_sealed(folder: Location) -> bool:
+    return (folder / _PUBLISHED_MARK).exists()
 
-def _read_version(folder: Location, schema: StructType) -> DataFrame:
+
+def read_sealed(folder: Location, schema: StructType | None = None) -> DataFrame:
+    schema = schema or StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text()))
     return folder.spark.read.schema(schema).parquet(folder.path).select(*schema.names)
 
 
-def publish(rows: DataFrame, path: str, layout: Layout = UNPARTITIONED) -> DataFrame:
-    """Replace a table in full and return what its readers now find.
+def _other_copies(table: Location) -> Location:
+    """Where a table's unfinished and superseded copies lie, out of its readers' sight."""
+    parent, _, name = table.uri().rpartition("/")
+    return Location(table.spark, f"{parent}/_copies/{name}")
 
-    The rows go to a new version folder, which counts only once it is marked complete. Readers
-    therefore never see half a table, a failed write leaves the previous one in force, and `rows`
-    may be computed from the table that they replace. Earlier versions stay where they are.
-    """
-    return _read_version(_write_version(rows, path, layout, None), rows.schema)
 
+def publish(rows: DataFrame, path: str, layout: Layout = UNPARTITIONED) -> DataFrame:
+    """Replace the table at `path` in full and return what its readers now find.
+
+    The address is a plain Parquet folder that holds exactly the current rows. They are written
+    beside it first and swapped in when complete, so a failed write leaves the previous table in
+    force, and `rows` may be computed from the table that they replace.
 
-def find_published(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of a table, optionally below a number; None if there is none."""
-    for number, folder in _versions(Location(spark, path)):
-        if (before is None or number < before) and (folder / _PUBLISHED_MARK).exists():
-            schema = StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text()))
-            return _read_version(folder, schema)
-    return None
+    The superseded copy is removed if this process wrote it. One from an earlier run is kept in
+    `_copies`, beside the table. Anything else that lies at `path` is not replaced at all.
+    """
+    table = Location(rows.sparkSession, path)
+    if table.exists() and not is_sealed(table):
+        raise ValueError(f"{path} exists and is no published table; choose another target")
+    copies = _other_copies(table)
+    staged = copies / f"staged-{uuid4().hex}"
+    try:
+        _own_marks.add(write_sealed(rows, staged, layout))
+    except JOB_FAILURES:
+        staged.remove()
+        raise
+
+    if table.exists():
+        mark = (table / _PUBLISHED_MARK).read_text()
+        superseded = copies / f"superseded-{time.time_ns()}"
+        table.move_to(superseded)
+        staged.move_to(table)
+        if mark in _own_marks:
+            _own_marks.remove(mark)
+            superseded.remove()
+    else:
+        staged.move_to(table)
+    return read_sealed(table, rows.schema)
+
+
+def publish_in(
+    target: str | None, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED
+) -> DataFrame:
+    """Publish a job's table under its name in `target`, or without one in scratch space."""
+    return publish(rows, f"{target or scratch_folder(rows.sparkSession)}/{name}", layout)
+
+
+def find_published(spark: SparkSession, path: str) -> DataFrame | None:
+    """A published table, or None. After a stop in the middle of a swap, the copy before it."""
+    table = Location(spark, path)
+    if is_sealed(table):
+        return read_sealed(table)
+    copies = _other_copies(table)
+    superseded = copies.names("superseded-*")
+    return read_sealed(copies / superseded[-1]) if superseded and copies.names("staged-*") else None
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
@@ -102,22 +140,3 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     if table is None:
         raise FileNotFoundError(f"no table has been published at {path}")
     return table
-
-
-class LiveTable:
-    """A table that one running job publishes over and over, without filling up the storage.
-
-    It removes its own older versions as it goes. Versions from earlier runs are left alone.
-    """
-
-    def __init__(self, path: str, layout: Layout = UNPARTITIONED):
-        self.path = path
-        self._layout = layout
-        self._written: deque[Location] = deque()
-
-    def publish(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Like `publish`. `version` defaults to the next number."""
-        self._written.append(_write_version(rows, self.path, self._layout, version))
-        if len(self._written) > KEPT_VERSIONS:
-            self._written.popleft().remove()
-        return _read_version(self._written[-1], rows.schema)

@@ -7,7 +7,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.schemas import DAY, DOCUMENT_TYPES, SERVICE_AREA_TYPES, SNAPSHOT_TYPES, ddl
+from spokewise.schemas import (
+    ARRIVAL,
+    DAY,
+    DOCUMENT_TYPES,
+    SERVICE_AREA_TYPES,
+    SNAPSHOT_TYPES,
+    TRIP_TYPES,
+    ddl,
+)
 from spokewise.settings import Settings
 from spokewise.sources.folders import Location
 from spokewise.sources.polls import latest_poll, polled_between
@@ -18,11 +26,13 @@ INFORMATION_FEED = "information_feed"
 MANIFESTS = "feed_manifests"
 FEEDS = (STATUS_FEED, INFORMATION_FEED, MANIFESTS)
 SERVICE_AREAS = "service_areas"
+TRIPS = "trips"
 
 TABLE_TYPES = {
     SNAPSHOTS: SNAPSHOT_TYPES,
     **dict.fromkeys(FEEDS, DOCUMENT_TYPES),
     SERVICE_AREAS: SERVICE_AREA_TYPES,
+    TRIPS: TRIP_TYPES,
 }
 
 # A stream works off a backlog in batches of this much input, so a stop costs little progress.
@@ -51,9 +61,17 @@ def spread_out(documents: DataFrame) -> DataFrame:
     return documents
 
 
-def read_documents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Landed documents that are about to be parsed, which costs far more than their file size."""
-    return spread_out(read_table(spark, data_dir, table).select(*DOCUMENT_TYPES))
+def read_documents(
+    spark: SparkSession, data_dir: str, table: str, arrived_from: date | None = None
+) -> DataFrame:
+    """Landed documents that are about to be parsed, which costs far more than their file size.
+
+    Of a table that is stored by arrival, the files from before `arrived_from` are not opened.
+    """
+    documents = read_table(spark, data_dir, table)
+    if arrived_from and ARRIVAL in documents.columns:
+        documents = documents.where(F.col(ARRIVAL) >= arrived_from)
+    return spread_out(documents.select(*DOCUMENT_TYPES))
 
 
 def _no_rows(spark: SparkSession, types: dict[str, str]) -> DataFrame:
@@ -68,23 +86,29 @@ def read_if_present(spark: SparkSession, path: str, types: dict[str, str]) -> Da
     return _no_rows(spark, types)
 
 
-def stored_days(spark: SparkSession, path: str) -> list[date]:
+def stored_days(spark: SparkSession, path: str, column: str = DAY) -> list[date]:
     """The day partitions of a table, oldest first; none if it is not stored by day."""
-    folders = Location(spark, path).names(f"{DAY}=*")
-    return [date.fromisoformat(name.removeprefix(f"{DAY}=")) for name in folders]
+    folders = Location(spark, path).names(f"{column}=*")
+    return [date.fromisoformat(name.removeprefix(f"{column}=")) for name in folders]
 
 
-def read_days(
-    spark: SparkSession, path: str, types: dict[str, str], days: Iterable[date]
+def read_folders(
+    spark: SparkSession, path: str, types: dict[str, str], folders: list[str]
 ) -> DataFrame:
-    """What a table holds of the given days. Unlike a filter, this does not even list the others."""
-    types = {**types, DAY: "date"}
-    folders = [f"{path}/{DAY}={day}" for day in sorted(set(days) & set(stored_days(spark, path)))]
+    """Some partition folders of a table. Unlike a filter, this does not even list the others."""
     if not folders:
         return _no_rows(spark, types)
     return spark.read.schema(ddl(types)).option("basePath", path).parquet(*folders)
 
 
+def read_days(
+    spark: SparkSession, path: str, types: dict[str, str], days: Iterable[date]
+) -> DataFrame:
+    """What a table holds of the given days."""
+    folders = [f"{path}/{DAY}={day}" for day in sorted(set(days) & set(stored_days(spark, path)))]
+    return read_folders(spark, path, {**types, DAY: "date"}, folders)
+
+
 def read_days_from(spark: SparkSession, path: str, types: dict[str, str], first: date) -> DataFrame:
     return read_days(spark, path, types, [day for day in stored_days(spark, path) if day >= first])
 
@@ -138,3 +162,12 @@ def read_period(spark: SparkSession, data_dir: str, settings: Settings) -> DataF
         return polled_between(read_snapshots(spark, data_dir), None, settings.as_of)
     snapshots, settings = open_run(spark, data_dir, settings)
     return polled_between(snapshots, settings.lookback_start, settings.as_of)
+
+
+def read_trips(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The trips that started within the settings' lookback, up to their "now"."""
+    trips, started = read_table(spark, data_dir, TRIPS), F.col("started_at_utc")
+    if settings.lookback_days is not None:
+        settings = replace(settings, as_of=run_time(spark, data_dir, settings))
+        trips = trips.where(started >= F.lit(settings.lookback_start))
+    return trips.where(started <= F.lit(settings.as_of)) if settings.as_of else trips

@@ -1,5 +1,7 @@
 """Live alerts, and the incidents into which a station's repeated alerts fold."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,22 +13,18 @@ from spokewise.functions.flow import STEP_REACH
 from spokewise.functions.stock import is_operating
 from spokewise.models.alerts import ALERT_LAYOUT, BRIEF_COLUMNS, latest_zoned, raise_alerts
 from spokewise.models.staging import is_in_service, stage
+from spokewise.operators.joins import broadcast_if_small
 from spokewise.schemas import DAY, LOW_BIKES, LOW_DOCKS, POLL, SNAPSHOT_COLUMNS, STATION
 from spokewise.settings import DEFAULTS, Settings
-from spokewise.sources.polls import instants, polled_between, time_span
+from spokewise.sources.live_tables import LiveTable, find_live, read_live
+from spokewise.sources.polls import days_of, instants, polled_between, time_span
 from spokewise.sources.scratch import scratch_folder
-from spokewise.sources.sinks import (
-    Layout,
-    LiveTable,
-    find_published,
-    overwrite_partitions,
-    read_published,
-)
+from spokewise.sources.sinks import Layout, overwrite_partitions
 from spokewise.sources.tables import (
     SNAPSHOTS,
     read_days,
-    read_days_from,
     read_if_present,
+    stored_days,
     stream_table,
 )
 from spokewise.streaming.batches import BATCH_PARTITIONS, append_batch, start_job
@@ -72,7 +70,7 @@ def start_active_alerts(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*SNAPSHOT_COLUMNS)
-        kept = find_published(batch.sparkSession, relevant.path, before=batch_id)
+        kept = find_live(batch.sparkSession, relevant.path, before=batch_id)
         rows = rows if kept is None else rows.union(kept)
         recent = relevant.publish(_still_relevant(rows, settings), version=batch_id)
         alerts.publish(raise_alerts(latest_zoned(stage(recent, settings), settings)))
@@ -81,7 +79,7 @@ def start_active_alerts(
 
 
 def read_active_alerts(spark: SparkSession, target: str) -> DataFrame:
-    return read_published(spark, f"{target}/active_alerts")
+    return read_live(spark, f"{target}/active_alerts")
 
 
 def _signals(snapshots: DataFrame) -> DataFrame:
@@ -123,20 +121,49 @@ def _incidents_by_day(signals: DataFrame, day_before: DataFrame) -> DataFrame:
     )
 
 
+def _runs(days: list[date]) -> list[list[date]]:
+    """Sorted days, cut wherever one is missing."""
+    runs = []
+    for day in days:
+        if not runs or day - runs[-1][-1] > ONE_DAY:
+            runs.append([])
+        runs[-1].append(day)
+    return runs
+
+
 def start_incidents(snapshots: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Keep the incident table current. A batch rewrites the days from its earliest signal on."""
+    """Keep the incident table current.
+
+    A batch rewrites the last day or two. If it has older signals, their stations alone are worked
+    through from there on, to find the days on which an incident changes; no other day is touched.
+    """
     signals_path, incidents_path = f"{target}/signals", f"{target}/incidents"
 
     def apply_batch(fresh: DataFrame, batch_id: int) -> None:
         spark, span = fresh.sparkSession, time_span(fresh)
         if span is None:
             return
+
+        def incidents_on(days: list[date], among=lambda rows: rows) -> DataFrame:
+            signals = read_days(spark, signals_path, _SIGNAL_TYPES, [*days, days[-1] + ONE_DAY])
+            day_before = read_days(spark, incidents_path, _INCIDENT_TYPES, [days[0] - ONE_DAY])
+            incidents = _incidents_by_day(among(signals), among(day_before))
+            return incidents.where(F.col(DAY).between(days[0], days[-1])).select(*_INCIDENT_TYPES)
+
         append_batch(fresh.distinct(), signals_path, batch_id)
         first_day = (span.first - INCIDENT_GAP).date()
-        signals = read_days_from(spark, signals_path, _SIGNAL_TYPES, first_day)
-        day_before = read_days(spark, incidents_path, _INCIDENT_TYPES, [first_day - ONE_DAY])
-        incidents = _incidents_by_day(signals, day_before).where(F.col(DAY) >= first_day)
-        overwrite_partitions(incidents, incidents_path, _INCIDENT_LAYOUT)
+        days = [day for day in stored_days(spark, signals_path) if day >= first_day]
+        runs = [days]
+        if len(days) > 2 and stored_days(spark, incidents_path):
+            subjects = broadcast_if_small(fresh.select(*_SUBJECT).distinct())
+
+            def touched(rows: DataFrame) -> DataFrame:
+                return rows.join(subjects, list(_SUBJECT), "left_semi")
+
+            stored = touched(read_days(spark, incidents_path, _INCIDENT_TYPES, days))
+            runs = _runs(days_of(incidents_on(days, touched).subtract(stored), _LAST_SEEN))
+        for run in runs:
+            overwrite_partitions(incidents_on(run), incidents_path, _INCIDENT_LAYOUT)
 
     return start_job(_signals(snapshots), apply_batch, target, every)
 

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.operators.running import first_places
 from spokewise.schemas import DAY, POLL, STATION
-from spokewise.sources.sinks import Layout, LiveTable, find_published, overwrite_partitions
+from spokewise.sources.live_tables import LiveTable, find_live
+from spokewise.sources.sinks import Layout, overwrite_partitions
 
 BATCH = "batch_id"
 # The partition columns of a table that `append_batch` writes, to add to its declared types.
@@ -53,7 +54,7 @@ def with_stored(changes: DataFrame, path: str, keys: Sequence[str]) -> DataFrame
 
     `changes` is read only once, which matters when reading it advances a stream's state.
     """
-    stored = find_published(changes.sparkSession, path)
+    stored = find_live(changes.sparkSession, path)
     if stored is None:
         return changes
     both = changes.withColumn("_age", F.lit(0)).union(stored.select(*changes.columns, F.lit(1)))

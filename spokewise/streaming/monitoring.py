@@ -11,9 +11,9 @@ from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.running import with_preceding
 from spokewise.quality.freshness import silence_level
 from spokewise.schemas import POLL, STATION
+from spokewise.sources.live_tables import LiveTable, read_live
 from spokewise.sources.polls import days_of
 from spokewise.sources.scratch import cached, checkpointed, scratch_folder
-from spokewise.sources.sinks import LiveTable, read_published
 from spokewise.sources.tables import SNAPSHOTS, read_days, stream_table
 from spokewise.streaming.batches import BATCH_PARTITIONS, append_batch, start_job, with_stored
 
@@ -90,7 +90,7 @@ def start_hourly_audit(
 
 
 def read_hourly_audit(spark: SparkSession, target: str) -> DataFrame:
-    return read_published(spark, f"{target}/hourly_audit")
+    return read_live(spark, f"{target}/hourly_audit")
 
 
 def start_freshness_alarms(
@@ -117,7 +117,7 @@ def start_freshness_alarms(
 
 
 def read_freshness_alarms(spark: SparkSession, target: str) -> DataFrame:
-    return read_published(spark, f"{target}/freshness_alarms")
+    return read_live(spark, f"{target}/freshness_alarms")
 
 
 def stream_hourly_audit(

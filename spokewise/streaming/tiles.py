@@ -8,8 +8,8 @@ from spokewise.functions.geo import zone_of
 from spokewise.functions.stock import is_operating
 from spokewise.schemas import BIKES, DOCKS, LOW_BIKES, POLL, STATION, TOTAL, ZONE
 from spokewise.settings import DEFAULTS, Settings
+from spokewise.sources.live_tables import read_live
 from spokewise.sources.scratch import scratch_folder
-from spokewise.sources.sinks import read_published
 from spokewise.sources.tables import SNAPSHOTS, stream_table
 from spokewise.streaming.batches import start_job, upsert_into
 
@@ -44,7 +44,7 @@ def start_station_state(
 
 
 def read_station_state(spark: SparkSession, target: str) -> DataFrame:
-    return read_published(spark, f"{target}/station_state")
+    return read_live(spark, f"{target}/station_state")
 
 
 def start_zone_trend(
@@ -66,7 +66,7 @@ def start_zone_trend(
 
 
 def read_zone_trend(spark: SparkSession, target: str) -> DataFrame:
-    return read_published(spark, f"{target}/zone_trend")
+    return read_live(spark, f"{target}/zone_trend")
 
 
 def stream_station_state(

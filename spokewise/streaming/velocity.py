@@ -1,34 +1,37 @@
 """Live velocity, kept as a change log so that a batch writes only the rows that it alters.
 
 A late reading changes the velocity of the reading after it. The batch then logs a new version of
-that row, and readers take each row's latest version.
+that row. Days that late loads no longer reach are folded into one version per row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.functions.clock import MINUTE, elapsed
+from spokewise.functions.clock import MINUTE, ONE_DAY, elapsed
 from spokewise.functions.flow import minutes_to_empty, rate_per_minute
+from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.previous_row import PREVIOUS, hot_keys, with_previous
 from spokewise.operators.running import first_places
 from spokewise.reports.readings import readings
 from spokewise.schemas import BIKES, DOCKS, MINUTES_TO_EMPTY, POLL, STATION, VELOCITY
+from spokewise.sources.live_tables import LiveTable, find_live
 from spokewise.sources.polls import polled_between, time_span
 from spokewise.sources.scratch import cached, scratch_folder
-from spokewise.sources.sinks import LiveTable, find_published
-from spokewise.sources.tables import SNAPSHOTS, read_days_from, read_if_present, stream_table
-from spokewise.streaming.batches import BATCH, BATCH_PARTITIONS, append_batch, start_job
+from spokewise.sources.tables import SNAPSHOTS, stream_table
+from spokewise.streaming.batches import start_job
+from spokewise.streaming.change_log import ChangeLog
+
+# A day is folded this long after it ends. A row that comes later still counts, and is folded in.
+SETTLING_TIME = 2 * ONE_DAY
 
 _PRIOR_POLL, _PRIOR_BIKES = "prior_ingested_at_utc", "prior_bikes_available"
 _VALUE_TYPES = {BIKES: "bigint", _PRIOR_POLL: "timestamp", _PRIOR_BIKES: "bigint"}
-_LOG_TYPES = {STATION: "string", POLL: "timestamp", **_VALUE_TYPES, **BATCH_PARTITIONS}
 _READING = (STATION, POLL, BIKES)
 
 
-def _latest_versions(log: DataFrame) -> DataFrame:
-    latest = [F.max_by(name, BATCH).alias(name) for name in _VALUE_TYPES]
-    return log.groupBy(STATION, POLL).agg(*latest)
+def _change_log(spark: SparkSession, target: str) -> ChangeLog:
+    return ChangeLog(spark, f"{target}/changes", _VALUE_TYPES)
 
 
 def _link(rows: DataFrame, hot: list) -> DataFrame:
@@ -44,8 +47,8 @@ def _changes(fresh: DataFrame, log: DataFrame, last_readings: DataFrame, hot: li
     Only a station's rows from its earliest fresh reading on can change. The reading before those
     is either named as the prior of one of them or is the station's last, so it is never looked up.
     """
-    starts = fresh.groupBy(STATION).agg(F.min(POLL).alias("start"))
-    logged = _latest_versions(log.join(starts, STATION).where(F.col(POLL) >= F.col("start")))
+    starts = broadcast_if_small(fresh.groupBy(STATION).agg(F.min(POLL).alias("start")))
+    logged = log.join(starts, STATION).where(F.col(POLL) >= F.col("start")).drop("start")
     open_rows = fresh.union(logged.select(*_READING))
     priors = last_readings.union(logged.select(STATION, _PRIOR_POLL, _PRIOR_BIKES).dropna())
     known = (
@@ -59,7 +62,7 @@ def _changes(fresh: DataFrame, log: DataFrame, last_readings: DataFrame, hot: li
 
 def start_velocity(snapshots: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Link every arriving reading to its station's preceding one, whichever batch that came in."""
-    log_path, latest = f"{target}/changes", LiveTable(f"{target}/last_readings")
+    log, latest = _change_log(snapshots.sparkSession, target), LiveTable(f"{target}/last_readings")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(readings(batch).select(*_READING)) as fresh:
@@ -67,15 +70,17 @@ def start_velocity(snapshots: DataFrame, target: str, every: str | None = None)
             if span is None:
                 return
             hot = hot_keys(fresh, STATION)
-            last_readings = find_published(batch.sparkSession, latest.path, before=batch_id)
+            last_readings = find_live(batch.sparkSession, latest.path, before=batch_id)
             if last_readings is None:
                 changes, candidates = _link(fresh, hot), fresh
             else:
-                log = read_days_from(batch.sparkSession, log_path, _LOG_TYPES, span.first.date())
-                log = polled_between(log, span.first, None).where(F.col(BATCH) < batch_id)
-                changes = _changes(fresh, log, last_readings, hot)
+                days = [day for day in log.days() if day >= span.first.date()]
+                logged = log.read(batch.sparkSession, days, batch_id)
+                logged = polled_between(logged, span.first, None)
+                changes = _changes(fresh, logged, last_readings, hot)
                 candidates = fresh.union(last_readings)
-            append_batch(changes, log_path, batch_id)
+            log.append(changes, batch_id)
+            log.fold(batch.sparkSession, log.days()[-1] - SETTLING_TIME, batch_id)
             last = first_places(candidates, [STATION], [F.desc(POLL), BIKES], 1)
             latest.publish(last.select(*_READING), version=batch_id)
 
@@ -86,8 +91,9 @@ def start_velocity(snapshots: DataFrame, target: str, every: str | None = None)
 def read_velocity(spark: SparkSession, target: str) -> DataFrame:
     """One row per reading so far, with its velocity and minutes to empty."""
     velocity = rate_per_minute(BIKES, _PRIOR_BIKES, elapsed(_PRIOR_POLL, POLL, MINUTE))
+    log = _change_log(spark, target)
     return (
-        _latest_versions(read_if_present(spark, f"{target}/changes", _LOG_TYPES))
+        log.read(spark, log.days())
         .select(*_READING, _PRIOR_POLL, velocity.alias(VELOCITY))
         .withColumn(MINUTES_TO_EMPTY, minutes_to_empty(BIKES, VELOCITY))
     )

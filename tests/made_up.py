@@ -12,12 +12,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.sources.tables import SNAPSHOTS, TABLE_TYPES, table_path
+from spokewise.sources.tables import SNAPSHOTS, TABLE_TYPES, TRIPS, table_path
 
 # A Tuesday, 08:00 in Mexico City.
 MORNING = datetime(2023, 1, 31, 14, 0, tzinfo=timezone.utc)
 DAY_MINUTES = 24 * 60
 
+_trip_ids = count(1)
 _ARROW_TYPES = {
     "string": pa.string(),
     "double": pa.float64(),
@@ -61,6 +62,12 @@ def snapshot(station: str, poll: datetime, bikes: int = 10, docks: int = 10, **c
     }
 
 
+def trip(start: str | None, left: float | None, end: str | None, arrived: float | None) -> dict:
+    """A row of the rental log, with its times in minutes from `MORNING`."""
+    started, ended = (None if minutes is None else at(minutes) for minutes in (left, arrived))
+    return dict(zip(TABLE_TYPES[TRIPS], (next(_trip_ids), start, started, end, ended)))
+
+
 def status_entry(station, bikes=10, docks=10, **changes) -> dict:
     return {
         "station_id": station,
@@ -250,6 +257,18 @@ def _odd_areas(chance: random.Random) -> list[dict]:
     return [dict(zip(columns, (n, f"Area {n % 7}", n * 5 % 3, *b))) for n, b in enumerate(boxes)]
 
 
+def _odd_trips(polls: list[datetime], chance: random.Random) -> list[dict]:
+    stations, trips = [*_IDS, *["0"] * 15, "never polled", None], []
+    for _ in range(4000):
+        offset = chance.choice([0, 0, 1e-6, -1e-6, 200.5, 700, 10**6])
+        started = chance.choice(polls) + timedelta(seconds=offset)
+        ended = started + timedelta(seconds=chance.choice([0, -5, 59.9, 600, 901, 1800, 10**5]))
+        times = {"started_at_utc": started, "ended_at_utc": ended}
+        times = {name: time for name, time in times.items() if chance.random() < 0.97}
+        trips.append(trip(chance.choice(stations), None, chance.choice(stations), None) | times)
+    return trips
+
+
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Small input tables that are full of nulls, repeats, wrong values and boundary cases."""
     chance = random.Random(seed)
@@ -258,4 +277,5 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         SNAPSHOTS: _odd_snapshots(polls, chance),
         "service_areas": _odd_areas(chance),
         **_odd_feeds(polls, chance),
+        TRIPS: _odd_trips(polls, chance),
     }

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from spokewise.errors import JOB_FAILURES
 from spokewise.schemas import STATION
-from spokewise.sources import sinks
+from spokewise.sources import live_tables, sinks
+from spokewise.sources.folders import Location
 from spokewise.sources.journal import Journal
+from spokewise.sources.live_tables import LiveTable, read_live
 from spokewise.sources.scratch import checkpointed, scratch_folder, shared_folder
-from spokewise.sources.sinks import SNAPSHOT_LAYOUT, LiveTable, publish, read_published
+from spokewise.sources.sinks import SNAPSHOT_LAYOUT, publish, read_published
 from spokewise.sources.tables import SNAPSHOTS, read_snapshots
-from tests.compare import values
+from tests.compare import data_files, values
 from tests.made_up import MORNING, frame, snapshot, write_tables
 
 
@@ -26,6 +28,39 @@ def test_publishing_replaces_a_table_unless_the_write_fails(spark, target):
     assert values(read_published(spark, target), "id") == [(1,), (2,)]
 
 
+def test_any_reader_finds_the_current_rows_and_a_run_leaves_one_copy(spark, tmp_path, target):
+    for size in range(1, 6):
+        publish(spark.range(size).coalesce(1), target)
+        assert spark.read.parquet(target).count() == size
+    assert len(data_files(tmp_path)) == 1
+
+
+def test_what_this_run_did_not_write_is_never_removed(spark, tmp_path, target, monkeypatch):
+    publish(spark.range(1).coalesce(1), target)
+    monkeypatch.setattr(sinks, "_own_marks", set())
+    for size in (2, 3):
+        publish(spark.range(size).coalesce(1), target)
+    assert len(data_files(tmp_path / "_copies")) == 1
+    with pytest.raises(ValueError, match="no published table"):
+        publish(spark.range(1), str(tmp_path))
+
+
+def test_a_stop_in_the_middle_of_a_swap_leaves_the_previous_table(spark, target, monkeypatch):
+    publish(spark.range(1), target)
+    move = Location.move_to
+
+    def move_only_aside(source, destination):
+        if destination.path == target:
+            raise OSError("stopped")
+        move(source, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Location, "move_to", move_only_aside)
+        publish(spark.range(2), target)
+    assert read_published(spark, target).count() == 1
+    assert publish(spark.range(3), target).count() == 3
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, target):
     nothing = frame(spark, [])
     publish(nothing, target, SNAPSHOT_LAYOUT)
@@ -33,13 +68,13 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, target):
 
 
 def test_a_live_table_removes_only_its_own_old_versions(spark, target, monkeypatch):
-    monkeypatch.setattr(sinks, "KEPT_VERSIONS", 2)
-    publish(spark.range(1), target)
+    monkeypatch.setattr(live_tables, "KEPT_VERSIONS", 2)
+    LiveTable(target).publish(spark.range(1))
     table = LiveTable(target)
     for size in range(2, 6):
         table.publish(spark.range(size))
     assert sorted(int(folder.name.split("-")[1]) for folder in Path(target).iterdir()) == [1, 4, 5]
-    assert read_published(spark, target).count() == 5
+    assert read_live(spark, target).count() == 5
 
 
 def test_a_change_reaches_all_tables_or_none_and_counts_once(spark, target):

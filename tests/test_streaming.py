@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,8 +20,10 @@ from spokewise.sources.tables import (
 from spokewise.streaming.alerts import stream_active_alerts, stream_shortage_incidents
 from spokewise.streaming.loading import start_loading, stream_deduplicate_snapshots
 from spokewise.streaming.monitoring import stream_freshness_alarms
-from tests.compare import assert_same_rows, stated_result, values
+from spokewise.streaming.velocity import read_velocity, start_velocity
+from tests.compare import assert_same_rows, data_files, stated_result, values
 from tests.made_up import (
+    DAY_MINUTES,
     MORNING,
     at,
     deliver,
@@ -136,6 +139,31 @@ def test_a_late_signal_joins_two_incidents_across_midnight(after_delivery):
     assert incidents_after(35, 60) == [(at(MIDNIGHT - 40), 6)]
 
 
+def test_a_very_late_signal_leaves_the_days_between_untouched(after_delivery, target):
+    history = [snapshot(s, at(-age * DAY_MINUTES), 0) for s in "ab" for age in range(6)]
+    after_delivery(stream_shortage_incidents, *history)
+    files = data_files(f"{target}/incidents")
+    incidents = after_delivery(stream_shortage_incidents, snapshot("a", at(9 - 4 * DAY_MINUTES), 0))
+    assert values(incidents, "polls") == [(1,)] * 11 + [(2,)]
+    assert {name[17:22] for name in data_files(f"{target}/incidents").keys() - files} == {"01-27"}
+
+
+def test_settled_days_are_folded_and_still_take_late_rows(spark, tmp_path, target):
+    data_dir = write_tables(tmp_path / "data")
+    query = start_velocity(stream_table(spark, data_dir, SNAPSHOTS), target, "100 milliseconds")
+    later = 4 * DAY_MINUTES
+    try:
+        for bikes, minutes in enumerate([0, 30, later, 15, later + 15]):
+            deliver(data_dir, SNAPSHOTS, [snapshot("a", at(minutes), bikes)])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = stated_result("stream_station_velocity", data_dir)
+    assert_same_rows(read_velocity(spark, target), expected)
+    (folded,) = Path(target).glob("changes/ingest_date=2023-01-31/batch_id=*")
+    assert spark.read.parquet(str(folded)).count() == 3
+
+
 def test_a_late_poll_splits_and_then_cancels_an_alarm(after_delivery):
     def alarms_after(*minutes: int) -> list:
         alarms = after_delivery(stream_freshness_alarms, *[snapshot("a", at(m)) for m in minutes])
