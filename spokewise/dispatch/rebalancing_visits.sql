@@ -1,5 +1,8 @@
-WITH readings AS {readings}
-SELECT station_id, ingested_at_utc, if(change > 0, 'drop_off', 'pickup') AS action,
+WITH readings AS MATERIALIZED {judged_readings}
+SELECT station_id, ingested_at_utc,
+    earlier.local::TIME < TIME '00:30:00' AND hour(local) = 5 AND earlier.local::DATE = local::DATE
+        AS is_overnight,
+    if(change > 0, 'drop_off', 'pickup') AS action,
     abs(change) AS bikes_moved, bikes AS num_bikes_available,
     10 * if(change > 0, earlier.bikes, earlier.docks) < earlier.bikes + earlier.docks AS was_needed,
     (
@@ -11,4 +14,4 @@ SELECT station_id, ingested_at_utc, if(change > 0, 'drop_off', 'pickup') AS acti
             AND 10 * least(later.bikes, later.docks) < later.bikes + later.docks
     ) AS minutes_until_critical
 FROM readings AS visit
-WHERE is_step AND abs(change) >= 10
+WHERE is_truck_move OR is_overnight AND abs(change) >= 6

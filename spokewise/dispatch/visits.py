@@ -1,51 +1,73 @@
 """Rebalancing as it shows in the feed: which visits were needed, and how long they held."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import HOUR, MINUTE, elapsed, shifted
-from spokewise.functions.flow import is_truck_visit
+from spokewise.functions.clock import HOUR, MINUTE, LocalTime, elapsed, shifted
+from spokewise.functions.conditions import holds
 from spokewise.functions.stock import is_scarce
 from spokewise.operators.timeline import SLICE, own_rows, timeline
+from spokewise.reports.commuting import CLOSING_TIME, OPENING_TIME
 from spokewise.reports.readings import sliced_readings
+from spokewise.reports.truck_moves import TruckRule, with_truck_moves
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION
 from spokewise.settings import WHOLE_HISTORY, Settings
 from spokewise.sources.tables import read_period
 
 # A visit has held if the station does not turn critical again within this time.
 FOLLOW_UP = 2 * HOUR
+# From the start of the closing time to the end of the opening time, when the clocks go back.
+_LONGEST_NIGHT = 7 * HOUR
+
+
+def _spans_the_night(time_zone: str) -> Column:
+    """Whether a reading is the first after the closure, and its prior the last before it."""
+    closed_at = F.col(f"prior.{POLL}")
+    return holds(
+        LocalTime(closed_at, time_zone).is_within(*CLOSING_TIME)
+        & LocalTime(POLL, time_zone).is_within(*OPENING_TIME)
+        & (F.col(POLL) < shifted(closed_at, _LONGEST_NIGHT))
+    )
 
 
 def rebalancing_visits(
-    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = WHOLE_HISTORY,
+    rule: TruckRule = TruckRule(),
 ) -> DataFrame:
-    """One row per jump in stock that only a truck explains.
+    """One row per jump in stock that only a truck explains, by day or overnight.
 
-    `was_needed` says whether the station lacked what the truck then gave it: bikes for a drop-off,
-    docks for a pickup. `minutes_until_critical` is how soon it was short of either again, 0 if the
-    visit left it so, and null if that was not seen within the follow-up time.
+    By day `rule` decides. Nobody can rent during the closure, so there any change of `rule.bikes`
+    or more is a visit. `was_needed` says whether the station lacked what the truck then gave it:
+    bikes for a drop-off, docks for a pickup. `minutes_until_critical` is how soon it was short of
+    either again, 0 if the visit left it so, and null if that was not seen within the follow-up
+    time.
     """
     few_bikes, few_docks = is_scarce(BIKES), is_scarce(DOCKS)
     critical_at = F.when(few_bikes | few_docks, F.col(POLL))
     backward = Window.partitionBy(STATION, SLICE).orderBy(F.desc(POLL))
-    rows = sliced_readings(read_period(spark, data_dir, settings), after=FOLLOW_UP).withColumns(
+    snapshots = read_period(spark, data_dir, settings)
+    rows = sliced_readings(snapshots, _LONGEST_NIGHT, FOLLOW_UP).withColumns(
         {
             "lacked_bikes": F.lag(few_bikes).over(timeline(STATION)),
             "lacked_docks": F.lag(few_docks).over(timeline(STATION)),
             "critical_at": F.min(critical_at).over(backward),
+            "is_overnight": _spans_the_night(settings.time_zone),
         }
     )
-    is_drop_off = F.col("bikes_change") > 0
-    was_needed = F.when(is_drop_off, F.col("lacked_bikes")).otherwise(F.col("lacked_docks"))
+    change = F.col(BIKES) - F.col(f"prior.{BIKES}")
+    was_needed = F.when(change > 0, F.col("lacked_bikes")).otherwise(F.col("lacked_docks"))
     relapse = F.when(F.col("critical_at") <= shifted(POLL, FOLLOW_UP), F.col("critical_at"))
     return (
-        own_rows(rows)
-        .where(is_truck_visit("bikes_change"))
+        with_truck_moves(own_rows(rows), settings.time_zone, rule)
+        .where(F.col("is_truck_move") | F.col("is_overnight") & (F.abs(change) >= rule.bikes))
         .select(
             STATION,
             POLL,
-            F.when(is_drop_off, "drop_off").otherwise("pickup").alias("action"),
-            F.abs("bikes_change").alias("bikes_moved"),
+            "is_overnight",
+            F.when(change > 0, "drop_off").otherwise("pickup").alias("action"),
+            F.abs(change).alias("bikes_moved"),
             BIKES,
             was_needed.alias("was_needed"),
             elapsed(POLL, relapse, MINUTE).alias("minutes_until_critical"),

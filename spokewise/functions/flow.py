@@ -22,20 +22,12 @@ VELOCITY_STATUSES = ("unknown", *DRAIN_BANDS, "stable", "refilling")
 ROLE_SPEED = 0.1
 STATION_ROLES = ("source", "sink", "neutral")
 
-# Riders hardly ever change a station's stock by this many bikes within one step.
-TRUCK_LOAD = 10
-
 
 def is_step(minutes: ColumnOrName) -> Column:
     """Whether two observations this many whole minutes apart give a usable rate."""
     return as_column(minutes).between(1, MAX_STEP_MINUTES)
 
 
-def is_truck_visit(change: ColumnOrName) -> Column:
-    """Whether a step's change of bikes is too large to put down to riders."""
-    return F.abs(change) >= TRUCK_LOAD
-
-
 def rate_per_minute(count: ColumnOrName, prior: ColumnOrName, minutes: ColumnOrName) -> Column:
     """The change of a count per whole minute; null unless the observations form a step."""
     change = as_column(count).cast("double") - as_column(prior)

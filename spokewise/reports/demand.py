@@ -1,26 +1,26 @@
 """What riders ask of each station: the trips that it turned away, and the stock that it needs.
 
 The feed shows stock, not trips. A rental and a return within one step cancel out, so the trips
-counted here are a lower bound. Steps that a truck must have caused are left out.
+counted here are a lower bound. Steps that a `TruckRule` puts down to a truck add no trips, and each
+result counts them as `truck_steps`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import LocalTime
-from spokewise.functions.flow import is_truck_visit
 from spokewise.reports.readings import steps
+from spokewise.reports.truck_moves import TruckRule, with_truck_moves
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION
 from spokewise.settings import WHOLE_HISTORY, Settings
 from spokewise.sources.tables import read_period
 
 
-def _rider_steps(snapshots: DataFrame) -> DataFrame:
-    return steps(snapshots).where(~is_truck_visit("bikes_change"))
-
-
 def lost_trips_estimate(
-    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = WHOLE_HISTORY,
+    rule: TruckRule = TruckRule(),
 ) -> DataFrame:
     """Per station, the rentals missed while it was empty and the returns refused while it was full.
 
@@ -31,8 +31,9 @@ def lost_trips_estimate(
     local = LocalTime(opening[POLL], settings.time_zone)
 
     def hourly(stock: Column, trips: Column) -> Column:
-        served = F.sum(F.when(stock > 0, F.greatest(trips, F.lit(0))).otherwise(0))
-        pace = served / F.sum(F.when(stock > 0, minutes))
+        shows_demand = (stock > 0) & ~F.col("is_truck_move")
+        served = F.sum(F.when(shows_demand, F.greatest(trips, F.lit(0))).otherwise(0))
+        pace = served / F.sum(F.when(shows_demand, minutes))
         blocked = F.sum(F.when(stock == 0, minutes).otherwise(0))
         return F.struct(served.alias("served"), blocked.alias("blocked"), pace.alias("pace"))
 
@@ -47,23 +48,28 @@ def lost_trips_estimate(
         return F.expr(f"sum(if({trips}.pace IS NULL, {trips}.blocked, 0))")
 
     return (
-        _rider_steps(read_period(spark, data_dir, settings))
+        with_truck_moves(steps(read_period(spark, data_dir, settings)), settings.time_zone, rule)
         .groupBy(STATION, local.is_weekend, local.hour)
         .agg(
             hourly(opening[BIKES], -change).alias("rentals"),
             hourly(opening[DOCKS], change).alias("returns"),
+            F.count_if("is_truck_move").alias("truck_steps"),
         )
         .groupBy(STATION)
         .agg(
             *totals("rentals", "empty"),
             *totals("returns", "full"),
             (unvalued("rentals") + unvalued("returns")).alias("unvalued_minutes"),
+            F.sum("truck_steps").alias("truck_steps"),
         )
     )
 
 
 def opening_stock_targets(
-    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = WHOLE_HISTORY,
+    rule: TruckRule = TruckRule(),
 ) -> DataFrame:
     """The bikes that the night shift should leave at each station, for weekdays and for weekends.
 
@@ -75,15 +81,17 @@ def opening_stock_targets(
     day_so_far = Window.partitionBy(STATION, "local_date").orderBy(POLL)
     drawdown, rise, docks = F.col("usual_drawdown"), F.col("usual_rise"), F.col("usable_docks")
     centred = F.expr("(days * (usable_docks + 1) + drawdowns - rises) DIV (2 * days)")
+    by_riders = F.when(F.col("is_truck_move"), 0).otherwise(F.col("bikes_change"))
     return (
-        _rider_steps(read_period(spark, data_dir, settings))
+        with_truck_moves(steps(read_period(spark, data_dir, settings)), settings.time_zone, rule)
         .withColumns({"local_date": local.date, "is_weekend": local.is_weekend})
-        .withColumn("balance", F.sum("bikes_change").over(day_so_far))
+        .withColumn("balance", F.sum(by_riders).over(day_so_far))
         .groupBy(STATION, "local_date", "is_weekend")
         .agg(
             F.greatest(-F.min("balance"), F.lit(0)).alias("drawdown"),
             F.greatest(F.max("balance"), F.lit(0)).alias("rise"),
             F.max(F.col(BIKES) + F.col(DOCKS)).alias("docks"),
+            F.count_if("is_truck_move").alias("truck_steps"),
         )
         .groupBy(STATION, "is_weekend")
         .agg(
@@ -93,6 +101,7 @@ def opening_stock_targets(
             F.sum("rise").alias("rises"),
             F.avg("drawdown").alias("usual_drawdown"),
             F.avg("rise").alias("usual_rise"),
+            F.sum("truck_steps").alias("truck_steps"),
         )
         .select(
             STATION,
@@ -103,5 +112,6 @@ def opening_stock_targets(
             rise,
             F.least(F.greatest(centred, F.lit(0)), docks).alias("target_bikes"),
             F.expr("drawdowns + rises >= greatest(days * usable_docks, 1) AS needs_day_visit"),
+            "truck_steps",
         )
     )

@@ -1,14 +1,17 @@
 WITH steps AS (
     SELECT station_id, minutes, earlier.bikes = 0 AS was_empty, earlier.docks = 0 AS was_full,
-        if(was_empty, 0, greatest(-change, 0)) AS rentals,
-        if(was_full, 0, greatest(change, 0)) AS returned,
+        is_truck_move,
+        if(was_empty OR is_truck_move, 0, greatest(-change, 0)) AS rentals,
+        if(was_full OR is_truck_move, 0, greatest(change, 0)) AS returned,
         isodow(earlier.local) > 5 AS is_weekend, hour(earlier.local) AS hour
-    FROM {readings}
-    WHERE is_step AND abs(change) < 10
+    FROM {judged_readings}
+    WHERE is_step
 ), valued AS (
     SELECT *,
-        sum(rentals) OVER alike / sum(minutes) FILTER (NOT was_empty) OVER alike AS rental_pace,
-        sum(returned) OVER alike / sum(minutes) FILTER (NOT was_full) OVER alike AS return_pace
+        sum(rentals) OVER alike / sum(minutes) FILTER (NOT was_empty AND NOT is_truck_move)
+            OVER alike AS rental_pace,
+        sum(returned) OVER alike / sum(minutes) FILTER (NOT was_full AND NOT is_truck_move)
+            OVER alike AS return_pace
     FROM steps
     WINDOW alike AS (PARTITION BY station_id, is_weekend, hour)
 )
@@ -22,6 +25,7 @@ SELECT station_id,
     sum(
         if(was_empty AND rental_pace IS NULL, minutes, 0)
         + if(was_full AND return_pace IS NULL, minutes, 0)
-    )::BIGINT AS unvalued_minutes
+    )::BIGINT AS unvalued_minutes,
+    count(*) FILTER (is_truck_move) AS truck_steps
 FROM valued
 GROUP BY ALL
