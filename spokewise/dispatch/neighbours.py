@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.geo import globe_point, grid_cell, is_on_globe
 from spokewise.functions.stock import has_valid_counts, is_operating, is_scarce
 from spokewise.operators.components import connected_components
+from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.matching import match_nearest
 from spokewise.operators.spatial import clique_side, linked_cliques, nearest
 from spokewise.schemas import BIKES, DOCKS, STATION
@@ -95,6 +96,6 @@ def shortage_hotspots(
         F.count("*").alias("hotspot_stations"),
         F.count_if(F.col(BIKES) == 0).alias("empty_stations"),
     )
-    return members.join(sizes, "hotspot_id").selectExpr(
+    return members.join(broadcast_if_small(sizes), "hotspot_id").selectExpr(
         f"id AS {STATION}", "hotspot_id", "hotspot_stations", "empty_stations"
     )

@@ -1,11 +1,14 @@
 """`lag` over a key's rows that does not send a very frequent key to a single task."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import HOUR, period_number
+from spokewise.operators.joins import spread
+from spokewise.sources.scratch import checkpointed
 
 PREVIOUS = "previous"
 
@@ -58,35 +61,22 @@ def _in_pieces(
 
     Rows that agree in all leading columns may stand in for one another, so they can be salted
     freely. The first row of each such piece moves on to its hour, and the first and last row of
-    each hour to the whole key. Settled rows ride along, spread as they were.
+    each hour to the whole key. All other rows cross one shuffle, like those of an ordinary key.
     """
     values = F.struct(*leading)
     piece = (key, *leading, "_salt")
     in_piece = Window.partitionBy(*piece).orderBy(*tie_breakers, "_salt")
-    rows = (
-        _spread(rows.withColumn("_salt", F.spark_partition_id() % _SALTS), *piece)
-        .withColumn(PREVIOUS, F.lag(values).over(in_piece))
-        .withColumn("_is_end", F.isnull(PREVIOUS))
-    )
-    is_end, own_piece = F.col("_is_end"), F.xxhash64(*leading, "_salt")
-    group = (key, "_is_end", "_group")
-    in_group = Window.partitionBy(*group).orderBy(*leading, *tie_breakers, PREVIOUS, "_salt")
-    before, after = F.lag(values).over(in_group), F.lead(is_end).over(in_group)
-    for wider_group in (period_number(leading[0], HOUR), F.lit(0)):
-        rows = rows.withColumn("_group", F.when(is_end, wider_group).otherwise(own_piece))
-        rows = _spread(rows, *group).withColumns(
-            {
-                PREVIOUS: F.coalesce(PREVIOUS, before),
-                "_is_end": is_end & (before.isNull() | after.isNull()),
-            }
-        )
-    return rows.drop("_salt", "_is_end", "_group")
-
-
-def _spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Shuffle into a fixed number of partitions.
-
-    Repeated rows compress to almost nothing, so adaptive execution would merge the pieces again.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *columns)
+    rows = spread(rows.withColumn("_salt", F.spark_partition_id() % _SALTS), *piece)
+    # The salt depends on how the rows were read, so both halves must come from one evaluation.
+    rows = checkpointed(rows.withColumn(PREVIOUS, F.lag(values).over(in_piece)))
+    settled, ends = [rows.where(F.isnotnull(PREVIOUS))], rows.where(F.isnull(PREVIOUS))
+
+    order = (*leading, *tie_breakers, PREVIOUS, "_salt")
+    in_hour = Window.partitionBy(key, period_number(leading[0], HOUR)).orderBy(*order)
+    before, after = F.lag(values).over(in_hour), F.lead(values).over(in_hour)
+    ends = ends.withColumns({PREVIOUS: before, "_is_end": before.isNull() | after.isNull()})
+    settled.append(ends.where("NOT _is_end"))
+
+    before = F.lag(values).over(Window.partitionBy(key).orderBy(*order))
+    settled.append(ends.where("_is_end").withColumn(PREVIOUS, F.coalesce(PREVIOUS, before)))
+    return reduce(DataFrame.unionByName, [part.drop("_salt", "_is_end") for part in settled])

@@ -5,6 +5,7 @@ that are 1 to 30 whole minutes apart.
 """
 
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +23,15 @@ def readings(snapshots: DataFrame) -> DataFrame:
     Rows are combined before the shuffle, so a station with very many rows per poll ends up no
     heavier than any other.
     """
+    # Both counts in one exact number can be aggregated by hashing. A struct would need two sorts.
+    place = F.lit(Decimal(2**63))
+    fewest = F.min(F.col(BIKES).cast("decimal(19)") * place + F.col(DOCKS))
+    docks = (fewest - F.min(BIKES).cast("decimal(19)") * place).cast("bigint")
     return (
         snapshots.where(is_operating() & has_valid_counts())
         .groupBy(POLL, STATION)
-        .agg(F.min(F.struct(BIKES, DOCKS)).alias("stock"))
-        .select(STATION, POLL, "stock.*")
+        .agg(F.min(BIKES).alias(BIKES), docks.alias(DOCKS))
+        .select(STATION, POLL, BIKES, DOCKS)
     )
 
 

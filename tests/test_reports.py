@@ -10,10 +10,12 @@ from spokewise.reports.estimates import (
     approx_station_coverage,
     approx_velocity_quantiles,
 )
+from spokewise.reports.readings import readings
 from spokewise.reports.series import station_day_ago_comparison
-from spokewise.schemas import STATION, ZONE
-from tests.compare import assert_same_rows, connect, records, stated_result, values
-from tests.made_up import DAY_MINUTES, MORNING, at, snapshot, write_tables
+from spokewise.reports.truck_moves import TruckRule
+from spokewise.schemas import BIKES, DOCKS, STATION, ZONE
+from tests.compare import assert_same_rows, connect, plan_of, records, stated_result, values
+from tests.made_up import DAY_MINUTES, MORNING, at, frame, snapshot, write_tables
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -113,10 +115,28 @@ def day_of(station: str, day: int, counts: list[int], size: int = 20) -> list[di
 
 
 def test_empty_minutes_are_valued_at_the_pace_of_the_same_hour(spark, tmp_path):
-    rows = day_of("a", 0, [6, 3, 0, 0, 0, 0]) + day_of("a", 1, [18, 6])
+    rows = day_of("a", 0, [6, 3, 0, 0, 0, 0]) + day_of("a", 1, [19, 3])
     losses = lost_trips_estimate(spark, write_tables(tmp_path, station_snapshots=rows))
     shown = ("observed_rentals", "empty_minutes", "lost_rentals", "unvalued_minutes")
-    assert values(losses, *shown, "lost_returns") == [(6, 45, 6.0, 15, 0.0)]
+    assert values(losses, *shown, "lost_returns", "truck_steps") == [(6, 45, 6.0, 15, 0.0, 1)]
+
+
+def test_a_fast_drain_in_the_rush_hour_is_demand(spark, tmp_path):
+    data_dir = write_tables(tmp_path, station_snapshots=day_of("a", 0, [30, 20, 10, 0, 0], size=40))
+    shown = ("observed_rentals", "lost_rentals", "truck_steps")
+    assert values(lost_trips_estimate(spark, data_dir), *shown) == [(30, 10.0, 0)]
+    assert values(opening_stock_targets(spark, data_dir), "usual_drawdown") == [(30.0,)]
+    suspicious = TruckRule(bikes=1, share=0, per_rush_minute=0)
+    assert values(lost_trips_estimate(spark, data_dir, rule=suspicious), *shown) == [(0, 0.0, 3)]
+
+
+def test_readings_are_chosen_by_hashing_and_exactly_for_any_counts(spark):
+    most = 2**63 - 1
+    counts = [("a", most, most), ("a", most, most - 1), ("b", 1, 0), ("b", 0, most)]
+    rows = [{**snapshot(s, MORNING), BIKES: bikes, DOCKS: docks} for s, bikes, docks in counts]
+    chosen = readings(frame(spark, rows))
+    assert "Sort" not in plan_of(chosen)
+    assert values(chosen, STATION, BIKES, DOCKS) == [("a", most, most - 1), ("b", 0, most)]
 
 
 def test_the_opening_target_centres_the_day_s_swing(spark, tmp_path):
