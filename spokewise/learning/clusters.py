@@ -20,8 +20,6 @@ ZONE_FIT_TOLERANCE = 1e-12
 
 PROFILE_HOURS = range(5, 24)
 USAGE_CLUSTERS = 4
-# Clustering has settled once no more than this share of the stations would still change cluster.
-SETTLED_SHARE = 0.02
 
 
 def fitted_zone_centres(
@@ -70,7 +68,8 @@ def fit_clusters(profiles: DataFrame, clusters: int = USAGE_CLUSTERS) -> Column:
     """Cluster profiles by k-means and return the expression that numbers a row's cluster.
 
     The fit starts from equal groups by average fill and can only improve on them, so it needs no
-    random seed. A cluster that runs empty starts again at the worst-served profile.
+    random seed. It ends when no station changes cluster. A cluster that runs empty starts again at
+    the worst-served profile.
     """
     stations = profiles.count()
     if not stations:
@@ -90,8 +89,7 @@ def fit_clusters(profiles: DataFrame, clusters: int = USAGE_CLUSTERS) -> Column:
             centres = [*used, worst_served]
             continue
         centres = list(means.values())
-        unsettled = profiles.where(nearest_centre(centres) != assignment).count()
-        if unsettled <= SETTLED_SHARE * stations:
+        if profiles.where(nearest_centre(centres) != assignment).isEmpty():
             return assignment
 
 

@@ -19,8 +19,8 @@ from spokewise.operators.timeline import NOW, any_between, own_rows, sum_between
 from spokewise.reports.readings import sliced_readings
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION
 from spokewise.settings import DEFAULTS, WHOLE_HISTORY, Settings
-from spokewise.sources.scratch import checkpointed, scratch_folder
-from spokewise.sources.sinks import Layout, publish
+from spokewise.sources.scratch import checkpointed
+from spokewise.sources.sinks import Layout, publish_in
 from spokewise.sources.tables import read_period, run_time
 
 SCORED_SPAN = ONE_DAY
@@ -31,8 +31,8 @@ EARLIEST_TARGET = 45 * MINUTE
 TREND_SPAN = 55 * MINUTE
 # A little ridge keeps the fit defined when features are collinear or classes separable.
 _RIDGE = 1e-4
-# Habits are kept to a quarter of a bike. All features then repeat, which keeps the fit small.
-_HABIT_STEP = 0.25
+# The fit ends when it has converged, usually within 20 passes. To need this many is an error.
+_MAX_PASSES = 1_000
 
 
 def training_cutoff(spark: SparkSession, data_dir: str, settings: Settings) -> datetime:
@@ -70,16 +70,19 @@ def examples(snapshots: DataFrame, cutoff: datetime, settings: Settings = DEFAUL
             "is_rush": ~local.is_weekend & (local.time_period != OFF_PEAK),
         }
     )
-    same_hour = Window.partitionBy(STATION, "is_weekend", "hour").orderBy("day")
-    all_days = same_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def on_other_days(aggregate: Column) -> Column:
-        own_day = F.when(trains, aggregate.over(same_hour.rangeBetween(0, 0)))
-        return F.coalesce(aggregate.over(all_days), F.lit(0)) - F.coalesce(own_day, F.lit(0))
-
-    habit = on_other_days(F.sum("known_change")) / (on_other_days(F.count("known_change")) + 2)
-    habit = F.rint(habit / _HABIT_STEP) * _HABIT_STEP
-    return rows.dropna(subset=["part"]).withColumn("habit", habit)
+    same_hour = [STATION, "is_weekend", "hour"]
+    daily = rows.groupBy(*same_hour, "day").agg(
+        F.zeroifnull(F.sum("known_change")).alias("total"), F.count("known_change").alias("cases")
+    )
+    total, cases = (F.sum(name).over(Window.partitionBy(*same_hour)) for name in ("total", "cases"))
+    habits = daily.select(
+        *same_hour,
+        "day",
+        ((total - F.col("total")) / (cases - F.col("cases") + 2)).alias("on_other_days"),
+        (total / (cases + 2)).alias("on_all_days"),
+    )
+    habit = F.when(trains, F.col("on_other_days")).otherwise(F.col("on_all_days"))
+    return rows.dropna(subset=["part"]).join(habits, [*same_hour, "day"]).withColumn("habit", habit)
 
 
 def _training_and_scoring_rows(
@@ -88,7 +91,7 @@ def _training_and_scoring_rows(
     cutoff = training_cutoff(spark, data_dir, settings)
     rows = examples(read_period(spark, data_dir, settings), cutoff, settings)
     shared = (STATION, POLL, BIKES, DOCKS, "last_change", "trend", "habit", "part")
-    rows = publish(rows.select(*shared, *own_columns), scratch_folder(spark), Layout(("part",)))
+    rows = publish_in(None, "examples", rows.select(*shared, *own_columns), Layout(("part",)))
     return rows.where("part = 'train'"), rows.where("part = 'score'")
 
 
@@ -97,7 +100,7 @@ def _fit(
 ) -> Column | None:
     """A fitted linear model as an expression over the features; None with nothing to learn from.
 
-    Equal examples become one with a weight, so the fit's passes do not grow with the history.
+    Equal examples become one with a weight, which leaves the fit exactly as it is.
     """
     features = [feature.cast("double") for feature in features]
     names = [f"feature_{number}" for number in range(len(features))]
@@ -107,6 +110,8 @@ def _fit(
         return None
     vectors = cases.withColumn("features", array_to_vector(F.array(*names)))
     model = estimator.setWeightCol("count").fit(vectors)
+    if model.summary.totalIterations >= _MAX_PASSES:
+        raise ArithmeticError(f"the fit has not converged in {_MAX_PASSES} passes")
     terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients)]
     return sum(terms, F.lit(model.intercept))
 
@@ -148,7 +153,7 @@ def stockout_risk_model(
         F.try_divide(bikes, bikes + F.col(DOCKS)),
         *map(F.col, (BIKES, "last_change", "trend", "was_empty", "is_rush", "habit")),
     ]
-    classifier = LogisticRegression(maxIter=30, tol=1e-4, regParam=_RIDGE)
+    classifier = LogisticRegression(maxIter=_MAX_PASSES, regParam=_RIDGE)
     log_odds = _fit(classifier, training.where(bikes > 0), features, F.col("emptied"))
     risk = 1 / (1 + (bikes if log_odds is None else F.exp(-log_odds)))
     return scored.where(bikes > 0).select(STATION, POLL, BIKES, "emptied", risk.alias("risk"))

@@ -117,7 +117,7 @@ def test_usage_clusters_are_settled_and_tighter_than_groups_by_average(spark, da
     assert set(numbers) == {1, 2, 3, 4}
     clusters = [profiles[numbers == number] for number in (1, 2, 3, 4)]
     distances = [((profiles - cluster.mean(axis=0)) ** 2).sum(axis=1) for cluster in clusters]
-    assert np.mean(np.argmin(distances, axis=0) + 1 == numbers) >= 0.95
+    assert (np.argmin(distances, axis=0) + 1 == numbers).all()
     assert spread(clusters) <= spread(np.array_split(profiles[profiles.mean(axis=1).argsort()], 4))
 
 
