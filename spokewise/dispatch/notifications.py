@@ -1,34 +1,48 @@
 """What crews need to be told after a poll: only the alerts that changed."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.conditions import first_match
+from spokewise.functions.clock import MINUTE
+from spokewise.functions.conditions import first_match, holds
 from spokewise.functions.flow import STEP_REACH
-from spokewise.models.alerts import SEVERITIES, raise_alerts
+from spokewise.models.alerts import SEVERITIES, raise_alerts, severity_level
 from spokewise.models.staging import stage
 from spokewise.models.velocity import velocity_since
 from spokewise.models.zoning import add_zones
-from spokewise.schemas import POLL, STATION
+from spokewise.schemas import BIKES, DOCKS, POLL, STATION, VELOCITY
 from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.polls import latest_poll, polled_between
+from spokewise.sources.scratch import checkpointed
 from spokewise.sources.tables import open_run
 
+_VELOCITY_ALERTS = ("CRITICAL_DRAIN", "IMMINENT_EMPTY")
+
+
+def _without_doubles_of(rows: DataFrame, poll: datetime) -> DataFrame:
+    """Drop the polls of the minute before, which would leave this poll without a velocity."""
+    return rows.where((F.col(POLL) <= F.lit(poll - MINUTE)) | (F.col(POLL) >= F.lit(poll)))
+
 
 def alert_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The alerts that were raised, escalated, eased or cleared since the poll before the latest.
 
-    Where a station has several rows in a poll, its worst severity counts. The alert of a station
-    that has dropped out of service or out of the feed is 'unconfirmed', not cleared.
+    Polls less than a minute apart count as one, the later. Where a station has several rows in a
+    poll, its worst severity counts. An alert is 'unconfirmed', not cleared, if the latest poll
+    cannot tell: the station is out of service or out of the feed, or its counts or velocity are
+    unknown.
     """
     staged = stage(*open_run(spark, data_dir, settings))
     latest = latest_poll(staged)
     is_latest = F.col(POLL) == F.lit(latest)
-    previous = latest_poll(staged.where(~is_latest))
-    velocity = velocity_since(polled_between(staged, previous - STEP_REACH, None), previous)
+    previous = latest_poll(polled_between(staged, None, latest - MINUTE))
+    recent = polled_between(staged, previous - STEP_REACH, None)
+    recent = _without_doubles_of(_without_doubles_of(recent, latest), previous)
+    velocity = checkpointed(velocity_since(recent, previous))
 
-    severities = F.lit(list(SEVERITIES))
-    level = F.array_position(severities, F.col("alert_severity")).cast("int") - 1
+    severities, level = F.lit(list(SEVERITIES)), severity_level()
     levels = (
         raise_alerts(add_zones(velocity, settings))
         .groupBy(STATION, "alert_type")
@@ -37,18 +51,27 @@ def alert_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
             F.min(F.when(is_latest, level)).alias("now"),
         )
     )
-    reporting = staged.where(is_latest).groupBy(STATION).agg(F.lit(True).alias("is_reporting"))
+    evidence = (
+        velocity.where(is_latest)
+        .groupBy(STATION)
+        .agg(
+            F.some(F.isnotnull(VELOCITY)).alias("has_velocity"),
+            F.some(F.isnotnull(BIKES) & F.isnotnull(DOCKS)).alias("has_counts"),
+        )
+    )
+    needs_velocity = F.col("alert_type").isin(*_VELOCITY_ALERTS)
+    can_tell = holds(F.when(needs_velocity, F.col("has_velocity")).otherwise(F.col("has_counts")))
 
     before, now = F.col("before"), F.col("now")
     changes = [
         ("raised", before.isNull()),
-        ("unconfirmed", F.isnull("is_reporting")),
+        ("unconfirmed", now.isNull() & ~can_tell),
         ("cleared", now.isNull()),
         ("escalated", now < before),
     ]
     return (
         levels.where(~before.eqNullSafe(now))
-        .join(reporting, STATION, "left")
+        .join(evidence, STATION, "left")
         .select(
             STATION,
             F.lit(latest).alias(POLL),

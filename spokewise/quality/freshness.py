@@ -9,14 +9,13 @@ from spokewise.functions import ColumnOrName
 from spokewise.functions.clock import MICROSECOND, MINUTE, SECOND, elapsed, micros
 from spokewise.functions.conditions import first_match
 from spokewise.schemas import POLL
-from spokewise.settings import Settings
+from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.tables import newest_snapshots
 
 WARN_AFTER = 30 * MINUTE
 ERROR_AFTER = 60 * MINUTE
 
-# A fixed check time makes the report repeatable. Live monitoring leaves `as_of` open instead.
-FIXED_CHECK_TIME = Settings(as_of=datetime(2023, 1, 31, 15, 30, tzinfo=timezone.utc))
+MORNING_REVIEW = Settings(as_of=datetime(2023, 1, 31, 15, 30, tzinfo=timezone.utc))
 
 
 def silence_level(last_poll: ColumnOrName, until: ColumnOrName) -> Column:
@@ -27,7 +26,7 @@ def silence_level(last_poll: ColumnOrName, until: ColumnOrName) -> Column:
 
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, settings: Settings = FIXED_CHECK_TIME
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One row with the latest poll, its age and a verdict, at `as_of` or else by the clock."""
     checked_at = settings.as_of or datetime.now(timezone.utc)
@@ -40,3 +39,8 @@ def source_freshness(
             "status": silence_level("last_loaded_at", "checked_at"),
         }
     )
+
+
+def freshness_at_morning_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same check at one fixed time, for a report that comes out alike whenever it is run."""
+    return source_freshness(spark, data_dir, MORNING_REVIEW)
