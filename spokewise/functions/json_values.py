@@ -4,6 +4,10 @@ Payloads are parsed with a declared structure whose leaves are variants. That ke
 that is absent, one that is null and one of the wrong type, which `from_json` alone would blur.
 """
 
+from functools import reduce
+from operator import getitem
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +19,38 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TIMESTAMP_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
-def with_parsed_payload(documents: DataFrame, fields: str) -> DataFrame:
-    """Add `is_json` and `body`, the payload as a struct of `fields`. Parts that don't fit are null.
+class Envelope(NamedTuple):
+    """A payload with `last_updated` and, at `path`, a list of objects of the type `entry`."""
+
+    path: tuple[str, ...]
+    entry: str
+
+    def schema(self, entry: str) -> str:
+        fields = f"`{self.path[-1]}`: array<{entry}>"
+        for name in reversed(self.path[:-1]):
+            fields = f"`{name}`: struct<{fields}>"
+        return f"array<struct<last_updated: variant, {fields}, _checksum: string>>"
+
+    def parse(self, listed: Column) -> Column:
+        """A JSON list of such payloads, or null if it is not valid.
+
+        A variant cannot hold an object that repeats a key, although JSON allows it. Such a text is
+        parsed entry by entry instead, so that an entry of another type spoils only itself.
+        """
+
+        def with_entries(item: Column) -> Column:
+            texts = reduce(getitem, self.path, item)
+            entries = F.transform(texts, lambda text: F.from_json(text, self.entry, _STRICT))
+            return item.withField(".".join(f"`{name}`" for name in self.path), entries)
+
+        return F.coalesce(
+            F.try_variant_get(F.try_parse_json(listed), "$", self.schema(self.entry)),
+            F.transform(F.from_json(listed, self.schema("string"), _STRICT), with_entries),
+        )
+
+
+def with_parsed_payload(documents: DataFrame, envelope: Envelope) -> DataFrame:
+    """Add `is_json` and `body`, the payload as a struct. Parts that don't fit are null.
 
     Spark's parsers stop after the first value and would accept any text that follows it. The
     payload is therefore parsed as the first item of a list, and counts only if the second item,
@@ -24,14 +58,8 @@ def with_parsed_payload(documents: DataFrame, fields: str) -> DataFrame:
     """
     checksum = F.xxhash64("payload").cast("string")
     listed = F.concat(F.lit("["), "payload", F.lit(', {"_checksum": "'), checksum, F.lit('"}]'))
-    schema = f"array<struct<{fields}, _checksum: string>>"
-    items = F.coalesce(
-        F.try_variant_get(F.try_parse_json(listed), "$", schema),
-        # A variant cannot hold an object that repeats a key, although JSON allows it.
-        F.from_json(listed, schema, _STRICT),
-    )
     # Exploding one item keeps the optimizer from copying the parse into each filter that uses it.
-    parse = F.struct(items.alias("_items"), checksum.alias("_checksum"))
+    parse = F.struct(envelope.parse(listed).alias("_items"), checksum.alias("_checksum"))
     parsed = documents.select("*", F.inline(F.array(parse)))
     is_json = holds(F.get("_items", 1)["_checksum"] == F.col("_checksum"))
     body = F.when(is_json, F.get("_items", 0))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.json_values import json_string, with_parsed_payload
+from spokewise.functions.json_values import Envelope, json_string, with_parsed_payload
 from spokewise.schemas import FETCHED
 from spokewise.sources.scratch import checkpointed
 from spokewise.sources.tables import MANIFESTS, read_documents
@@ -17,7 +17,7 @@ def feed_addresses(manifests: DataFrame, language: str = "en") -> DataFrame:
     A manifest is usable if it lists feeds in the language and all of them have a name and an
     address. The rows of each group's latest usable manifest are marked as current.
     """
-    schema = f"data: struct<`{language}`: struct<feeds: array<{_FEED_ENTRY}>>>"
+    envelope = Envelope(("data", language, "feeds"), _FEED_ENTRY)
     feeds = F.transform(
         F.col("body.data")[language]["feeds"],
         lambda feed: F.struct(
@@ -26,7 +26,7 @@ def feed_addresses(manifests: DataFrame, language: str = "en") -> DataFrame:
     )
     is_complete = F.forall("feeds", lambda feed: feed.feed_name.isNotNull() & feed.url.isNotNull())
     usable = checkpointed(
-        with_parsed_payload(manifests, schema)
+        with_parsed_payload(manifests, envelope)
         .select("doc_id", "group_id", FETCHED, feeds.alias("feeds"))
         .where((F.array_size("feeds") > 0) & is_complete)
     )

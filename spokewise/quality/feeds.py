@@ -3,20 +3,26 @@
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import HOUR, ONE_DAY, SECOND, elapsed, period_number, period_start
 from spokewise.functions.conditions import first_match
-from spokewise.functions.json_values import json_string, with_parsed_payload
-from spokewise.ingestion.documents import INFORMATION, STATION_FEEDS, Feed, check_documents
+from spokewise.functions.json_values import Envelope, json_string, with_parsed_payload
+from spokewise.ingestion.documents import (
+    INFORMATION,
+    STATION_FEEDS,
+    STATION_LIST,
+    Feed,
+    check_documents,
+)
 from spokewise.operators.running import with_preceding
 from spokewise.schemas import FETCHED, POLL, STATION
 from spokewise.sources.tables import STATUS_FEED, read_documents, read_snapshots, read_table
 
 LATE_AFTER_SECONDS = 1800
 
-_ANY_FIELDS = "data: struct<stations: array<map<string, variant>>>"
+_ANY_FIELDS = Envelope(STATION_LIST, "map<string, variant>")
 
 
 def _for_both_feeds(
@@ -37,11 +43,23 @@ def feed_document_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_both_feeds(spark, data_dir, _verdicts)
 
 
+def _distinct_fields(entry: Column) -> Column:
+    """An entry's fields and values. Of a field that it names twice, the last value counts."""
+    names = F.reverse(F.map_keys(entry))
+    each_once = F.filter(
+        F.reverse(F.map_entries(entry)),
+        lambda field, place: F.array_position(names, field["key"]) == place + 1,
+    )
+    has_repeats = F.size(F.array_distinct(F.map_keys(entry))) < F.size(entry)
+    return F.when(has_repeats, each_once).otherwise(F.map_entries(entry))
+
+
 def _fields_sent(documents: DataFrame, feed: Feed) -> DataFrame:
+    fields = F.inline(_distinct_fields(F.col("entry"))).alias("field", "value")
     per_document = (
         with_parsed_payload(documents, _ANY_FIELDS)
         .select("doc_id", FETCHED, F.explode("body.data.stations").alias("entry"))
-        .select("doc_id", FETCHED, F.explode("entry").alias("field", "value"))
+        .select("doc_id", FETCHED, fields)
         .groupBy("doc_id", FETCHED, "field")
         .agg(F.count("*").alias("entries"), F.count_if(F.is_variant_null("value")).alias("nulls"))
     )
@@ -64,7 +82,7 @@ def orphan_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations that are polled but never described, or described but never polled."""
     information = read_documents(spark, data_dir, INFORMATION.name)
     listings = (
-        with_parsed_payload(information, INFORMATION.schema)
+        with_parsed_payload(information, INFORMATION.envelope)
         .select(FETCHED, F.explode(f"body.data.stations.{STATION}").alias("id"))
         .select(json_string(F.col("id")), FETCHED, F.lit(False))
     )
