@@ -1,4 +1,7 @@
-"""File extract: each poll's valid rows as a time-stamped Parquet folder, with a summary."""
+"""File extract: each poll's valid rows as a time-stamped Parquet folder, with a report."""
+
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,12 +10,16 @@ from spokewise.functions.clock import SECOND, period_start, utc_wall_time
 from spokewise.functions.stock import is_operating
 from spokewise.ingestion.enrichment import snapshot_rows
 from spokewise.ingestion.load import enrich_feeds, read_feeds, summarize, with_retries
-from spokewise.ingestion.validation import rejected_rows, valid_rows
+from spokewise.ingestion.validation import is_valid, rejected_rows, valid_rows
+from spokewise.reports.polls import emptiest_and_fullest
 from spokewise.schemas import LOW_BIKES, LOW_DOCKS, POLL, STATION
 from spokewise.session import side_by_side
 from spokewise.sources.scratch import cached, checkpointed, scratch_folder
 from spokewise.sources.sinks import Layout, overwrite_partitions, publish
 
+logger = logging.getLogger(__name__)
+
+LOGGED_REJECTS = 20
 _LAYOUT = Layout(("snapshot_name",), (POLL, STATION), pieces=1)
 
 
@@ -22,19 +29,50 @@ def _snapshot_name() -> Column:
     return F.concat(F.lit("snapshot_"), F.translate(second, " -:", "T"), F.lit("Z"))
 
 
+def summary(rows: DataFrame) -> DataFrame:
+    """The counts of every snapshot that has a valid row."""
+    counted = {
+        "total_stations": F.col("is_valid"),
+        "stations_offline": F.col("is_valid") & ~is_operating(),
+        "critical_bike_shortage": F.col("is_valid") & F.col(LOW_BIKES),
+        "critical_dock_shortage": F.col("is_valid") & F.col(LOW_DOCKS),
+        "rejected_rows": ~F.col("is_valid"),
+    }
+    return (
+        rows.withColumn("is_valid", is_valid())
+        .groupBy(_snapshot_name().alias("snapshot_name"))
+        .agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
+        .where("total_stations > 0")
+    )
+
+
+def poll_report(rows: DataFrame) -> DataFrame:
+    """The summary beside each snapshot's emptiest and fullest stations, or side 'none' without."""
+    saved = valid_rows(rows).withColumn(POLL, period_start(POLL, SECOND))
+    listed = emptiest_and_fullest(saved).withColumn("snapshot_name", _snapshot_name()).drop(POLL)
+    return summary(rows).join(listed, "snapshot_name", "left").fillna({"side": "none", "place": 0})
+
+
 def extract_snapshots(
-    status: DataFrame, information: DataFrame, output: str | None, save: bool = True
+    status: DataFrame,
+    information: DataFrame,
+    output: str | None,
+    save: bool = True,
+    report: Callable[[DataFrame], DataFrame] = summary,
 ) -> DataFrame:
-    """Validate landed documents, save one snapshot per poll and return a summary row for each.
+    """Validate landed documents, save one snapshot per poll and return a `report` on all rows.
 
     Snapshots go to `output/snapshots`, replacing those of the same name; the rows that failed are
-    published at `output/rejected_rows`. With `save` off nothing is written there.
+    published at `output/rejected_rows`, and the first few are logged. With `save` off nothing is
+    written there.
     """
     if save and not output:
         raise ValueError("an extract needs an output folder, unless saving is switched off")
     with cached(enrich_feeds(status, information)) as enriched:
-        summarize(enriched, dry_run=not save)
         rows = snapshot_rows(enriched)
+        if summarize(enriched, dry_run=not save).validation_errors:
+            for station, error in rejected_rows(rows).select(STATION, "error").take(LOGGED_REJECTS):
+                logger.warning("station %r is rejected: %s", station, error)
         valid = valid_rows(rows).withColumn("snapshot_name", _snapshot_name())
 
         def write() -> None:
@@ -46,17 +84,20 @@ def extract_snapshots(
 
         if save:
             with_retries(write, output)
-        summary = valid.groupBy("snapshot_name").agg(
-            F.count("*").alias("total_stations"),
-            F.count_if(~is_operating()).alias("stations_offline"),
-            F.count_if(LOW_BIKES).alias("critical_bike_shortage"),
-            F.count_if(LOW_DOCKS).alias("critical_dock_shortage"),
-        )
-        return checkpointed(summary)
+        return checkpointed(report(rows))
 
 
 def extract_snapshot_folders(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Save every poll of the landed documents as a Parquet snapshot, and summarise each."""
-    return extract_snapshots(*read_feeds(spark, data_dir), target or scratch_folder(spark))
+    target = target or scratch_folder(spark)
+    return extract_snapshots(*read_feeds(spark, data_dir), target).drop("rejected_rows")
+
+
+def extract_poll_report(
+    spark: SparkSession, data_dir: str, target: str | None = None, save: bool = True
+) -> DataFrame:
+    """Extract every poll, and report its counts, rejects and five emptiest and fullest stations."""
+    target = target or scratch_folder(spark)
+    return extract_snapshots(*read_feeds(spark, data_dir), target, save, poll_report)

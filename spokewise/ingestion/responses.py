@@ -6,51 +6,114 @@ The poller stores each response, exactly as sent, under the time of its poll in
 
 The folders name the feed's table and the station group. A system without groups leaves the number
 out. Files must appear whole, so the poller writes under another name first and then renames.
-Spark's file source passes over files of zero bytes, so an empty response leaves no document.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.schemas import FETCHED
+from spokewise.functions.clock import utc_date
+from spokewise.schemas import ARRIVAL, FETCHED
 from spokewise.sources.folders import Location
 from spokewise.sources.tables import FEEDS, table_path
 from spokewise.streaming.batches import trigger
 
+logger = logging.getLogger(__name__)
+
+_FILE_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.json"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # A document's id is its group followed by the ten digits of its poll's epoch second.
 _IDS_PER_GROUP = 10**10
 
 
-def as_documents(files: DataFrame) -> DataFrame:
-    """Rows of Spark's binary file source as landed documents. Other file names are passed over."""
+class Oddities(NamedTuple):
+    """How many of a feed's JSON files have no bytes, and how many no poll time in their name."""
+
+    empty: int
+    misnamed: int
+
+
+def _poll_time() -> Column:
     stamp = F.regexp_extract("path", r"/raw_(\d{8}T\d{6}Z)\.json$", 1)
-    fetched = F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmmssX"))
-    folder = F.regexp_extract("path", r"/(\d+)/[^/]*$", 1)
-    group = F.coalesce(folder.try_cast("bigint"), F.lit(0))
+    return F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmmssX"))
+
+
+def _group() -> Column:
+    return F.zeroifnull(F.regexp_extract("path", r"/(\d+)/[^/]*$", 1).try_cast("bigint"))
+
+
+def as_documents(files: DataFrame) -> DataFrame:
+    """Rows of Spark's binary file source as landed documents, if their names give a poll time."""
     return files.select(
-        (group * _IDS_PER_GROUP + F.unix_seconds(fetched)).alias("doc_id"),
-        group.alias("group_id"),
-        fetched.alias(FETCHED),
+        (_group() * _IDS_PER_GROUP + F.unix_seconds(_poll_time())).alias("doc_id"),
+        _group().alias("group_id"),
+        _poll_time().alias(FETCHED),
         F.col("modificationTime").alias("landed_at_utc"),
         F.col("content").cast("string").alias("payload"),
     ).where(F.isnotnull(FETCHED))
 
 
-def start_landing(
-    spark: SparkSession, responses: str, data_dir: str, every: str | None = None
-) -> list[StreamingQuery]:
-    """Append each new response file once to its feed's table. Starts one query per feed."""
+def _feed_folders(spark: SparkSession, responses: str) -> list[str]:
     feeds = [feed for feed in FEEDS if (Location(spark, responses) / feed).is_folder()]
     if not feeds:
         raise FileNotFoundError(f"{responses} has none of the folders {', '.join(FEEDS)}")
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="raw_*.json")
-    return [
-        as_documents(reader.load(f"{responses}/{feed}"))
-        .writeStream.option("checkpointLocation", f"{data_dir}/landing/{feed}")
-        .trigger(**trigger(every))
-        .start(table_path(data_dir, feed), format="parquet")
-        for feed in feeds
-    ]
+    return feeds
+
+
+def _stand_ins(spark: SparkSession, data_dir: str, feed: str) -> Location:
+    return Location(spark, data_dir) / "landing" / "empty_responses" / feed
+
+
+def note_oddities(spark: SparkSession, responses: str, data_dir: str) -> dict[str, Oddities]:
+    """Count and log each feed's empty and misnamed files, and see that the empty ones are landed.
+
+    Spark lists a file of zero bytes but gives no row for it. Each therefore gets a stand-in, which
+    lands as a document with an empty payload and is then set aside as unreadable.
+    """
+    found = {}
+    for feed in _feed_folders(spark, responses):
+        files = spark.read.load(f"{responses}/{feed}", "binaryFile", **_FILE_OPTIONS)
+        paths = pa.array(files.inputFiles(), pa.string())
+        listed = spark.createDataFrame(pa.table({"path": paths}))
+        name = F.concat_ws("/", _group(), F.substring_index("path", "/", -1))
+        empty = listed.where(_poll_time().isNotNull()).select(name).subtract(files.select(name))
+        stand_ins = [_stand_ins(spark, data_dir, feed) / name for (name,) in empty.collect()]
+        for stand_in in stand_ins:
+            if not stand_in.exists():
+                unfinished = Location(spark, f"{stand_in.path}.part")
+                unfinished.write_text("empty", overwrite=True)
+                unfinished.move_to(stand_in)
+        found[feed] = Oddities(len(stand_ins), listed.where(_poll_time().isNull()).count())
+        if any(found[feed]):
+            logger.warning("%s/%s: %s", responses, feed, found[feed])
+    return found
+
+
+def start_landing(
+    spark: SparkSession, responses: str, data_dir: str, every: str | None = None
+) -> list[StreamingQuery]:
+    """Append each new response file once to its feed's table. Starts one query per feed.
+
+    Call `note_oddities` first, and now and then while the queries run.
+    """
+
+    def start(feed: str) -> StreamingQuery:
+        stand_ins = _stand_ins(spark, data_dir, feed)
+        stand_ins.make_folder()
+        sent, empty = (
+            spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
+            for folder in (f"{responses}/{feed}", stand_ins.path)
+        )
+        return (
+            as_documents(sent.unionByName(empty.withColumn("content", F.lit(b""))))
+            .withColumn(ARRIVAL, utc_date(F.current_timestamp()))
+            .writeStream.option("checkpointLocation", f"{data_dir}/landing/{feed}")
+            .trigger(**trigger(every))
+            .start(table_path(data_dir, feed), format="parquet", partitionBy=ARRIVAL)
+        )
+
+    return [start(feed) for feed in _feed_folders(spark, responses)]

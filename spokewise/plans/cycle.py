@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.ingestion.load import LoadReport, load_documents, read_feeds
+from spokewise.ingestion.load import LoadReport, load_waiting
 from spokewise.models.alerts import BRIEF_COLUMNS
 from spokewise.plans.build import build_models
 from spokewise.quality.column_checks import run_column_checks
@@ -35,7 +35,7 @@ def run_cycle(
     so after a stop the cycle is simply run again.
     """
     copy_history(spark, data_dir, target)
-    report = load_documents(*read_feeds(spark, data_dir), target)
+    report = load_waiting(spark, data_dir, target)
     snapshots, settings = open_run(spark, target, settings)
     models = build_models(snapshots, f"{target}/models", settings)
     alerts, velocity = models["rebalancing_alerts"], models["station_velocity"]

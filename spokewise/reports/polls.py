@@ -11,6 +11,7 @@ from spokewise.settings import WHOLE_HISTORY, Settings
 from spokewise.sources.scratch import checkpointed
 from spokewise.sources.tables import read_period
 
+PLACES = 5
 _SHARE = "availability_pct"
 
 
@@ -31,12 +32,10 @@ def _contenders(rows: DataFrame, places: int) -> DataFrame:
     return rows.join(broadcast_if_small(bounds), is_beaten, "left_anti")
 
 
-def emptiest_and_fullest_stations(
-    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY, places: int = 5
-) -> DataFrame:
-    """The emptiest and the fullest operating stations of every poll. Equal rows count once."""
+def emptiest_and_fullest(snapshots: DataFrame, places: int = PLACES) -> DataFrame:
+    """The operating stations at both ends of every poll, with their `side` and `place`."""
     shown = (STATION, "short_name", "name", BIKES, TOTAL, _SHARE)
-    rows = read_period(spark, data_dir, settings).where(is_operating()).select(POLL, *shown)
+    rows = snapshots.where(is_operating()).select(POLL, *shown)
     contenders = _contenders(rows.dropna(subset=[_SHARE]), places).distinct()
     sides = F.create_map(F.lit("emptiest"), F.col(_SHARE), F.lit("fullest"), -F.col(_SHARE))
     sided = contenders.select("*", F.explode(sides).alias("side", "sort_key"))
@@ -44,6 +43,13 @@ def emptiest_and_fullest_stations(
     return first_places(sided, [POLL, "side"], order, places).select(POLL, "side", "place", *shown)
 
 
+def emptiest_and_fullest_stations(
+    spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY, places: int = PLACES
+) -> DataFrame:
+    """The emptiest and the fullest operating stations of every poll. Equal rows count once."""
+    return emptiest_and_fullest(read_period(spark, data_dir, settings), places)
+
+
 def availability_ranking(
     spark: SparkSession, data_dir: str, settings: Settings = WHOLE_HISTORY
 ) -> DataFrame:

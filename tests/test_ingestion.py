@@ -19,17 +19,37 @@ from spokewise.ingestion.load import (
     enrich_feeds,
     load_documents,
     load_rejects,
+    load_waiting,
     read_feeds,
     read_loaded,
 )
-from spokewise.ingestion.responses import start_landing
+from spokewise.ingestion.responses import note_oddities, start_landing
 from spokewise.ingestion.validation import rejected_rows
 from spokewise.operators import joins
-from spokewise.schemas import BIKES, LOW_BIKES, LOW_DOCKS, POLL, SNAPSHOT_COLUMNS, STATION, TOTAL
+from spokewise.schemas import (
+    ARRIVAL,
+    BIKES,
+    LOW_BIKES,
+    LOW_DOCKS,
+    POLL,
+    SNAPSHOT_COLUMNS,
+    STATION,
+    TOTAL,
+)
 from spokewise.sources.folders import Location
 from spokewise.sources.tables import STATUS_FEED, read_table
-from tests.compare import assert_same_rows, data_files, records, stated_result, values
-from tests.made_up import MORNING, at, document, frame, information_entry, snapshot, status_entry
+from tests.compare import assert_same_rows, data_files, plan_of, records, stated_result, values
+from tests.made_up import (
+    MORNING,
+    as_arrow,
+    at,
+    deliver,
+    document,
+    frame,
+    information_entry,
+    snapshot,
+    status_entry,
+)
 
 
 @pytest.fixture
@@ -102,6 +122,7 @@ def test_only_strict_and_complete_json_is_usable(landed):
         (f" \n{good}\n", "ok"),
         (good.replace('"is_renting": 1', '"is_renting": null'), "ok"),
         (good.replace('"is_renting": 1', '"is_renting": 0, "is_renting": 1'), "ok"),
+        (good.replace('"data"', '"ttl": 1, "ttl": 1, "data"').replace("[", "[7, "), "ok"),
         (good.replace("is_renting", "Is_Renting"), "missing_fields"),
         (good.replace("last_updated", "updated"), "no_time"),
         (f"[{good}]", "no_station_list"),
@@ -140,6 +161,8 @@ def test_a_poll_gets_the_information_that_was_current_for_its_group(landed):
 def test_information_too_large_to_broadcast_is_shuffled(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     rejects = load_rejects(spark, odd_dir)
+    above_the_entries, _, _ = plan_of(rejects).partition("Generate posexplode")
+    assert above_the_entries.count("Exchange") == 1
     assert_same_rows(rejects, stated_result("load_rejects", odd_dir))
     assert "SortMergeJoin [information_id" in rejects._jdf.queryExecution().toString()
 
@@ -241,7 +264,7 @@ def test_feeds_that_cannot_be_read_are_no_write_failure(spark, tmp_path, target)
 
 
 def test_an_extract_saves_each_poll_under_its_name(feeds, target):
-    summary = [("snapshot_20230131T140000Z", 2, 0, 1, 0)]
+    summary = [("snapshot_20230131T140000Z", 2, 0, 1, 0, 1)]
     unsaved = extract_snapshots(*feeds, target, save=False)
     assert values(unsaved, *unsaved.columns) == summary
     assert not Path(target).exists()
@@ -272,18 +295,40 @@ def test_the_directory_does_not_depend_on_order_or_repeats(spark, odd_dir, targe
 
 
 def test_saved_responses_are_landed_once_each(spark, tmp_path, target):
-    def land(files: dict[str, str]) -> None:
+    def land(files: dict[str, str]) -> dict:
         for name, text in files.items():
             path = tmp_path / "responses" / STATUS_FEED / name
             path.parent.mkdir(parents=True, exist_ok=True)
             path.write_text(text, encoding="utf-8")
+        oddities = note_oddities(spark, str(tmp_path / "responses"), target)
         for query in start_landing(spark, str(tmp_path / "responses"), target):
             query.awaitTermination()
+        return oddities
 
     land({"raw_20230131T140000Z.json": '{\n  "ñ": 1\n}', "raw_notes.json": "{}"})
     land({"7/raw_20230131T141500Z.json": "{", "7/raw_20230131T143000Z.json.part": "{"})
+    assert land({"7/raw_20230131T144500Z.json": ""}) == land({}) == {STATUS_FEED: (1, 1)}
     documents = read_table(spark, target, STATUS_FEED)
+    assert ARRIVAL in documents.columns
     assert values(documents, "doc_id", "group_id", "fetched_at_utc", "payload") == [
         (1_675_173_600, 0, MORNING, '{\n  "ñ": 1\n}'),
         (71_675_174_500, 7, at(15), "{"),
+        (71_675_176_300, 7, at(45), ""),
     ]
+
+
+def test_a_load_opens_no_old_arrivals_and_still_takes_late_fetches(spark, tmp_path, target):
+    def arrive(day: int, minutes: int) -> Path:
+        file = tmp_path / f"status_feed.parquet/{ARRIVAL}=2023-02-0{day}/part-{minutes}.parquet"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        landed = document(minutes, at(minutes), [status_entry("a")])
+        pq.write_table(as_arrow(STATUS_FEED, [landed]), file)
+        return file
+
+    deliver(tmp_path, "information_feed", [document(1, MORNING, [information_entry("a")])])
+    old, _ = arrive(1, 30), arrive(2, 45)
+    assert load_waiting(spark, str(tmp_path), target).documents == 2
+    old.write_text("made-up damage, which a load would trip over if it opened this file")
+    arrive(2, 60), arrive(3, 15)
+    assert load_waiting(spark, str(tmp_path), target).documents == 2
+    assert values(read_loaded(spark, target), POLL) == [(at(m),) for m in (15, 30, 45, 60)]
