@@ -16,7 +16,6 @@ from spokewise.sources.sinks import SNAPSHOT_LAYOUT
 from spokewise.sources.tables import SNAPSHOTS, read_if_present, table_path
 
 _KEY = [STATION, POLL]
-# Rewritten days record what the merge did to each row. Readers of the 21 columns do not see it.
 _ACTION = "merge_action"
 
 
@@ -28,7 +27,7 @@ def _one_per_key(rows: DataFrame) -> DataFrame:
 
 
 def _read_history(spark: SparkSession, target: str) -> DataFrame:
-    types = {**SNAPSHOT_TYPES, _ACTION: "string", DAY: "date"}
+    types = {**SNAPSHOT_TYPES, DAY: "date"}
     return nan_as_null(read_if_present(spark, table_path(target, SNAPSHOTS), types))
 
 
@@ -36,7 +35,7 @@ def merge_snapshots(rows: DataFrame, target: str) -> DataFrame:
     """Upsert rows into the target's landing table, and return that table with a `merge_action`.
 
     A row replaces all stored rows of its station and poll. Only the days that the rows fall on
-    are read and rewritten.
+    are read and rewritten. The action is not stored.
     """
     spark = rows.sparkSession
     journal = Journal(spark, target)
@@ -46,14 +45,14 @@ def merge_snapshots(rows: DataFrame, target: str) -> DataFrame:
     stored = _read_history(spark, target).where(is_touched).select(*SNAPSHOT_COLUMNS)
 
     keys = broadcast_if_small(source.select(*_KEY))
-    kept = stored.join(keys, _KEY, "left_anti").withColumn(_ACTION, F.lit("kept"))
     known = stored.join(keys, _KEY, "left_semi").groupBy(*_KEY).agg(F.lit("updated").alias(_ACTION))
-    upserts = source.join(known.hint("merge"), _KEY, "left").fillna({_ACTION: "inserted"})
-    days = upserts.unionByName(kept).select(*SNAPSHOT_COLUMNS, _ACTION)
+    actions = source.select(*_KEY).join(known.hint("merge"), _KEY, "left")
+    actions = checkpointed(actions.fillna({_ACTION: "inserted"}))
+    days = source.unionByName(stored.join(keys, _KEY, "left_anti"))
     journal.replace_days({SNAPSHOTS: (days, SNAPSHOT_LAYOUT)})
 
-    action = F.when(is_touched, F.col(_ACTION)).otherwise("kept")
-    return _read_history(spark, target).select(*SNAPSHOT_COLUMNS, action.alias(_ACTION))
+    merged = _read_history(spark, target).join(broadcast_if_small(actions), _KEY, "left")
+    return merged.select(*SNAPSHOT_COLUMNS, _ACTION).fillna({_ACTION: "kept"})
 
 
 def replay_documents(status: DataFrame, information: DataFrame, target: str) -> DataFrame:

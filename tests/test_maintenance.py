@@ -1,7 +1,7 @@
 """Replay, compaction, retention and added columns: what they change, and what they leave alone."""
 
 from datetime import date
-from uuid import uuid4
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +10,13 @@ from spokewise.maintenance.compaction import write_compacted
 from spokewise.maintenance.evolution import append_days
 from spokewise.maintenance.replay import merge_snapshots
 from spokewise.maintenance.retention import drop_expired_days
-from spokewise.schemas import BIKES, DAY, STATION
+from spokewise.maintenance.upkeep import Upkeep, maintain_landing_table, maintain_table
+from spokewise.models.staging import staged_snapshots
+from spokewise.schemas import BIKES, DAY, SNAPSHOT_COLUMNS, STATION
 from spokewise.sources.folders import Location
 from spokewise.sources.sinks import COPY_LAYOUT
 from spokewise.sources.tables import SNAPSHOTS, read_snapshots, table_path
-from tests.compare import assert_same_rows, data_files, values
+from tests.compare import assert_same_rows, data_files, stated_result, values
 from tests.made_up import DAY_MINUTES, MORNING, at, frame, snapshot
 
 
@@ -38,56 +40,86 @@ def test_a_merge_replaces_whole_keys_and_leaves_other_days_untouched(repairs, ta
         ("c", 8, "inserted"),
     ]
     assert files and data_files(day_before) == files
+    stored = repairs.sparkSession.read.parquet(table_path(target, SNAPSHOTS), mergeSchema=True)
+    assert stored.columns == [*SNAPSHOT_COLUMNS, DAY]
 
 
-@pytest.mark.parametrize("moves_before_stop", range(4))
-def test_a_merge_that_stopped_at_any_point_ends_in_the_same_table(
-    repairs, target, monkeypatch, moves_before_stop
-):
-    move, allowed = Location.move_to, iter(range(moves_before_stop))
+def stop_after_moves(patch, moves: int) -> None:
+    move, allowed = Location.move_to, iter(range(moves))
 
     def move_until_stopped(source, destination):
         if next(allowed, None) is None:
             raise OSError("stopped")
         move(source, destination)
 
+    patch.setattr(Location, "move_to", move_until_stopped)
+
+
+@pytest.mark.parametrize("moves_before_stop", range(4))
+def test_a_merge_that_stopped_at_any_point_ends_in_the_same_table(
+    repairs, target, monkeypatch, moves_before_stop
+):
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Location, "move_to", move_until_stopped)
+        stop_after_moves(patch, moves_before_stop)
         merge_snapshots(repairs, target)
     merged = values(merge_snapshots(repairs, target), STATION, BIKES)
     assert merged == [("a", 1), ("a", 7), ("b", 2), ("b", 2), ("c", 8)]
 
 
-def test_compacting_a_compacted_table_changes_nothing(spark, odd_dir, target):
+def test_a_table_that_was_compacted_twice_serves_as_the_landing_table(spark, odd_dir, target):
     snapshots = read_snapshots(spark, odd_dir)
-    compacted = write_compacted(snapshots, target)
-    assert compacted.count() < snapshots.count()
-    assert_same_rows(write_compacted(compacted, target), compacted)
+    once = write_compacted(snapshots, target).toArrow()
+    assert len(once) < snapshots.count()
+    assert_same_rows(write_compacted(read_snapshots(spark, target), target), once)
+    assert_same_rows(staged_snapshots(spark, target), staged_snapshots(spark, odd_dir).distinct())
+    assert all(name.startswith(f"{SNAPSHOTS}.parquet/") for name in data_files(target))
 
 
 @pytest.fixture
-def aged_rows(spark):
-    return frame(spark, [snapshot(str(age), at(-age * DAY_MINUTES)) for age in (0, 90, 91)])
+def aged_table(spark, target) -> str:
+    """A landing table with rows that are 0, 90 and 91 days old. The newest is there twice."""
+    rows = frame(spark, [snapshot(str(age), at(-age * DAY_MINUTES)) for age in (0, 0, 90, 91)])
+    COPY_LAYOUT.writer(rows).parquet(table_path(target, SNAPSHOTS))
+    return table_path(target, SNAPSHOTS)
 
 
-def test_retention_drops_whole_days_from_the_table_and_no_file(spark, aged_rows, target):
-    table = f"snapshots_{uuid4().hex}"
-    COPY_LAYOUT.writer(aged_rows).saveAsTable(table, "parquet", path=target)
-    files = data_files(target)
+def test_no_reader_finds_an_expired_day_and_kept_files_are_untouched(spark, aged_table, target):
+    kept = {name: time for name, time in data_files(aged_table).items() if "11-01" not in name}
     with pytest.raises(ValueError, match="negative"):
-        drop_expired_days(spark, table, -1)
-    assert drop_expired_days(spark, table, 0) == []
-    assert drop_expired_days(spark, table) == [date(2022, 11, 1)]
-    assert drop_expired_days(spark, table) == []
-    assert values(spark.table(table), STATION) == [("0",), ("90",)]
-    assert data_files(target) == files
+        drop_expired_days(spark, target, -1)
+    assert drop_expired_days(spark, target, 0) == []
+    assert drop_expired_days(spark, target) == [date(2022, 11, 1)]
+    assert drop_expired_days(spark, target) == []
+    assert values(spark.read.parquet(aged_table), STATION) == [("0",), ("0",), ("90",)]
+    assert data_files(aged_table) == kept
+    assert len(data_files(Path(target, "journal"))) == 1
+
+
+def test_retention_refuses_a_table_that_is_not_stored_by_day(spark, odd_dir):
+    with pytest.raises(ValueError, match="not partitioned"):
+        drop_expired_days(spark, odd_dir)
+
+
+@pytest.mark.parametrize("moves_before_stop", range(5))
+def test_upkeep_that_stopped_at_any_point_ends_in_the_same_table(
+    spark, aged_table, target, monkeypatch, moves_before_stop
+):
+    sound_day = data_files(f"{aged_table}/ingest_date=2022-11-02")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_after_moves(patch, moves_before_stop)
+        maintain_table(spark, target)
+    maintain_table(spark, target)
+    assert values(read_snapshots(spark, target), STATION) == [("0",), ("90",)]
+    assert data_files(f"{aged_table}/ingest_date=2022-11-02") == sound_day
+    assert maintain_table(spark, target) == Upkeep([], [])
 
 
-def test_retention_refuses_a_table_whose_files_it_would_delete(spark, aged_rows):
-    table = f"snapshots_{uuid4().hex}"
-    COPY_LAYOUT.writer(aged_rows).saveAsTable(table, "parquet")
-    with pytest.raises(ValueError, match="no external table"):
-        drop_expired_days(spark, table)
+def test_loading_and_maintaining_again_changes_no_file(spark, odd_dir, target):
+    expected = stated_result("maintain_landing_table", odd_dir)
+    assert_same_rows(maintain_landing_table(spark, odd_dir, target=target), expected)
+    files = data_files(target)
+    maintain_landing_table(spark, odd_dir, target=target)
+    assert data_files(target) == files
 
 
 def test_new_days_may_add_columns_but_not_drop_or_change_them(spark, target):
