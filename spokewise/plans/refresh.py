@@ -1,26 +1,27 @@
-"""A velocity table over the whole history that is kept current by rewriting its newest day."""
+"""A velocity table over the whole history that is kept current by rewriting only changed days."""
 
+import json
 from dataclasses import replace
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import MICROSECOND, ONE_DAY
+from spokewise.functions.clock import MICROSECOND, ONE_DAY, utc_date
 from spokewise.models.staging import stage
 from spokewise.models.velocity import VELOCITY_LAYOUT, add_velocity
 from spokewise.operators.joins import broadcast_if_small
 from spokewise.schemas import BIKES, DAY, DOCKS, MINUTES_TO_EMPTY, POLL, STATION, VELOCITY
 from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.folders import Location
-from spokewise.sources.polls import days_of, latest_poll, polled_between
+from spokewise.sources.polls import days_of, polled_between
 from spokewise.sources.scratch import checkpointed, scratch_folder
 from spokewise.sources.sinks import overwrite_partitions
-from spokewise.sources.tables import open_run, read_if_present, read_newest_day
+from spokewise.sources.tables import open_run, read_days_from, read_if_present
 
 # Up to this many stations are looked up in old days by id, which skips most of their files.
 MOST_LOOKED_UP = 1000
-_FILLED_MARK = "_HISTORY_WRITTEN"
+_SOURCE_NOTE = "_source_days.json"
 
 
 def _stage_between(
@@ -58,10 +59,36 @@ def velocity_from(snapshots: DataFrame, day: date, settings: Settings = DEFAULTS
     return add_velocity(wanted, earlier=eve.unionByName(older))
 
 
-def _days_behind(snapshots: DataFrame, target: str, settings: Settings) -> list[date]:
-    """The days with staged polls that are later than the velocity table's last."""
-    stored_until = latest_poll(read_newest_day(snapshots.sparkSession, target, {POLL: "timestamp"}))
-    return days_of(_stage_between(snapshots, stored_until + MICROSECOND, None, settings))
+def _source_days(snapshots: DataFrame, as_of: datetime) -> dict[str, list[int]]:
+    """What tells whether a day of the landing table has changed: its row count and its files.
+
+    Of a table stored by day, this reads little more than the files' footers.
+    """
+    if DAY in snapshots.columns:
+        day, files = F.col(DAY), F.sum_distinct(F.hash("_metadata.file_name"))
+    else:
+        day, files = utc_date(POLL), F.lit(0)
+    days = polled_between(snapshots, None, as_of).groupBy(day).agg(F.count("*"), files)
+    return {str(day): signature for day, *signature in days.collect()}
+
+
+def _noted_days(note: Location) -> dict[str, list[int]]:
+    """The source's days as of the last refresh. If that died while noting them, none is known."""
+    try:
+        return json.loads(note.read_text())
+    except json.JSONDecodeError:
+        return {}
+
+
+def _on_differing_days(rows: DataFrame, target: str, first_day: date) -> DataFrame:
+    """The rows of those days, from `first_day` on, that the target does not already hold so."""
+
+    def digests(table: DataFrame) -> DataFrame:
+        checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(28)"))
+        return table.groupBy(POLL).agg(F.count("*"), checksum)
+
+    stored = read_days_from(rows.sparkSession, target, dict(rows.dtypes), first_day)
+    return rows.where(utc_date(POLL).isin(days_of(digests(rows).subtract(digests(stored)))))
 
 
 def refresh_newest_day(
@@ -69,22 +96,28 @@ def refresh_newest_day(
 ) -> DataFrame:
     """Take in the latest poll by rewriting only its day, and return the whole velocity table.
 
-    A target that holds no table yet is first filled from the polls before the latest. After missed
-    runs, the days that the table has fallen behind on are rewritten too.
+    A target that holds no table yet is first filled from the polls before the latest. Where earlier
+    days have gained rows since the last refresh, by a late load or a missed run, those are
+    rewritten too, along with any day whose prior rows they alter. All other days keep their files.
     """
     target = target or scratch_folder(spark)
     snapshots, settings = open_run(spark, data_dir, replace(settings, lookback_days=None))
     today = first_day = settings.as_of.astimezone(timezone.utc).date()
-    filled = Location(spark, target) / _FILLED_MARK
-    if filled.exists():
-        first_day = min(_days_behind(snapshots, target, settings), default=today)
+    note = Location(spark, target) / _SOURCE_NOTE
+    source_days = _source_days(snapshots, settings.as_of)
+    if note.exists():
+        noted = _noted_days(note)
+        changed = [day for day, signature in source_days.items() if signature != noted.get(day)]
+        first_day = min(map(date.fromisoformat, changed), default=today)
     else:
         before_latest = polled_between(snapshots, None, settings.as_of - MICROSECOND)
         write_velocity_history(before_latest, target, settings)
-        filled.write_text()
 
     rows = velocity_from(snapshots, first_day, settings)
+    if first_day < today:
+        rows = _on_differing_days(rows, target, first_day)
     overwrite_partitions(rows, target, VELOCITY_LAYOUT)
+    note.write_text(json.dumps(source_days), overwrite=True)
     return read_if_present(spark, target, {**dict(rows.dtypes), DAY: "date"}).select(
         STATION,
         POLL,
