@@ -1,36 +1,41 @@
-"""Truck tours: each zone's alerted stations, dealt out to its recommended trucks and put in order.
+"""Truck tours: each zone's alerted stations, grouped into short tours and dealt to its trucks.
 
-A zone's pickups and its drop-offs are each lined up along the same serpentine path and cut into
-equal shares, so a tour gets neighbouring stops of both kinds. The truck collects first, working
-toward its most urgent drop-off, and then delivers in order of urgency. It leaves the depot with
-whatever its pickups will not cover.
+A zone's stops are lined up along a space-filling curve and cut into districts of bounded size,
+whose tours are formed side by side. A truck collects first and then delivers. It leaves the depot
+with whatever the pickups within its reach do not cover. The most urgent tours are driven first.
 """
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.geo import distance_m, globe_point, has_real_position
-from spokewise.models.alerts import latest_zoned, raise_alerts
-from spokewise.models.staging import stage
-from spokewise.models.zone_health import score_zones
+from spokewise.dispatch.tours import TourLimits, form_tours
+from spokewise.functions.conditions import holds
+from spokewise.functions.geo import AXES, distance_m, globe_point, has_real_position
+from spokewise.functions.stock import LOW_SHARE
+from spokewise.models.alerts import severity_level
 from spokewise.operators.running import with_offset
+from spokewise.plans.marts import current_marts
 from spokewise.schemas import BIKES, DOCKS, STATION, VELOCITY, ZONE
 from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.scratch import checkpointed
-from spokewise.sources.tables import open_run
 
-TRUCK_CAPACITY = 60
-# A tour has at most this many pickups and as many drop-offs; a truck with more drives again.
-STOPS_PER_KIND = 3
 # A draining station is stocked for what it will have lost by the time the truck is there.
 LEAD_MINUTES = 15
-_STRIP_DEGREES = 0.01
+DISTRICT_STOPS = 1_000
+_CURVE_BITS = 20
 
 _SCORE = "dispatch_priority_score"
+_ALERT = ("alert_type", "alert_severity", _SCORE)
+_TOUR = [ZONE, "district", "tour"]
 
 
 def _stops(alerts: DataFrame) -> DataFrame:
-    """One stop per alerted station, for its most urgent alert, aiming to leave it half full."""
+    """One stop per alerted station, for its most urgent alert.
+
+    `wanted` bikes would leave it half full. Taking `least` from a full one frees twice the share of
+    docks at which it is alerted.
+    """
     alert = F.struct(_SCORE, "alert_type", "alert_severity", BIKES, DOCKS, VELOCITY, "lat", "lon")
     bikes, docks = F.greatest(BIKES, F.lit(0)), F.greatest(DOCKS, F.lit(0))
     half = F.floor((bikes + docks) / 2)
@@ -42,87 +47,101 @@ def _stops(alerts: DataFrame) -> DataFrame:
         alerts.groupBy(STATION)
         .agg(F.max(alert.withField(ZONE, F.col(ZONE))).alias("alert"))
         .select(STATION, "alert.*")
-        .withColumns(
-            {
-                "is_pickup": is_pickup,
-                "wanted": F.when(is_pickup, surplus).otherwise(shortfall),
-                "point": F.when(has_real_position(), globe_point()),
-            }
+        .select(
+            ZONE,
+            STATION,
+            "lat",
+            "lon",
+            holds(has_real_position()).alias("has_position"),
+            is_pickup.alias("is_pickup"),
+            F.when(is_pickup, surplus).otherwise(shortfall).alias("wanted"),
+            F.greatest(F.ceil((bikes + docks) * 2 * LOW_SHARE) - docks, F.lit(0)).alias("least"),
+            severity_level().alias("severity"),
+            *_ALERT,
         )
     )
 
 
-def _deal_to_tours(stops: DataFrame, health: DataFrame) -> DataFrame:
-    """Add the zone's `trucks` and each stop's `tour`. Any alert gets its zone at least a truck."""
-    trucks = F.greatest("recommended_truck_dispatches", F.lit(1))
-    longer_line = F.greatest("pickups", "drop_offs")
-    tours = F.greatest(F.least(trucks, longer_line), F.ceil(longer_line / STOPS_PER_KIND))
-    fleets = (
-        stops.groupBy(ZONE)
-        .agg(
-            F.count_if("is_pickup").alias("pickups"),
-            F.count_if(~F.col("is_pickup")).alias("drop_offs"),
-        )
-        .join(health.where("is_latest_snapshot"), ZONE, "left")
-        .select(ZONE, "pickups", "drop_offs", trucks.alias("trucks"), tours.alias("tours"))
+def _curve_position() -> Column:
+    """The place of the row's position on a Z-order curve, which keeps most neighbours together."""
+    cells = [F.floor((F.col(axis) + 180) / 361 * 2**_CURVE_BITS) for axis in ("lat", "lon")]
+    # Binary digits read in base 4 have a free bit between each two.
+    row, column = (F.conv(F.bin(cell), 4, 10).cast("bigint") for cell in cells)
+    return 2 * row + column
+
+
+def _in_tours(stops: DataFrame, limits: TourLimits) -> DataFrame:
+    def plan_district(district: pd.DataFrame) -> pd.DataFrame:
+        by_urgency = district.sort_values(["severity", _SCORE, STATION], ascending=[1, 0, 1])
+        return form_tours(by_urgency, limits)
+
+    lined_up = with_offset(stops, "place", F.lit(1), [ZONE], [_curve_position(), STATION])
+    districts = lined_up.withColumn("district", F.expr(f"place DIV {DISTRICT_STOPS}")).withColumns(
+        {axis: globe_point()[axis] for axis in AXES}
     )
+    schema = f"{districts.schema.toDDL()}, tour bigint, stop_no bigint, bikes bigint"
+    return checkpointed(districts.groupBy(ZONE, "district").applyInPandas(plan_district, schema))
 
-    strip = F.when(F.isnotnull("point"), F.floor(F.col("lat") / _STRIP_DEGREES))
-    along_strip = F.when(strip % 2 == 0, F.col("lon")).otherwise(-F.col("lon"))
-    path = [strip.asc_nulls_last(), along_strip, STATION]
-    lined_up = with_offset(stops, "place", F.lit(1), [ZONE, "is_pickup"], path)
+
+def _with_trucks(stops: DataFrame, health: DataFrame) -> DataFrame:
+    """Add `truck_no` and `trip_no`. Any alert gets its zone at least one truck."""
+    tours = stops.groupBy(*_TOUR).agg(F.min(F.struct("severity", -F.col(_SCORE))).alias("urgency"))
+    turns = with_offset(tours, "turn", F.lit(1), [ZONE], ["urgency", "district", "tour"])
+    fleets = health.where("is_latest_snapshot").select(ZONE, "recommended_truck_dispatches")
+    trucks = "greatest(recommended_truck_dispatches, 1)"
     # One row per configured zone, so the fleets are always small enough to broadcast.
-    return lined_up.join(F.broadcast(fleets), ZONE).withColumn(
-        "tour", F.expr("place * tours DIV if(is_pickup, pickups, drop_offs)")
+    dealt = turns.join(F.broadcast(fleets), ZONE, "left").selectExpr(
+        *_TOUR, f"turn % {trucks} + 1 AS truck_no", f"turn DIV {trucks} + 1 AS trip_no"
     )
+    return stops.join(dealt, _TOUR)
 
 
-def plan_tours(alerts: DataFrame, health: DataFrame, capacity: int = TRUCK_CAPACITY) -> DataFrame:
+def plan_tours(
+    alerts: DataFrame, health: DataFrame, limits: TourLimits = TourLimits()
+) -> DataFrame:
     """One row per stop, from the alert and zone health marts.
 
-    Where a tour's wishes exceed the truck, they shrink in proportion. `load_after` is the load on
-    leaving a stop. `leg_m` is the distance from the stop before; it is null for the first stop and
-    where a position is unknown.
+    `load_after` is the load on leaving a stop, and `leg_m` the distance from the stop before. A
+    station without a usable position is on no tour; it is listed with `has_position` false and the
+    bikes that it needs moved, for the dispatcher to place.
     """
-    tour = Window.partitionBy(ZONE, "tour")
-    is_pickup, bikes = F.col("is_pickup"), F.col("bikes")
-    wanted_in_all = F.sum("wanted").over(Window.partitionBy(ZONE, "tour", "is_pickup"))
-    share_of_wish = F.least(F.try_divide(F.lit(capacity), wanted_in_all), F.lit(1.0))
-    goal = F.max(F.when(~is_pickup, F.struct(_SCORE, STATION, "point"))).over(tour)["point"]
-
-    def distance_to(other: Column) -> Column:
-        return F.when(F.isnotnull("point") & other.isNotNull(), distance_m("point", other))
-
-    urgency = F.when(is_pickup, distance_to(F.col("goal"))).otherwise(F.col(_SCORE))
-    in_order = tour.orderBy(is_pickup.desc(), urgency.desc(), F.desc(STATION))
-    loaded = F.when(is_pickup, bikes).otherwise(-bikes)
+    stops = checkpointed(_stops(alerts))
+    tour = Window.partitionBy(*_TOUR)
+    in_order = tour.orderBy("stop_no")
+    loaded = F.when(F.col("is_pickup"), F.col("bikes")).otherwise(-F.col("bikes"))
     from_depot = F.greatest(-F.sum(loaded).over(tour), F.lit(0))
-    return (
-        _deal_to_tours(checkpointed(_stops(alerts)), health)
-        .withColumn("goal", goal)
-        .withColumn("bikes", F.floor(F.col("wanted") * share_of_wish))
-        .withColumn("came_from", F.lag("point").over(in_order))
-        .select(
-            ZONE,
-            F.expr("tour % trucks + 1 AS truck_no"),
-            F.expr("tour DIV trucks + 1 AS trip_no"),
-            F.row_number().over(in_order).cast("bigint").alias("stop_no"),
-            STATION,
-            "lat",
-            "lon",
-            F.when(is_pickup, "pickup").otherwise("drop_off").alias("action"),
-            bikes,
-            from_depot.alias("load_from_depot"),
-            (from_depot + F.sum(loaded).over(in_order)).alias("load_after"),
-            distance_to(F.col("came_from")).alias("leg_m"),
-            "alert_type",
-            "alert_severity",
-            _SCORE,
-        )
+    leg = distance_m(F.struct(*AXES), F.lag(F.struct(*AXES)).over(in_order))
+    driven = _with_trucks(_in_tours(stops.where("has_position"), limits), health).withColumns(
+        {
+            "load_from_depot": from_depot,
+            "load_after": from_depot + F.sum(loaded).over(in_order),
+            "leg_m": F.when(F.col("stop_no") > 1, leg),
+        }
+    )
+    unplaced = stops.where("NOT has_position").withColumn("bikes", F.col("wanted"))
+    return driven.unionByName(unplaced, allowMissingColumns=True).select(
+        ZONE,
+        "truck_no",
+        "trip_no",
+        "stop_no",
+        STATION,
+        "lat",
+        "lon",
+        "has_position",
+        F.when(F.col("is_pickup"), "pickup").otherwise("drop_off").alias("action"),
+        "bikes",
+        "load_from_depot",
+        "load_after",
+        "leg_m",
+        *_ALERT,
     )
 
 
-def truck_routes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Ordered pickup and drop-off tours that cover every station with an active alert."""
-    zoned = checkpointed(latest_zoned(stage(*open_run(spark, data_dir, settings)), settings))
-    return plan_tours(raise_alerts(zoned), score_zones(zoned))
+def truck_routes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, models: str | None = None
+) -> DataFrame:
+    """Ordered pickup and drop-off tours that cover every station with an active alert.
+
+    Given a folder of `models`, the stored marts are read instead of the landing table.
+    """
+    return plan_tours(*current_marts(spark, data_dir, settings, models))

@@ -9,10 +9,12 @@ from spokewise.functions.clock import MINUTE
 from spokewise.models.alerts import latest_zoned, raise_alerts
 from spokewise.models.staging import stage
 from spokewise.operators.running import with_rank
+from spokewise.plans.marts import built_at
 from spokewise.schemas import MINUTES_TO_EMPTY, POLL, STATION, ZONE
 from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.polls import polled_between
 from spokewise.sources.scratch import checkpointed
+from spokewise.sources.sinks import read_published
 from spokewise.sources.tables import open_run
 
 QUEUED_SEVERITIES = ("critical", "high")
@@ -31,8 +33,16 @@ def queue_alerts(alerts: DataFrame, now: datetime) -> DataFrame:
     return ranked.select("queue_rank", *urgent.columns)
 
 
-def dispatch_queue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fresh critical and high alerts, with the stations that will be empty soonest ranked first."""
+def dispatch_queue(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, models: str | None = None
+) -> DataFrame:
+    """Fresh critical and high alerts, with the stations that will be empty soonest ranked first.
+
+    Given a folder of `models`, the stored marts are read instead of the landing table.
+    """
+    if models:
+        alerts = read_published(spark, f"{models}/rebalancing_alerts")
+        return queue_alerts(alerts, settings.as_of or built_at(spark, models))
     snapshots, settings = open_run(spark, data_dir, settings)
     alerts = raise_alerts(latest_zoned(stage(snapshots, settings), settings))
     return queue_alerts(alerts, settings.as_of)

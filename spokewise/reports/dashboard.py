@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from spokewise.functions.clock import LocalTime
 from spokewise.functions.conditions import first_match
 from spokewise.functions.geo import zone_of
-from spokewise.models.alerts import ALERT_TYPES, latest_zoned, raise_alerts
-from spokewise.models.staging import is_in_service, stage, staged_history
-from spokewise.models.zone_health import score_zones
+from spokewise.models.alerts import ALERT_TYPES
+from spokewise.models.staging import is_in_service, staged_history
+from spokewise.plans.marts import current_marts
 from spokewise.schemas import BIKES, LOW_BIKES, LOW_DOCKS, POLL, STATION, TOTAL, ZONE
 from spokewise.settings import DEFAULTS, WHOLE_HISTORY, Settings
-from spokewise.sources.scratch import checkpointed
-from spokewise.sources.tables import open_run, read_period
+from spokewise.sources.tables import read_period
 
 # A zone shows the first light whose bound its health score is below, else green.
 LIGHT_BOUNDS = {"red": 0.3, "amber": 0.6}
@@ -41,11 +40,14 @@ def zone_tiles(health: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def zone_dashboard_tiles(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, models: str | None = None
 ) -> DataFrame:
-    """Each zone's traffic light, trucks needed and active alerts by type, right now."""
-    zoned = checkpointed(latest_zoned(stage(*open_run(spark, data_dir, settings)), settings))
-    return zone_tiles(score_zones(zoned), raise_alerts(zoned))
+    """Each zone's traffic light, trucks needed and active alerts by type, right now.
+
+    Given a folder of `models`, the stored marts are read instead of the landing table.
+    """
+    alerts, health = current_marts(spark, data_dir, settings, models)
+    return zone_tiles(health, alerts)
 
 
 def hourly_availability_curve(

@@ -13,7 +13,8 @@ from spokewise.dispatch.neighbours import (
     shortage_hotspots,
 )
 from spokewise.dispatch.notifications import alert_changes
-from spokewise.dispatch.routes import STOPS_PER_KIND, TRUCK_CAPACITY, truck_routes
+from spokewise.dispatch.routes import truck_routes
+from spokewise.dispatch.tours import TourLimits
 from spokewise.dispatch.transfers import zone_transfer_plan
 from spokewise.dispatch.visits import rebalancing_visits
 from spokewise.dispatch.work_queue import dispatch_queue
@@ -84,6 +85,9 @@ def test_tours_visit_each_alerted_station_once_with_a_load_that_fits(spark, data
     trucks = {tile[ZONE]: max(tile["recommended_truck_dispatches"], 1) for tile in tiles}
     tours = defaultdict(list)
     for stop in stops:
+        if not stop["has_position"]:
+            assert stop["truck_no"] is None
+            continue
         assert 1 <= stop["truck_no"] <= trucks[stop[ZONE]]
         tours[stop[ZONE], stop["truck_no"], stop["trip_no"]].append(stop)
 
@@ -91,13 +95,33 @@ def test_tours_visit_each_alerted_station_once_with_a_load_that_fits(spark, data
         actions = [stop["action"] for stop in tour]
         assert [stop["stop_no"] for stop in tour] == list(range(1, len(tour) + 1))
         assert actions == sorted(actions, reverse=True)
-        assert max(Counter(actions).values()) <= STOPS_PER_KIND
+        assert max(Counter(actions).values()) <= TourLimits.stops_per_kind
         moves = [stop["bikes"] * (1 if stop["action"] == "pickup" else -1) for stop in tour]
         loads = list(accumulate(moves, initial=tour[0]["load_from_depot"]))
         assert loads[1:] == [stop["load_after"] for stop in tour]
-        assert 0 <= min(loads) and max(loads) <= TRUCK_CAPACITY
+        assert 0 <= min(loads) and max(loads) <= TourLimits.capacity
         for before, stop in zip(tour, tour[1:]):
-            assert stop["leg_m"] is None or stop["leg_m"] == haversine_m(before, stop)
+            assert stop["leg_m"] == haversine_m(before, stop) <= 2 * TourLimits.reach_m
+
+
+def test_a_tour_collects_what_it_delivers_and_drives_to_the_nearest_next(spark, tmp_path):
+    stock = {"a": (0, 0), "b": (0, 10), "c": (0, 5), "full": (40, 1), "fuller": (40, 3)}
+    stock |= {"far": (0, 100), "nowhere": (0, None)}
+    rows = [
+        snapshot(name, MORNING, bikes, 0 if bikes else 20, lat=1.0, lon=east and east / 1000)
+        for name, (bikes, east) in stock.items()
+    ]
+    stops = truck_routes(spark, write_tables(tmp_path, station_snapshots=rows))
+    shown = ("truck_no", "stop_no", STATION, "bikes", "load_from_depot", "load_after")
+    assert values(stops, *shown) == [
+        (None, None, "nowhere", 10, None, None),
+        (1, 1, "fuller", 15, 0, 15),
+        (1, 2, "full", 15, 0, 30),
+        (1, 3, "a", 10, 0, 20),
+        (1, 4, "c", 10, 0, 10),
+        (1, 5, "b", 10, 0, 0),
+        (2, 1, "far", 10, 10, 0),
+    ]
 
 
 def test_the_queue_empties_once_the_latest_alerts_are_half_an_hour_old(spark, tmp_path):
@@ -124,11 +148,28 @@ def test_only_changed_alerts_are_notified(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("minutes_later, changes", [(0.2, []), (45, [("unconfirmed",)])])
+def test_no_doubled_poll_or_outage_clears_a_drain(spark, tmp_path, minutes_later, changes):
+    polls = {0: 60, 15: 45, 30: 30, 30 + minutes_later: 30}
+    rows = [snapshot("a", at(minutes), bikes, 80 - bikes) for minutes, bikes in polls.items()]
+    data_dir = write_tables(tmp_path, station_snapshots=rows)
+    assert values(alert_changes(spark, data_dir), "change") == changes
+    assert_same_rows(alert_changes(spark, data_dir), stated_result("alert_changes", data_dir))
+
+
 def test_a_visit_is_judged_by_the_stock_before_and_after_it(spark, tmp_path):
-    counts = [0, 12, 5, 1, 10, 17, 7]
+    counts = [0, 12, 5, 1, 10, 17, 4]
     rows = [snapshot("a", at(15 * poll), bikes, 20 - bikes) for poll, bikes in enumerate(counts)]
     visits = rebalancing_visits(spark, write_tables(tmp_path, station_snapshots=rows))
     assert values(visits, "action", "bikes_moved", "was_needed", "minutes_until_critical") == [
         ("drop_off", 12, True, 30),
-        ("pickup", 10, False, None),
+        ("pickup", 13, False, None),
     ]
+
+
+def test_an_overnight_refill_is_a_visit_and_a_rush_hour_drain_is_none(spark, tmp_path):
+    polls = {-465: 1, -180: 30, 0: 30, 15: 20, 30: 10, 45: 0, 60: 0}
+    rows = [snapshot("a", at(minutes), bikes, 40 - bikes) for minutes, bikes in polls.items()]
+    visits = rebalancing_visits(spark, write_tables(tmp_path, station_snapshots=rows))
+    shown = ("is_overnight", "action", "bikes_moved", "was_needed")
+    assert values(visits, *shown) == [(True, "drop_off", 29, True)]

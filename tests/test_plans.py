@@ -7,13 +7,15 @@ import pytest
 
 from spokewise import Settings
 from spokewise.errors import BuildError
+from spokewise.jobs import JOBS
+from spokewise.plans.board import read_board
 from spokewise.plans.build import MODELS, build_models, open_models
 from spokewise.plans.cycle import run_cycle
 from spokewise.plans.refresh import refresh_newest_day
 from spokewise.schemas import POLL, STATION
 from spokewise.sources.polls import latest_poll
-from spokewise.sources.sinks import read_published
-from spokewise.sources.tables import SNAPSHOTS, read_snapshots
+from spokewise.sources.sinks import COPY_LAYOUT, read_published
+from spokewise.sources.tables import SNAPSHOTS, read_snapshots, table_path
 from tests.compare import assert_same_rows, data_files, stated_result, values
 from tests.made_up import (
     DAY_MINUTES,
@@ -37,10 +39,10 @@ def test_built_tables_equal_the_single_models_and_are_laid_out(spark, odd_dir, t
     assert_same_rows(alerts, stated_result("active_alerts", odd_dir))
 
     layouts = {
-        "station_velocity/*/ingest_date=*": ["station_id", "time_period"],
-        "rebalancing_alerts/*/ingest_date=*": ["neighborhood_cluster", "alert_severity"],
-        "zone_health/*/ingest_date=*": ["neighborhood_cluster"],
-        "ingestion_audit/*/audit_date=*": ["audit_hour"],
+        "station_velocity/ingest_date=*": ["station_id", "time_period"],
+        "rebalancing_alerts/ingest_date=*": ["neighborhood_cluster", "alert_severity"],
+        "zone_health/ingest_date=*": ["neighborhood_cluster"],
+        "ingestion_audit/audit_date=*": ["audit_hour"],
     }
     for folders, clustered_by in layouts.items():
         files = list(Path(target).glob(f"{folders}/part-*"))
@@ -49,6 +51,13 @@ def test_built_tables_equal_the_single_models_and_are_laid_out(spark, odd_dir, t
             assert keys.equals(keys.sort_by([(name, "ascending") for name in clustered_by]))
 
 
+def test_operations_are_served_from_the_stored_marts_alone(spark, sample_dir, target):
+    build_models(read_snapshots(spark, sample_dir), target)
+    assert_same_rows(read_board(spark, target), stated_result("operations_board", sample_dir))
+    for name in ("dispatch_queue", "unhealthy_hours_today", "zone_dashboard_tiles", "truck_routes"):
+        assert_same_rows(JOBS[name](spark, "nowhere", models=target), JOBS[name](spark, sample_dir))
+
+
 def test_a_failed_model_keeps_its_table_and_stops_only_its_dependants(spark, target, monkeypatch):
     def latest_polls() -> dict:
         tables = open_models(spark, target)
@@ -102,6 +111,22 @@ def test_a_refresh_catches_up_on_the_days_since_the_last_one(spark, tmp_path, ta
     assert_same_rows(table, stated_result("refresh_newest_day", data_dir))
 
 
+@pytest.mark.parametrize("by_day", [False, True])
+def test_a_late_row_rewrites_its_day_and_its_station_s_next(spark, tmp_path, target, by_day):
+    def load(*rows: dict) -> None:
+        writer = COPY_LAYOUT.writer(frame(spark, rows)) if by_day else frame(spark, rows).write
+        writer.parquet(table_path(str(tmp_path), SNAPSHOTS), mode="append")
+
+    load(*[snapshot("a", at(-age * DAY_MINUTES)) for age in range(5)], snapshot("b", MORNING))
+    refresh_newest_day(spark, str(tmp_path), target=target)
+    files = data_files(target)
+    load(snapshot("b", at(-3 * DAY_MINUTES), 3))
+    table = refresh_newest_day(spark, str(tmp_path), target=target)
+    assert_same_rows(table, stated_result("refresh_newest_day", str(tmp_path)))
+    rewritten = {name[17:22] for name, _ in data_files(target).items() - files.items()}
+    assert rewritten == {"01-28", "01-31"}
+
+
 def test_a_cycle_that_stopped_after_its_load_appends_nothing_twice(
     spark, tmp_path, target, monkeypatch
 ):
