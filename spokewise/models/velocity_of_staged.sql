@@ -11,15 +11,14 @@ SELECT
     CASE WHEN depletion_velocity_per_min < 0
         THEN least(greatest(num_bikes_available, 0) / -depletion_velocity_per_min, 999)
     END AS est_minutes_to_empty,
-    coalesce(
-        ['refilling', 'stable', 'slow_drain', 'moderate_drain', 'critical_drain'][
-            1 + (depletion_velocity_per_min < 0.05)::INT
-            + (depletion_velocity_per_min <= -0.05)::INT
-            + (depletion_velocity_per_min <= -0.2)::INT
-            + (depletion_velocity_per_min <= -0.5)::INT
-        ],
-        'unknown'
-    ) AS velocity_status,
+    CASE
+        WHEN depletion_velocity_per_min IS NULL THEN 'unknown'
+        WHEN depletion_velocity_per_min <= -0.5 THEN 'critical_drain'
+        WHEN depletion_velocity_per_min <= -0.2 THEN 'moderate_drain'
+        WHEN depletion_velocity_per_min <= -0.05 THEN 'slow_drain'
+        WHEN depletion_velocity_per_min < 0.05 THEN 'stable'
+        ELSE 'refilling'
+    END AS velocity_status,
     hour_of_day, day_of_week, time_period, snapshot_date, ingested_at_utc, ingested_at_local
 FROM (
     SELECT *,
