@@ -7,6 +7,7 @@ import logging
 from dataclasses import asdict, fields, replace
 from datetime import datetime, time
 from enum import IntEnum
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,15 @@ from pyspark.sql import functions as F
 from spokewise.errors import JOB_FAILURES, BuildError, FeedError, WriteError
 from spokewise.ingestion.archive import read_archive
 from spokewise.ingestion.documents import STATION_FEEDS
-from spokewise.ingestion.extract import extract_snapshots
-from spokewise.ingestion.load import load_documents, read_feeds
-from spokewise.ingestion.responses import start_landing
+from spokewise.ingestion.extract import extract_snapshots, poll_report
+from spokewise.ingestion.load import load_waiting, read_feeds
+from spokewise.ingestion.responses import note_oddities, start_landing
 from spokewise.jobs import JOBS, JOBS_BY_AREA
 from spokewise.maintenance.replay import replay_documents
 from spokewise.maintenance.retention import RETENTION_DAYS, drop_expired_days
+from spokewise.maintenance.upkeep import maintain_table
 from spokewise.models.staging import STAGING_VIEW, staged_snapshots
+from spokewise.plans.board import read_board
 from spokewise.plans.build import build_all_models, open_models
 from spokewise.plans.cycle import run_cycle
 from spokewise.quality.column_checks import run_column_checks
@@ -28,10 +31,14 @@ from spokewise.quality.freshness import source_freshness
 from spokewise.quality.rule_checks import run_rule_checks
 from spokewise.session import open_session
 from spokewise.settings import Settings
+from spokewise.sources.folders import Location
+from spokewise.sources.tables import SNAPSHOTS, table_path
 
 logger = logging.getLogger(__name__)
 
 SHOWN_ROWS = 50
+# A landing that keeps running looks for empty and misnamed responses this often.
+ODDITY_SECONDS = 900
 
 
 class Exit(IntEnum):
@@ -67,21 +74,25 @@ def _report_checks(*results: DataFrame) -> Exit:
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the poller's new JSON files to the document tables."""
-    queries = start_landing(spark, args.responses, args.data, args.every)
-    while queries:
-        queries = [query for query in queries if not query.awaitTermination(1)]
+    oddities = note_oddities(spark, args.responses, args.data)
+    print(json.dumps({feed: counts._asdict() for feed, counts in oddities.items()}))
+    queries, noted_at = start_landing(spark, args.responses, args.data, args.every), monotonic()
+    while queries := [query for query in queries if not query.awaitTermination(1)]:
+        if monotonic() - noted_at > ODDITY_SECONDS:
+            note_oddities(spark, args.responses, args.data)
+            noted_at = monotonic()
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the new status documents to the target's landing table."""
-    feeds = read_feeds(spark, args.data)
-    report = load_documents(*feeds, args.target, validate=args.validate, dry_run=args.dry_run)
+    report = load_waiting(spark, args.data, args.target, args.validate, args.dry_run)
     print(json.dumps(asdict(report)))
 
 
 def extract(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Save each poll's valid rows as a Parquet snapshot and summarise it."""
-    _show(extract_snapshots(*read_feeds(spark, args.data), args.output, save=args.save))
+    """Save each poll as a Parquet snapshot, and show its counts and its extreme stations."""
+    report = extract_snapshots(*read_feeds(spark, args.data), args.output, args.save, poll_report)
+    _show(report.orderBy(F.desc("snapshot_name"), "side", "place"))
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,11 +112,25 @@ def check(spark: SparkSession, args: argparse.Namespace) -> Exit:
     )
 
 
+def board(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the queue, zone lights, monitor, map and KPIs from the stored marts."""
+    rows = read_board(spark, args.models, _settings(args))
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        _show(rows.orderBy(F.col("panel") == "map", F.col("panel") == "queue", "panel", "figure"))
+
+
 def cycle(spark: SparkSession, args: argparse.Namespace) -> Exit:
-    """Load, build and check in one run."""
-    result = run_cycle(spark, args.data, args.target, _settings(args))
-    print(json.dumps(asdict(result.load)))
-    return _report_checks(result.column_checks, result.rule_checks)
+    """Load, build and check, once or again and again."""
+    while True:
+        started = monotonic()
+        result = run_cycle(spark, args.data, args.target, _settings(args))
+        print(json.dumps(asdict(result.load)), flush=True)
+        status = _report_checks(result.column_checks, result.rule_checks)
+        if args.every_minutes is None:
+            return status
+        sleep(max(started + 60 * args.every_minutes - monotonic(), 0))
 
 
 def replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,15 +140,29 @@ def replay(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(replay_documents(*feeds, args.target).groupBy("merge_action").count())
 
 
+def _with_landing_table(spark: SparkSession, data_dir: str) -> str:
+    if not Location(spark, table_path(data_dir, SNAPSHOTS)).exists():
+        raise FileNotFoundError(f"{data_dir} holds no landing table")
+    return data_dir
+
+
 def expire(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Drop old days from the landing table's entry in the catalog."""
-    print(json.dumps(drop_expired_days(spark, args.table, args.retention_days), default=str))
+    """Take old days out of the landing table."""
+    expired = drop_expired_days(spark, _with_landing_table(spark, args.data), args.retention_days)
+    print(json.dumps(expired, default=str))
+
+
+def maintain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take old days and repeated rows out of the landing table."""
+    upkeep = maintain_table(spark, _with_landing_table(spark, args.data), args.retention_days)
+    print(json.dumps(asdict(upkeep), default=str))
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any job by name, and show its first rows or save all of them."""
     accepted = inspect.signature(JOBS[args.job]).parameters
-    options = {"target": args.target, "every": args.every, "settings": _given_settings(args)}
+    options = {name: getattr(args, name) for name in ("target", "models", "every")}
+    options["settings"] = _given_settings(args)
     options = {name: value for name, value in options.items() if value}
     if unexpected := options.keys() - accepted.keys():
         raise ValueError(f"{args.job} takes no {' or '.join(sorted(unexpected))}")
@@ -186,7 +225,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(extract, data)
     option("--output", help="folder for the snapshots; needed unless nothing is saved")
-    option("--no-save", dest="save", action="store_false", help="only show the summary")
+    option("--no-save", dest="save", action="store_false", help="only show the report")
 
     option = command(build, data, settings)
     option("--target", required=True, help="folder for the model tables")
@@ -194,20 +233,26 @@ def _parser() -> argparse.ArgumentParser:
     option = command(check, data, settings)
     option("--models", required=True, help="folder of the model tables")
 
+    option = command(board, settings)
+    option("--models", required=True, help="folder of the model tables")
+    option("--output", help="new folder to save the board in as Parquet")
+
     option = command(cycle, data, settings)
+    option("--every-minutes", type=float, help="keep running, with a cycle at this interval")
     option("--target", required=True, help="folder for the landing table, models and checks")
 
     option = command(replay)
     option("--archive", required=True, help="folder of the raw archive")
     option("--target", required=True, help="folder of the landing table")
 
-    option = command(expire)
-    option("--table", required=True, help="external table that is partitioned by ingest_date")
-    option("--retention-days", type=int, default=RETENTION_DAYS, help="0 keeps every day")
+    for upkeep in (expire, maintain):
+        option = command(upkeep, data)
+        option("--retention-days", type=int, default=RETENTION_DAYS, help="0 keeps every day")
 
     option = command(run, data, settings)
     option("job", choices=JOBS, metavar="JOB", help="a name that 'jobs' lists")
     option("--target", help="folder for the tables that the job keeps; else scratch space")
+    option("--models", help="folder of stored marts, for the jobs that can start from those")
     option("--output", help="new folder to save the result in as Parquet")
     option("--every", **every)
     return parser

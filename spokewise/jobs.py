@@ -11,7 +11,7 @@ from spokewise.dispatch import (
 )
 from spokewise.ingestion import archive, directory, extract, load, manifests
 from spokewise.learning import anomalies, clusters, predictors
-from spokewise.maintenance import compaction, replay, retention
+from spokewise.maintenance import compaction, replay, retention, upkeep
 from spokewise.models import (
     alerts,
     audit,
@@ -22,7 +22,7 @@ from spokewise.models import (
     zone_health,
     zoning,
 )
-from spokewise.plans import build, cycle, refresh
+from spokewise.plans import board, build, cycle, refresh
 from spokewise.quality import column_checks, feeds, freshness, landing, rule_checks
 from spokewise.reports import (
     alert_tuning,
@@ -34,6 +34,7 @@ from spokewise.reports import (
     reliability,
     series,
     shortages,
+    trips,
 )
 from spokewise.streaming import alerts as live_alerts
 from spokewise.streaming import loading, monitoring, tiles
@@ -46,6 +47,7 @@ JOBS_BY_AREA = {
         load.load_rejects,
         load.load_run_stats,
         extract.extract_snapshot_folders,
+        extract.extract_poll_report,
         archive.archive_raw_feeds,
         manifests.feed_manifest_urls,
         directory.station_directory_upsert,
@@ -68,6 +70,7 @@ JOBS_BY_AREA = {
         build.build_all_models,
         refresh.refresh_newest_day,
         cycle.feeds_to_alerts,
+        board.operations_board,
     ),
     "Quality": (
         column_checks.model_schema_checks,
@@ -85,6 +88,7 @@ JOBS_BY_AREA = {
         replay.replay_merge_snapshots,
         compaction.compact_snapshots,
         retention.expire_old_snapshots,
+        upkeep.maintain_landing_table,
     ),
     "Dispatch": (
         work_queue.dispatch_queue,
@@ -116,6 +120,8 @@ JOBS_BY_AREA = {
         commuting.station_hourly_profile,
         demand.lost_trips_estimate,
         demand.opening_stock_targets,
+        trips.stock_trip_reconciliation,
+        trips.zone_trip_flows,
         alert_tuning.alert_threshold_sweep,
         alert_tuning.imminent_empty_backtest,
         reliability.daily_ingestion_uptime,
