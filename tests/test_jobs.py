@@ -1,15 +1,18 @@
 """Every job runs on sample, odd and empty tables, and gives what its plain SQL states."""
 
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spokewise.jobs import JOBS
 from spokewise.plain_sql import has_plain_sql
-from tests.compare import assert_same_rows, stated_result
+from spokewise.quality.freshness import freshness_at_morning_review
+from tests.compare import assert_same_rows, plan_of, stated_result
 
 # These have no single exact result in SQL. Each has tests of its own beside those of its module.
 WITHOUT_SQL = {
@@ -25,9 +28,13 @@ WITHOUT_SQL = {
     "stream_deduplicate_snapshots",
     "truck_routes",
 }
+# Freshness goes by the clock, so it is compared at the fixed time that its SQL names.
+REPEATABLE_JOBS = {**JOBS, "source_freshness": freshness_at_morning_review}
 
 
 class Outcome(NamedTuple):
+    """A job's rows, and the plans of all that it wrote, checkpointed and returned."""
+
     rows: pa.Table
     plan: str
 
@@ -38,12 +45,31 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def outcome_of(request, spark, data_dir):
+def plans(spark):
+    """The plans of all writes and checkpoints, by the job that is named in the calling thread."""
+    noted, frame = defaultdict(list), type(spark.range(0))
+
+    def noting(action, rows_of):
+        def act(subject, *args, **options):
+            noted[spark.sparkContext.getLocalProperty("job")].append(plan_of(rows_of(subject)))
+            return action(subject, *args, **options)
+
+        return act
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", noting(frame.checkpoint, lambda rows: rows))
+        patch.setattr(DataFrameWriter, "parquet", noting(DataFrameWriter.parquet, lambda w: w._df))
+        yield noted
+
+
+@pytest.fixture(scope="module")
+def outcome_of(request, spark, data_dir, plans):
     """Small jobs mostly wait for planning, so the selected ones are run several at a time."""
 
     def run(name: str) -> Outcome:
-        result = JOBS[name](spark, data_dir)
-        return Outcome(result.toArrow(), result._jdf.queryExecution().executedPlan().toString())
+        spark.sparkContext.setLocalProperty("job", name)
+        result = REPEATABLE_JOBS[name](spark, data_dir)
+        return Outcome(result.toArrow(), "\n".join([*plans.pop(name, []), plan_of(result)]))
 
     selected = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     names = {params.get("job") for params in selected} | {"rebalancing_alerts"}
@@ -70,5 +96,10 @@ def test_plan_has_no_all_pairs_join_row_udf_or_global_window(outcome_of, job):
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
 
+@pytest.mark.parametrize("job", ["station_velocity", "zoned_snapshots", "build_all_models"])
+def test_the_plans_before_a_write_are_among_those_checked(outcome_of, job):
+    assert "Window [lag(" in outcome_of(job).plan
+
+
 def test_only_the_named_jobs_lack_sql():
     assert {name for name in JOBS if not has_plain_sql(name)} == WITHOUT_SQL
