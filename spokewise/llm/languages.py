@@ -199,7 +199,8 @@ def _machine_weights(
     ]
     roles = spark.createDataFrame(pa.Table.from_pylist(roles))
     cast = examples.select("language", "draw", "features.*").join(F.broadcast(roles), "language")
-    fitted = cast.groupBy("machine").applyInArrow(_fit_machine, "machine long, weights array<float>")
+    by_machine = cast.groupBy("machine")
+    fitted = by_machine.applyInArrow(_fit_machine, "machine long, weights array<float>")
     for machine, row in zip(*fitted.toArrow().columns):
         weights[machine.as_py()] = row.values.to_numpy()
     return weights

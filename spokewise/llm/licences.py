@@ -38,7 +38,7 @@ def _words(text: str) -> list[str]:
 
 
 def templates_of(notices: Sequence[Notice]) -> list[dict]:
-    """Each notice's words with their IDF among the notices, in thousandths so that sums are exact."""
+    """Each notice's words with their IDF among the notices, in thousandths for exact sums."""
     wordings = [_words(notice.text) for notice in notices]
     if not wordings or min(map(len, wordings)) < 2:
         raise ValueError("there must be a notice, and each needs two words or more")
@@ -103,10 +103,11 @@ def _candidates(words: Column, templates: list[dict]) -> Column:
 
 def _verified(words: Column, template: Column, start: Column) -> Column:
     """The match of a template at a start, or null if it fails."""
-    in_place = F.transform(
-        template["words"],
-        lambda word, at: F.when(F.get(words, start + at) == word, template["idfs"][at]).otherwise(0),
-    )
+
+    def idf_if_in_place(word: Column, at: Column) -> Column:
+        return F.when(F.get(words, start + at) == word, template["idfs"][at]).otherwise(0)
+
+    in_place = F.transform(template["words"], idf_if_in_place)
     share = F.aggregate(in_place, F.lit(0), lambda total, idf: total + idf) / template["total"]
     end = start + F.size(template["words"])
     first = F.greatest(start - PHRASE_SLACK, F.lit(0))

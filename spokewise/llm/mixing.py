@@ -69,7 +69,8 @@ class Recipe:
         weight_left = sum(weights.values())
         # The sources that run out first go first, so one pass hands on every excess.
         for source in sorted(weights, key=lambda source: sizes[source] / weights[source]):
-            target = min(words_left * weights[source] / weight_left, self.max_epochs * sizes[source])
+            share = words_left * weights[source] / weight_left
+            target = min(share, self.max_epochs * sizes[source])
             targets[source] = float(target)
             words_left -= target
             weight_left -= weights[source]
@@ -179,7 +180,7 @@ class Mix:
         return dict(totals)
 
     def _with_source(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self._sources), F.col("key.source").eqNullSafe(F.col("source")))
+        return rows.join(F.broadcast(self._sources), F.equal_null("key.source", "source"))
 
     def _placements(self) -> DataFrame:
         """One row for each time that a document's `key` is taken, with its `epoch` and `shard`."""
@@ -209,7 +210,7 @@ class Mix:
         return unwrap(in_order, *(("shard", "epoch", "shuffle_key") if with_placement else ()))
 
     def tally(self) -> DataFrame:
-        """Every input row's id and `size`, its `source_size` and `target`, and the words `taken`."""
+        """Every row's id and `size`, its `source_size` and `target`, and the words `taken`."""
         copies = self._placements().groupBy("key").agg(F.count("*").alias("copies"))
         return self._with_source(self._sizes.join(copies, "key", "left")).select(
             F.col("key.id").alias(self._id_column),

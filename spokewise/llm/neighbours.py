@@ -69,7 +69,7 @@ class Search:
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """One `vector` for each `id`, leaving out those that have no direction."""
-    rows = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    rows = rows.select(F.col(id_column).cast("long"), vector_column).toDF("id", "vector")
     finite = F.forall("vector", lambda value: F.abs(value) < inf)
     sound = rows.where(F.isnotnull("id") & finite & F.exists("vector", lambda value: value != 0))
     return sound.groupBy("id").agg(F.min("vector").alias("vector"))
@@ -118,7 +118,7 @@ class NeighbourIndex:
 
         leaves = arrow_function(file_in_leaves, "array<int>")("vector")
         self._rows = checkpointed(rows.withColumn("leaves", leaves))
-        sizes = self._rows.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().toArrow()
+        sizes = self._rows.selectExpr("explode(leaves) AS leaf").groupBy("leaf").count().toArrow()
         self._leaf_sizes = np.zeros(forest.value.cuts.size, np.int64)
         self._leaf_sizes[sizes["leaf"].to_numpy()] = sizes["count"].to_numpy()
 
@@ -208,7 +208,8 @@ class NeighbourIndex:
 
         blocks = F.array_distinct(F.transform("leaves", block_of))
         visits = queries.withColumn("block", F.explode(blocks))
-        grid = visits.groupBy("block").agg(F.ceil(F.count("*") / task_rows).alias("lanes")).toArrow()
+        lanes = F.ceil(F.count("*") / task_rows)
+        grid = visits.groupBy("block").agg(lanes.alias("lanes")).toArrow()
         sizes = np.bincount(np.arange(len(self._leaf_sizes)) >> shift, self._leaf_sizes)
         pieces = np.maximum(np.round(sizes[grid["block"].to_numpy()] / task_rows), 1).astype(int)
         grid = F.broadcast(self._spark.createDataFrame(grid.append_column("pieces", [pieces])))

@@ -80,8 +80,9 @@ class _Draws:
         self._weights = [F.lit(tree.node_weights(level)) for level in (_REGION, _RACK, _SHARD)]
 
     def _draw(self, level: int, node: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(self._tree.seed), "key", F.lit(level), node), 11)
-        return -F.log((bits + 1) / 2.0**53) / self._weights[level][node]
+        hashed = F.xxhash64(F.lit(self._tree.seed), "key", F.lit(level), node)
+        uniform = (F.shiftrightunsigned(hashed, 11) + 1) / 2.0**53
+        return -F.log(uniform) / self._weights[level][node]
 
     def _delay(self, level: int) -> Column:
         """What the vacancies below a level's last node add to its wait."""

@@ -118,7 +118,7 @@ class _Matchable:
 def with_anchors(
     documents: DataFrame, syncmers: Syncmers = Syncmers(), text_column: str = "text"
 ) -> DataFrame:
-    """Add each whole text's `anchors` (`position` in bytes, `hash`) and their digest, `fingerprint`.
+    """Add a whole text's `anchors` (`position` in bytes, `hash`) and their digest, `fingerprint`.
 
     Equal texts have equal fingerprints. A null or empty text has no anchors, and a very short one
     is a single anchor. Where inner strings tie for least, one at an edge is enough. Rows are
@@ -149,10 +149,10 @@ def with_comparisons(
     """Add the text's `fingerprint`, as `with_anchors` does, and `comparisons` with other texts.
 
     There is one comparison for each of `other_columns`: that text's `fingerprint`, the `spans` that
-    both share (`start`, `other_start` and `length`, in bytes), and their `likeness`. A span is a run
-    of two or more overlapping anchors at the same relative positions in both texts; one is enough
-    if a text has no more. The likeness is the Jaccard share of the anchors that lie in spans: 1 for
-    equal texts, also if both are null or empty, and 0 if they share no passage.
+    both share (`start`, `other_start` and `length`, in bytes), and their `likeness`. A span is a
+    run of two or more overlapping anchors at the same relative positions in both texts; one is
+    enough if a text has no more. The likeness is the Jaccard share of the anchors that lie in
+    spans: 1 for equal texts, also if both are null or empty, and 0 if they share no passage.
     """
 
     def compare_texts(arrays: pa.Array) -> pa.Array:

@@ -54,7 +54,7 @@ def _expressions(label_counts: list[int], path_lengths: list[int]) -> Column:
     lengths = F.filter(F.lit(path_lengths), lambda length: length <= F.length("url.path"))
     expressions = F.transform(
         F.array_distinct(F.array(*map(suffix, label_counts))),
-        lambda host: F.transform(lengths, lambda length: F.concat(host, F.left("url.path", length))),
+        lambda host: F.transform(lengths, lambda chars: F.concat(host, F.left("url.path", chars))),
     )
     return F.flatten(expressions)
 
@@ -121,7 +121,6 @@ def with_verdicts(
     )
     urls = wrap(pages, url=url)
     winners = _winning_rules(urls, _parsed_rules(rules), prefix_bytes, broadcast_bytes)
-    judged = urls.join(winners, "url", "left").select(
-        "row", "url.host", "url.path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
-    )
+    judged = urls.join(winners, "url", "left").fillna({"verdict": default})
+    judged = judged.select("row", "url.host", "url.path", "rule", "verdict")
     return unwrap(judged, "host", "path", "rule", "verdict")

@@ -33,7 +33,8 @@ SYLLABLES = {
 
 def prose(seed: int, words: int = 80, language: str = "de") -> str:
     chance, syllables = random.Random(seed), SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def garbled(seed: int, length: int = 300) -> str:
@@ -92,7 +93,3 @@ def stated(name: str, data_dir: str, table: str = "documents") -> pa.Table:
     database = duckdb.connect()
     database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     return database.sql(plain_sql(name)).to_arrow_table()
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -74,7 +74,8 @@ def test_one_language_or_none_needs_no_machine(spark, label, expected):
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     predicted = records(language_predictions(spark, sample_dir).orderBy("doc_id"))
     pairs = list(zip(predicted, stored(sample_dir), strict=True))
-    assert np.mean([got["lang_pred"] == row["lang"] for got, row in pairs if got["held_out"]]) > 0.97
+    hits = [got["lang_pred"] == row["lang"] for got, row in pairs if got["held_out"]]
+    assert np.mean(hits) > 0.97
     assert all(0 <= got["score"] <= 1 for got in predicted)
 
 

@@ -1,4 +1,4 @@
-"""The rare-word index against trying every notice at every place. The notices' texts are made up."""
+"""The rare-word index against trying every notice at every place. The damage is made up."""
 
 import random
 import re
@@ -8,8 +8,8 @@ import pytest
 from spokewise.llm.licence_notices import LICENCES, MENTIONS, Notice
 from spokewise.llm.licences import PHRASE_SLACK, WORD, templates_of, with_licences
 from spokewise.llm.queries import licence_scan
-from tests.compare import assert_same_rows, values
-from tests.llm.corpus import ODD_TEXTS, by_id, corpus, numbered, plan_of, stated, write_corpus
+from tests.compare import assert_same_rows, plan_of, values
+from tests.llm.corpus import ODD_TEXTS, by_id, corpus, numbered, stated, write_corpus
 
 
 def matches_by_brute_force(text: str) -> list[dict]:
@@ -19,7 +19,7 @@ def matches_by_brute_force(text: str) -> list[dict]:
         for template in templates:
             end = start + len(template["words"])
             places = zip(range(start, end), template["words"], template["idfs"])
-            found = sum(idf for at, word, idf in places if 0 <= at < len(words) and words[at] == word)
+            found = sum(idf for at, word, idf in places if at >= 0 and word in words[at : at + 1])
             nearby = f" {' '.join(words[max(start - PHRASE_SLACK, 0) : end + PHRASE_SLACK])} "
             score = found / template["total"]
             if score >= template["least_share"] and all(p in nearby for p in template["phrases"]):

@@ -43,7 +43,7 @@ def test_blocks_are_permuted(size):
 
 
 def test_sources_are_weighed_in_code_point_order_with_null_last(spark, tmp_path):
-    sources = ["B", "a", "￿", "🚲", None]
+    sources = ["B", "a", "Ｚ", "🚲", None]
     rows = [document(n, "one two", source=sources[n % 5]) for n in range(500)]
     tally = source_mix(spark, write_corpus(tmp_path, rows))
     totals = tally.groupBy("source", "target").agg(F.sum("taken").alias("taken"))
@@ -51,7 +51,7 @@ def test_sources_are_weighed_in_code_point_order_with_null_last(spark, tmp_path)
         (None, 175, 174),
         ("B", 400, 400),
         ("a", 175, 174),
-        ("￿", 350, 350),
+        ("Ｚ", 350, 350),
         ("🚲", 400, 400),
     ]
 
@@ -63,7 +63,12 @@ def test_every_source_is_within_half_a_document_of_its_target(spark, sample_dir,
         assert_same_rows(sizes, stated("document_word_counts", data_dir))
         for _, own in tally.to_pandas().groupby("source"):
             assert abs(own["taken"].sum() - own["target"].max()) <= own["size"].max() / 2
-            assert all(taken in (0, size, 2 * size) for taken, size in zip(own["taken"], own["size"]))
+            for taken, size in zip(own["taken"], own["size"]):
+                assert taken in (0, size, 2 * size)
+
+
+def times_taken(mix: Mix) -> dict[int, int]:
+    return {row["doc_id"]: row["taken"] // row["size"] for row in records(mix.tally())}
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -74,7 +79,7 @@ def test_the_mixed_rows_match_the_tally_in_even_shuffled_shards(spark):
     mix = Mix(corpus(spark, rows), recipe)
     mixed = records(mix.documents())
 
-    taken = {row["doc_id"]: row["taken"] // row["size"] for row in records(mix.tally())}
+    taken = times_taken(mix)
     assert Counter(row["doc_id"] for row in mixed) == Counter(taken)
     assert {taken[n] for n in range(3, 6_000, 5)} == {2, 3}
     shards = defaultdict(list)
@@ -89,7 +94,7 @@ def test_the_mixed_rows_match_the_tally_in_even_shuffled_shards(spark):
     again = Mix(corpus(spark, rows[::-1]).repartition(3), recipe)
     assert_same_rows(again.documents(), mix.documents())
     reseeded = Mix(corpus(spark, rows), replace(recipe, seed=1))
-    assert {row["doc_id"]: row["taken"] // row["size"] for row in records(reseeded.tally())} != taken
+    assert times_taken(reseeded) != taken
 
 
 def test_too_many_sources_are_refused_rather_than_collected(spark, monkeypatch):

@@ -12,8 +12,8 @@ import pytest
 
 from spokewise.llm.queries import document_shards
 from spokewise.llm.sharding import Topology, with_shard, with_shard_and_slot, write_shards
-from tests.compare import records, values
-from tests.llm.corpus import ODD_TEXTS, by_id, corpus, document, numbered, plan_of, write_corpus
+from tests.compare import plan_of, records, values
+from tests.llm.corpus import ODD_TEXTS, by_id, corpus, document, numbered, write_corpus
 
 KEYS = 100_000
 
@@ -58,7 +58,8 @@ def test_slots_are_gapless_whatever_the_keys_and_partitions(spark):
         slots[shard].append(slot)
     assert all(own == list(range(len(own))) for own in slots.values())
     assert Counter(doc_id for _, _, doc_id in placed) == Counter(ids)
-    assert values(with_shard_and_slot(rows.repartition(5), tree), "shard", "slot", "doc_id") == placed
+    again = with_shard_and_slot(rows.repartition(5), tree)
+    assert values(again, "shard", "slot", "doc_id") == placed
 
 
 def test_written_shards_hold_their_rows_in_slot_order(spark, target):

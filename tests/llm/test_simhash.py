@@ -37,7 +37,8 @@ def least_reachable(fingerprints: list[int], radius: int = 3) -> list[int]:
 def test_groups_equal_those_of_all_pairs(spark, sample_dir, tmp_path):
     texts = [*ODD_TEXTS, ODD_TEXTS[-1] + " more", *(row["text"] for row in stored(sample_dir))]
     fingerprints = list(map(plain_fingerprint, texts))
-    expected = zip(range(len(texts)), map("{:016x}".format, fingerprints), least_reachable(fingerprints))
+    digits = map("{:016x}".format, fingerprints)
+    expected = zip(range(len(texts)), digits, least_reachable(fingerprints))
     result = simhash_groups(spark, write_corpus(tmp_path, numbered(texts)))
     assert values(result, *result.columns) == list(expected)
 

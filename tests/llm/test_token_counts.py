@@ -11,8 +11,8 @@ from tokenizers import Tokenizer
 from spokewise.llm.queries import COUNTING_TOKENIZER, token_counts
 from spokewise.llm.token_counts import balanced_batches, with_token_counts
 from spokewise.llm.vocabularies import FOLDER_VARIABLE, tokenizer_path
-from tests.compare import values
-from tests.llm.corpus import ODD_TEXTS, by_id, corpus, numbered, plan_of, stored
+from tests.compare import plan_of, values
+from tests.llm.corpus import ODD_TEXTS, by_id, corpus, numbered, stored
 
 
 def library_counts(path: str, texts: list[str | None]) -> list[int]:

@@ -9,9 +9,10 @@ import pytest
 
 from spokewise.llm.queries import url_verdicts
 from spokewise.llm.urls import rule_table, with_verdicts
-from tests.compare import assert_same_rows, values
-from tests.llm.corpus import plan_of, stated
+from tests.compare import assert_same_rows, plan_of, values
+from tests.llm.corpus import stated
 
+LONG_HOST, LONG_PATH = "a." * 9_000 + "net", "/b" * 9_000
 BY_HAND = [
     ("https://WWW.Example.NET/en/1?x=/", "www.example.net", "/en/1", "example.net/en/", "allow"),
     ("https://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
@@ -26,7 +27,7 @@ BY_HAND = [
     ("example.net/", "", "", None, "allow"),
     ("", "", "", None, "allow"),
     (None, "", "", None, "allow"),
-    (f"http://{'a.' * 9_000}net{'/b' * 9_000}", f"{'a.' * 9_000}net", "/b" * 9_000, "net/", "block"),
+    (f"http://{LONG_HOST}{LONG_PATH}", LONG_HOST, LONG_PATH, "net/", "block"),
 ]
 
 
