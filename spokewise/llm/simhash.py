@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from spokewise.functions import constant
 from spokewise.llm.components import TASK_EDGES, connected_components, star_batches
 from spokewise.llm.frames import join_spread, unwrap, wrap
 from spokewise.llm.texts import document_key, text_or_empty
@@ -116,20 +117,22 @@ def _tile_pairs(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
     parts = settings.parts or _parts_for(fingerprints.count(), settings.radius)
     cells = fingerprints.select("fingerprint", _population_counts(parts).alias("cell"))
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / settings.tile_size).alias("tiles"))
-    placed = cells.join(broadcast_if_small(checkpointed(sizes)), "cell")
+    sizes = broadcast_if_small(checkpointed(sizes))
+    placed = cells.join(sizes, "cell")
     tiles = placed.groupBy("cell", F.pmod(F.xxhash64("fingerprint"), "tiles").alias("tile"))
     tiles = checkpointed(tiles.agg(F.collect_list("fingerprint").alias("members")))
 
     # A step and its opposite name the same two cells, so only one of them is taken.
-    steps = [list(step) for step in _steps(parts, settings.radius) if step >= (0,) * parts]
-    stepped = tiles.withColumn("step", F.explode(F.from_json(F.lit(str(steps)), "array<array<int>>")))
-    visitors = stepped.select(
+    steps = [step for step in _steps(parts, settings.radius) if step >= (0,) * parts]
+    visitors = tiles.withColumn("step", F.explode(constant(steps, "array<array<int>>"))).select(
         F.zip_with("cell", "step", lambda count, step: count + step).alias("cell"),
-        F.when(F.forall("step", lambda step: step == 0), F.col("tile")).alias("home_tile"),
+        F.when(F.forall("step", lambda step: step == 0), F.col("tile")).otherwise(0).alias("first"),
         F.col("members").alias("others"),
     )
-    pairs = visitors.join(tiles.hint("merge"), "cell")
-    return pairs.where("home_tile IS NULL OR home_tile <= tile").select("members", "others")
+    # Tiles meet by tile rather than by cell, so a crowded cell is compared by many tasks.
+    hosts = F.explode(F.sequence("first", F.col("tiles") - 1))
+    visits = visitors.join(sizes, "cell").withColumn("tile", hosts)
+    return visits.join(tiles.hint("merge"), ["cell", "tile"]).select("members", "others")
 
 
 def _close_pairs(members: np.ndarray, others: np.ndarray, radius: int) -> Iterator[tuple]:
