@@ -36,7 +36,8 @@ class Location:
         return self.exists() and self._file_system.getFileStatus(self._hadoop_path).isDirectory()
 
     def file_size(self) -> int:
-        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob pattern; none if it is no folder."""

@@ -18,8 +18,9 @@ from spokewise.sources.scratch import scratch_folder
 _SCHEMA_FILE = "_schema.json"
 _PUBLISHED_MARK = "_PUBLISHED"
 
-# The marks of the copies that this process has written. No other copy is ever removed.
-_own_marks: set[str] = set()
+# The size of each copy that this process has written, by its mark. No other copy is ever removed,
+# nor one that has since been added to.
+_own_copies: dict[str, int] = {}
 
 
 @dataclass(frozen=True)
@@ -99,18 +100,18 @@ def publish(rows: DataFrame, path: str, layout: Layout = UNPARTITIONED) -> DataF
     copies = _other_copies(table)
     staged = copies / f"staged-{uuid4().hex}"
     try:
-        _own_marks.add(write_sealed(rows, staged, layout))
+        mark = write_sealed(rows, staged, layout)
     except JOB_FAILURES:
         staged.remove()
         raise
+    _own_copies[mark] = staged.file_size()
 
     if table.exists():
-        mark = (table / _PUBLISHED_MARK).read_text()
+        is_own = _own_copies.pop((table / _PUBLISHED_MARK).read_text(), None) == table.file_size()
         superseded = copies / f"superseded-{time.time_ns()}"
         table.move_to(superseded)
         staged.move_to(table)
-        if mark in _own_marks:
-            _own_marks.remove(mark)
+        if is_own:
             superseded.remove()
     else:
         staged.move_to(table)

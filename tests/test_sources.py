@@ -37,10 +37,13 @@ def test_any_reader_finds_the_current_rows_and_a_run_leaves_one_copy(spark, tmp_
 
 def test_what_this_run_did_not_write_is_never_removed(spark, tmp_path, target, monkeypatch):
     publish(spark.range(1).coalesce(1), target)
-    monkeypatch.setattr(sinks, "_own_marks", set())
+    monkeypatch.setattr(sinks, "_own_copies", {})
     for size in (2, 3):
         publish(spark.range(size).coalesce(1), target)
     assert len(data_files(tmp_path / "_copies")) == 1
+    Path(target, "_notes.txt").write_text("left here by someone else")
+    publish(spark.range(1), target)
+    assert list(tmp_path.rglob("_notes.txt"))
     with pytest.raises(ValueError, match="no published table"):
         publish(spark.range(1), str(tmp_path))
 
