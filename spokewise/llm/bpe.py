@@ -8,6 +8,7 @@ n bytes so takes n log n steps. Decoding concatenates the vocabulary's strings.
 import json
 import re
 import struct
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -20,46 +21,60 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from spokewise.llm.texts import text_or_empty
-from spokewise.llm.vocabularies import broadcast_tokenizer
+from spokewise.llm.vocabularies import REMEMBERED_WORDS, broadcast_tokenizer, remember
 from spokewise.llm.workers import arrow_function, segments
 
 _SEGMENT_CHARS = 2**18
-_REMEMBERED_WORDS = 2**19
-_REMEMBERED_LENGTH = 64
 
-# Unicode's white space. No token runs on from another character into one of these.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-_WORD_END = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
+# Whatever stands around it, the space before a word opens a new token.
+_WORD_SPACE = re.compile(r" (?=\S)")
+_BEFORE_WORD_SPACE = re.compile(r"(?= \S)")
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ž]+")
 
 # The bytes that a vocabulary writes as themselves. The others take the code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=256))
 
-_UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+# Options that make a model another kind of BPE.
+_OTHER_KINDS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
-Merges = dict[tuple[int, int], tuple[int, int]]
+_NO_SYMBOL = -1
 
 
-def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
-    """Apply `merges`, which give a pair's rank and new symbol: least rank first, then leftmost."""
-    symbols = [None, *symbols, None]
-    before = list(range(-1, len(symbols) - 1))
-    after = list(range(1, len(symbols) + 1))
-    queue = [(merges[pair], left) for left, pair in enumerate(pairwise(symbols)) if pair in merges]
-    heapify(queue)
-    while queue:
-        merge, left = heappop(queue)
-        right = after[left]
-        if merges.get((symbols[left], symbols[right])) != merge:
-            continue
-        symbols[left], symbols[right] = merge[1], None
-        after[left] = after[right]
-        before[after[left]] = left
-        for start in (before[left], left):
-            if next_merge := merges.get((symbols[start], symbols[after[start]])):
-                heappush(queue, (next_merge, start))
-    return [symbol for symbol in symbols if symbol is not None]
+class Merges:
+    """A vocabulary's merges, given in order of rank as (left, right, merged) symbol numbers."""
+
+    def __init__(self, merges: list[tuple[int, int, int]], symbols: int):
+        self._merged = [merged for _, _, merged in merges]
+        # The extra, empty entry at the end is that of `_NO_SYMBOL`.
+        self._ranks = [{} for _ in range(symbols + 1)]
+        for rank, (left, right, _) in enumerate(merges):
+            self._ranks[left][right] = rank
+
+    def apply(self, word: Iterable[int]) -> list[int]:
+        """Merge a word's symbols as far as they go: least rank first, and then leftmost."""
+        ranks, symbols = self._ranks, [_NO_SYMBOL, *word, _NO_SYMBOL]
+        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols)))
+        rank_at = [ranks[left].get(right) for left, right in pairwise(symbols)]
+        queue = [(rank, at) for at, rank in enumerate(rank_at) if rank is not None]
+        heapify(queue)
+        while queue:
+            rank, at = heappop(queue)
+            if rank_at[at] != rank:
+                continue
+            previous, absorbed = before[at], after[at]
+            following = after[absorbed]
+            after[at], before[following] = following, at
+            symbols[absorbed], rank_at[absorbed] = _NO_SYMBOL, None
+            symbols[at] = merged = self._merged[rank]
+
+            rank_at[previous] = rank = ranks[symbols[previous]].get(merged)
+            if rank is not None:
+                heappush(queue, (rank, previous))
+            rank_at[at] = rank = ranks[merged].get(symbols[following])
+            if rank is not None:
+                heappush(queue, (rank, at))
+        return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -67,52 +82,62 @@ def _packed(ids: list[int]) -> bytes:
 
 
 class _WordIds(dict):
-    """The packed ids of a word with its leading white space, merged on first sight."""
+    """The packed ids of words that follow `prefix`, each encoded on first sight."""
 
-    def __init__(self, model: dict):
-        self._ids = ids = model["vocab"]
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        # The library's splitter, because what counts as a letter depends on its Unicode version.
-        self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    def __init__(self, prefix: str, encode_word: Callable[[str], bytes], capacity: int):
+        self._prefix, self._encode_word, self._capacity = prefix, encode_word, capacity
 
     def __missing__(self, word: str) -> bytes:
-        ids = []
-        for piece, _ in self._split(word):
-            ids += merge_symbols([self._ids[byte] for byte in piece], self._merges)
-        packed = _packed(ids)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _REMEMBERED_LENGTH:
-            self[word] = packed
+        packed = self._encode_word(self._prefix + word)
+        remember(self, word, packed, self._capacity)
         return packed
 
 
 class _Codec:
     def __init__(self, content: bytes):
         spec = json.loads(content)
-        self._words = _WordIds(spec["model"])
+        ids, pairs = spec["model"]["vocab"], spec["model"]["merges"]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in pairs)
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        self._merges = Merges(merges, max(ids.values()) + 1)
+        # The library's splitter, because what counts as a letter depends on its Unicode version.
+        self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self._spaced = _WordIds(" ", self._encode_word, REMEMBERED_WORDS)
+        self._unspaced = _WordIds("", self._encode_word, REMEMBERED_WORDS // 16)
+
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         strings = {
             token_id: token.translate(_UNPRINTABLE).encode("latin-1")
-            for token, token_id in spec["model"]["vocab"].items()
+            for token, token_id in ids.items()
             if token not in self._added
         }
+        single_bytes = {string: at for at, string in strings.items() if len(string) == 1}
+        self._byte_ids = [single_bytes[bytes([byte])] for byte in range(256)]
         strings |= {token_id: token.encode() for token, token_id in self._added.items()}
         # The empty string at the end stands for every id beyond the vocabulary.
         self._strings = np.array([strings.get(at, b"") for at in range(max(strings) + 2)], object)
 
+    def _encode_word(self, word: str) -> bytes:
+        if not _LATIN_WORD.fullmatch(word) and len(cuts := self._split(word)) > 1:
+            pieces = (word[start:end] for _, (start, end) in cuts)
+            return b"".join(
+                self._spaced[piece[1:]] if piece[0] == " " else self._unspaced[piece]
+                for piece in pieces
+            )
+        return _packed(self._merges.apply([self._byte_ids[byte] for byte in word.encode()]))
+
     def encode(self, text: str) -> bytes:
         packed = []
         for part in self._added_pattern.split(text):
             if part in self._added:
                 packed.append(_packed([self._added[part]]))
                 continue
-            for segment in segments(part, _WORD_END, _SEGMENT_CHARS):
-                packed.append(b"".join(map(self._words.__getitem__, _SPACED_WORD.findall(segment))))
+            for segment in segments(part, _BEFORE_WORD_SPACE, _SEGMENT_CHARS):
+                first, *words = _WORD_SPACE.split(segment)
+                packed += self._unspaced[first], b"".join(map(self._spaced.__getitem__, words))
         return b"".join(packed)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -132,7 +157,8 @@ def _vocabulary(rows: DataFrame, tokenizer_file: str) -> Broadcast:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     if (
         "merges" not in model
-        or any(model.get(option) for option in _UNSUPPORTED_OPTIONS)
+        or any(model.get(option) for option in _OTHER_KINDS)
+        or not model["vocab"].keys() >= set(ByteLevel.alphabet())
         or spec["normalizer"]
         or splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]

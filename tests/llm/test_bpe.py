@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 from tokenizers import Tokenizer
 
-from spokewise.llm.bpe import decode, encode, merge_symbols
+from spokewise.llm.bpe import Merges, decode, encode
 from spokewise.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER, bpe_round_trip
 from spokewise.llm.vocabularies import tokenizer_path
 from tests.compare import values
@@ -38,7 +38,8 @@ def test_the_queue_merges_like_a_repeated_search():
         pairs = [tuple(chance.choices(range(2 + rank), k=2)) for rank in range(12)]
         merges = {pair: (rank, 2 + rank) for rank, pair in enumerate(pairs)}
         symbols = chance.choices([0, 1], k=chance.randrange(40))
-        assert merge_symbols(symbols, merges) == merged_by_search(symbols, merges)
+        queued = Merges([(*pair, 2 + rank) for rank, pair in enumerate(pairs)], symbols=14)
+        assert queued.apply(symbols) == merged_by_search(symbols, merges)
 
 
 def test_odd_texts_encode_as_in_the_library_and_decode_to_themselves(spark, path, library):
