@@ -20,7 +20,8 @@ def wrap(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unwrap(rows: DataFrame, *results: str) -> DataFrame:
     """The wrapped columns and then `results`, which replace wrapped columns of the same name."""
-    kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
+    replaced = {name.lower() for name in results}
+    kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in replaced]
     return rows.select(*[F.col("row")[name].alias(name) for name in kept], *results)
 
 

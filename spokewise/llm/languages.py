@@ -6,6 +6,7 @@ and a text meets only the machines of its own family. The machines are trained s
 Spark group each, on a bounded sample. Prediction reads whole texts and shuffles nothing.
 """
 
+import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
@@ -28,7 +29,7 @@ LEAST_SCORE = 0.55
 MAX_LANGUAGES = 1_000
 MAX_MACHINES = 4_096
 
-# ISO 639-1 codes by family. A language that is not listed forms a family of its own.
+# ISO 639-1 codes by family. A region, as in pt-BR, is ignored. Any other code is its own family.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "fy", "is", "lb", "nb", "nl", "nn", "no", "sv"),
     "romance": ("ca", "es", "fr", "gl", "it", "oc", "pt", "ro"),
@@ -231,7 +232,8 @@ def fit_languages(
     family_of = {language: name for name, languages in families.items() for language in languages}
     members = defaultdict(list)
     for language in text_counts:
-        members[family_of.get(language, language)].append(language)
+        code = re.split("[-_]", language.lower())[0]
+        members[family_of.get(language) or family_of.get(code, code)].append(language)
     names = sorted(members)
     tournaments = [[members[name] for name in names]]
     tournaments += [[[language] for language in members[name]] for name in names]

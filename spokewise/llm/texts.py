@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 
 def text_or_empty(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text as every operator reads it: empty if null, and with U+FFFD for invalid UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def ascii_lower(text: Column) -> Column:

@@ -72,6 +72,15 @@ def test_nulls_and_repeats_give_the_same_rows_beside_clashing_columns(spark, nam
     assert len({name.lower() for name in crowded.column_names}) == crowded.num_columns
 
 
+@pytest.mark.parametrize("name", ["token counts", "languages", "packed bpe"])
+def test_invalid_bytes_read_as_the_replacement_character(spark, name):
+    operator, _ = OPERATORS[name]
+    rows = corpus(spark, [document(1, "a\N{REPLACEMENT CHARACTER}b", "de")])
+    # The stray byte is made up for the test.
+    damaged = rows.withColumn("text", F.lit(b"a\xffb").cast("string"))
+    assert_same_rows(operator(damaged).drop("text"), operator(rows).drop("text"))
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_no_rows_give_no_rows(spark, name):
     operator, _ = OPERATORS[name]
