@@ -1,7 +1,7 @@
 WITH readings AS MATERIALIZED {judged_readings}
 SELECT station_id, ingested_at_utc,
-    earlier.local::TIME < TIME '00:30:00' AND hour(local) = 5 AND earlier.local::DATE = local::DATE
-        AS is_overnight,
+    hour(earlier.local) < 5 AND hour(local) < 6 AND earlier.local::DATE = local::DATE
+        AND minutes > 30 AS is_overnight,
     if(change > 0, 'drop_off', 'pickup') AS action,
     abs(change) AS bikes_moved, bikes AS num_bikes_available,
     10 * if(change > 0, earlier.bikes, earlier.docks) < earlier.bikes + earlier.docks AS was_needed,

@@ -1,13 +1,15 @@
 """Rebalancing as it shows in the feed: which visits were needed, and how long they held."""
 
+from datetime import date, datetime, time, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import HOUR, MINUTE, LocalTime, elapsed, shifted
+from spokewise.functions.clock import HOUR, MINUTE, ONE_DAY, LocalTime, elapsed, shifted
 from spokewise.functions.conditions import holds
+from spokewise.functions.flow import STEP_REACH
 from spokewise.functions.stock import is_scarce
 from spokewise.operators.timeline import SLICE, own_rows, timeline
-from spokewise.reports.commuting import CLOSING_TIME, OPENING_TIME
 from spokewise.reports.readings import sliced_readings
 from spokewise.reports.truck_moves import TruckRule, with_truck_moves
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION
@@ -16,17 +18,25 @@ from spokewise.sources.tables import read_period
 
 # A visit has held if the station does not turn critical again within this time.
 FOLLOW_UP = 2 * HOUR
-# From the start of the closing time to the end of the opening time, when the clocks go back.
-_LONGEST_NIGHT = 7 * HOUR
+# Hardly anybody rides this soon before the closure or after it.
+_BEFORE_CLOSING, _AFTER_OPENING = 30 * MINUTE, HOUR
+# Two readings at night that are further apart than this belong to different nights.
+_LONGEST_NIGHT = ONE_DAY / 2
+
+
+def _moved(moment: time, by: timedelta) -> time:
+    return (datetime.combine(date(2000, 1, 1), moment) + by).time()
 
 
-def _spans_the_night(time_zone: str) -> Column:
-    """Whether a reading is the first after the closure, and its prior the last before it."""
-    closed_at = F.col(f"prior.{POLL}")
+def _spans_the_night(settings: Settings) -> Column:
+    """Whether the gap before a reading is too long for a step and falls in the night."""
+    left_at = F.col(f"prior.{POLL}")
+    dusk = _moved(settings.closes_at, -_BEFORE_CLOSING)
+    dawn = _moved(settings.opens_at, _AFTER_OPENING)
     return holds(
-        LocalTime(closed_at, time_zone).is_within(*CLOSING_TIME)
-        & LocalTime(POLL, time_zone).is_within(*OPENING_TIME)
-        & (F.col(POLL) < shifted(closed_at, _LONGEST_NIGHT))
+        LocalTime(left_at, settings.time_zone).is_within(dusk, settings.opens_at)
+        & LocalTime(POLL, settings.time_zone).is_within(settings.closes_at, dawn)
+        & F.col(POLL).between(shifted(left_at, STEP_REACH), shifted(left_at, _LONGEST_NIGHT))
     )
 
 
@@ -53,7 +63,7 @@ def rebalancing_visits(
             "lacked_bikes": F.lag(few_bikes).over(timeline(STATION)),
             "lacked_docks": F.lag(few_docks).over(timeline(STATION)),
             "critical_at": F.min(critical_at).over(backward),
-            "is_overnight": _spans_the_night(settings.time_zone),
+            "is_overnight": _spans_the_night(settings),
         }
     )
     change = F.col(BIKES) - F.col(f"prior.{BIKES}")
