@@ -44,14 +44,14 @@ def join_spread(
 
 
 def with_shuffled_offset(
-    rows: DataFrame, group: str, key: str, size: Column, seed: int
+    rows: DataFrame, group: str, order: Column, key: str, size: Column
 ) -> DataFrame:
-    """Add `offset`, the total `size` before each row if its group is laid out in random order.
+    """Add `offset`, the total `size` before each row of a group, by `order` and then by `key`.
 
-    The order is that of a hash of `key`. Its leading bits cut every group into 1,024 buckets, and
-    a row's offset is its bucket's start plus its place in the bucket. No task sorts a whole group.
+    `order` is a 64-bit hash. Its leading bits cut every group into 1,024 buckets, and a row's
+    offset is its bucket's start plus its place in the bucket. No task sorts a whole group.
     """
-    rows = rows.withColumn("_order", F.xxhash64(F.lit(seed), key))
+    rows = rows.withColumn("_order", order)
     rows = rows.withColumn("_bucket", F.shiftright("_order", 64 - _BUCKET_BITS))
     earlier = (Window.unboundedPreceding, -1)
     earlier_buckets = Window.partitionBy(group).orderBy("_bucket").rowsBetween(*earlier)

@@ -15,7 +15,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.llm.frames import unwrap, with_shuffled_offset, wrap
@@ -27,6 +27,8 @@ from spokewise.sources.scratch import checkpointed
 MAX_SOURCES = 100_000
 # numpy draws from fewer than a billion items. Blocks grow where there would be more than this.
 _MAX_BLOCKS = 5 * 10**8
+# A document is bulky above this share of its source, so a source has fewer than 200 such.
+_BULKY_SHARE = 0.005
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 Source = str | None
@@ -133,6 +135,21 @@ def _drawn_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: in
     return all_shards.mapInArrow(draw, "source_number long, block long, shard long")
 
 
+def _order_in_source(seed: int) -> Column:
+    """A hash, except that bulky documents go first or last, away from where the last epoch ends.
+
+    One that stood there would make a small source miss its target widely. It goes first as often as
+    that epoch takes any other document, unless it fits on one side only. The bulkiest lie
+    outermost.
+    """
+    hashed, size, whole = F.xxhash64(F.lit(seed), "key"), F.col("size"), F.col("source_size")
+    last_epoch = F.col("target") % whole
+    is_drawn = (hashed / 2.0**64 + 0.5) * whole < last_epoch
+    goes_first = is_drawn & (size <= last_epoch) | (size > whole - last_epoch)
+    at_an_end = F.when(goes_first, -1).otherwise(1) * (size - whole + (2**63 - 1))
+    return F.when(size > whole * _BULKY_SHARE, at_an_end).otherwise(hashed)
+
+
 class Mix:
     """A planned mix of a corpus. Planning reads the texts once and shuffles only their sizes.
 
@@ -187,7 +204,8 @@ class Mix:
         recipe = self._recipe
         units = self._sizes.where("size > 0").groupBy("key").agg(F.sum("size").alias("size"))
         wanted = self._with_source(units).where("quota > 0")
-        laid_out = with_shuffled_offset(wanted, "source_number", "key", F.col("size"), recipe.seed)
+        order = _order_in_source(recipe.seed)
+        laid_out = with_shuffled_offset(wanted, "source_number", order, "key", F.col("size"))
 
         last_epoch = F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1
         copies = laid_out.withColumn("epoch", F.explode_outer(F.sequence(F.lit(0), last_epoch)))

@@ -130,7 +130,8 @@ def with_shard_and_slot(rows: DataFrame, tree: Topology, key_column: str = "doc_
     and no rows give no rows.
     """
     placed = _Draws(tree).descend(wrap(rows, key=F.col(key_column)), "shard")
-    numbered = with_shuffled_offset(placed, "shard", "key", F.lit(1), tree.seed)
+    order = F.xxhash64(F.lit(tree.seed), "key")
+    numbered = with_shuffled_offset(placed, "shard", order, "key", F.lit(1))
     return unwrap(numbered.withColumnRenamed("offset", "slot"), "shard", "slot")
 
 

@@ -67,6 +67,13 @@ def test_every_source_is_within_half_a_document_of_its_target(spark, sample_dir,
                 assert taken in (0, size, 2 * size)
 
 
+def test_a_bulky_document_does_not_throw_a_small_source_off_its_target(spark):
+    rows = [document(n, "w " * (400 if n < 12 else 3), source=str(n % 12)) for n in range(3_000)]
+    recipe = Recipe(lambda sources: range(20, 32), size_factor=1.5, max_epochs=2)
+    totals = Mix(corpus(spark, rows), recipe).tally().groupBy("target").sum("taken").collect()
+    assert len(totals) == 12 and all(abs(taken - target) <= 1.5 for target, taken in totals)
+
+
 def times_taken(mix: Mix) -> dict[int, int]:
     return {row["doc_id"]: row["taken"] // row["size"] for row in records(mix.tally())}
 
