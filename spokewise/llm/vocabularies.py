@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 64 * 2**20
 
-# A worker remembers this many words, of at most this length: about 150 MB of ordinary ones.
-REMEMBERED_WORDS = 2**20
+# A worker remembers this many words, of at most this length: about 120 MB of ordinary ones. With a
+# few more, Python would double the table of the dictionary.
+REMEMBERED_WORDS = 690_000
 REMEMBERED_LENGTH = 32
 
 
