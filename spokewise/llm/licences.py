@@ -10,6 +10,7 @@ The index is a constant of the plan and each text is scanned by itself, so nothi
 
 import json
 import re
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from math import log
@@ -22,7 +23,7 @@ from spokewise.llm.licence_notices import LICENCES, MENTIONS, Notice
 from spokewise.llm.texts import ascii_lower, text_or_empty
 
 # In lower-cased text: a run of digits, a to z and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = f"[a-z0-9{chr(0x80)}-{chr(sys.maxunicode)}]+"
 # A key phrase may reach this many words beyond the place that the wording takes.
 PHRASE_SLACK = 3
 MAX_INDEX_BYTES = 16 * 2**20
