@@ -141,8 +141,11 @@ class _Codec:
         return b"".join(packed)
 
     def decode(self, ids: np.ndarray) -> str:
-        strings = self._strings.take(ids.astype(np.uint32, copy=False), mode="clip")
-        return b"".join(strings.tolist()).decode(errors="replace")
+        ids, text = ids.astype(np.uint32, copy=False), bytearray()
+        for start in range(0, len(ids), _SEGMENT_CHARS):
+            strings = self._strings.take(ids[start : start + _SEGMENT_CHARS], mode="clip")
+            text += b"".join(strings.tolist())
+        return text.decode(errors="replace")
 
 
 @lru_cache(maxsize=1)
