@@ -2,16 +2,18 @@
 
 A word's bytes form a doubly linked list, and a priority queue holds the possible merges by rank.
 A merge leaves its neighbours' entries in the queue; they are skipped when they come up. A word of
-n bytes so takes n log n steps. Decoding concatenates the vocabulary's strings.
+n bytes so takes n log n steps. A very long word is merged in stretches whose seams are then mended,
+which keeps the queue small. Decoding concatenates the vocabulary's strings.
 """
 
 import json
 import re
 import struct
+from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +23,13 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from spokewise.llm.texts import text_or_empty
-from spokewise.llm.vocabularies import REMEMBERED_WORDS, broadcast_tokenizer, remember
-from spokewise.llm.workers import arrow_function, segments
+from spokewise.llm.vocabularies import broadcast_tokenizer, remember
+from spokewise.llm.word_splitting import split_words
+from spokewise.llm.workers import arrow_function
 
-_SEGMENT_CHARS = 2**18
-
-# Whatever stands around it, the space before a word opens a new token.
-_WORD_SPACE = re.compile(r" (?=\S)")
-_BEFORE_WORD_SPACE = re.compile(r"(?= \S)")
-_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ž]+")
+# The bytes that are merged at once, at about 200 bytes of memory each.
+STRETCH_BYTES = 2**12
+_DECODED_IDS = 2**18
 
 # The bytes that a vocabulary writes as themselves. The others take the code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -82,28 +82,28 @@ def _packed(ids: list[int]) -> bytes:
 
 
 class _WordIds(dict):
-    """The packed ids of words that follow `prefix`, each encoded on first sight."""
+    """The packed ids of words, each encoded on first sight."""
 
-    def __init__(self, prefix: str, encode_word: Callable[[str], bytes], capacity: int):
-        self._prefix, self._encode_word, self._capacity = prefix, encode_word, capacity
+    def __init__(self, encode_word: Callable[[bytes], bytes]):
+        self._encode_word = encode_word
 
     def __missing__(self, word: str) -> bytes:
-        packed = self._encode_word(self._prefix + word)
-        remember(self, word, packed, self._capacity)
+        packed = self._encode_word(word.encode())
+        remember(self, word, packed)
         return packed
 
 
-class _Codec:
-    def __init__(self, content: bytes):
+class Codec:
+    """One task's encoder and decoder for a tokenizer file. `stretch_bytes` changes no result."""
+
+    def __init__(self, content: bytes, stretch_bytes: int = STRETCH_BYTES):
         spec = json.loads(content)
         ids, pairs = spec["model"]["vocab"], spec["model"]["merges"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in pairs)
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         self._merges = Merges(merges, max(ids.values()) + 1)
-        # The library's splitter, because what counts as a letter depends on its Unicode version.
-        self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._spaced = _WordIds(" ", self._encode_word, REMEMBERED_WORDS)
-        self._unspaced = _WordIds("", self._encode_word, REMEMBERED_WORDS // 16)
+        self._stretch_bytes = stretch_bytes
+        self._word_ids = _WordIds(self._encode_word)
 
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
@@ -120,14 +120,31 @@ class _Codec:
         # The empty string at the end stands for every id beyond the vocabulary.
         self._strings = np.array([strings.get(at, b"") for at in range(max(strings) + 2)], object)
 
-    def _encode_word(self, word: str) -> bytes:
-        if not _LATIN_WORD.fullmatch(word) and len(cuts := self._split(word)) > 1:
-            pieces = (word[start:end] for _, (start, end) in cuts)
-            return b"".join(
-                self._spaced[piece[1:]] if piece[0] == " " else self._unspaced[piece]
-                for piece in pieces
-            )
-        return _packed(self._merges.apply([self._byte_ids[byte] for byte in word.encode()]))
+    def _merged(self, data: bytes) -> list[int]:
+        return self._merges.apply([self._byte_ids[byte] for byte in data])
+
+    def _join(self, ids: array, more: list[int]) -> None:
+        """Extend a word's ids by those of its next stretch, merging the tokens at the seam anew.
+
+        Tokens are a word's encoding exactly if each two neighbours are that of their own bytes. The
+        seam is therefore wide enough once the tokens at both of its ends come out unchanged.
+        """
+        for reach in (2**power for power in count(1)):
+            seam = [*ids[-reach:], *more[:reach]]
+            mended = self._merged(b"".join(self._strings[seam]))
+            fits_left = reach >= len(ids) or mended[0] == seam[0]
+            fits_right = reach >= len(more) or mended[-1] == seam[-1]
+            if fits_left and fits_right:
+                ids[-reach:] = array("I", mended + more[reach:])
+                return
+
+    def _encode_word(self, word: bytes) -> bytes:
+        if len(word) <= self._stretch_bytes:
+            return _packed(self._merged(word))
+        ids = array("I")
+        for start in range(0, len(word), self._stretch_bytes):
+            self._join(ids, self._merged(word[start : start + self._stretch_bytes]))
+        return np.asarray(ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         packed = []
@@ -135,22 +152,21 @@ class _Codec:
             if part in self._added:
                 packed.append(_packed([self._added[part]]))
                 continue
-            for segment in segments(part, _BEFORE_WORD_SPACE, _SEGMENT_CHARS):
-                first, *words = _WORD_SPACE.split(segment)
-                packed += self._unspaced[first], b"".join(map(self._spaced.__getitem__, words))
+            for words in split_words(part):
+                packed.append(b"".join(map(self._word_ids.__getitem__, words)))
         return b"".join(packed)
 
     def decode(self, ids: np.ndarray) -> str:
         ids, text = ids.astype(np.uint32, copy=False), bytearray()
-        for start in range(0, len(ids), _SEGMENT_CHARS):
-            strings = self._strings.take(ids[start : start + _SEGMENT_CHARS], mode="clip")
+        for start in range(0, len(ids), _DECODED_IDS):
+            strings = self._strings.take(ids[start : start + _DECODED_IDS], mode="clip")
             text += b"".join(strings.tolist())
         return text.decode(errors="replace")
 
 
 @lru_cache(maxsize=1)
-def _codec(content: bytes) -> _Codec:
-    return _Codec(content)
+def _codec(content: bytes) -> Codec:
+    return Codec(content)
 
 
 def _vocabulary(rows: DataFrame, tokenizer_file: str) -> Broadcast:
@@ -198,7 +214,7 @@ def decode(rows: DataFrame, tokenizer_file: str, ids_column: str = "token_ids")
 
     def bpe_decode(arrays: pa.Array) -> pa.Array:
         codec = _codec(content.value)
-        ids = (array.values.fill_null(-1).to_numpy() for array in arrays)
+        ids = (row.values.fill_null(-1).to_numpy() for row in arrays)
         return pa.array(list(map(codec.decode, ids)), pa.string())
 
     ids = F.coalesce(F.col(ids_column).cast("array<int>"), F.array())

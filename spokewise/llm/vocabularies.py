@@ -30,10 +30,10 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 
-def remember(known: dict, word: str, result: object, capacity: int = REMEMBERED_WORDS) -> None:
+def remember(known: dict, word: str, result: object) -> None:
     """Note a word's result. When full, forget the newest words: frequent ones are met early."""
-    if len(known) >= capacity:
-        for _ in range(capacity // 4):
+    if len(known) >= REMEMBERED_WORDS:
+        for _ in range(REMEMBERED_WORDS // 4):
             known.popitem()
     if len(word) <= REMEMBERED_LENGTH:
         known[word] = result

@@ -2,17 +2,21 @@
 
 import random
 import struct
+import sys
+import tracemalloc
 from hashlib import sha256
-from itertools import pairwise
+from itertools import chain, pairwise
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
 
-from spokewise.llm.bpe import Merges, decode, encode
+from spokewise.llm.bpe import Codec, Merges, decode, encode
 from spokewise.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER, bpe_round_trip
 from spokewise.llm.vocabularies import tokenizer_path
+from spokewise.llm.word_splitting import split_words
 from tests.compare import values
-from tests.llm.corpus import ODD_TEXTS, by_id, corpus, numbered, stored, write_corpus
+from tests.llm.corpus import ODD_TEXTS, by_id, corpus, garbled, numbered, stored, write_corpus
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +60,39 @@ def test_words_are_cut_as_in_the_library_around_any_character(spark, path, libra
     assert by_id(encoded, "token_ids") == [library.encode(text).ids for text in texts]
 
 
+def test_every_code_point_falls_into_the_library_s_words_wherever_the_text_is_cut(library):
+    split = library.pre_tokenizer.pre_tokenize_str
+    every = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    for text in (every, "", "a", "1", *map(garbled, range(200))):
+        words = [text[start:end] for _, (start, end) in split(text)]
+        assert list(chain.from_iterable(split_words(text, segment_chars=1))) == words
+
+
+def test_a_text_without_white_space_is_split_a_few_words_at_a_time():
+    assert max(map(len, split_words("中文，12;" * 1_000, segment_chars=60))) < 50
+
+
+@pytest.mark.parametrize("stretch_bytes", [1, 7, 64])
+def test_merging_a_word_in_stretches_changes_no_id(path, library, stretch_bytes):
+    codec, chance = Codec(Path(path).read_bytes(), stretch_bytes), random.Random(3)
+    alphabets = ["a", "-", "=-", "0", "01", "\n", "acgt", "中文字", "🚲", ["inter", "nation", "al"]]
+    for alphabet in alphabets * 10:
+        word = "".join(chance.choices(alphabet, k=chance.randrange(400)))
+        ids = library.encode(word).ids
+        assert codec.encode(word) == struct.pack(f"<{len(ids)}I", *ids)
+
+
+def test_a_very_long_word_needs_little_more_memory_than_its_ids(path):
+    codec, word = Codec(Path(path).read_bytes()), "".join(random.Random(4).choices("acgt", k=10**5))
+    tracemalloc.start()
+    try:
+        codec.encode(word)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 25 * len(word)
+
+
 def test_any_ids_decode_as_in_the_library(spark, path, library):
     chance = random.Random(2)
     arrays = [chance.choices([*range(300), 50_256, 99_999], k=50) for _ in range(50)]
