@@ -40,7 +40,9 @@ _WORDWISE_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_BEFORE_SPACE = re.compile(r"(?<=\S)(?=[ \t\r\n])")
+_BEFORE_SPACE = r"(?<=\S)(?=[ \t\r\n])"
+# For texts without white space: from a Latin letter, digit, kana or ideograph to punctuation.
+_BEFORE_PUNCTUATION = "(?<=[A-Za-z0-9ぁ-んァ-ン一-龥])(?=[,.;:/\"，。、])"
 _LONE_SPACE = re.compile(r"(?<=[A-Za-z0-9]) (?=[A-Za-z0-9])")
 
 
@@ -62,17 +64,23 @@ class _JsonCounter:
         spec = json.loads(content)
         normalizers = _steps(spec.get("normalizer"), "normalizers")
         first, *later = _steps(spec.get("pre_tokenizer"), "pretokenizers") or [{}]
+        added = spec.get("added_tokens", [])
+        added_strings = "".join(token["content"] for token in added)
         wordwise = (
             all(step in _WORDWISE_NORMALIZERS for step in normalizers)
             and all(step["type"] == "ByteLevel" for step in later)
-            and not any(
-                token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"])
-                for token in spec.get("added_tokens", [])
-            )
+            and not any(token["lstrip"] or token["rstrip"] for token in added)
+            and not re.search(r"\s", added_strings)
         )
         self._drops_space = wordwise and first in _WORD_SPLITTERS
         keeps_space = wordwise and first.get("use_regex") and not first["add_prefix_space"]
-        self.boundary = _BEFORE_SPACE if self._drops_space or keeps_space else None
+        cuts_at_punctuation = (
+            first.get("type") != "WhitespaceSplit"
+            and not any(token["single_word"] for token in added)
+            and not re.search(_BEFORE_PUNCTUATION, added_strings)
+        )
+        cuts = f"{_BEFORE_SPACE}|{_BEFORE_PUNCTUATION}" if cuts_at_punctuation else _BEFORE_SPACE
+        self.boundary = re.compile(cuts) if self._drops_space or keeps_space else None
 
     def _encoded_lengths(self, texts: list[str]) -> list[int]:
         return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
@@ -115,7 +123,7 @@ _COUNTERS = {".json": _JsonCounter, ".model": _PieceCounter}
 
 
 @lru_cache(maxsize=1)
-def _counter(kind: str, content: bytes) -> _JsonCounter | _PieceCounter:
+def counter_for(kind: str, content: bytes) -> _JsonCounter | _PieceCounter:
     return _COUNTERS[kind](content)
 
 
@@ -150,7 +158,7 @@ def with_token_counts(
     content = broadcast_tokenizer(documents.sparkSession, tokenizer_file)
 
     def count_tokens(texts: pa.Array) -> pa.Array:
-        counter = _counter(kind, content.value)
+        counter = counter_for(kind, content.value)
         cut = [list(segments(text, counter.boundary, segment_chars)) for text in texts.to_pylist()]
         cut = pa.array(cut, pa.list_(pa.string()))
         lengths = map(counter.lengths, balanced_batches(cut.flatten(), batch_bytes))

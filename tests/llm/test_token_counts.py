@@ -1,6 +1,7 @@
 """Token counts against the tokenizers' own libraries, however the texts are cut and batched."""
 
 import json
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,8 +10,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from spokewise.llm.queries import COUNTING_TOKENIZER, token_counts
-from spokewise.llm.token_counts import balanced_batches, with_token_counts
+from spokewise.llm.token_counts import balanced_batches, counter_for, with_token_counts
 from spokewise.llm.vocabularies import FOLDER_VARIABLE, tokenizer_path
+from spokewise.llm.workers import segments
 from tests.compare import plan_of, values
 from tests.llm.corpus import ODD_TEXTS, by_id, corpus, numbered, stored
 
@@ -30,6 +32,16 @@ def test_cutting_at_every_safe_boundary_changes_no_count(spark, name):
     assert "Exchange" not in plan_of(counted)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_text_without_white_space_is_cut_at_punctuation(name):
+    path, pieces = tokenizer_path(name), [*"abΣZ19中のカ,.;:/\"，。、'\u0301\u3099", "'s", "<|endoftext|>"]
+    text = "".join(random.Random(1).choices(pieces, k=20_000))
+    counter = counter_for(".json", Path(path).read_bytes())
+    cut = list(segments(text, counter.boundary, 1))
+    assert max(map(len, cut)) < 500
+    assert [counter.lengths(pa.array(cut)).sum()] == library_counts(path, [text])
+
+
 def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts(spark, tmp_path):
     spec = json.loads(Path(tokenizer_path("byte_bpe_50k.json")).read_bytes())
     spec["normalizer"] = {"type": "Replace", "pattern": {"String": "a b"}, "content": ""}
