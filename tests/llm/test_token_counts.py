@@ -34,7 +34,8 @@ def test_cutting_at_every_safe_boundary_changes_no_count(spark, name):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_a_text_without_white_space_is_cut_at_punctuation(name):
-    path, pieces = tokenizer_path(name), [*"abΣZ19中のカ,.;:/\"，。、'\u0301\u3099", "'s", "<|endoftext|>"]
+    path = tokenizer_path(name)
+    pieces = [*"abΣZ19中のカ,.;:/\"，。、'\u0301\u3099", "'s", "<|endoftext|>"]
     text = "".join(random.Random(1).choices(pieces, k=20_000))
     counter = counter_for(".json", Path(path).read_bytes())
     cut = list(segments(text, counter.boundary, 1))
