@@ -6,14 +6,18 @@ within the radius meet, to be compared in full by numpy's exclusive-or and bit c
 
 The same bound holds for the sum over any parts of a fingerprint. A larger corpus counts more parts
 separately, as many as keep its tiles well filled, and so skips a larger share of the tile pairs:
-half with one part, 96% with four, 99.9% with eight. The links are the same for any number of parts.
+half with one part, and 96% with four.
+
+With still more parts, each tile would have to visit hundreds of others. Millions of fingerprints
+are therefore first dealt into overlapping buckets of a few thousand, such that any two linked ones
+share a bucket, and tiles meet within those. The links are the same for any parts and buckets.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise, repeat
-from math import pi
+from itertools import combinations, pairwise, repeat
+from math import ceil, comb, pi
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,10 @@ _SPACE = re.compile(rb"\s")
 _SEGMENT_BYTES = 2**20
 _MAX_PARTS = 16
 _MAX_NEIGHBOUR_CELLS = 8_192
+# A corpus that could fill the tiles of more parts than this is dealt into buckets instead.
+_MAX_UNBUCKETED_PARTS = 4
+_BUCKET_FINGERPRINTS = 8_192
+_MAX_MASKS = 128
 # Below this many fingerprints to a tile, moving tiles costs more than comparing them.
 _LEAST_FILL = 256
 # So many pairs are compared at once, which keeps them in the processor's cache.
@@ -41,7 +49,7 @@ _STRIP_PAIRS = 2**16
 
 @dataclass(frozen=True)
 class SimHash:
-    """How texts are fingerprinted and linked. The last three settings never change a result.
+    """How texts are fingerprinted and linked. The last four settings never change a result.
 
     Attributes:
         shingle_words: The words in a shingle.
@@ -49,6 +57,7 @@ class SimHash:
         seed: The seed of the shingles' XXH64.
         tile_size: About the most fingerprints in a tile.
         parts: How many parts of a fingerprint are counted separately; by default, to suit the size.
+        bucket_bits: How many bits the fingerprints of a bucket share; by default, to suit the size.
         task_edges: The most links that a task merges in memory.
     """
 
@@ -57,6 +66,7 @@ class SimHash:
     seed: int = 42
     tile_size: int = 2_048
     parts: int | None = None
+    bucket_bits: int | None = None
     task_edges: int = TASK_EDGES
 
     def __post_init__(self):
@@ -64,6 +74,8 @@ class SimHash:
             raise ValueError("radius may not be negative, and the sizes must be positive")
         if self.parts is not None and not 1 <= self.parts <= _MAX_PARTS:
             raise ValueError(f"parts must be from 1 to {_MAX_PARTS}")
+        if self.bucket_bits is not None and not 0 <= self.bucket_bits <= 64:
+            raise ValueError("bucket_bits must be from 0 to 64")
 
     def fingerprint(self, text: bytes) -> int:
         """The bits that are set in over half of the shingles' hashes, repeats included.
@@ -103,6 +115,31 @@ def _parts_for(fingerprints: int, radius: int) -> int:
     return _MAX_PARTS
 
 
+def bucket_masks(bits: int, radius: int) -> list[int]:
+    """Masks of about `bits` bits, such that fingerprints within the radius agree under some mask.
+
+    Each mask leaves out `radius` of some disjoint blocks of bits, and a link's differing bits
+    cannot touch more blocks than that. Fewer bits are used if the masks would be too many.
+    """
+    for shared in range(bits, 0, -1):
+        for agreeing in range(1, shared + 1):
+            width, count = ceil(shared / agreeing), agreeing + radius
+            if count * width < 64 and comb(count, agreeing) <= _MAX_MASKS:
+                blocks = [(2**width - 1) << (width * at) for at in range(count)]
+                return list(map(sum, combinations(blocks, agreeing)))
+    return [0]
+
+
+def _tiling(fingerprints: int, settings: SimHash) -> tuple[list[int], int]:
+    """The masks of the buckets, and the number of parts that are counted within them."""
+    bits, radius = settings.bucket_bits, settings.radius
+    if bits is None:
+        is_large = _parts_for(fingerprints, radius) > _MAX_UNBUCKETED_PARTS
+        bits = (fingerprints // _BUCKET_FINGERPRINTS).bit_length() if is_large else 0
+    masks = bucket_masks(bits, radius)
+    return masks, settings.parts or _parts_for(fingerprints >> masks[0].bit_count(), radius)
+
+
 def _population_counts(parts: int) -> Column:
     bounds = pairwise(64 * part // parts for part in range(parts + 1))
     bits = (
@@ -114,25 +151,28 @@ def _population_counts(parts: int) -> Column:
 
 def _tile_pairs(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
     """The `members` and `others` of each two tiles that may hold a link, a tile and itself too."""
-    parts = settings.parts or _parts_for(fingerprints.count(), settings.radius)
-    cells = fingerprints.select("fingerprint", _population_counts(parts).alias("cell"))
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / settings.tile_size).alias("tiles"))
+    masks, parts = _tiling(fingerprints.count(), settings)
+    buckets = (F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks)
+    cells = fingerprints.select("fingerprint", _population_counts(parts).alias("counts"))
+    cells, cell = cells.withColumn("bucket", F.explode(F.array(*buckets))), ["bucket", "counts"]
+    sizes = cells.groupBy(cell).agg(F.ceil(F.count("*") / settings.tile_size).alias("tiles"))
     sizes = broadcast_if_small(checkpointed(sizes))
-    placed = cells.join(sizes, "cell")
-    tiles = placed.groupBy("cell", F.pmod(F.xxhash64("fingerprint"), "tiles").alias("tile"))
+    placed = cells.join(sizes, cell)
+    tiles = placed.groupBy(*cell, F.pmod(F.xxhash64("fingerprint"), "tiles").alias("tile"))
     tiles = checkpointed(tiles.agg(F.collect_list("fingerprint").alias("members")))
 
     # A step and its opposite name the same two cells, so only one of them is taken.
     steps = [step for step in _steps(parts, settings.radius) if step >= (0,) * parts]
     visitors = tiles.withColumn("step", F.explode(constant(steps, "array<array<int>>"))).select(
-        F.zip_with("cell", "step", lambda count, step: count + step).alias("cell"),
+        "bucket",
+        F.zip_with("counts", "step", lambda count, step: count + step).alias("counts"),
         F.when(F.forall("step", lambda step: step == 0), F.col("tile")).otherwise(0).alias("first"),
         F.col("members").alias("others"),
     )
     # Tiles meet by tile rather than by cell, so a crowded cell is compared by many tasks.
     hosts = F.explode(F.sequence("first", F.col("tiles") - 1))
-    visits = visitors.join(sizes, "cell").withColumn("tile", hosts)
-    return visits.join(tiles.hint("merge"), ["cell", "tile"]).select("members", "others")
+    visits = visitors.join(sizes, cell).withColumn("tile", hosts)
+    return visits.join(tiles.hint("merge"), [*cell, "tile"]).select("members", "others")
 
 
 def _close_pairs(members: np.ndarray, others: np.ndarray, radius: int) -> Iterator[tuple]:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from spokewise.llm.components import connected_components
 from spokewise.llm.queries import simhash_groups
-from spokewise.llm.simhash import SimHash, drop_near_duplicates, linked_fingerprints
+from spokewise.llm.simhash import SimHash, bucket_masks, drop_near_duplicates, linked_fingerprints
 from tests.compare import values
 from tests.llm.corpus import ODD_TEXTS, corpus, document, numbered, prose, stored, write_corpus
 
@@ -50,6 +51,8 @@ def test_groups_equal_those_of_all_pairs(spark, sample_dir, tmp_path):
         SimHash(parts=3, tile_size=4),
         SimHash(parts=2, radius=5),
         SimHash(radius=0),
+        SimHash(bucket_bits=3, tile_size=8),
+        SimHash(bucket_bits=24, parts=2),
     ],
 )
 def test_no_link_is_lost_between_tiles(spark, settings):
@@ -67,6 +70,19 @@ def test_no_link_is_lost_between_tiles(spark, settings):
     assert groups == least_reachable(found, settings.radius)
 
 
+@pytest.mark.parametrize("radius", range(4))
+def test_whichever_bits_differ_some_mask_leaves_them_all_out(radius):
+    flips = np.array(list(map(sum, combinations([2**bit for bit in range(64)], radius))), np.uint64)
+    for bits in range(65):
+        masks = np.array(bucket_masks(bits, radius), np.uint64)
+        assert (flips[:, None] & masks == 0).any(axis=1).all()
+
+
+def test_few_masks_serve_billions_of_fingerprints_and_none_a_huge_radius():
+    assert [mask.bit_count() for mask in bucket_masks(24, radius=3)] == [24] * 10
+    assert bucket_masks(24, radius=64) == [0]
+
+
 def test_a_graph_too_large_for_one_task_is_contracted_first(spark):
     chain = random.Random(3).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((1_000, n) for n in range(1_001, 2_500)), (-1, -2)]
