@@ -15,6 +15,10 @@ class WriteError(RuntimeError):
     """The target could not be written in any attempt. Running the job again is safe."""
 
 
+class RewrittenSourceError(RuntimeError):
+    """Days that a stream may have counted were written anew. It stopped before counting them."""
+
+
 class BuildError(RuntimeError):
     """Some models failed or were skipped. Each of them keeps its previous table."""
 

@@ -28,6 +28,7 @@ from spokewise.sources.tables import (
     stream_table,
 )
 from spokewise.streaming.batches import BATCH_PARTITIONS, append_batch, start_job
+from spokewise.streaming.rewrites import stream_snapshots_once
 
 # Signals that follow one another in less than this belong to the same incident.
 INCIDENT_GAP = 30 * MINUTE
@@ -183,7 +184,7 @@ def stream_active_alerts(
 ) -> DataFrame:
     """Keep the table of active rebalancing alerts current as polls arrive."""
     target = target or scratch_folder(spark)
-    snapshots = stream_table(spark, data_dir, SNAPSHOTS)
+    snapshots = stream_snapshots_once(spark, data_dir, target)
     start_active_alerts(snapshots, target, settings, every).awaitTermination()
     return read_active_alerts(spark, target).select(*BRIEF_COLUMNS)
 

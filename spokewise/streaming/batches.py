@@ -10,6 +10,7 @@ from spokewise.operators.running import first_places
 from spokewise.schemas import DAY, POLL, STATION
 from spokewise.sources.live_tables import LiveTable, find_live
 from spokewise.sources.sinks import Layout, overwrite_partitions
+from spokewise.streaming.rewrites import refuse_rewritten_source
 
 BATCH = "batch_id"
 # The partition columns of a table that `append_batch` writes, to add to its declared types.
@@ -35,9 +36,14 @@ def start_job(
 
     Spark cannot prune a batch's scan afterwards, so filters and projections belong in `rows`.
     """
+
+    def check_and_apply(batch: DataFrame, batch_id: int) -> None:
+        refuse_rewritten_source(batch.sparkSession, target)
+        apply_batch(batch, batch_id)
+
     return (
         rows.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_batch)
+        .foreachBatch(check_and_apply)
         .option("checkpointLocation", f"{target}/checkpoint")
         .trigger(**trigger(every))
         .start()

@@ -16,6 +16,7 @@ from spokewise.sources.polls import days_of
 from spokewise.sources.scratch import cached, checkpointed, scratch_folder
 from spokewise.sources.tables import SNAPSHOTS, read_days, stream_table
 from spokewise.streaming.batches import BATCH_PARTITIONS, append_batch, start_job, with_stored
+from spokewise.streaming.rewrites import stream_snapshots_once
 
 _HOUR = "hour_start_utc"
 _TALLY_TYPES = {
@@ -125,7 +126,8 @@ def stream_hourly_audit(
 ) -> DataFrame:
     """Count polls, stations and stale rows for every UTC hour while snapshots arrive."""
     target = target or scratch_folder(spark)
-    start_hourly_audit(stream_table(spark, data_dir, SNAPSHOTS), target, every).awaitTermination()
+    snapshots = stream_snapshots_once(spark, data_dir, target)
+    start_hourly_audit(snapshots, target, every).awaitTermination()
     return read_hourly_audit(spark, target)
 
 

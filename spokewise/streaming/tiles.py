@@ -10,8 +10,8 @@ from spokewise.schemas import BIKES, DOCKS, LOW_BIKES, POLL, STATION, TOTAL, ZON
 from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.live_tables import read_live
 from spokewise.sources.scratch import scratch_folder
-from spokewise.sources.tables import SNAPSHOTS, stream_table
 from spokewise.streaming.batches import start_job, upsert_into
+from spokewise.streaming.rewrites import stream_snapshots_once
 
 TREND_LENGTH, TREND_STEP = "60 minutes", "15 minutes"
 
@@ -74,7 +74,8 @@ def stream_station_state(
 ) -> DataFrame:
     """Keep the last known state of every station, also of those offline or no longer polled."""
     target = target or scratch_folder(spark)
-    start_station_state(stream_table(spark, data_dir, SNAPSHOTS), target, every).awaitTermination()
+    snapshots = stream_snapshots_once(spark, data_dir, target)
+    start_station_state(snapshots, target, every).awaitTermination()
     return read_station_state(spark, target)
 
 
@@ -87,6 +88,6 @@ def stream_sliding_zone_availability(
 ) -> DataFrame:
     """Keep each zone's capacity-weighted availability over the last hour, every quarter hour."""
     target = target or scratch_folder(spark)
-    snapshots = stream_table(spark, data_dir, SNAPSHOTS)
+    snapshots = stream_snapshots_once(spark, data_dir, target)
     start_zone_trend(snapshots, target, settings, every).awaitTermination()
     return read_zone_trend(spark, target)

@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from spokewise.jobs import JOBS_BY_AREA
+from spokewise.maintenance.compaction import remove_repeats
 from spokewise.schemas import POLL, STATION
+from spokewise.sources.journal import copy_history
 from spokewise.sources.tables import (
     INFORMATION_FEED,
     SNAPSHOTS,
@@ -20,6 +22,7 @@ from spokewise.sources.tables import (
 from spokewise.streaming.alerts import stream_active_alerts, stream_shortage_incidents
 from spokewise.streaming.loading import start_loading, stream_deduplicate_snapshots
 from spokewise.streaming.monitoring import stream_freshness_alarms
+from spokewise.streaming.tiles import read_station_state, stream_station_state
 from spokewise.streaming.velocity import read_velocity, start_velocity
 from tests.compare import assert_same_rows, data_files, stated_result, values
 from tests.made_up import (
@@ -174,6 +177,18 @@ def test_a_late_poll_splits_and_then_cancels_an_alarm(after_delivery):
     assert alarms_after(60) == []
 
 
+def test_a_stream_stops_rather_than_count_a_rewritten_day_again(spark, tmp_path, target):
+    rows, data_dir = [snapshot("a", at(minutes)) for minutes in (0, 0, 15)], str(tmp_path / "live")
+    copy_history(spark, write_tables(tmp_path / "data", station_snapshots=rows), data_dir)
+    assert values(stream_station_state(spark, data_dir, target), "rows_seen") == [(3,)]
+
+    remove_repeats(spark, data_dir)
+    with pytest.raises(StreamingQueryException, match="start it with a new target"):
+        stream_station_state(spark, data_dir, target)
+    assert values(read_station_state(spark, target), "rows_seen") == [(3,)]
+    assert values(stream_station_state(spark, data_dir, f"{target}-new"), "rows_seen") == [(2,)]
+
+
 def test_a_running_load_picks_up_new_station_information(spark, tmp_path, target):
     data_dir = write_tables(tmp_path / "data")
     query = start_loading(
