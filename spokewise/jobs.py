@@ -1,6 +1,7 @@
 """Every job by name. A job takes a session and a data folder, and returns a DataFrame."""
 
 from spokewise.dispatch import (
+    fleet,
     neighbours,
     notifications,
     routes,
@@ -98,6 +99,7 @@ JOBS_BY_AREA = {
         neighbours.shortage_hotspots,
         transfers.zone_transfer_plan,
         routes.truck_routes,
+        fleet.fleet_coverage,
         service_areas.service_area_lookup,
         visits.rebalancing_visits,
     ),

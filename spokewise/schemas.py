@@ -63,6 +63,15 @@ TRIP_TYPES = {
     "ended_at_utc": "timestamp",
 }
 
+# The rebalancing fleet, one row per truck. Its shift is the same local hours every day.
+TRUCK_TYPES = {
+    "truck_id": "bigint",
+    "depot_lat": "double",
+    "depot_lon": "double",
+    "capacity": "bigint",
+    "shift_hours": "array<bigint>",
+}
+
 SERVICE_AREA_TYPES = {
     "area_id": "bigint",
     "area_name": "string",

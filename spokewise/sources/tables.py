@@ -14,6 +14,7 @@ from spokewise.schemas import (
     SERVICE_AREA_TYPES,
     SNAPSHOT_TYPES,
     TRIP_TYPES,
+    TRUCK_TYPES,
     ddl,
 )
 from spokewise.settings import Settings
@@ -27,12 +28,14 @@ MANIFESTS = "feed_manifests"
 FEEDS = (STATUS_FEED, INFORMATION_FEED, MANIFESTS)
 SERVICE_AREAS = "service_areas"
 TRIPS = "trips"
+TRUCKS = "trucks"
 
 TABLE_TYPES = {
     SNAPSHOTS: SNAPSHOT_TYPES,
     **dict.fromkeys(FEEDS, DOCUMENT_TYPES),
     SERVICE_AREAS: SERVICE_AREA_TYPES,
     TRIPS: TRIP_TYPES,
+    TRUCKS: TRUCK_TYPES,
 }
 
 # A stream works off a backlog in batches of this much input, so a stop costs little progress.

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.sources.tables import SNAPSHOTS, TABLE_TYPES, TRIPS, table_path
+from spokewise.sources.tables import SNAPSHOTS, TABLE_TYPES, TRIPS, TRUCKS, table_path
 
 # A Tuesday, 08:00 in Mexico City.
 MORNING = datetime(2023, 1, 31, 14, 0, tzinfo=timezone.utc)
@@ -23,6 +23,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "double": pa.float64(),
     "bigint": pa.int64(),
+    "array<bigint>": pa.list_(pa.int64()),
     "boolean": pa.bool_(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
@@ -68,6 +69,10 @@ def trip(start: str | None, left: float | None, end: str | None, arrived: float
     return dict(zip(TABLE_TYPES[TRIPS], (next(_trip_ids), start, started, end, ended)))
 
 
+def truck(truck_id: int, depot: tuple, capacity: int | None, hours: list | None) -> dict:
+    return dict(zip(TABLE_TYPES[TRUCKS], (truck_id, *depot, capacity, hours)))
+
+
 def status_entry(station, bikes=10, docks=10, **changes) -> dict:
     return {
         "station_id": station,
@@ -269,6 +274,12 @@ def _odd_trips(polls: list[datetime], chance: random.Random) -> list[dict]:
     return trips
 
 
+def _odd_trucks(chance: random.Random) -> list[dict]:
+    shifts = [None, [], [8, 8, None, 24, -1], [22, 23, 0, 1], list(range(5, 14)), list(range(24))]
+    loads = [None, 0, -5, 24, 40, 60]
+    return [truck(number, *map(chance.choice, (_POSITIONS, loads, shifts))) for number in range(60)]
+
+
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Small input tables that are full of nulls, repeats, wrong values and boundary cases."""
     chance = random.Random(seed)
@@ -278,4 +289,5 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "service_areas": _odd_areas(chance),
         **_odd_feeds(polls, chance),
         TRIPS: _odd_trips(polls, chance),
+        TRUCKS: _odd_trucks(chance),
     }

@@ -7,6 +7,7 @@ from itertools import accumulate
 
 import pytest
 
+from spokewise.dispatch.fleet import fleet_coverage
 from spokewise.dispatch.neighbours import (
     nearest_donor_stations,
     pickup_dropoff_matching,
@@ -18,9 +19,10 @@ from spokewise.dispatch.tours import TourLimits
 from spokewise.dispatch.transfers import zone_transfer_plan
 from spokewise.dispatch.visits import rebalancing_visits
 from spokewise.dispatch.work_queue import dispatch_queue
+from spokewise.models.zone_health import zone_health
 from spokewise.schemas import STATION, ZONE
 from tests.compare import assert_same_rows, records, stated_result, values
-from tests.made_up import MORNING, at, snapshot, write_tables
+from tests.made_up import MORNING, at, snapshot, truck, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -124,6 +126,20 @@ def test_a_tour_collects_what_it_delivers_and_drives_to_the_nearest_next(spark,
     ]
 
 
+def test_a_zone_is_short_of_trucks_while_its_own_are_off_shift(spark, tmp_path, target):
+    roma, centro = (19.41, -99.18), (19.43, -99.13)
+    rows = [snapshot(str(lat), MORNING, 0, lat=lat, lon=lon) for lat, lon in (roma, centro)]
+    zone_health(spark, write_tables(tmp_path / "polls", station_snapshots=rows), target=target)
+    trucks = [truck(1, roma, 30, [8, 8]), truck(2, roma, 40, [7, 8]), truck(3, roma, 0, [8])]
+    trucks += [truck(4, centro, 60, [14]), truck(5, (None, None), 24, [8])]
+    covered = fleet_coverage(spark, write_tables(tmp_path / "fleet", trucks=trucks), models=target)
+    shown = (ZONE, "trucks_on_shift", "capacity_on_shift", "trucks_short", "system_spare_trucks")
+    assert values(covered, *shown) == [
+        ("Centro Histórico", 0, 0, 1, 1),
+        ("Roma / Condesa", 2, 70, 0, 1),
+    ]
+
+
 def test_the_queue_empties_once_the_latest_alerts_are_half_an_hour_old(spark, tmp_path):
     for minutes, queued in ((30, [(1, "a")]), (30.01, [])):
         rows = [snapshot("a", MORNING, 0), snapshot("a", at(minutes), is_renting=False)]
