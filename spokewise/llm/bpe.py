@@ -4,6 +4,8 @@ A word's bytes form a doubly linked list, and a priority queue holds the possibl
 A merge leaves its neighbours' entries in the queue; they are skipped when they come up. A word of
 n bytes so takes n log n steps. A very long word is merged in stretches whose seams are then mended,
 which keeps the queue small. Decoding concatenates the vocabulary's strings.
+
+Python sees each distinct word of a batch once. Arrow copies its ids to wherever else it stands.
 """
 
 import json
@@ -13,10 +15,11 @@ from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import count, pairwise
+from itertools import chain, count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +27,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from spokewise.llm.texts import text_or_empty
 from spokewise.llm.vocabularies import broadcast_tokenizer, remember
-from spokewise.llm.word_splitting import split_words
-from spokewise.llm.workers import arrow_function
+from spokewise.llm.word_splitting import between_words, split_words
+from spokewise.llm.workers import SLICE_BYTES, arrow_function, slices
 
 # The bytes that are merged at once, at about 200 bytes of memory each.
 STRETCH_BYTES = 2**12
-_DECODED_IDS = 2**18
 
 # The bytes that a vocabulary writes as themselves. The others take the code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -81,6 +83,12 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _concatenated(strings: pa.Array, choices: pa.Array, offsets: pa.Array) -> pa.Array:
+    """The chosen strings, joined into one between each two `offsets` of the choices."""
+    lists = pa.LargeListArray.from_arrays(offsets, strings.take(choices))
+    return pc.binary_join(lists, pa.scalar(b"", strings.type))
+
+
 class _WordIds(dict):
     """The packed ids of words, each encoded on first sight."""
 
@@ -119,6 +127,7 @@ class Codec:
         strings |= {token_id: token.encode() for token, token_id in self._added.items()}
         # The empty string at the end stands for every id beyond the vocabulary.
         self._strings = np.array([strings.get(at, b"") for at in range(max(strings) + 2)], object)
+        self._string_table = pa.array(self._strings, pa.binary())
 
     def _merged(self, data: bytes) -> list[int]:
         return self._merges.apply([self._byte_ids[byte] for byte in data])
@@ -146,22 +155,36 @@ class Codec:
             self._join(ids, self._merged(word[start : start + self._stretch_bytes]))
         return np.asarray(ids, "<u4").tobytes()
 
-    def encode(self, text: str) -> bytes:
-        packed = []
-        for part in self._added_pattern.split(text):
-            if part in self._added:
-                packed.append(_packed([self._added[part]]))
-                continue
-            for words in split_words(part):
-                packed.append(b"".join(map(self._word_ids.__getitem__, words)))
-        return b"".join(packed)
-
-    def decode(self, ids: np.ndarray) -> str:
-        ids, text = ids.astype(np.uint32, copy=False), bytearray()
-        for start in range(0, len(ids), _DECODED_IDS):
-            strings = self._strings.take(ids[start : start + _DECODED_IDS], mode="clip")
-            text += b"".join(strings.tolist())
-        return text.decode(errors="replace")
+    def _segments(self, text: str) -> list[str]:
+        """A text's added tokens, and what lies around them in segments of bounded length."""
+        parts = self._added_pattern.split(text)
+        cut = ([part] if part in self._added else between_words(part) for part in parts)
+        return list(chain.from_iterable(cut))
+
+    def _encode_segments(self, batch: pa.Array) -> list[bytes]:
+        segments = batch.to_pylist()
+        words = split_words(segments)
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(list(map(self._word_ids.__getitem__, distinct)), pa.binary())
+        merged = _concatenated(ids, coded.indices, words.offsets).to_pylist()
+        return [
+            _packed([self._added[segment]]) if segment in self._added else packed
+            for segment, packed in zip(segments, merged)
+        ]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids, packed as little-endian unsigned 32-bit integers."""
+        cut = pa.array(list(map(self._segments, texts)), pa.list_(pa.string()))
+        packed = chain.from_iterable(map(self._encode_segments, slices(cut.values, SLICE_BYTES)))
+        return [b"".join(islice(packed, own)) for own in cut.value_lengths().to_pylist()]
+
+    def decode(self, packed: list[bytes]) -> pa.Array:
+        """The text that each run of packed ids spells."""
+        ids = np.minimum(np.frombuffer(b"".join(packed), "<u4"), len(self._strings) - 1)
+        offsets = np.cumsum([0, *map(len, packed)]) // 4
+        texts = _concatenated(self._string_table, pa.array(ids), pa.array(offsets))
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=1)
@@ -197,7 +220,7 @@ def encode(documents: DataFrame, tokenizer_file: str, text_column: str = "text")
     content = _vocabulary(documents, tokenizer_file)
 
     def bpe_encode(texts: pa.Array) -> pa.Array:
-        packed = map(_codec(content.value).encode, texts.to_pylist())
+        packed = _codec(content.value).encode(texts.to_pylist())
         return pa.array([np.frombuffer(ids, "<i4") for ids in packed], pa.list_(pa.int32()))
 
     token_ids = arrow_function(bpe_encode, "array<int>")(text_or_empty(text_column))
@@ -213,9 +236,8 @@ def decode(rows: DataFrame, tokenizer_file: str, ids_column: str = "token_ids")
     content = _vocabulary(rows, tokenizer_file)
 
     def bpe_decode(arrays: pa.Array) -> pa.Array:
-        codec = _codec(content.value)
-        ids = (row.values.fill_null(-1).to_numpy() for row in arrays)
-        return pa.array(list(map(codec.decode, ids)), pa.string())
+        packed = [row.values.fill_null(-1).to_numpy().astype("<u4").tobytes() for row in arrays]
+        return _codec(content.value).decode(packed)
 
     ids = F.coalesce(F.col(ids_column).cast("array<int>"), F.array())
     return rows.withColumn("decoded", arrow_function(bpe_decode, "string")(ids))
@@ -232,9 +254,8 @@ def encode_and_decode(
 
     def bpe_round_trip(texts: pa.Array) -> pa.Array:
         codec = _codec(content.value)
-        packed = list(map(codec.encode, texts.to_pylist()))
-        decoded = [codec.decode(np.frombuffer(ids, "<u4")) for ids in packed]
-        columns = [pa.array(packed, pa.binary()), pa.array(decoded, pa.string())]
+        packed = codec.encode(texts.to_pylist())
+        columns = [pa.array(packed, pa.binary()), codec.decode(packed)]
         return pa.StructArray.from_arrays(columns, ["packed_ids", "decoded"])
 
     round_trip = arrow_function(bpe_round_trip, "packed_ids binary, decoded string")

@@ -1,63 +1,102 @@
-"""Cutting texts into the words within which byte-level BPE merges."""
+"""Cutting texts into the words within which byte-level BPE merges.
+
+A word is a contraction, a run of white space, or a run of letters, of numbers or of other
+characters with any one space before it.
+"""
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 from tokenizers.pre_tokenizers import ByteLevel
 
 from spokewise.llm.workers import segments
 
 SEGMENT_CHARS = 2**18
 
+# The endings that make a word of their own with an apostrophe before them.
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+
+_LETTER, _NUMBER, _OTHER, _SPACE, _TEXT_END = range(5)
+_EXAMPLES = {_LETTER: "a", _NUMBER: "0", _SPACE: "\t"}
+
 _PAGE = 0x800
 _SURROGATE_PAGE = 0xD800
-_BASIC_PLANE = 0x10000
 # All letters, numbers and white space lie below this code point.
 _LETTER_PLANES = 0x40000
 
 
 @cache
-def _character_classes(code_points: int) -> tuple[str, str, str]:
-    """The ranges of letters, numbers and white space among the first code points.
+def _ranges() -> dict[int, list[tuple[str, str]]]:
+    """The first and last character of each run of letters, of numbers and of white space.
 
     They are read off the tokenizers library, whose Unicode version need not be Python's.
     """
-    split, ranges = ByteLevel(add_prefix_space=False).pre_tokenize_str, defaultdict(str)
-    for first in set(range(0, code_points, _PAGE)) - {_SURROGATE_PAGE}:
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    ranges = {_LETTER: [], _NUMBER: [], _SPACE: [(" ", " ")]}
+    for first in set(range(0, _LETTER_PLANES, _PAGE)) - {_SURROGATE_PAGE}:
         # A space would join whatever follows it.
         page = "".join(map(chr, range(first, first + _PAGE))).replace(" ", "")
         for _, (start, end) in split(page):
-            for example in "a0\t":
+            for kind, example in _EXAMPLES.items():
                 if len(split(example + page[start])) == 1:
-                    ranges[example] += f"{page[start]}-{page[end - 1]}"
-    return ranges["a"], ranges["0"], ranges["\t"] + " "
+                    ranges[kind].append((page[start], page[end - 1]))
+    return ranges
 
 
 @cache
-def _word(code_points: int) -> re.Pattern:
-    """A contraction, a run of white space, or a run of another kind with any space before it."""
-    letters, numbers, spaces = _character_classes(code_points)
-    return re.compile(
-        f" ?[{letters}]+|'(?:s|t|re|ve|m|ll|d)| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
-        f"|[{spaces}]+(?![^{spaces}])|[{spaces}]+"
-    )
+def _kinds() -> np.ndarray:
+    """The kind of each code point. The last one stands for all that follow."""
+    kinds = np.full(_LETTER_PLANES + 1, _OTHER, np.uint8)
+    for kind, ranges in _ranges().items():
+        for first, last in ranges:
+            kinds[ord(first) : ord(last) + 1] = kind
+    return kinds
 
 
 @cache
 def _sure_end() -> re.Pattern:
     """A place where a word ends, whatever else stands around it."""
-    letters, numbers, spaces = _character_classes(_LETTER_PLANES)
+    letters, numbers, spaces = ("".join(map("-".join, _ranges()[kind])) for kind in _EXAMPLES)
     return re.compile(
         f"(?<=[{letters}])(?=[^{letters}])|(?<=[{numbers}])(?=[^{numbers}])"
         f"|(?<=[^{spaces}])(?=[{spaces}])"
     )
 
 
-def split_words(text: str, segment_chars: int = SEGMENT_CHARS) -> Iterator[list[str]]:
-    """All words in order, a bounded number at a time, also if the text has no white space."""
-    for segment in segments(text, _sure_end(), segment_chars):
-        # Ranges beyond the basic plane are tried one by one, so they are left out where possible.
-        is_basic = len(segment.encode("utf-16-le")) == 2 * len(segment)
-        yield _word(_BASIC_PLANE if is_basic else _LETTER_PLANES).findall(segment)
+def between_words(text: str, segment_chars: int = SEGMENT_CHARS) -> Iterator[str]:
+    """Segments that have the same words as the text, also if it has no white space."""
+    return segments(text, _sure_end(), segment_chars)
+
+
+def _word_starts(texts: list[str]) -> np.ndarray:
+    """The characters at which words start, counted through all the texts."""
+    codes = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le"), "<u4")
+    text_ends = np.cumsum([len(text) + 1 for text in texts], dtype=np.intp) - 1
+    kinds = _kinds().take(codes, mode="clip")
+    kinds[text_ends] = _TEXT_END
+
+    is_start = np.ones(len(codes), bool)
+    is_start[1:] = (kinds[1:] != kinds[:-1]) & (codes[:-1] != ord(" "))
+    # White space leaves its last character to what follows it in the text.
+    is_start[:-1] |= (kinds[:-1] == _SPACE) & (kinds[1:] < _SPACE)
+
+    apostrophes = np.flatnonzero(is_start & (codes == ord("'")))
+    for ending in _CONTRACTIONS:
+        found = apostrophes
+        for step, letter in enumerate(ending, start=1):
+            found = found[codes[found + step] == ord(letter)]
+        is_start[found + 1], is_start[found + 1 + len(ending)] = False, True
+    return np.flatnonzero(is_start[kinds != _TEXT_END])
+
+
+def split_words(texts: list[str]) -> pa.LargeListArray:
+    """Each text as the list of its words, without making a Python object of any word."""
+    starts, data = _word_starts(texts), "".join(texts).encode()
+    first_bytes = np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 != 0b10)
+    offsets = np.append(first_bytes[starts], len(data)).astype(np.int64, copy=False)
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data))
+    first_words = np.searchsorted(starts, np.cumsum([0, *map(len, texts)]))
+    return pa.LargeListArray.from_arrays(first_words, words)

@@ -19,12 +19,13 @@ def make_importable(spark: SparkSession) -> None:
         context.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
 
 
-def _slices(values: pa.Array, most_bytes: int) -> Iterator[pa.Array]:
+def slices(values: pa.Array, most_bytes: int) -> Iterator[pa.Array]:
+    """All values in order, in runs of at most `most_bytes` or of one value."""
     if len(values) <= 1 or values.nbytes <= most_bytes:
         yield values
     else:
-        yield from _slices(values[: len(values) // 2], most_bytes)
-        yield from _slices(values[len(values) // 2 :], most_bytes)
+        yield from slices(values[: len(values) // 2], most_bytes)
+        yield from slices(values[len(values) // 2 :], most_bytes)
 
 
 def arrow_function(
@@ -35,7 +36,7 @@ def arrow_function(
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, _slices(batch, slice_bytes))
+            yield from map(compute, slices(batch, slice_bytes))
 
     in_slices.__name__ = compute.__name__
     return F.arrow_udf(in_slices, result_type)

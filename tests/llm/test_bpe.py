@@ -5,7 +5,7 @@ import struct
 import sys
 import tracemalloc
 from hashlib import sha256
-from itertools import chain, pairwise
+from itertools import chain, pairwise, product
 from pathlib import Path
 
 import pytest
@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from spokewise.llm.bpe import Codec, Merges, decode, encode
 from spokewise.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER, bpe_round_trip
 from spokewise.llm.vocabularies import tokenizer_path
-from spokewise.llm.word_splitting import split_words
+from spokewise.llm.word_splitting import between_words, split_words
 from tests.compare import values
 from tests.llm.corpus import ODD_TEXTS, by_id, corpus, garbled, numbered, stored, write_corpus
 
@@ -65,11 +65,30 @@ def test_every_code_point_falls_into_the_library_s_words_wherever_the_text_is_cu
     every = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
     for text in (every, "", "a", "1", *map(garbled, range(200))):
         words = [text[start:end] for _, (start, end) in split(text)]
-        assert list(chain.from_iterable(split_words(text, segment_chars=1))) == words
+        assert split_words([text]).to_pylist() == [words]
+        assert split_words(list(between_words(text, segment_chars=1))).values.to_pylist() == words
+
+
+def test_no_text_s_words_depend_on_its_neighbours_in_a_batch(library):
+    split = library.pre_tokenizer.pre_tokenize_str
+    texts = ["".join(text) for length in range(6) for text in product("' \nslr1é!", repeat=length)]
+    random.Random(5).shuffle(texts)
+    words = [[text[start:end] for _, (start, end) in split(text)] for text in texts]
+    assert split_words(texts).to_pylist() == words
+
+
+def test_a_batch_with_added_tokens_and_a_text_of_several_slices_comes_back(path, library):
+    codec, end = Codec(Path(path).read_bytes()), "<|endoftext|>"
+    texts = ["", f"a  {end}'s{end}{end} ", "we're I've I'm it'd don't 中文 " * 80_000, end[:-1], ">"]
+    packed = codec.encode(texts)
+    assert packed == [struct.pack(f"<{len(own)}I", *own.ids) for own in library.encode_batch(texts)]
+    assert codec.decode(packed).to_pylist() == texts
+    assert codec.encode([]) == codec.decode([]).to_pylist() == []
 
 
 def test_a_text_without_white_space_is_split_a_few_words_at_a_time():
-    assert max(map(len, split_words("中文，12;" * 1_000, segment_chars=60))) < 50
+    segments = list(between_words("中文，12;" * 1_000, segment_chars=60))
+    assert max(map(len, split_words(segments))) < 50
 
 
 @pytest.mark.parametrize("stretch_bytes", [1, 7, 64])
@@ -79,14 +98,14 @@ def test_merging_a_word_in_stretches_changes_no_id(path, library, stretch_bytes)
     for alphabet in alphabets * 10:
         word = "".join(chance.choices(alphabet, k=chance.randrange(400)))
         ids = library.encode(word).ids
-        assert codec.encode(word) == struct.pack(f"<{len(ids)}I", *ids)
+        assert codec.encode([word]) == [struct.pack(f"<{len(ids)}I", *ids)]
 
 
 def test_a_very_long_word_needs_little_more_memory_than_its_ids(path):
     codec, word = Codec(Path(path).read_bytes()), "".join(random.Random(4).choices("acgt", k=10**5))
     tracemalloc.start()
     try:
-        codec.encode(word)
+        codec.encode([word])
         _, peak = tracemalloc.get_traced_memory()
     finally:
         tracemalloc.stop()
