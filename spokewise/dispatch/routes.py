@@ -17,6 +17,7 @@ from spokewise.models.alerts import severity_level
 from spokewise.operators.running import with_offset
 from spokewise.plans.marts import current_marts
 from spokewise.schemas import BIKES, DOCKS, STATION, VELOCITY, ZONE
+from spokewise.session import make_importable
 from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.scratch import checkpointed
 
@@ -75,6 +76,7 @@ def _in_tours(stops: DataFrame, limits: TourLimits) -> DataFrame:
         by_urgency = district.sort_values(["severity", _SCORE, STATION], ascending=[1, 0, 1])
         return form_tours(by_urgency, limits)
 
+    make_importable(stops.sparkSession)
     lined_up = with_offset(stops, "place", F.lit(1), [ZONE], [_curve_position(), STATION])
     districts = lined_up.withColumn("district", F.expr(f"place DIV {DISTRICT_STOPS}")).withColumns(
         {axis: globe_point()[axis] for axis in AXES}

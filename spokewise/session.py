@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -44,6 +45,13 @@ def open_session(app_name: str = "spokewise", overrides: dict | None = None) ->
     return spark
 
 
+def make_importable(spark: SparkSession) -> None:
+    """Let a local session's workers find this package. A cluster gets it by `--py-files`."""
+    context = spark.sparkContext
+    if context.master.partition("[")[0] == "local":
+        context.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[1]))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time. All have ended before a failure is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as threads:
