@@ -7,13 +7,20 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.geo import grid_cell
+from spokewise.functions.geo import AXES, grid_cell
+from spokewise.operators.components import connected_components
+from spokewise.operators.joins import broadcast_if_small, spread
+from spokewise.operators.nearest_chain import chain_matches
 from spokewise.operators.running import RANGE, in_ranges, with_offset
-from spokewise.operators.spatial import census, pairs_within
+from spokewise.operators.spatial import census, in_touching_cells, pairs_within
+from spokewise.session import make_importable
 from spokewise.sources.scratch import checkpointed
 
 _ORDER = ("distance_m", "left_id", "right_id")
+_MATCHES = "distance_m bigint, left_id string, right_id string"
 
+# One task matches a region of up to this many points. The limit changes no result.
+REGION_POINTS = 32_768
 # The first search radius is the widest at which no grid cell holds more positions than this.
 CELL_POSITIONS = 128
 # Long runs of numbers are generated in chunks of this length, so that many tasks share them.
@@ -104,24 +111,67 @@ def _candidates(points: DataFrame, radius_m: int) -> DataFrame:
     )
 
 
-def match_nearest(points: DataFrame, max_distance_m: int) -> DataFrame:
-    """Pair left with right points, nearest pairs first, using each point at most once.
+def _in_regions(points: DataFrame, max_distance_m: int) -> DataFrame:
+    """The points that may have a partner, each with a `region` that no possible pair leaves."""
+    points = points.withColumn("cell", grid_cell("point", max_distance_m + 1.0))
+    cells = checkpointed(points.groupBy("is_left", "cell").agg(F.min("id").alias("node")))
+    links = in_touching_cells(
+        cells.where("is_left").selectExpr("cell", "node AS a"),
+        cells.where("NOT is_left").selectExpr("cell", "node AS b"),
+    )
+    regions = cells.join(connected_components(links.repartitionByRange("cell")), "node")
+    regions = checkpointed(regions.selectExpr("is_left", "cell.*", "component AS region"))
+    placed = points.select("*", "cell.*").join(broadcast_if_small(regions), ["is_left", *AXES])
+    return placed.select("id", "point", "is_left", "region")
 
-    Takes `id`, `point` and `is_left`; returns `distance_m`, `left_id` and `right_id`. Where points
-    are dense the search starts with a small radius, and only the points that stay unmatched take
-    part when it is doubled. Crowds that share a position are first matched among themselves.
-    """
-    points = checkpointed(with_offset(points, "number", F.lit(1), ["is_left"], ["point", "id"]))
+
+def _settle_small_regions(points: DataFrame, max_distance_m: int) -> tuple[DataFrame, DataFrame]:
+    """The matches of the regions that are counted to fit a task, and the points of the others."""
+
+    def match_region(region: pd.DataFrame) -> pd.DataFrame:
+        return chain_matches(region, max_distance_m)
+
+    sizes = broadcast_if_small(checkpointed(points.groupBy("region").count()))
+    points = checkpointed(points.join(sizes, "region"))
+    is_small = F.col("count") <= REGION_POINTS
+    small = spread(points.where(is_small).select("region", "id", "is_left", "point.*"), "region")
+    matches = small.groupBy("region").applyInPandas(match_region, _MATCHES)
+    return matches, points.where(~is_small).drop("count")
+
+
+def _search_radii(points: DataFrame, max_distance_m: int) -> list[int]:
     radii = [max_distance_m >> halvings for halvings in range(max_distance_m.bit_length() + 1)]
     grids = census(points.select("point").distinct(), [radius + 1.0 for radius in radii])
     radii = radii[: 1 + sum(grid.fullest > CELL_POSITIONS for grid in grids)]
     if not points.groupBy("point").count().where(F.col("count") > CELL_POSITIONS).isEmpty():
         radii.append(0)
+    return sorted(set(radii))
 
-    matches = []
-    for radius in sorted(set(radii)):
-        if matches:
-            matched = matches[-1].select(F.explode(F.array("left_id", "right_id")).alias("id"))
-            points = checkpointed(points.join(matched, "id", "left_anti"))
+
+def match_nearest(points: DataFrame, max_distance_m: int) -> DataFrame:
+    """Pair left with right points, nearest pairs first, using each point at most once.
+
+    Takes `id`, `point` and `is_left`; returns `distance_m`, `left_id` and `right_id`. Regions that
+    cannot affect each other are matched side by side, and those that fit a task list no pairs.
+
+    Many tasks share a larger region. Where its points are dense they start with a small radius, and
+    only the points that stay unmatched take part when it is doubled, until those fit a task too.
+    Crowds that share a position are first matched among themselves.
+    """
+    make_importable(points.sparkSession)
+    settled, points = _settle_small_regions(_in_regions(points, max_distance_m), max_distance_m)
+    if points.isEmpty():
+        return settled
+
+    matches = [settled]
+    points = checkpointed(with_offset(points, "number", F.lit(1), ["is_left"], ["point", "id"]))
+    for radius in _search_radii(points, max_distance_m):
         matches.append(greedy_matches(_candidates(points, radius)))
+        if radius < max_distance_m:
+            matched = matches[-1].select(F.explode(F.array("left_id", "right_id")).alias("id"))
+            unmatched = points.join(matched, "id", "left_anti")
+            settled, points = _settle_small_regions(unmatched, max_distance_m)
+            matches.append(settled)
+            if points.isEmpty():
+                break
     return reduce(DataFrame.unionByName, matches)

@@ -123,6 +123,12 @@ def nearest(origins: DataFrame, targets: DataFrame, count: int) -> DataFrame:
     return first_places(found, ["id"], ["distance_m", "target.id"], count)
 
 
+def in_touching_cells(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join the rows whose `cell` is the same cube or one that touches it."""
+    around = list(product((-1, 0, 1), repeat=3))
+    return left.join(_with_cells_around(right, F.col("cell"), around).hint("merge"), "cell")
+
+
 def pairs_within(left: DataFrame, right: DataFrame, radius_m: int) -> DataFrame:
     """Pairs of rows with their `distance_m`, if that is at most the radius.
 
@@ -133,11 +139,8 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_m: int) -> DataFrame:
         prefixed = rows.toDF(*[f"{prefix}_{name}" for name in rows.columns])
         return prefixed.withColumn("cell", grid_cell(f"{prefix}_point", radius_m + 1.0))
 
-    around = list(product((-1, 0, 1), repeat=3))
-    rights = _with_cells_around(in_cells(right, "right"), F.col("cell"), around)
     return (
-        in_cells(left, "left")
-        .join(rights.hint("merge"), "cell")
+        in_touching_cells(in_cells(left, "left"), in_cells(right, "right"))
         .withColumn("distance_m", distance_m("left_point", "right_point"))
         .where(F.col("distance_m") <= radius_m)
         .drop("cell")

@@ -62,8 +62,7 @@ def test_crowded_stations_give_the_result_of_comparing_all_pairs(spark, crowded_
     assert_same_rows(search(spark, crowded_dir), stated_result(search.__name__, crowded_dir))
 
 
-@pytest.mark.usefixtures("many_partitions")
-def test_matching_equals_a_sequential_scan_of_all_pairs(spark, data_dir):
+def assert_matches_as_a_sequential_scan(spark, data_dir):
     stations = stated_result("current_stations", data_dir).to_pylist()
     short = [station for station in stations if station["is_short"]]
     full = [station for station in stations if station["is_overflowing"]]
@@ -78,6 +77,29 @@ def test_matching_equals_a_sequential_scan_of_all_pairs(spark, data_dir):
     assert partners and values(matched, *matched.columns) == expected
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_matching_equals_a_sequential_scan_of_all_pairs(spark, data_dir):
+    assert_matches_as_a_sequential_scan(spark, data_dir)
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("limit", [0, 150])
+def test_matching_is_the_same_where_tasks_share_a_region(spark, crowded_dir, monkeypatch, limit):
+    monkeypatch.setattr("spokewise.operators.matching.REGION_POINTS", limit)
+    assert_matches_as_a_sequential_scan(spark, crowded_dir)
+
+
+def test_matching_two_facing_crowds_lists_no_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("spokewise.operators.matching.pairs_within")
+    chance = random.Random(6)
+    rows = [
+        snapshot(str(number), MORNING, bikes, 30 - bikes, lat=lat, lon=west + chance.random() / 200)
+        for number, (bikes, west) in enumerate([(0, -99.17), (30, -99.154)] * 600)
+        for lat in [19.41 + chance.random() / 200]
+    ]
+    assert_matches_as_a_sequential_scan(spark, write_tables(tmp_path, station_snapshots=rows))
+
+
 def test_tours_visit_each_alerted_station_once_with_a_load_that_fits(spark, data_dir):
     stops = records(truck_routes(spark, data_dir).orderBy("stop_no"))
     alerted = set(stated_result("active_alerts", data_dir)[STATION].to_pylist())
