@@ -12,7 +12,7 @@ from spokewise.schemas import DAY, POLL, SNAPSHOT_COLUMNS, SNAPSHOT_TYPES, STATI
 from spokewise.sources.journal import Journal, copy_history
 from spokewise.sources.polls import days_of
 from spokewise.sources.scratch import checkpointed, scratch_folder
-from spokewise.sources.sinks import SNAPSHOT_LAYOUT
+from spokewise.sources.sinks import COPY_LAYOUT, SNAPSHOT_LAYOUT
 from spokewise.sources.tables import SNAPSHOTS, read_if_present, table_path
 
 _KEY = [STATION, POLL]
@@ -31,27 +31,36 @@ def _read_history(spark: SparkSession, target: str) -> DataFrame:
     return nan_as_null(read_if_present(spark, table_path(target, SNAPSHOTS), types))
 
 
+def _split_by_polls(rows: DataFrame, polls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the given polls, and all others."""
+    return rows.join(polls, POLL, "left_semi"), rows.join(polls, POLL, "left_anti")
+
+
 def merge_snapshots(rows: DataFrame, target: str) -> DataFrame:
     """Upsert rows into the target's landing table, and return that table with a `merge_action`.
 
     A row replaces all stored rows of its station and poll. Only the days that the rows fall on
-    are read and rewritten. The action is not stored.
+    are rewritten, and only the stored rows of their polls are shuffled. The action is not stored.
     """
     spark = rows.sparkSession
     journal = Journal(spark, target)
     journal.recover()
     source = checkpointed(_one_per_key(rows))
     is_touched = F.col(DAY).isin(days_of(source))
-    stored = _read_history(spark, target).where(is_touched).select(*SNAPSHOT_COLUMNS)
+    polls = broadcast_if_small(checkpointed(source.select(POLL).distinct()))
+    stored, other_polls = _split_by_polls(_read_history(spark, target).where(is_touched), polls)
 
     keys = broadcast_if_small(source.select(*_KEY))
     known = stored.join(keys, _KEY, "left_semi").groupBy(*_KEY).agg(F.lit("updated").alias(_ACTION))
     actions = source.select(*_KEY).join(known.hint("merge"), _KEY, "left")
     actions = checkpointed(actions.fillna({_ACTION: "inserted"}))
-    days = source.unionByName(stored.join(keys, _KEY, "left_anti"))
-    journal.replace_days({SNAPSHOTS: (days, SNAPSHOT_LAYOUT)})
+    replayed = source.unionByName(stored.drop(DAY).join(keys, _KEY, "left_anti"))
+    days = SNAPSHOT_LAYOUT.arrange(replayed).unionByName(other_polls)
+    journal.replace_days({SNAPSHOTS: (days, COPY_LAYOUT)})
 
-    merged = _read_history(spark, target).join(broadcast_if_small(actions), _KEY, "left")
+    replayed, other_polls = _split_by_polls(_read_history(spark, target), polls)
+    marked = replayed.join(broadcast_if_small(actions), _KEY, "left")
+    merged = marked.unionByName(other_polls, allowMissingColumns=True)
     return merged.select(*SNAPSHOT_COLUMNS, _ACTION).fillna({_ACTION: "kept"})
 
 
