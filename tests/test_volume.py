@@ -7,11 +7,14 @@ from typing import NamedTuple
 
 import pytest
 
+from spokewise.maintenance.compaction import remove_repeats
 from spokewise.maintenance.replay import merge_snapshots
+from spokewise.maintenance.upkeep import maintain_table
+from spokewise.schemas import POLL
 from spokewise.sources.journal import copy_history
 from spokewise.sources.tables import read_snapshots
 from tests.compare import data_files
-from tests.made_up import at, frame, snapshot, write_tables
+from tests.made_up import DAY_MINUTES, at, frame, snapshot, write_tables
 
 STATIONS, POLLS = 200, 20
 KEYS = STATIONS * POLLS
@@ -107,3 +110,20 @@ def test_a_write_respects_chosen_settings_and_leaves_none_behind(spark, choose,
     copy_history(spark, history, target)
     assert [name.endswith(".gz.parquet") for name in data_files(target)] == [True]
     assert spark.conf.getAll == before
+
+
+def whole_shuffles(stages: list[Stage]) -> list[Stage]:
+    return [each for each in stages if each.shuffled >= KEYS]
+
+
+def test_upkeep_shuffles_a_day_with_repeats_once(spark, stages_of, history, target):
+    copy_history(spark, history, target)
+    assert len(whole_shuffles(stages_of(lambda: maintain_table(spark, target)))) == 1
+    assert read_snapshots(spark, target).count() == KEYS
+
+
+def test_upkeep_finds_a_lone_repeat_whatever_its_hash(spark, tmp_path, target):
+    rows = [snapshot("a", at(-day * DAY_MINUTES)) for day in range(30)]
+    copy_history(spark, write_tables(tmp_path, station_snapshots=rows + rows[1:]), target)
+    assert remove_repeats(spark, target) == sorted(row[POLL].date() for row in rows[1:])
+    assert read_snapshots(spark, target).count() == len(rows)
