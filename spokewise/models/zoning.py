@@ -12,7 +12,7 @@ from spokewise.sources.sinks import Layout, publish_in
 from spokewise.sources.tables import open_run
 
 # Sorted by poll, so that the marts of the latest poll skip nearly all of the table.
-ZONED_LAYOUT = Layout((DAY,), (POLL,))
+ZONED_LAYOUT = Layout((DAY,), (POLL,), small_scans=True)
 
 
 def add_zones(velocity: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from spokewise.maintenance.compaction import remove_repeats
 from spokewise.maintenance.replay import merge_snapshots
 from spokewise.maintenance.upkeep import maintain_table
+from spokewise.plans.cycle import feeds_to_alerts
 from spokewise.schemas import POLL
 from spokewise.sources.journal import copy_history
 from spokewise.sources.tables import read_snapshots
@@ -127,3 +128,11 @@ def test_upkeep_finds_a_lone_repeat_whatever_its_hash(spark, tmp_path, target):
     copy_history(spark, write_tables(tmp_path, station_snapshots=rows + rows[1:]), target)
     assert remove_repeats(spark, target) == sorted(row[POLL].date() for row in rows[1:])
     assert read_snapshots(spark, target).count() == len(rows)
+
+
+def assert_copied_without_sorting(stages: list[Stage]) -> None:
+    assert next(each for each in stages if each.written == ROWS).memory == 0
+
+
+def test_a_cycle_copies_the_history_without_sorting_it(spark, stages_of, history):
+    assert_copied_without_sorting(stages_of(lambda: feeds_to_alerts(spark, history)))
