@@ -11,6 +11,7 @@ from spokewise.maintenance.compaction import remove_repeats
 from spokewise.maintenance.replay import merge_snapshots
 from spokewise.maintenance.upkeep import maintain_table
 from spokewise.plans.cycle import feeds_to_alerts
+from spokewise.quality.landing import stored_snapshot_validation
 from spokewise.schemas import POLL
 from spokewise.sources.journal import copy_history
 from spokewise.sources.tables import read_snapshots
@@ -136,3 +137,7 @@ def assert_copied_without_sorting(stages: list[Stage]) -> None:
 
 def test_a_cycle_copies_the_history_without_sorting_it(spark, stages_of, history):
     assert_copied_without_sorting(stages_of(lambda: feeds_to_alerts(spark, history)))
+
+
+def test_validation_writes_the_clean_rows_without_sorting_them(spark, stages_of, history):
+    assert_copied_without_sorting(stages_of(lambda: stored_snapshot_validation(spark, history)))
