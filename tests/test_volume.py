@@ -9,6 +9,7 @@ import pytest
 
 from spokewise.maintenance.compaction import remove_repeats
 from spokewise.maintenance.replay import merge_snapshots
+from spokewise.maintenance.retention import expire_old_snapshots
 from spokewise.maintenance.upkeep import maintain_table
 from spokewise.plans.cycle import feeds_to_alerts
 from spokewise.quality.landing import stored_snapshot_validation
@@ -141,3 +142,7 @@ def test_a_cycle_copies_the_history_without_sorting_it(spark, stages_of, history
 
 def test_validation_writes_the_clean_rows_without_sorting_them(spark, stages_of, history):
     assert_copied_without_sorting(stages_of(lambda: stored_snapshot_validation(spark, history)))
+
+
+def test_retention_copies_the_history_without_sorting_it(spark, stages_of, history):
+    assert_copied_without_sorting(stages_of(lambda: expire_old_snapshots(spark, history)))
