@@ -4,15 +4,18 @@ from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.functions.clock import EPOCH, utc_date
+from spokewise.functions.conditions import holds
 from spokewise.ingestion.load import load_documents, read_loaded
+from spokewise.operators.previous_row import hot_keys
 from spokewise.operators.running import first_places
 from spokewise.schemas import DAY, POLL, SNAPSHOT_COLUMNS, SNAPSHOT_TYPES, STATION
 from spokewise.sources.polls import days_of, polled_between, time_span
 from spokewise.sources.scratch import cached, scratch_folder
-from spokewise.sources.sinks import SNAPSHOT_LAYOUT
+from spokewise.sources.sinks import COPY_LAYOUT, SNAPSHOT_LAYOUT
 from spokewise.sources.tables import (
     INFORMATION_FEED,
     SNAPSHOTS,
@@ -26,6 +29,9 @@ from spokewise.sources.tables import (
 )
 from spokewise.streaming.batches import start_job
 
+# The key is in the table's sort order, so one sort serves both the choice of rows and the files.
+_KEY = [DAY, STATION, POLL]
+
 
 def start_loading(
     status: DataFrame,
@@ -51,22 +57,32 @@ def _stored_alongside(batch: DataFrame, path: str) -> DataFrame:
     return polled_between(read_days(batch.sparkSession, path, SNAPSHOT_TYPES, days), *span)
 
 
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    """The first row of each key that is not stored yet, in the table's order."""
+    firsts = first_places(rows, _KEY, ["_is_new", "feed_last_updated_utc"], 1).where("_is_new")
+    return replace(SNAPSHOT_LAYOUT, pieces=0).arrange(firsts.select(*SNAPSHOT_COLUMNS, DAY))
+
+
 def start_deduplication(
     snapshots: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the first row of every station and poll to the target's landing table.
 
     The table itself is the memory of what has passed, so a repeat is known however late it comes.
+    A station's day goes to one task unsorted, and makes compact files there. Only stations with
+    too many rows for that are sorted and trimmed first, and then shared out poll by poll.
     """
-    # The key is in the table's sort order, so one shuffle and one sort serve all three steps.
-    key, path = [DAY, STATION, POLL], table_path(target, SNAPSHOTS)
-    layout = replace(SNAPSHOT_LAYOUT, pieces=0)
+    path = table_path(target, SNAPSHOTS)
 
     def append_new(batch: DataFrame, _: int) -> None:
-        new = first_places(batch, key, ["feed_last_updated_utc"], 1)
+        rows = batch.withColumn("_is_new", F.lit(True))
         if stored_days(batch.sparkSession, path):
-            new = new.join(_stored_alongside(batch, path).hint("merge"), key, "left_anti")
-        layout.writer(new.select(*SNAPSHOT_COLUMNS, DAY)).parquet(path, mode="append")
+            stored = _stored_alongside(batch, path).select(*_KEY, F.lit(False).alias("_is_new"))
+            rows = rows.unionByName(stored.dropna(), allowMissingColumns=True)
+        is_hot = holds(F.col(STATION).isin(hot_keys(batch, STATION)))
+        ordinary = _first_deliveries(rows.where(~is_hot).repartition(DAY, STATION))
+        new = ordinary.unionByName(_first_deliveries(rows.where(is_hot)))
+        COPY_LAYOUT.write(new, path, "append")
 
     return start_job(snapshots.withColumn(DAY, utc_date(POLL)), append_new, target, every)
 

@@ -3,8 +3,10 @@
 import json
 from collections import defaultdict
 from collections.abc import Callable
+from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 
 from spokewise.maintenance.compaction import remove_repeats
@@ -13,9 +15,10 @@ from spokewise.maintenance.retention import expire_old_snapshots
 from spokewise.maintenance.upkeep import maintain_table
 from spokewise.plans.cycle import feeds_to_alerts
 from spokewise.quality.landing import stored_snapshot_validation
-from spokewise.schemas import POLL
+from spokewise.schemas import POLL, STATION
 from spokewise.sources.journal import copy_history
 from spokewise.sources.tables import read_snapshots
+from spokewise.streaming.loading import stream_deduplicate_snapshots
 from tests.compare import data_files
 from tests.made_up import DAY_MINUTES, at, frame, snapshot, write_tables
 
@@ -146,3 +149,27 @@ def test_validation_writes_the_clean_rows_without_sorting_them(spark, stages_of,
 
 def test_retention_copies_the_history_without_sorting_it(spark, stages_of, history):
     assert_copied_without_sorting(stages_of(lambda: expire_old_snapshots(spark, history)))
+
+
+def test_deduplication_sends_each_station_unsorted_to_one_file(
+    spark, stages_of, many_partitions, history, target
+):
+    stages = stages_of(lambda: stream_deduplicate_snapshots(spark, history, target))
+    assert [each.memory for each in whole_shuffles(stages)] == [0]
+    files = [pq.ParquetFile(Path(target, name)).read() for name in data_files(target)]
+    assert len(files) > 1 and sum(map(len, files)) == KEYS
+    assert sum(len(rows[STATION].unique()) for rows in files) == STATIONS
+    order = [(STATION, "ascending"), (POLL, "ascending")]
+    assert all(rows == rows.sort_by(order) for rows in files)
+
+
+def test_deduplication_trims_a_hot_station_before_the_shuffle(
+    spark, stages_of, tmp_path, target, monkeypatch
+):
+    monkeypatch.setattr("spokewise.operators.previous_row.HOT_KEY_ROWS", 100)
+    for polls in (1, 2):
+        rows = [snapshot(s, at(p)) for p in range(polls) for s in "a" * 1000 + "bb"]
+        source = write_tables(tmp_path, station_snapshots=rows)
+        stages = stages_of(lambda: stream_deduplicate_snapshots(spark, source, target))
+        assert sum(each.shuffled for each in stages) < 100
+        assert read_snapshots(spark, target).count() == 2 * polls
