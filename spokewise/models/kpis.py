@@ -34,9 +34,12 @@ def _uptime(audit: DataFrame, settings: Settings) -> Column:
 
 def poll_kpis(staged: DataFrame, audit: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per staged poll. Without a poll a day earlier, the comparisons are null."""
-    polls = staged.groupBy(POLL).agg(
+    # Stations are counted apart, or every sum would be shuffled once per station too.
+    stations = staged.groupBy(POLL).agg(
         LocalTime(POLL, settings.time_zone).wall_time.alias("ingested_at_local"),
         F.count_distinct(STATION).alias("stations_reporting"),
+    )
+    sums = staged.groupBy(POLL).agg(
         F.sum(BIKES).alias("total_bikes_available"),
         F.sum(DOCKS).alias("total_docks_available"),
         F.sum(TOTAL).alias(TOTAL),
@@ -44,6 +47,7 @@ def poll_kpis(staged: DataFrame, audit: DataFrame, settings: Settings = DEFAULTS
         F.count_if(F.col(DOCKS) == 0).alias("full_stations"),
         F.count_if(F.col(LOW_BIKES) | F.col(LOW_DOCKS)).alias("stations_to_rebalance"),
     )
+    polls = stations.join(sums, POLL)
     polls = polls.withColumn(_AVAILABILITY, rounded_ratio("total_bikes_available", TOTAL))
 
     compared = (_AVAILABILITY, *_PROBLEM_COUNTS)

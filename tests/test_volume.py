@@ -1,6 +1,7 @@
 """How much the jobs over a whole history shuffle, sort and give to one task."""
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Callable
 from pathlib import Path
@@ -13,13 +14,16 @@ from spokewise.maintenance.compaction import remove_repeats
 from spokewise.maintenance.replay import merge_snapshots
 from spokewise.maintenance.retention import expire_old_snapshots
 from spokewise.maintenance.upkeep import maintain_table
+from spokewise.models.audit import audit_hours
+from spokewise.models.kpis import poll_kpis
+from spokewise.models.staging import stage
 from spokewise.plans.cycle import feeds_to_alerts
 from spokewise.quality.landing import stored_snapshot_validation
 from spokewise.schemas import POLL, STATION
 from spokewise.sources.journal import copy_history
 from spokewise.sources.tables import read_snapshots
 from spokewise.streaming.loading import stream_deduplicate_snapshots
-from tests.compare import data_files
+from tests.compare import data_files, plan_of
 from tests.made_up import DAY_MINUTES, at, frame, snapshot, write_tables
 
 STATIONS, POLLS = 200, 20
@@ -173,3 +177,10 @@ def test_deduplication_trims_a_hot_station_before_the_shuffle(
         stages = stages_of(lambda: stream_deduplicate_snapshots(spark, source, target))
         assert sum(each.shuffled for each in stages) < 100
         assert read_snapshots(spark, target).count() == 2 * polls
+
+
+def test_kpi_sums_are_not_shuffled_station_by_station(spark, history):
+    snapshots = read_snapshots(spark, history)
+    plan = plan_of(poll_kpis(stage(snapshots), audit_hours(snapshots)))
+    by_station = re.findall(r"keys=\[[^]]*station_id[^]]*\], functions=\[(.*?)\]", plan)
+    assert set(by_station) == {""}
