@@ -10,7 +10,7 @@ from typing import NamedTuple
 import pyarrow.parquet as pq
 import pytest
 
-from spokewise.maintenance.compaction import remove_repeats
+from spokewise.maintenance.compaction import remove_repeats, write_compacted
 from spokewise.maintenance.replay import merge_snapshots
 from spokewise.maintenance.retention import expire_old_snapshots
 from spokewise.maintenance.upkeep import maintain_table
@@ -184,3 +184,24 @@ def test_kpi_sums_are_not_shuffled_station_by_station(spark, history):
     plan = plan_of(poll_kpis(stage(snapshots), audit_hours(snapshots)))
     by_station = re.findall(r"keys=\[[^]]*station_id[^]]*\], functions=\[(.*?)\]", plan)
     assert set(by_station) == {""}
+
+
+def test_compaction_shuffles_once_into_separate_ranges_of_stations(
+    spark, stages_of, many_partitions, history, target
+):
+    stages = stages_of(lambda: write_compacted(read_snapshots(spark, history), target))
+    assert [each.memory for each in whole_shuffles(stages)] == [0]
+    files = [pq.read_table(Path(target, name))[STATION].to_pylist() for name in data_files(target)]
+    stations = [station for rows in sorted(files) for station in rows]
+    assert len(files) > 1 and len(stations) == KEYS and stations == sorted(stations)
+
+
+def test_compaction_does_not_send_all_copies_of_a_row_to_one_task(
+    spark, stages_of, tmp_path, target, monkeypatch
+):
+    monkeypatch.setattr("spokewise.operators.previous_row.HOT_KEY_ROWS", 100)
+    rows = [snapshot(s, at(0)) for s in "a" * 1000 + "bb"] + [snapshot("a", at(0), name=None)]
+    snapshots = read_snapshots(spark, write_tables(tmp_path, station_snapshots=rows))
+    stages = stages_of(lambda: write_compacted(snapshots, target))
+    assert sum(each.shuffled for each in stages) < 100
+    assert read_snapshots(spark, target).count() == 3
