@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import ColumnOrName
 from spokewise.functions.clock import HOUR, ONE_DAY, SECOND, micros, period_number, shifted
+from spokewise.operators.joins import spread
 from spokewise.schemas import POLL
 
 SLICE = "_slice"
@@ -39,11 +40,8 @@ def in_slices(
     """Send each row to its own slice and to any slice with rows that may look at it."""
     length = max(ONE_DAY, _SLICE_TO_REACH * (before + after))
     slices = F.sequence(*[period_number(shifted(POLL, by), length) for by in (-after, before)])
-    return (
-        rows.withColumn(SLICE, F.explode(slices))
-        .repartition(*keys, SLICE)
-        .withColumns({_AT: F.unix_micros(POLL), "_own_slice": period_number(POLL, length)})
-    )
+    sliced = spread(rows.withColumn(SLICE, F.explode(slices)), *keys, SLICE)
+    return sliced.withColumns({_AT: F.unix_micros(POLL), "_own_slice": period_number(POLL, length)})
 
 
 def own_rows(rows: DataFrame) -> DataFrame:

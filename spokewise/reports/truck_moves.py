@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import OFF_PEAK, LocalTime
 from spokewise.functions.conditions import holds
+from spokewise.operators.joins import spread
 from spokewise.schemas import BIKES, DOCKS, POLL, STATION
 
 
@@ -37,14 +38,15 @@ def with_truck_moves(readings: DataFrame, time_zone: str, rule: TruckRule) -> Da
     change, minutes = F.col("bikes_change"), F.col("step_minutes")
     alike = [STATION, "_is_weekend", "_hour"]
     rows = readings.withColumns({"_is_weekend": local.is_weekend, "_hour": local.hour})
-    totals = (F.sum(change).alias("_change"), F.sum(minutes).alias("_minutes"))
-    flows = rows.groupBy(*alike).agg(*totals)
 
-    usual = F.try_divide((F.col("_change") - change) * minutes, F.col("_minutes") - minutes)
+    def total(value: Column) -> Column:
+        return F.when(F.isnotnull(STATION), F.sum(value).over(Window.partitionBy(*alike)))
+
+    usual = F.try_divide((F.col("_change") - change) * minutes, F.col("_span") - minutes)
     excess = F.least(F.abs(change), F.abs(change - usual))
     is_rush = ~local.is_weekend & (local.time_period != OFF_PEAK)
     pace = F.when(is_rush, rule.per_rush_minute).otherwise(rule.per_minute)
     size = F.col(BIKES) + F.col(DOCKS)
     limit = F.greatest(F.lit(rule.bikes), size * rule.share, minutes * pace)
-    judged = rows.join(flows, alike, "left")
+    judged = spread(rows, *alike).withColumns({"_change": total(change), "_span": total(minutes)})
     return judged.select(*readings.columns, holds(excess >= limit).alias("is_truck_move"))

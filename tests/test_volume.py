@@ -10,6 +10,7 @@ from typing import NamedTuple
 import pyarrow.parquet as pq
 import pytest
 
+from spokewise.dispatch.visits import rebalancing_visits
 from spokewise.maintenance.compaction import remove_repeats, write_compacted
 from spokewise.maintenance.replay import merge_snapshots
 from spokewise.maintenance.retention import expire_old_snapshots
@@ -205,3 +206,9 @@ def test_compaction_does_not_send_all_copies_of_a_row_to_one_task(
     stages = stages_of(lambda: write_compacted(snapshots, target))
     assert sum(each.shuffled for each in stages) < 100
     assert read_snapshots(spark, target).count() == 3
+
+
+def test_visits_read_the_history_once_and_share_out_their_windows(spark, stages_of, history):
+    stages = stages_of(lambda: rebalancing_visits(spark, history).toArrow())
+    assert [sum(each.read) for each in stages].count(ROWS) == 1
+    assert all(max(each.read) < sum(each.read) / 4 for each in stages[-2:])
