@@ -19,12 +19,13 @@ from spokewise.models.audit import audit_hours
 from spokewise.models.kpis import poll_kpis
 from spokewise.models.staging import stage
 from spokewise.plans.cycle import feeds_to_alerts
+from spokewise.quality.column_checks import model_schema_checks
 from spokewise.quality.landing import stored_snapshot_validation
 from spokewise.schemas import POLL, STATION
 from spokewise.sources.journal import copy_history
 from spokewise.sources.tables import read_snapshots
 from spokewise.streaming.loading import stream_deduplicate_snapshots
-from tests.compare import data_files, plan_of
+from tests.compare import assert_same_rows, data_files, plan_of, stated_result
 from tests.made_up import DAY_MINUTES, at, frame, snapshot, write_tables
 
 STATIONS, POLLS = 200, 20
@@ -212,3 +213,19 @@ def test_visits_read_the_history_once_and_share_out_their_windows(spark, stages_
     stages = stages_of(lambda: rebalancing_visits(spark, history).toArrow())
     assert [sum(each.read) for each in stages].count(ROWS) == 1
     assert all(max(each.read) < sum(each.read) / 4 for each in stages[-2:])
+
+
+@pytest.fixture
+def full_scan_tasks(choose):
+    """Packs files into tasks as Spark does once a table has far more files than there are cores."""
+    choose("spark.sql.files.minPartitionNum", "1")
+    choose("spark.sql.files.openCostInBytes", "4m")
+
+
+def test_no_task_sorts_much_of_the_zoned_rows(
+    spark, many_partitions, full_scan_tasks, history, target
+):
+    checks = model_schema_checks(spark, history, target=target)
+    zoned = Path(target, "zoned_snapshots")
+    assert max(pq.read_metadata(zoned / name).num_rows for name in data_files(zoned)) < ROWS / 2
+    assert_same_rows(checks, stated_result("model_schema_checks", history))
