@@ -18,6 +18,7 @@ from spokewise.maintenance.upkeep import maintain_table
 from spokewise.models.audit import audit_hours
 from spokewise.models.kpis import poll_kpis
 from spokewise.models.staging import stage
+from spokewise.plans.build import build_all_models
 from spokewise.plans.cycle import feeds_to_alerts
 from spokewise.quality.column_checks import model_schema_checks
 from spokewise.quality.landing import stored_snapshot_validation
@@ -229,3 +230,9 @@ def test_no_task_sorts_much_of_the_zoned_rows(
     zoned = Path(target, "zoned_snapshots")
     assert max(pq.read_metadata(zoned / name).num_rows for name in data_files(zoned)) < ROWS / 2
     assert_same_rows(checks, stated_result("model_schema_checks", history))
+
+
+def test_every_stored_model_is_compressed_with_zstd(spark, history, target):
+    build_all_models(spark, history, target=target)
+    files = [pq.read_metadata(Path(target, name)) for name in data_files(target)]
+    assert {f.row_group(0).column(0).compression for f in files if f.num_rows} == {"ZSTD"}
