@@ -21,6 +21,8 @@ from spokewise.sources.tables import open_run, read_days_from, read_if_present
 
 # Up to this many stations are looked up in old days by id, which skips most of their files.
 MOST_LOOKED_UP = 1000
+# A history is shuffled a second time, by day, only if its files would otherwise hold fewer rows.
+FEWEST_FILE_ROWS = 10_000
 _SOURCE_NOTE = "_source_days.json"
 
 
@@ -30,12 +32,20 @@ def _stage_between(
     return stage(polled_between(snapshots, first, last), replace(settings, lookback_days=None))
 
 
+def _makes_small_files(snapshots: DataFrame) -> bool:
+    """Whether files get too small if every task of a shuffle writes one for each day."""
+    tasks = int(snapshots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, days = snapshots.agg(F.count("*"), F.count_distinct(utc_date(POLL))).first()
+    return rows < FEWEST_FILE_ROWS * tasks * days
+
+
 def write_velocity_history(
     snapshots: DataFrame, target: str, settings: Settings = DEFAULTS
 ) -> None:
     """Write the velocity of all staged rows, without a lookback limit, partitioned by UTC day."""
     rows = add_velocity(_stage_between(snapshots, None, None, settings))
-    overwrite_partitions(rows, target, replace(VELOCITY_LAYOUT, pieces=32))
+    pieces = 32 if _makes_small_files(snapshots) else 0
+    overwrite_partitions(rows, target, replace(VELOCITY_LAYOUT, pieces=pieces))
 
 
 def velocity_from(snapshots: DataFrame, day: date, settings: Settings = DEFAULTS) -> DataFrame:

@@ -20,6 +20,7 @@ from spokewise.models.kpis import poll_kpis
 from spokewise.models.staging import stage
 from spokewise.plans.build import build_all_models
 from spokewise.plans.cycle import feeds_to_alerts
+from spokewise.plans.refresh import write_velocity_history
 from spokewise.quality.column_checks import model_schema_checks
 from spokewise.quality.landing import stored_snapshot_validation
 from spokewise.schemas import POLL, STATION
@@ -236,3 +237,13 @@ def test_every_stored_model_is_compressed_with_zstd(spark, history, target):
     build_all_models(spark, history, target=target)
     files = [pq.read_metadata(Path(target, name)) for name in data_files(target)]
     assert {f.row_group(0).column(0).compression for f in files if f.num_rows} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("fewest_rows, shuffles", [(100, 1), (ROWS, 2)])
+def test_a_velocity_history_is_shuffled_again_only_to_avoid_small_files(
+    spark, stages_of, history, target, monkeypatch, fewest_rows, shuffles
+):
+    monkeypatch.setattr("spokewise.plans.refresh.FEWEST_FILE_ROWS", fewest_rows)
+    stages = stages_of(lambda: write_velocity_history(read_snapshots(spark, history), target))
+    assert len(whole_shuffles(stages)) == shuffles
+    assert spark.read.parquet(target).count() == ROWS
