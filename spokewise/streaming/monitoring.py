@@ -17,6 +17,7 @@ from spokewise.sources.scratch import cached, checkpointed, scratch_folder
 from spokewise.sources.tables import SNAPSHOTS, read_days, stream_table
 from spokewise.streaming.batches import BATCH_PARTITIONS, append_batch, start_job, with_stored
 from spokewise.streaming.rewrites import stream_snapshots_once
+from spokewise.tuning import SCAN_BYTES, SHUFFLE_BYTES, small_tasks
 
 _HOUR = "hour_start_utc"
 _TALLY_TYPES = {
@@ -73,7 +74,7 @@ def start_hourly_audit(
     """Keep the hourly audit current. A batch recounts only the hours that it has rows in."""
     tallies_path, table = f"{target}/tallies", LiveTable(f"{target}/hourly_audit")
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+    def recount(batch: DataFrame, batch_id: int) -> None:
         append_batch(_tallies(batch), tallies_path, batch_id)
         touched = checkpointed(batch.select(period_start(POLL, HOUR).alias(_HOUR)).distinct())
         tallies = (
@@ -86,6 +87,12 @@ def start_hourly_audit(
         gap = (F.col("actual_polls") < MIN_POLLS_PER_HOUR) & ~in_progress
         table.publish(hours.withColumns({"is_in_progress": in_progress, "gap_detected": gap}))
 
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        # A stored tally takes about a byte, so a task of the usual size would hold many millions.
+        spark = batch.sparkSession
+        with small_tasks(spark, SHUFFLE_BYTES), small_tasks(spark, SCAN_BYTES):
+            recount(batch, batch_id)
+
     observed = snapshots.select(STATION, POLL, "is_renting", is_stale().alias("is_stale"))
     return start_job(observed, apply_batch, target, every)
 

@@ -27,6 +27,7 @@ from spokewise.schemas import POLL, STATION
 from spokewise.sources.journal import copy_history
 from spokewise.sources.tables import read_snapshots
 from spokewise.streaming.loading import stream_deduplicate_snapshots
+from spokewise.streaming.monitoring import stream_hourly_audit
 from tests.compare import assert_same_rows, data_files, plan_of, stated_result
 from tests.made_up import DAY_MINUTES, at, frame, snapshot, write_tables
 
@@ -247,3 +248,11 @@ def test_a_velocity_history_is_shuffled_again_only_to_avoid_small_files(
     stages = stages_of(lambda: write_velocity_history(read_snapshots(spark, history), target))
     assert len(whole_shuffles(stages)) == shuffles
     assert spark.read.parquet(target).count() == ROWS
+
+
+def test_no_task_regroups_much_of_the_stored_tallies(
+    spark, stages_of, many_partitions, full_scan_tasks, history, target
+):
+    stages = stages_of(lambda: stream_hourly_audit(spark, history, target))
+    tallies = spark.read.parquet(f"{target}/tallies").count()
+    assert max(max(each.read) for each in stages if sum(each.read) == tallies) < tallies / 2
