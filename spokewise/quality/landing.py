@@ -21,7 +21,7 @@ from spokewise.schemas import (
 from spokewise.session import side_by_side
 from spokewise.settings import WHOLE_HISTORY, Settings
 from spokewise.sources.scratch import scratch_folder
-from spokewise.sources.sinks import COPY_LAYOUT, SNAPSHOT_LAYOUT, publish
+from spokewise.sources.sinks import SNAPSHOT_LAYOUT, copy_layout, publish
 from spokewise.sources.tables import read_period
 
 SHARE_TOLERANCE = 1e-6
@@ -41,7 +41,7 @@ def stored_snapshot_validation(
     snapshots = nan_as_null(read_period(spark, data_dir, settings).select(*SNAPSHOT_COLUMNS))
     _, quarantine = side_by_side(
         spark,
-        lambda: publish(valid_rows(snapshots), f"{target}/clean", COPY_LAYOUT),
+        lambda: publish(valid_rows(snapshots), f"{target}/clean", copy_layout(snapshots)),
         lambda: publish(rejected_rows(snapshots), f"{target}/quarantine", SNAPSHOT_LAYOUT),
     )
     return (

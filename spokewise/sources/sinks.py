@@ -3,7 +3,7 @@
 import json
 import time
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -20,9 +20,11 @@ from spokewise.tuning import SCAN_BYTES, small_tasks, with_defaults
 _SCHEMA_FILE = "_schema.json"
 _PUBLISHED_MARK = "_PUBLISHED"
 
+_OPEN_FILES = 16
+
 WRITE_DEFAULTS = {
     # With a file open for each partition, a task need not sort and spill all that it has read.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES),
     # The names of many stations overflow Parquet's dictionaries, and Snappy barely shrinks those.
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -77,6 +79,17 @@ SNAPSHOT_LAYOUT = Layout((DAY,), (STATION, POLL), pieces=32)
 COPY_LAYOUT = Layout((DAY,))
 
 
+def copy_layout(snapshots: DataFrame) -> Layout:
+    """`COPY_LAYOUT` for stored snapshots, with small tasks if a usual one meets too many days.
+
+    A task that runs out of open files sorts all its remaining rows, and a large one spills them.
+    Finding that out reads the poll times only.
+    """
+    days = snapshots.select(F.spark_partition_id().alias("task"), utc_date(POLL)).distinct()
+    crowded = days.groupBy("task").count().where(F.col("count") >= _OPEN_FILES)
+    return replace(COPY_LAYOUT, small_scans=not crowded.isEmpty())
+
+
 def overwrite_partitions(rows: DataFrame, path: str, layout: Layout) -> None:
     """Replace the partitions that `rows` fall into. The files of all others stay untouched."""
     layout.write(rows, path, "overwrite", partitionOverwriteMode="dynamic")

@@ -256,3 +256,27 @@ def test_no_task_regroups_much_of_the_stored_tallies(
     stages = stages_of(lambda: stream_hourly_audit(spark, history, target))
     tallies = spark.read.parquet(f"{target}/tallies").count()
     assert max(max(each.read) for each in stages if sum(each.read) == tallies) < tallies / 2
+
+
+LONG_DAYS, DELIVERIES = 20, 4
+
+
+@pytest.fixture(scope="module")
+def long_history(tmp_path_factory) -> str:
+    """A landing table of several files, each with more days than a task keeps files open for."""
+    folder = tmp_path_factory.mktemp("long_history")
+    for station in map(str, range(DELIVERIES)):
+        rows = [snapshot(station, at(-day * DAY_MINUTES)) for day in range(LONG_DAYS)]
+        write_tables(folder, station_snapshots=rows)
+    return str(folder)
+
+
+def assert_copied_in_small_tasks(stages: list[Stage]) -> None:
+    (copy,) = [each for each in stages if each.written == LONG_DAYS * DELIVERIES]
+    assert max(copy.read) <= copy.written / 2
+
+
+def test_no_task_sorts_much_of_a_long_history_to_validate_it(
+    spark, stages_of, full_scan_tasks, long_history
+):
+    assert_copied_in_small_tasks(stages_of(lambda: stored_snapshot_validation(spark, long_history)))
