@@ -280,3 +280,9 @@ def test_no_task_sorts_much_of_a_long_history_to_validate_it(
     spark, stages_of, full_scan_tasks, long_history
 ):
     assert_copied_in_small_tasks(stages_of(lambda: stored_snapshot_validation(spark, long_history)))
+
+
+def test_no_task_sorts_much_of_a_long_history_to_expire_it(
+    spark, stages_of, full_scan_tasks, long_history
+):
+    assert_copied_in_small_tasks(stages_of(lambda: expire_old_snapshots(spark, long_history)))
