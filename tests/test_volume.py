@@ -286,3 +286,32 @@ def test_no_task_sorts_much_of_a_long_history_to_expire_it(
     spark, stages_of, full_scan_tasks, long_history
 ):
     assert_copied_in_small_tasks(stages_of(lambda: expire_old_snapshots(spark, long_history)))
+
+
+def test_a_large_compaction_shuffles_parcels_into_separate_ranges_of_stations(
+    spark, stages_of, history, target, monkeypatch
+):
+    monkeypatch.setattr("spokewise.operators.distinct.RANGE_ROWS", 1000)
+    stages = stages_of(lambda: write_compacted(read_snapshots(spark, history), target))
+    assert sum(each.shuffled for each in stages) < 100
+    files = [pq.read_table(Path(target, name))[STATION].to_pylist() for name in data_files(target)]
+    stations = [station for rows in sorted(files) for station in rows]
+    assert max(map(len, files)) < 1500 and len(stations) == KEYS and stations == sorted(stations)
+
+
+def test_a_large_compaction_keeps_the_same_odd_rows(spark, odd_dir, tmp_path, monkeypatch):
+    snapshots = read_snapshots(spark, odd_dir)
+    expected = write_compacted(snapshots, str(tmp_path / "small"))
+    monkeypatch.setattr("spokewise.operators.distinct.RANGE_ROWS", snapshots.count() // 4)
+    twice = snapshots.unionByName(snapshots)
+    assert_same_rows(write_compacted(twice, str(tmp_path / "large")), expected)
+
+
+def test_a_large_compaction_tells_null_from_empty_but_not_zero_from_negative_zero(
+    spark, tmp_path, target, monkeypatch
+):
+    monkeypatch.setattr("spokewise.operators.distinct.RANGE_ROWS", 100)
+    rows = [snapshot("a", at(0), lat=lat) for lat in (0.0, -0.0, None, float("nan"))]
+    rows += [snapshot("a", at(0), name=name) for name in (None, "", " ")]
+    source = write_tables(tmp_path, station_snapshots=rows * 100)
+    assert write_compacted(read_snapshots(spark, source), target).count() == 5
