@@ -13,6 +13,7 @@ from spokewise.models.staging import stage
 from spokewise.operators.timeline import with_day_earlier
 from spokewise.schemas import BIKES, DOCKS, LOW_BIKES, LOW_DOCKS, POLL, STATION, TOTAL
 from spokewise.settings import DEFAULTS, Settings
+from spokewise.sources.scratch import checkpointed
 from spokewise.sources.sinks import publish_in
 from spokewise.sources.tables import open_run
 
@@ -47,6 +48,7 @@ def poll_kpis(staged: DataFrame, audit: DataFrame, settings: Settings = DEFAULTS
         F.count_if(F.col(DOCKS) == 0).alias("full_stations"),
         F.count_if(F.col(LOW_BIKES) | F.col(LOW_DOCKS)).alias("stations_to_rebalance"),
     )
+    sums = checkpointed(sums)
     polls = stations.join(sums, POLL)
     polls = polls.withColumn(_AVAILABILITY, rounded_ratio("total_bikes_available", TOTAL))
 
@@ -59,7 +61,7 @@ def poll_kpis(staged: DataFrame, audit: DataFrame, settings: Settings = DEFAULTS
         round_half_up(change[_AVAILABILITY]).alias("system_availability_delta_24h"),
         *[change[name].alias(f"{name}_delta_24h") for name in _PROBLEM_COUNTS],
         _uptime(audit, settings).alias("uptime_24h"),
-        (F.col(POLL) == staged.agg(F.max(POLL)).scalar()).alias("is_latest_snapshot"),
+        (F.col(POLL) == sums.agg(F.max(POLL)).scalar()).alias("is_latest_snapshot"),
     )
 
 

@@ -24,7 +24,9 @@ from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.sinks import Layout, publish_in
 from spokewise.sources.tables import open_run
 
-VELOCITY_LAYOUT = Layout((DAY,), (STATION, "time_period"))
+# The columns by which readers skip row groups and pages of the tables with a row per snapshot.
+LOOKUP_COLUMNS = (STATION, POLL, "ingested_at_local", "time_period")
+VELOCITY_LAYOUT = Layout((DAY,), (STATION, "time_period"), statistics_of=LOOKUP_COLUMNS)
 
 _LEADING = (POLL, BIKES, DOCKS)
 

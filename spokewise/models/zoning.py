@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from spokewise.functions.flow import station_role
 from spokewise.functions.geo import zone_of
 from spokewise.models.staging import stage, staged_history
-from spokewise.models.velocity import add_velocity
+from spokewise.models.velocity import LOOKUP_COLUMNS, add_velocity
 from spokewise.schemas import DAY, POLL, VELOCITY, ZONE
 from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.sinks import Layout, publish_in
 from spokewise.sources.tables import open_run
 
 # Sorted by poll, so that the marts of the latest poll skip nearly all of the table.
-ZONED_LAYOUT = Layout((DAY,), (POLL,), small_scans=True)
+ZONED_LAYOUT = Layout((DAY,), (POLL,), small_scans=True, statistics_of=LOOKUP_COLUMNS)
 
 
 def add_zones(velocity: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -19,6 +19,8 @@ from spokewise.tuning import SCAN_BYTES, small_tasks, with_defaults
 
 _SCHEMA_FILE = "_schema.json"
 _PUBLISHED_MARK = "_PUBLISHED"
+_STATISTICS = "parquet.column.statistics.enabled"
+_SIZE_STATISTICS = "parquet.size.statistics.enabled"
 
 _OPEN_FILES = 16
 
@@ -45,12 +47,15 @@ class Layout:
         pieces: Gather each partition into this many pieces first, so that scattered rows make few
             files. Spark joins small pieces and splits large ones. 0 writes without a shuffle.
         small_scans: Give each task few files, for rows that are sorted straight from another table.
+        statistics_of: The only columns whose least and greatest values are recorded, which takes
+            time for every value written. None records them for all columns.
     """
 
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     pieces: int = 0
     small_scans: bool = False
+    statistics_of: tuple[str, ...] | None = None
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         if DAY in self.partition_by and DAY not in rows.columns:
@@ -63,7 +68,11 @@ class Layout:
         return rows
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self.arrange(rows).write.partitionBy(*self.partition_by)
+        writer = self.arrange(rows).write.partitionBy(*self.partition_by)
+        if self.statistics_of is None:
+            return writer
+        kept = {f"{_STATISTICS}#{name}": True for name in self.statistics_of}
+        return writer.options(**{_STATISTICS: False, _SIZE_STATISTICS: False, **kept})
 
     def write(self, rows: DataFrame, path: str, mode: str | None = None, **options: str) -> None:
         """Write the rows as Parquet, with `WRITE_DEFAULTS` in force meanwhile."""

@@ -315,3 +315,19 @@ def test_a_large_compaction_tells_null_from_empty_but_not_zero_from_negative_zer
     rows += [snapshot("a", at(0), name=name) for name in (None, "", " ")]
     source = write_tables(tmp_path, station_snapshots=rows * 100)
     assert write_compacted(read_snapshots(spark, source), target).count() == 5
+
+
+def test_kpis_take_the_latest_poll_without_another_scan(spark, stages_of, history):
+    snapshots = read_snapshots(spark, history)
+    staged, audit = stage(snapshots), audit_hours(snapshots)
+    stages = stages_of(lambda: poll_kpis(staged, audit).toArrow())
+    assert [sum(each.read) for each in stages].count(ROWS) == 2
+
+
+def test_the_large_models_keep_statistics_only_where_readers_skip_by_them(spark, history, target):
+    model_schema_checks(spark, history, target=target)
+    for model in ("station_velocity", "zoned_snapshots"):
+        folder = Path(target, model)
+        columns = pq.read_metadata(folder / min(data_files(folder))).row_group(0).to_dict()
+        kept = {c["path_in_schema"] for c in columns["columns"] if c["is_stats_set"]}
+        assert kept == {STATION, POLL, "ingested_at_local", "time_period"}
