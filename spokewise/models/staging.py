@@ -24,6 +24,18 @@ def is_in_service(settings: Settings) -> Column:
     return is_operating() & ~is_closed(settings)
 
 
+def local_calendar(time_zone: str) -> dict[str, Column]:
+    """The columns that follow from the poll time alone, by name."""
+    local = LocalTime(POLL, time_zone)
+    return {
+        "ingested_at_local": local.wall_time,
+        "hour_of_day": local.hour,
+        "day_of_week": local.day_of_week,
+        "snapshot_date": local.date.cast("string"),
+        "time_period": local.time_period,
+    }
+
+
 def stage(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Rows of operating stations within the lookback and the service hours.
 
@@ -41,16 +53,8 @@ def stage(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
                 LOW_DOCKS: is_low("dock_pct", settings.alert_threshold),
             }
         )
-    local = LocalTime(POLL, settings.time_zone)
-    return rows.select(
-        *SNAPSHOT_COLUMNS,
-        local.wall_time.alias("ingested_at_local"),
-        local.hour.alias("hour_of_day"),
-        local.day_of_week.alias("day_of_week"),
-        local.date.cast("string").alias("snapshot_date"),
-        local.time_period.alias("time_period"),
-        is_stale().alias("is_stale_reading"),
-    )
+    calendar = [value.alias(name) for name, value in local_calendar(settings.time_zone).items()]
+    return rows.select(*SNAPSHOT_COLUMNS, *calendar, is_stale().alias("is_stale_reading"))
 
 
 def staged_history(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

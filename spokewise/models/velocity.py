@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.clock import MINUTE, elapsed
 from spokewise.functions.flow import minutes_to_empty, rate_per_minute, velocity_status
-from spokewise.models.staging import stage
+from spokewise.models.staging import local_calendar, stage
 from spokewise.operators.previous_row import PREVIOUS, hot_keys, with_previous
 from spokewise.schemas import (
     BIKES,
@@ -39,7 +39,10 @@ def _tie_breakers(last: str) -> list[str]:
 
 
 def add_velocity(
-    staged: DataFrame, earlier: DataFrame | None = None, last_used: str = REPORTED
+    staged: DataFrame,
+    earlier: DataFrame | None = None,
+    last_used: str = REPORTED,
+    time_zone: str | None = None,
 ) -> DataFrame:
     """Compare every staged row with its station's prior row.
 
@@ -47,8 +50,10 @@ def add_velocity(
     reduced to one per station before any shuffle, which makes refreshing recent rows cheap.
     `last_used` is the last stored column that the caller reads besides the poll, bikes and docks.
     Later columns cannot change what it sees, so they are left out of the order and the shuffle.
+    So is the local calendar, given the `time_zone` of the staging to derive it from afterwards.
     """
-    rows = staged.withColumn("_is_wanted", F.lit(True))
+    calendar = {} if time_zone is None else local_calendar(time_zone)
+    rows = staged.drop(*calendar).withColumn("_is_wanted", F.lit(True))
     if earlier is not None:
         last_rows = earlier.groupBy(STATION).agg(F.max(F.struct(*_LEADING)).alias("last"))
         rows = rows.unionByName(last_rows.select(STATION, "last.*"), allowMissingColumns=True)
@@ -59,6 +64,7 @@ def add_velocity(
     minutes = "minutes_since_prior_snapshot"
     return (
         rows.where("_is_wanted")
+        .withColumns(calendar)
         .withColumn(minutes, elapsed(prior[POLL], POLL, MINUTE))
         .withColumn(VELOCITY, rate_per_minute(BIKES, prior[BIKES], minutes))
         .select(
@@ -102,5 +108,5 @@ def station_velocity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
     """Rebuild the table of bikes and docks per minute, and of minutes until a station is empty."""
-    rows = add_velocity(stage(*open_run(spark, data_dir, settings)))
+    rows = add_velocity(stage(*open_run(spark, data_dir, settings)), time_zone=settings.time_zone)
     return publish_in(target, "station_velocity", rows, VELOCITY_LAYOUT)

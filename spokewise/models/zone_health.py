@@ -29,6 +29,7 @@ from spokewise.settings import DEFAULTS, Settings
 from spokewise.sources.scratch import checkpointed
 from spokewise.sources.sinks import Layout, publish_in
 from spokewise.sources.tables import open_run
+from spokewise.tuning import SCAN_BYTES, small_tasks
 
 ZONE_HEALTH_LAYOUT = Layout((DAY,), (ZONE, POLL))
 
@@ -80,9 +81,11 @@ def count_stations(rows: DataFrame) -> DataFrame:
     """Distinct stations per zone and poll.
 
     They are counted apart, or every other figure of a zone would be shuffled once per station too.
+    A task keeps a key for nearly every row that it reads, so only small ones do not spill.
     """
     counts = rows.groupBy(ZONE, POLL).agg(F.count_distinct(STATION).alias("total_stations"))
-    return checkpointed(counts)
+    with small_tasks(rows.sparkSession, SCAN_BYTES):
+        return checkpointed(counts)
 
 
 def score_zones(zoned: DataFrame, stations: DataFrame | None = None) -> DataFrame:

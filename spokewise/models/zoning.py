@@ -34,5 +34,6 @@ def zoned_snapshots(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
     """Rebuild the table of velocity rows with their zone and source or sink role."""
-    rows = add_zones(add_velocity(stage(*open_run(spark, data_dir, settings))), settings)
+    staged = stage(*open_run(spark, data_dir, settings))
+    rows = add_zones(add_velocity(staged, time_zone=settings.time_zone), settings)
     return publish_in(target, "zoned_snapshots", rows, ZONED_LAYOUT)

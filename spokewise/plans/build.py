@@ -42,7 +42,9 @@ class Model(NamedTuple):
 MODELS = {
     "staged_snapshots": Model((SNAPSHOTS,), stage, None),
     "station_velocity": Model(
-        ("staged_snapshots",), lambda staged, _: add_velocity(staged), VELOCITY_LAYOUT
+        ("staged_snapshots",),
+        lambda staged, settings: add_velocity(staged, time_zone=settings.time_zone),
+        VELOCITY_LAYOUT,
     ),
     "zoned_snapshots": Model(("station_velocity",), add_zones, ZONED_LAYOUT),
     "rebalancing_alerts": Model(

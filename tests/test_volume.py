@@ -18,12 +18,15 @@ from spokewise.maintenance.upkeep import maintain_table
 from spokewise.models.audit import audit_hours
 from spokewise.models.kpis import poll_kpis
 from spokewise.models.staging import stage
-from spokewise.plans.build import build_all_models
+from spokewise.models.velocity import add_velocity
+from spokewise.models.zone_health import count_stations
+from spokewise.plans.build import MODELS, build_all_models
 from spokewise.plans.cycle import feeds_to_alerts
 from spokewise.plans.refresh import write_velocity_history
 from spokewise.quality.column_checks import model_schema_checks
 from spokewise.quality.landing import stored_snapshot_validation
-from spokewise.schemas import POLL, STATION
+from spokewise.schemas import POLL, STATION, ZONE
+from spokewise.settings import Settings
 from spokewise.sources.journal import copy_history
 from spokewise.sources.tables import read_snapshots
 from spokewise.streaming.loading import stream_deduplicate_snapshots
@@ -331,3 +334,21 @@ def test_the_large_models_keep_statistics_only_where_readers_skip_by_them(spark,
         columns = pq.read_metadata(folder / min(data_files(folder))).row_group(0).to_dict()
         kept = {c["path_in_schema"] for c in columns["columns"] if c["is_stats_set"]}
         assert kept == {STATION, POLL, "ingested_at_local", "time_period"}
+
+
+def test_the_build_does_not_shuffle_the_calendar_of_each_row(spark, history):
+    settings = Settings(time_zone="Asia/Kathmandu")
+    staged = stage(read_snapshots(spark, history), settings)
+    velocity = MODELS["station_velocity"].compute(staged, settings)
+    _, before_the_shuffle = plan_of(velocity).split("Exchange hashpartitioning")
+    assert "ingested_at_local" not in before_the_shuffle
+    assert not velocity.isEmpty()
+    assert_same_rows(velocity, add_velocity(staged))
+
+
+def test_no_task_counts_the_stations_of_many_zoned_files(
+    spark, stages_of, full_scan_tasks, long_history
+):
+    rows = read_snapshots(spark, long_history).selectExpr("*", f"'Centro' AS {ZONE}")
+    scan = stages_of(lambda: count_stations(rows))[0]
+    assert max(scan.read) <= sum(scan.read) / 2
